@@ -1,0 +1,56 @@
+"""Tables that a stream updates in part: a batch rewrites only the slices that hold its keys."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cursus.sources.warehouse import Step, Warehouse
+
+NB_SLICES = 256
+IDS_PER_RANGE = 2**20
+
+
+def by_month(day: str) -> Column:
+    """The slice of a date."""
+    return F.pmod(F.year(day) * 12 + F.month(day), NB_SLICES)
+
+
+def by_range(key: str, width: int = IDS_PER_RANGE) -> Column:
+    """The slice of an id. Ranges rather than hashes keep recent ids, which change together, in few slices."""
+    return F.pmod(F.expr(f"{key} div {width}"), NB_SLICES)
+
+
+@dataclass(frozen=True)
+class SlicedTable:
+    """A table of `warehouse` that holds the `initial` rows until its first batch is published."""
+
+    warehouse: Warehouse
+    name: str
+    slice_of: Column
+    initial: DataFrame
+
+    def read(self) -> DataFrame:
+        return self.warehouse.read(self.name) if self.warehouse.has(self.name) else self.initial
+
+    def around(self, changes: DataFrame) -> Slices:
+        """The slices in which `changes` fall. The first batch takes the whole table."""
+        if not self.warehouse.has(self.name):
+            return Slices(self, frozenset(), self.initial)
+        numbers = frozenset(changes.agg(F.collect_set(self.slice_of)).first()[0])
+        return Slices(self, numbers, self.warehouse.read_slices(self.name, numbers))
+
+
+@dataclass(frozen=True)
+class Slices:
+    """Some slices of a table and their published `rows`."""
+
+    table: SlicedTable
+    numbers: frozenset[int]
+    rows: DataFrame
+
+    def replace(self, step: Step, rows: DataFrame) -> DataFrame:
+        """Write the slices' new rows and return them as written."""
+        return step.write_slices(self.table.name, rows.select(*self.rows.columns), self.table.slice_of, self.numbers)

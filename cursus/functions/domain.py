@@ -36,6 +36,11 @@ def may_be_pseudonym(email: Column | str) -> Column:
     return F.octet_length(email) == PSEUDONYM_LENGTH
 
 
+def author() -> Column:
+    """A feedback's author as retention leaves it: a clear email as its pseudonym, anything else as it is."""
+    return F.when(is_address("stagiaire_email"), pseudonym("stagiaire_email")).otherwise(F.col("stagiaire_email"))
+
+
 def course() -> Column:
     """A session's course: its code up to the first dash."""
     return F.substring_index("code", "-", 1).alias("course")

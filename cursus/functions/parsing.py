@@ -45,7 +45,11 @@ def json_integer(value: Column) -> Column:
     """A whole JSON number, or a string that holds an integer."""
     text = value.try_cast("string")
     whole_float = _is_float(value) & (value.try_cast("double") % 1 == 0)
-    return F.coalesce(to_integer(text), F.when(whole_float, text.try_cast("decimal(19,0)").try_cast("bigint")))
+    return (
+        F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+        .when(whole_float, text.try_cast("decimal(19,0)").try_cast("bigint"))
+        .otherwise(to_integer(text))
+    )
 
 
 def json_decimal_text(value: Column) -> Column:

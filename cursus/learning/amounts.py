@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cursus.functions.domain import course
 from cursus.learning.common import categories, require_rows, ridge_pipeline, save_model
 from cursus.model import CONTRACTS, SESSIONS
-from cursus.sources.scratch import side_by_side, staged
+from cursus.sources.scratch import side_by_side, stage
 from cursus.sources.warehouse import Warehouse
 
 MODEL = "amount_model"
@@ -29,7 +29,8 @@ DAYS_PER_YEAR = 365.25
 def learn_amounts(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Publish a model of the contracts signed before `cutoff`, its estimates for the others, and their error."""
     median_error = F.percentile_approx(F.abs(F.col("expected_ht") / F.col("montant_ht") - 1), 0.5)
-    with staged(priced(*warehouse.read_all(CONTRACTS, SESSIONS))) as [contracts], warehouse.step(ESTIMATES) as step:
+    with warehouse.step(ESTIMATES) as step:
+        contracts = stage(priced(*warehouse.read_all(CONTRACTS, SESSIONS)))
         model = fit(require_rows(contracts.where(F.col("date_signature") < cutoff), "earlier contracts"))
         recent = estimate(model, contracts.where(F.col("date_signature") >= cutoff))
         estimates = recent.selectExpr("id AS contract_id", "montant_ht", "expected_ht")
@@ -43,7 +44,9 @@ def learn_amounts(warehouse: Warehouse, cutoff: date) -> DataFrame:
 
 def priced(contracts: DataFrame, sessions: DataFrame) -> DataFrame:
     """The contracts with a positive amount, with the code and hours of their session."""
-    return contracts.where("montant_ht > 0").join(sessions.selectExpr("id AS session_id", "code", "duree_heures"), "session_id")
+    return contracts.where("montant_ht > 0").join(
+        sessions.selectExpr("id AS session_id", "code", "duree_heures"), "session_id"
+    )
 
 
 def fit(contracts: DataFrame) -> PipelineModel:

@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cursus.functions.domain import is_low_rating, is_rated
-from cursus.functions.text import LETTER
-from cursus.learning.common import require_rows, save_model
+from cursus.functions.text import words
+from cursus.learning import bayes
+from cursus.learning.common import require_rows
 from cursus.model import FEEDBACKS, TRAINEES
 from cursus.privacy.comments import with_identifying_reason
-from cursus.sources.scratch import staged
+from cursus.sources.scratch import stage
 from cursus.sources.warehouse import Warehouse
 
 LOW_RATING_MODEL = "low_rating_model"
@@ -24,28 +21,27 @@ LOW_RATING_SCORES = "low_rating_scores"
 IDENTIFYING_MODEL = "identifying_model"
 IDENTIFYING_SCORES = "identifying_scores"
 
-HASHED_TERMS = 2**16
-PENALTY = 0.01
-ITERATIONS = 15
-SCORE_BINS = 1_000
-
 FLAG_SCORE = 0.5
 HELD_OUT_ONE_IN = 5
 
 CAPITALISED_WORD = r"\p{Lu}\p{M}*\p{Ll}[\p{Ll}\p{M}]*"
+# Looks ahead at two words and consumes only the first, so that the pairs overlap.
+WORD_PAIR = r"(?<!\S)(?=(\S+ \S+))\S+"
 # A French phone number, or anything shaped like an email.
 CONTACT_DETAILS = r"(?<![0-9])(?:\+33 ?|0)[1-9](?:[ .-]?[0-9]{2}){4}(?![0-9])|\w@\w"
 
 
 def learn_low_ratings(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Publish a model of the comments entered before `cutoff`, its scores for the others, and their quality."""
-    rated = warehouse.read(FEEDBACKS).where(is_rated() & F.isnotnull("commentaire"))
-    comments = rated.select("id", "date_saisie", F.col("commentaire").alias("text"), is_low_rating().alias("is_low"))
-    model = fit(require_rows(comments.where(F.col("date_saisie") < cutoff), "earlier comments"), F.col("is_low"))
+    rated = (
+        warehouse.read(FEEDBACKS).where(is_rated() & F.isnotnull("commentaire")).withColumn("is_low", is_low_rating())
+    )
+    earlier = require_rows(rated.where(F.col("date_saisie") < cutoff), "earlier comments")
     with warehouse.step(LOW_RATING_SCORES) as step:
-        held_out = score(_saved(step, LOW_RATING_MODEL, model), comments.where(F.col("date_saisie") >= cutoff))
-        scores = step.write(LOW_RATING_SCORES, held_out.select("id", "is_low", "score"), comments_judged=F.count("*"))
-        step.figures["auc"] = area_under_curve(scores, F.col("is_low"))
+        model = step.write(LOW_RATING_MODEL, bayes.fit(earlier, mood_terms(), F.col("is_low")))
+        held_out = bayes.score(model, rated.where(F.col("date_saisie") >= cutoff), mood_terms(), "is_low")
+        scores = step.write(LOW_RATING_SCORES, held_out, comments_judged=F.count("*"))
+        step.figures["auc"] = bayes.area_under_curve(scores, F.col("is_low"))
     return scores
 
 
@@ -57,57 +53,39 @@ def learn_identifying_comments(warehouse: Warehouse) -> DataFrame:
     spoken of, and also finds those that no rule names, such as a colleague from another session. Comments of
     one session in five are held out, and the step records how well their scores agree with the rules.
     """
-    feedbacks, trainees = warehouse.read_all(FEEDBACKS, TRAINEES)
-    labelled = with_identifying_reason(feedbacks.dropna(subset="commentaire"), trainees).select(
-        "id",
-        "session_id",
-        mask_names(F.col("commentaire")).alias("text"),
-        F.coalesce("reason", F.when(F.col("commentaire").rlike(CONTACT_DETAILS), "contact")).alias("rule"),
-        (F.pmod(F.xxhash64("session_id"), HELD_OUT_ONE_IN) == 0).alias("held_out"),
-    )
-    by_rule, by_model = F.isnotnull("rule"), F.col("score") >= FLAG_SCORE
-    with staged(labelled) as [comments], warehouse.step(IDENTIFYING_SCORES) as step:
-        model = fit(require_rows(comments.where("NOT held_out"), "comments"), by_rule)
-        flags = score(_saved(step, IDENTIFYING_MODEL, model), comments).drop("text").withColumn("flagged", by_rule | by_model)
-        figures = {"flagged": F.count_if("flagged"), "flagged_beyond_rules": F.count_if(by_model & ~by_rule)}
-        scores = step.write(IDENTIFYING_SCORES, flags, **figures)
-        step.figures["auc"] = area_under_curve(scores.where("held_out"), by_rule)
+    by_rule, by_model, terms = F.isnotnull("rule"), F.col("score") >= FLAG_SCORE, F.col("terms")
+    with warehouse.step(IDENTIFYING_SCORES) as step:
+        comments = stage(_labelled_by_rules(*warehouse.read_all(FEEDBACKS, TRAINEES)))
+        examples = require_rows(comments.where("NOT held_out"), "comments")
+        model = step.write(IDENTIFYING_MODEL, bayes.fit(examples, terms, by_rule))
+        scores = step.write(
+            IDENTIFYING_SCORES,
+            bayes.score(model, comments, terms, "session_id", "rule", "held_out").withColumn(
+                "flagged", by_rule | by_model
+            ),
+            flagged=F.count_if("flagged"),
+            flagged_beyond_rules=F.count_if(by_model & ~by_rule),
+        )
+        step.figures["auc"] = bayes.area_under_curve(scores.where("held_out"), by_rule)
     return scores
 
 
-def mask_names(text: Column) -> Column:
-    """The text with every capitalised word replaced by one placeholder."""
-    return F.regexp_replace(text, CAPITALISED_WORD, "Xxx")
-
+def mood_terms() -> Column:
+    """What the low-rating model reads of `commentaire`: its words."""
+    return F.array_distinct(words(F.lower("commentaire")))
 
-def fit(comments: DataFrame, label: Column) -> PipelineModel:
-    """A logistic regression on the hashed words and word pairs of `text`. Equal texts are one weighted row."""
-    examples = comments.groupBy("text", label.cast("double").alias("label")).agg(F.count("*").alias("weight"))
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=f"{LETTER}+", gaps=False),
-        NGram(inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True),
-        LogisticRegression(family="binomial", weightCol="weight", regParam=PENALTY, maxIter=ITERATIONS),
-    ]
-    return Pipeline(stages=stages).fit(examples)
 
+def phrasing_terms() -> Column:
+    """What the identifying model reads of `commentaire`: word pairs, with one placeholder for any capitalised word."""
+    masked = F.array_join(words(F.lower(F.regexp_replace("commentaire", CAPITALISED_WORD, "xxx"))), " ")
+    return F.array_distinct(F.regexp_extract_all(masked, F.lit(WORD_PAIR), 1))
 
-def score(model: PipelineModel, comments: DataFrame) -> DataFrame:
-    """Add `score`, from 0 to 1, which depends on `text` alone."""
-    return model.transform(comments).select(*comments.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
-
-def area_under_curve(scores: DataFrame, truth: Column) -> float | None:
-    """The chance that a true row outscores a false one, from a histogram of `SCORE_BINS` scores."""
-    histogram = scores.groupBy(F.floor(F.col("score") * SCORE_BINS)).agg(F.count_if(truth), F.count_if(~truth))
-    wins = nb_true = nb_false = 0
-    for _, true_rows, false_rows in sorted(histogram.collect()):
-        wins += true_rows * (nb_false + false_rows / 2)
-        nb_true, nb_false = nb_true + true_rows, nb_false + false_rows
-    return wins / (nb_true * nb_false) if nb_true and nb_false else None
-
-
-def _saved(step: Step, name: str, model: PipelineModel) -> PipelineModel:
-    """Save a model and read it back, which sheds a training summary that Spark cannot send to executors."""
-    return PipelineModel.load(save_model(step, name, model))
+def _labelled_by_rules(feedbacks: DataFrame, trainees: DataFrame) -> DataFrame:
+    return with_identifying_reason(feedbacks.dropna(subset="commentaire"), trainees).select(
+        "id",
+        "session_id",
+        phrasing_terms().alias("terms"),
+        F.coalesce("reason", F.when(F.col("commentaire").rlike(CONTACT_DETAILS), "contact")).alias("rule"),
+        (F.pmod(F.xxhash64("session_id"), HELD_OUT_ONE_IN) == 0).alias("held_out"),
+    )

@@ -44,11 +44,9 @@ def ridge_pipeline(numbers: Sequence[str]) -> Pipeline:
     )
 
 
-def save_model(step: Step, name: str, model: PipelineModel) -> str:
-    """Store a fitted model, to be published with the step's tables, and return its path."""
-    path = step.reserve(name)
-    model.save(path)
-    return path
+def save_model(step: Step, name: str, model: PipelineModel) -> None:
+    """Store a fitted model, to be published with the step's tables."""
+    model.save(step.reserve(name))
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cursus.functions.domain import count_or_zero, course
 from cursus.model import SESSIONS, TRAINEES
 from cursus.reports.sessions import with_headcount
-from cursus.sources.scratch import staged
+from cursus.sources.scratch import stage
 from cursus.sources.warehouse import Warehouse
 
 FORECASTS = "enrolment_forecasts"
@@ -33,19 +33,21 @@ def learn_enrolments(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """Publish forecasts from the month of `cutoff` on, with their squared error and that of repeating last year."""
     first_month = cutoff.replace(day=1)
     counted = with_headcount(*warehouse.read_all(SESSIONS, TRAINEES))
-    with (
-        staged(counted.select(course(), F.trunc("date_debut", "month").alias("month"), "nb_stagiaires")) as [sessions],
-        warehouse.step(FORECASTS) as step,
-    ):
+    with warehouse.step(FORECASTS) as step:
+        sessions = stage(counted.select(course(), F.trunc("date_debut", "month").alias("month"), "nb_stagiaires"))
         monthly = sessions.groupBy("course", "month").agg(F.sum("nb_stagiaires").alias("actual"))
-        year_before = monthly.select("course", F.add_months("month", MONTHS_IN_YEAR).alias("month"), F.col("actual").alias("baseline"))
+        year_before = monthly.select(
+            "course", F.add_months("month", MONTHS_IN_YEAR).alias("month"), F.col("actual").alias("baseline")
+        )
         compared = (
             forecast(sessions.where(F.col("month") < first_month), first_month)
             .join(monthly, ["course", "month"], "left")
             .join(year_before, ["course", "month"], "left")
             .select("course", "month", count_or_zero("actual"), "forecast", count_or_zero("baseline"))
         )
-        errors = {f"{name}_squared_error": F.sum((F.col(name) - F.col("actual")) ** 2) for name in ("forecast", "baseline")}
+        errors = {
+            f"{name}_squared_error": F.sum((F.col(name) - F.col("actual")) ** 2) for name in ("forecast", "baseline")
+        }
         return step.write(FORECASTS, compared, **errors).drop("baseline")
 
 

@@ -16,7 +16,7 @@ from cursus.functions.domain import course
 from cursus.learning.common import categories, require_rows, ridge_pipeline, save_model
 from cursus.model import SESSIONS, TRAINEES
 from cursus.reports.sessions import with_headcount
-from cursus.sources.scratch import side_by_side, staged
+from cursus.sources.scratch import side_by_side, stage
 from cursus.sources.warehouse import Warehouse
 
 MODEL = "headcount_model"
@@ -31,10 +31,13 @@ def learn_headcounts(warehouse: Warehouse, cutoff: date, today: date) -> DataFra
 
     The step records the mean absolute error on sessions begun by `today`, and that of guessing the median.
     """
-    with staged(with_headcount(*warehouse.read_all(SESSIONS, TRAINEES))) as [sessions], warehouse.step(PREDICTIONS) as step:
+    with warehouse.step(PREDICTIONS) as step:
+        sessions = stage(with_headcount(*warehouse.read_all(SESSIONS, TRAINEES)))
         history = require_rows(sessions.where(F.col("date_debut") < cutoff), "earlier sessions")
         model, median = side_by_side(
-            warehouse.spark, lambda: fit(history), lambda: history.agg(F.percentile_approx("nb_stagiaires", 0.5)).first()[0]
+            warehouse.spark,
+            lambda: fit(history),
+            lambda: history.agg(F.percentile_approx("nb_stagiaires", 0.5)).first()[0],
         )
         upcoming = predict(model, sessions.where(F.col("date_debut") >= cutoff))
         errors = upcoming.where(F.col("date_debut") <= today).agg(
@@ -54,7 +57,9 @@ def learn_headcounts(warehouse: Warehouse, cutoff: date, today: date) -> DataFra
 def fit(sessions: DataFrame) -> PipelineModel:
     """Learn from sessions that carry their `nb_stagiaires`."""
     fill_rate = F.least(F.col("nb_stagiaires") / F.col("seats"), F.lit(HIGHEST_FILL_RATE))
-    return ridge_pipeline(["log_hours"]).fit(_features(sessions).withColumns({"label": fill_rate, "weight": F.lit(1.0)}))
+    return ridge_pipeline(["log_hours"]).fit(
+        _features(sessions).withColumns({"label": fill_rate, "weight": F.lit(1.0)})
+    )
 
 
 def predict(model: PipelineModel, sessions: DataFrame) -> DataFrame:

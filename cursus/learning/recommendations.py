@@ -63,7 +63,9 @@ def cohort_offers(bookings: DataFrame, k: int) -> DataFrame:
     )
     sizes = members.groupBy("cohort").agg((F.count("*") + PRIOR_MEMBERS).alias("size"))
     votes = members.join(bookings, "client_id").groupBy("cohort", "course").agg(F.count("*").alias("votes"))
-    shares = votes.join(sizes, "cohort").selectExpr("cohort", "course", "votes / size AS share", "-votes AS order", "1 AS one")
+    shares = votes.join(sizes, "cohort").selectExpr(
+        "cohort", "course", "votes / size AS share", "-votes AS order", "1 AS one"
+    )
     charts = stage(with_running_totals(shares, ["cohort"], ["order", "course"], place="one"))
     return (
         members.withColumn("place", F.explode(F.sequence(F.lit(1).cast("bigint"), "depth")))
@@ -80,11 +82,12 @@ def best_offers(offers: DataFrame, k: int) -> DataFrame:
 
 
 def _hits(later: DataFrame, bookings: DataFrame, recommended: DataFrame, popular: DataFrame) -> dict:
-    """Clients that later booked a known course new to them, and those for whom each list had one."""
+    """Known clients that later booked a known course new to them, and those for whom each list had one."""
     key = ["client_id", "course"]
     novelties = later.select(*key).distinct().join(bookings, key, "left_anti")
     return (
         novelties.join(bookings.select("course").distinct(), "course", "left_semi")
+        .join(bookings.select("client_id").distinct(), "client_id", "left_semi")
         .join(recommended.selectExpr(*key, "client_id AS hit"), key, "left")
         .join(popular.selectExpr(*key, "client_id AS baseline_hit"), key, "left")
         .agg(

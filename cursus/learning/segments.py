@@ -13,7 +13,7 @@ from cursus.functions.domain import amount_or_zero, count_or_zero
 from cursus.learning.common import require_rows
 from cursus.model import CLIENTS, CONTRACTS, SESSIONS, TRAINEES
 from cursus.reports.sessions import with_headcount
-from cursus.sources.scratch import side_by_side, staged
+from cursus.sources.scratch import side_by_side, stage
 from cursus.sources.warehouse import Warehouse
 
 SEGMENTS = "client_segments"
@@ -27,14 +27,16 @@ NB_STARTS = 3
 
 def learn_segments(warehouse: Warehouse, k: int = NB_SEGMENTS) -> DataFrame:
     """Publish each client's segment, numbered by rising mean amount, and each segment's centre and size."""
-    figures = client_figures(*warehouse.read_all(CLIENTS, SESSIONS, TRAINEES, CONTRACTS))
-    with staged(figures) as [clients], warehouse.step(SEGMENTS) as step:
+    with warehouse.step(SEGMENTS) as step:
+        clients = stage(client_figures(*warehouse.read_all(CLIENTS, SESSIONS, TRAINEES, CONTRACTS)))
         points = clients.withColumn("point", _scaled_point(require_rows(clients, "clients")))
         points = points.withColumn("features", array_to_vector(F.col("point")))
         starts = (partial(KMeans(k=k, seed=seed, tol=0.01).fit, points) for seed in range(NB_STARTS))
         model = min(side_by_side(warehouse.spark, *starts), key=lambda fitted: fitted.summary.trainingCost)
         assigned = model.transform(points)
-        by_amount = sorted(assigned.groupBy("prediction").agg(F.avg("montant_total_ht")).collect(), key=lambda row: row[::-1])
+        by_amount = sorted(
+            assigned.groupBy("prediction").agg(F.avg("montant_total_ht")).collect(), key=lambda row: row[::-1]
+        )
         segment = F.array_position(F.lit([row.prediction for row in by_amount]), F.col("prediction")).cast("int")
         segmented = assigned.withColumn("segment", segment)
         centres = segmented.groupBy("segment").agg(
@@ -59,7 +61,12 @@ def client_figures(clients: DataFrame, sessions: DataFrame, trainees: DataFrame,
         clients.selectExpr("id AS client_id")
         .join(hosted, "client_id", "left")
         .join(paid, "client_id", "left")
-        .select("client_id", count_or_zero("nb_sessions"), count_or_zero("nb_stagiaires"), amount_or_zero("montant_total_ht"))
+        .select(
+            "client_id",
+            count_or_zero("nb_sessions"),
+            count_or_zero("nb_stagiaires"),
+            amount_or_zero("montant_total_ht"),
+        )
     )
 
 

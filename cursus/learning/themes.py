@@ -1,31 +1,31 @@
 """What feedback talks about, in a form that may outlive the comments: themes and their weight per course.
 
-A comment usually touches several subjects, so the topic model (latent Dirichlet allocation) reads sentences.
+A comment usually touches several subjects, so sentences are clustered rather than comments. Each sentence
+joins the cluster of its commonest meaningful word, after Beil, Ester and Xu, "Frequent term-based text
+clustering" (2002). On texts this short that gives readable themes where topic models do not, and it needs
+no iteration.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cursus.functions.domain import is_low_rating
 from cursus.functions.text import words
-from cursus.learning.common import save_model
 from cursus.model import FEEDBACKS, SESSIONS
+from cursus.operators.groups import top_per_group
 from cursus.reports.feedback import with_course
-from cursus.sources.scratch import side_by_side, staged
+from cursus.sources.scratch import stage
 from cursus.sources.warehouse import Warehouse
 
-MODEL = "theme_model"
+THEMES = "themes"
 COURSE_THEMES = "course_themes"
+OTHER = "(other)"
 
-NB_THEMES = 12
-WORDS_PER_THEME = 6
-VOCABULARY_SIZE = 20_000
+NB_THEMES = 30
+KEYWORDS_PER_THEME = 6
 SHORTEST_WORD = 4
 # A rarer word could point back at its author.
 FEWEST_USES = 5
@@ -34,83 +34,71 @@ SENTENCE_END = r"[.!?…\n]+"
 
 # French words that frame an opinion or place it in time, whatever its subject.
 FILLER_WORDS = """
-    alors après assez aussi autre avant avis beaucoup bien chaque chez comme déjà deux deuxième donc encore
-    ensemble fait faut fois franchement jamais jeudi jour lundi mardi mercredi module moins noter part passé
-    plus premier première recul reste rien semaine surtout toujours tous tout très trois trop vendredi vraiment
+    alors après assez aussi autre avant avis beaucoup bien chacun chaque chez comme déjà deux deuxième donc
+    encore ensemble fait faut fois franchement jamais jeudi jour lundi mardi mercredi module moins noter part
+    passé plus premier première recul reste rien sans semaine surtout temps toujours tous tout très trois trop
+    vendredi vraiment
 """.split()
 
 
 def learn_themes(warehouse: Warehouse, k: int = NB_THEMES) -> DataFrame:
-    """Publish the model and one row per course and theme.
+    """Publish the `k` largest themes with their keywords, and one row per course and theme.
 
-    A row has the theme's `keywords`, its `weight` among the course's sentences, their expected number, and
-    `low_share`, the part of them that came with a low rating.
+    A row has the course's sentences on the theme, their `weight` among all its sentences, and `low_share`,
+    the part of them that came with a low rating. Sentences on no theme are counted under `(other)`.
     """
     comments = with_course(warehouse.read(FEEDBACKS).dropna(subset="commentaire"), warehouse.read(SESSIONS))
-    with staged(_sentences(comments)) as [sentences], warehouse.step(COURSE_THEMES) as step:
-        vectorizer = CountVectorizerModel.from_vocabulary(_vocabulary(sentences), "terms", "features")
-        documents = vectorizer.transform(sentences.select("terms").distinct())
-        lda = LDA(k=k, seed=0, docConcentration=[0.05], optimizeDocConcentration=False, maxIter=10, subsamplingRate=0.2, learningOffset=1.0)
-        topics = lda.fit(documents)
-        keywords = [
-            ", ".join(vectorizer.vocabulary[index] for index in weights.argsort()[::-1][:WORDS_PER_THEME])
-            for weights in topics.topicsMatrix().toArray().T
-        ]
-        model = PipelineModel([vectorizer, topics])
-        side_by_side(
-            warehouse.spark,
-            lambda: step.write(COURSE_THEMES, _weights(model.transform(sentences), keywords)),
-            lambda: save_model(step, MODEL, model),
-        )
-    return warehouse.read(COURSE_THEMES)
+    with warehouse.step(COURSE_THEMES) as step:
+        sentences = stage(_sentences(comments))
+        terms = stage(_meaningful_terms(sentences))
+        clusters = stage(terms.groupBy("sentence").agg(F.max_by("word", F.struct("word_uses", "word")).alias("theme")))
+        themes = step.write(THEMES, _largest_themes(terms.join(clusters, "sentence"), k))
+        return step.write(COURSE_THEMES, _weights(sentences.join(clusters, "sentence", "left"), themes))
 
 
 def _sentences(comments: DataFrame) -> DataFrame:
-    """Distinct sentences per course, as their words in the author's `spelling` and as lower-case `terms`."""
+    """Distinct sentences per course, reduced to their longer words as the author spelt them."""
     return (
-        comments.withColumn("sentence", F.explode(F.split("commentaire", SENTENCE_END)))
-        .groupBy("course", F.array_join(words("sentence", SHORTEST_WORD), " ").alias("spelling"))
+        comments.withColumn("text", F.explode(F.split("commentaire", SENTENCE_END)))
+        .where(F.trim("text") != "")
+        .groupBy("course", F.array_join(words("text", SHORTEST_WORD), " ").alias("sentence"))
         .agg(F.count("*").alias("uses"), F.count_if(is_low_rating()).alias("low_uses"))
-        .withColumn("terms", F.split(F.lower("spelling"), " "))
     )
 
 
-def _vocabulary(sentences: DataFrame) -> list[str]:
-    """The commonest meaningful words. Only those also written in lower case count, which leaves out names."""
-    word = F.col("word")
+def _meaningful_terms(sentences: DataFrame) -> DataFrame:
+    """One row per sentence and recurring word. Only words also written in lower case count, so names do not."""
+    distinct = sentences.groupBy("sentence").agg(F.sum("uses").alias("uses"))
+    terms = distinct.withColumn("spelling", F.explode(F.array_distinct(F.split("sentence", " ")))).withColumn(
+        "word", F.lower("spelling")
+    )
     ignored = ["", *FILLER_WORDS, *StopWordsRemover.loadDefaultStopWords("french")]
-    commonest = (
-        sentences.select(F.explode(F.split("spelling", " ")).alias("word"), "uses")
-        .groupBy("word")
-        .agg(F.sum("uses").alias("uses"))
-        .where((F.col("uses") >= FEWEST_USES) & (word == F.lower(word)) & ~word.isin(ignored))
-        .orderBy(F.desc("uses"), "word")
-        .take(VOCABULARY_SIZE)
+    lower_case_uses = F.sum(F.when(F.col("spelling") == F.col("word"), F.col("uses")))
+    vocabulary = (
+        terms.groupBy("word")
+        .agg(F.sum("uses").alias("word_uses"), lower_case_uses.alias("lower_case_uses"))
+        .where((F.col("lower_case_uses") >= FEWEST_USES) & ~F.col("word").isin(ignored))
     )
-    if not commonest:
-        raise ValueError("There are no recurring words to learn from")
-    return [row.word for row in commonest]
-
-
-def _weights(sentences: DataFrame, keywords: list[str]) -> DataFrame:
-    """A sentence without any known word has no theme and adds nothing."""
-    shares = sentences.withColumn("shares", vector_to_array(F.col("topicDistribution")))
-    totals = {
-        uses: F.array(*(F.sum(F.col(uses) * F.col("shares")[theme]) for theme in range(len(keywords))))
-        for uses in ("uses", "low_uses")
-    }
+    return terms.join(stage(vocabulary), "word").select("sentence", "uses", "word", "word_uses")
+
+
+def _largest_themes(terms: DataFrame, k: int) -> DataFrame:
+    counts = terms.groupBy("theme", "word").agg(F.sum("uses").alias("uses"))
+    keywords = F.array_join(F.sort_array(F.collect_list(F.struct("row_no", "word")))["word"], ", ")
+    return (
+        top_per_group(counts, ["theme"], [F.desc("uses"), "word"], KEYWORDS_PER_THEME)
+        .groupBy("theme")
+        .agg(keywords.alias("keywords"), F.max("uses").alias("nb_sentences"))
+        .orderBy(F.desc("nb_sentences"), "theme")
+        .limit(k)
+    )
+
+
+def _weights(sentences: DataFrame, themes: DataFrame) -> DataFrame:
+    nb_sentences = F.col("nb_sentences")
     return (
-        shares.groupBy("course")
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumn("total", F.aggregate("uses", F.lit(0.0), lambda so_far, uses: so_far + uses))
-        .where("total > 0")
-        .select("*", F.posexplode("uses").alias("index", "nb_sentences"))
-        .select(
-            "course",
-            (F.col("index") + 1).alias("theme"),
-            F.get(F.lit(keywords), "index").alias("keywords"),
-            F.expr("nb_sentences / total AS weight"),
-            "nb_sentences",
-            F.try_divide(F.get("low_uses", "index"), "nb_sentences").alias("low_share"),
-        )
+        sentences.join(themes.select("theme", "keywords"), "theme", "left")
+        .groupBy("course", F.when(F.isnull("keywords"), OTHER).otherwise(F.col("theme")).alias("theme"), "keywords")
+        .agg(F.sum("uses").alias("nb_sentences"), (F.sum("low_uses") / F.sum("uses")).alias("low_share"))
+        .withColumn("weight", nb_sentences / F.sum(nb_sentences).over(Window.partitionBy("course")))
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cursus.sources.scratch import stage
 
+OrphanFinder = Callable[[DataFrame, str, DataFrame], DataFrame]
+
 
 def orphans(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The rows whose `column` is not the `id` of any parent."""

@@ -50,6 +50,7 @@ def overlapping(intervals: DataFrame, key: str) -> DataFrame:
     range keeps its two lowest ids. A span finds its lowest partner by looking up the opposite ranges.
     """
     span, shelf = [key, "start", "end"], [key, "role", "level", "index"]
+    intervals = stage(intervals)
     spans = stage(_crowded_spans(intervals, key))
     crowded = intervals.join(spans, span)
     filed = crowded.select(key, "id", _ranges(covered="covers", started_in="starts"))
@@ -66,7 +67,9 @@ def _crowded_spans(intervals: DataFrame, key: str) -> DataFrame:
     `low` and `high` count the intervals begun by the span's first and last day. They order spans as the
     days do, but stay small for a key with few intervals.
     """
-    bounds = F.array(*(F.struct(F.col(day).alias("day"), F.lit(day == "end").alias("is_end")) for day in ("start", "end")))
+    bounds = F.array(
+        *(F.struct(F.col(day).alias("day"), F.lit(day == "end").alias("is_end")) for day in ("start", "end"))
+    )
     whole_key = Window.partitionBy(key)
     so_far = whole_key.orderBy("day", "is_end")
     begun, over = (F.sum(F.when(F.col("is_end") == end, F.col("count")).otherwise(0)) for end in (False, True))

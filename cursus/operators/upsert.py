@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cursus.sources.scratch import stage
+
 
 def last_per_key(
     records: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], **extras: Column
@@ -20,25 +22,46 @@ def last_per_key(
     return reduced.select(*keys, "_last.*", *extras)
 
 
-def upsert(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], updates: Sequence[str], version: str | None = None
+def upsert_by_id(
+    stored: DataFrame, changes: DataFrame, updates: Sequence[str], version: str | None = None
 ) -> DataFrame:
-    """Apply `changes`, at most one per key, to `stored`.
+    """Apply `changes`, at most one per `id`, to `stored`.
 
-    A change sets the `updates` columns of every stored row with its key, even to null. A change without
-    such a row is inserted whole, so its other columns are insert-only values. Null keys never match. If
-    `version` names one of the `updates`, a change that is not newer than the stored row is ignored.
+    A change sets the `updates` columns of its stored row, even to null. Without such a row it is inserted
+    whole, so its other columns are insert-only values. If `version` names one of the `updates`, a change
+    that is not newer than the stored row is ignored.
 
-    A left join and an anti join are used instead of one full outer join: Spark can then broadcast a batch
-    that it measures to be small, leaving the stored rows unshuffled, and can split hot keys if it is not.
+    Ids are unique on both sides, so the one join cannot be skewed, and it reuses the shuffle of `last_per_key`.
     """
-    keys = list(keys)
-    change = F.col("_change")
-    applies = change.isNotNull()
-    if version:
-        applies &= F.isnull(version) | (change[version] > F.col(version))
-    kept = stored.join(changes.select(*keys, F.struct(*updates).alias("_change")), keys, "left").withColumns(
-        {column: F.when(applies, change[column]).otherwise(F.col(column)) for column in updates}
+    values = [column for column in stored.columns if column != "id"]
+    joined = stored.withColumn("_stored", F.lit(True)).join(
+        changes.select("id", F.struct(*values).alias("_change")), "id", "full"
     )
-    inserted = changes.join(stored, keys, "left_anti")
-    return kept.unionByName(inserted, allowMissingColumns=True).select(*stored.columns)
+    applies, is_new = _applies(version), F.isnull("_stored")
+    merged = joined.withColumns(
+        {column: _changed(column, applies if column in updates else is_new) for column in values}
+    )
+    return merged.select(*stored.columns)
+
+
+def upsert_by_key(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], updates: Sequence[str], version: str | None = None
+) -> DataFrame:
+    """`upsert_by_id` for a key that stored rows may share, in which case all are updated. Nulls never match.
+
+    A full outer join would hold all rows of a key in memory. With the changes staged, a left join and an anti
+    join let Spark split a hot key, or broadcast a small batch and leave the stored rows unshuffled.
+    """
+    changes, keys, applies = stage(changes), list(keys), _applies(version)
+    joined = stored.join(changes.select(*keys, F.struct(*updates).alias("_change")), keys, "left")
+    kept = joined.withColumns({column: _changed(column, applies) for column in updates})
+    return kept.unionByName(changes.join(stored, keys, "left_anti"), allowMissingColumns=True).select(*stored.columns)
+
+
+def _applies(version: str | None) -> Column:
+    present = F.isnotnull("_change")
+    return present & (F.isnull(version) | (F.col("_change")[version] > F.col(version))) if version else present
+
+
+def _changed(column: str, condition: Column) -> Column:
+    return F.when(condition, F.col("_change")[column]).otherwise(F.col(column))

@@ -15,11 +15,11 @@ from cursus.functions.domain import count_or_zero, session_is_active, siret
 from cursus.model import CLIENTS, SESSIONS, TRAINEES, Table
 from cursus.operators.constraints import orphans
 from cursus.operators.groups import union_all, with_group_aggregates
-from cursus.operators.upsert import last_per_key, upsert
+from cursus.operators.upsert import last_per_key, upsert_by_id
 from cursus.plans.runs import accepted_records, is_loaded, merge_by_id, outcome, run_figures, stamped
 from cursus.sources.feeds import PERSONAL_TRAINEE_FIELDS, session_entries, trainee_entries
 from cursus.sources.json_records import is_invalid_record
-from cursus.sources.scratch import side_by_side, stage, stage_all, staged
+from cursus.sources.scratch import side_by_side, stage, stage_all
 from cursus.sources.warehouse import StepRecord, Warehouse
 
 STEP = "load_api"
@@ -45,9 +45,11 @@ class ApiRuns:
         return cls(sessions, trainees, stage(run_outcomes(sessions, trainees, clashes, homeless)))
 
     @classmethod
-    def preview(cls, responses: DataFrame, pages: DataFrame, stored_sessions: DataFrame) -> ApiRuns:
-        """Judge landed files for a report. Trainees' names and emails are checked but not kept."""
-        trainees = trainee_entries(pages).drop("faults", *PERSONAL_TRAINEE_FIELDS)
+    def from_files(
+        cls, responses: DataFrame, pages: DataFrame, stored_sessions: DataFrame, keep_people: bool = False
+    ) -> ApiRuns:
+        """Parse, stage and judge landed files. Trainees' names and emails are always checked, but kept on request."""
+        trainees = trainee_entries(pages).drop("faults", *(() if keep_people else PERSONAL_TRAINEE_FIELDS))
         return cls.judge(*stage_all(session_entries(responses).drop("faults"), trainees), stored_sessions)
 
     def accepted_sessions(self) -> DataFrame:
@@ -80,13 +82,11 @@ def load_api(
     tables: Sequence[Table] = (TRAINEES, SESSIONS, CLIENTS),
 ) -> StepRecord:
     """Apply the clean runs, publishing `tables` and the run log as one step."""
-    unused = ["faults"] if TRAINEES in tables else ["faults", *PERSONAL_TRAINEE_FIELDS]
-    figures = run_figures(clients_written="nb_clients", sessions_written="nb_sessions", trainees_written="nb_stagiaires")
-    with (
-        staged(session_entries(responses).drop("faults"), trainee_entries(pages).drop(*unused)) as entries,
-        warehouse.step(STEP, token) as step,
-    ):
-        runs = ApiRuns.judge(*entries, warehouse.read(SESSIONS))
+    figures = run_figures(
+        clients_written="nb_clients", sessions_written="nb_sessions", trainees_written="nb_stagiaires"
+    )
+    with warehouse.step(STEP, token) as step:
+        runs = ApiRuns.from_files(responses, pages, warehouse.read(SESSIONS), keep_people=TRAINEES in tables)
         session_records = stamped(runs.accepted_sessions(), clock)
         merges = {
             CLIENTS: lambda stored: merge_clients(stored, session_records),
@@ -98,7 +98,9 @@ def load_api(
             step.write(table, merges[table](warehouse.read(table)))
 
         side_by_side(
-            warehouse.spark, *(partial(write, table) for table in tables), lambda: step.write(RUN_LOG, runs.log(), **figures)
+            warehouse.spark,
+            *(partial(write, table) for table in tables),
+            lambda: step.write(RUN_LOG, runs.log(), **figures),
         )
     return warehouse.last_step
 
@@ -108,7 +110,7 @@ def merge_clients(stored: DataFrame, session_records: DataFrame) -> DataFrame:
     mentions = session_records.withColumns({"id": F.col("client_id"), "raison_sociale": F.col("client_raison_sociale")})
     order = ["loaded_at", *SESSION_ORDER]
     changes = last_per_key(mentions, ["id"], order, ["raison_sociale"], created_at=F.min("loaded_at"))
-    return upsert(stored, changes.withColumn("siret", siret("id")), ["id"], ["raison_sociale"])
+    return upsert_by_id(stored, changes.withColumn("siret", siret("id")), ["raison_sociale"])
 
 
 def merge_sessions(stored: DataFrame, session_records: DataFrame) -> DataFrame:
@@ -142,7 +144,9 @@ def code_clashes(sessions: DataFrame, stored_sessions: DataFrame) -> DataFrame:
     return (
         with_group_aggregates(claims, ["code"], spread_by=[*SESSION_ORDER, "id"], owner=first_claim)
         .where("run_id IS NOT NULL AND id != owner.id")
-        .selectExpr(*SESSION_ORDER, "code", "id AS session_id", "owner.id AS owner_id", "owner.run_id IS NULL AS owner_stored")
+        .selectExpr(
+            *SESSION_ORDER, "code", "id AS session_id", "owner.id AS owner_id", "owner.run_id IS NULL AS owner_stored"
+        )
     )
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from cursus.clock import Clock
 from cursus.model import CLIENTS, CONTRACTS, SESSIONS
-from cursus.operators.constraints import orphans
+from cursus.operators.constraints import OrphanFinder, orphans
 from cursus.operators.groups import union_all
 from cursus.plans.runs import accepted_records, merge_by_id, outcome, run_figures, stamped
 from cursus.sources.feeds import contract_entries
 from cursus.sources.json_records import is_invalid_record
-from cursus.sources.scratch import staged
+from cursus.sources.scratch import stage
 from cursus.sources.warehouse import StepRecord, Warehouse
 
 STEP = "load_contracts"
@@ -24,7 +24,8 @@ CONTRACT_ORDER = ("run_id", "position")
 def load_contracts(warehouse: Warehouse, files: DataFrame, clock: Clock, token: str | None = None) -> StepRecord:
     """Apply the clean files, publishing the table and the run log as one step. It creates no parent rows."""
     clients, sessions, contracts = warehouse.read_all(CLIENTS, SESSIONS, CONTRACTS)
-    with staged(contract_entries(files).drop("faults")) as [entries], warehouse.step(STEP, token) as step:
+    with warehouse.step(STEP, token) as step:
+        entries = stage(contract_entries(files).drop("faults"))
         figures = run_figures(records_written="nb_records")
         outcomes = step.write(RUN_LOG, judge_contract_runs(entries, clients, sessions), **figures)
         step.write(CONTRACTS, merge_contracts(contracts, stamped(accepted_records(entries, outcomes), clock)))
@@ -36,11 +37,15 @@ def merge_contracts(stored: DataFrame, records: DataFrame) -> DataFrame:
     return merge_by_id(CONTRACTS, stored, records, CONTRACT_ORDER)
 
 
-def judge_contract_runs(entries: DataFrame, clients: DataFrame, sessions: DataFrame, find_orphans=orphans) -> DataFrame:
+def judge_contract_runs(
+    entries: DataFrame, clients: DataFrame, sessions: DataFrame, find_orphans: OrphanFinder = orphans
+) -> DataFrame:
     """Per run: its `outcome` and `nb_records`. A bad record voids its file even if a later one replaces it."""
     records = entries.where("valid")
     findings = union_all(
-        entries.select("run_id", "position", (~F.col("readable")).alias("unreadable"), is_invalid_record().alias("invalid_record")),
+        entries.select(
+            "run_id", "position", (~F.col("readable")).alias("unreadable"), is_invalid_record().alias("invalid_record")
+        ),
         find_orphans(records, "client_id", clients).select("run_id", F.lit(True).alias("unknown_client")),
         find_orphans(records, "session_id", sessions).select("run_id", F.lit(True).alias("unknown_session")),
     )

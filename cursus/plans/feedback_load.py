@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from cursus.clock import Clock
 from cursus.functions.domain import count_or_zero
 from cursus.model import FEEDBACK_KEY, FEEDBACKS, SESSIONS
-from cursus.operators.constraints import orphans
+from cursus.operators.constraints import OrphanFinder, orphans
 from cursus.operators.groups import union_all
 from cursus.operators.running import with_running_totals
-from cursus.operators.upsert import last_per_key, upsert
+from cursus.operators.upsert import last_per_key, upsert_by_key
 from cursus.plans.runs import accepted_records, is_loaded, outcome, run_figures, stamped
 from cursus.privacy.retention import treat
 from cursus.sources.feeds import feedback_entries
-from cursus.sources.scratch import side_by_side, stage, staged
+from cursus.sources.scratch import side_by_side, stage
 from cursus.sources.warehouse import Step, StepRecord, Warehouse
 
 STEP = "load_feedbacks"
@@ -48,15 +48,21 @@ class CsvRuns:
     outcomes: DataFrame
 
     @classmethod
-    def judge(cls, files: DataFrame, entries: DataFrame, sessions: DataFrame, find_orphans=orphans) -> CsvRuns:
+    def judge(
+        cls, files: DataFrame, entries: DataFrame, sessions: DataFrame, find_orphans: OrphanFinder = orphans
+    ) -> CsvRuns:
         """Decide every run in `files` from its staged entries. A run without exports loads nothing."""
         findings = union_all(
             files.select("run_id"),
             entries.select("run_id", "valid", "long_email", (~F.col("readable")).alias("failed_transfer")),
-            find_orphans(entries.where("valid"), "session_id", sessions).select("run_id", F.lit(True).alias("unknown_session")),
+            find_orphans(entries.where("valid"), "session_id", sessions).select(
+                "run_id", F.lit(True).alias("unknown_session")
+            ),
         )
         refusals = {reason: F.bool_or(reason) for reason in ("failed_transfer", "unknown_session", "long_email")}
-        return cls(entries, stage(findings.groupBy("run_id").agg(outcome(refusals), F.count_if("valid").alias("nb_valid"))))
+        return cls(
+            entries, stage(findings.groupBy("run_id").agg(outcome(refusals), F.count_if("valid").alias("nb_valid")))
+        )
 
     def accepted(self) -> DataFrame:
         """The valid records of the loaded runs."""
@@ -65,14 +71,18 @@ class CsvRuns:
     def file_log(self) -> DataFrame:
         """Per export: whether it is `loaded`, and its records read, skipped and valid."""
         counts = self.entries.groupBy(*FILE).agg(
-            F.count("record_no").alias("nb_read"), F.count("errors").alias("nb_skipped"), F.count_if("valid").alias("nb_valid")
+            F.count("record_no").alias("nb_read"),
+            F.count("errors").alias("nb_skipped"),
+            F.count_if("valid").alias("nb_valid"),
         )
         return counts.join(self.outcomes.select("run_id", is_loaded().alias("loaded")), "run_id")
 
     def insertions(self, stored: DataFrame) -> DataFrame:
         """The run and file of each record that adds a row: the anonymous ones, and the first of a new key."""
         records = self.accepted()
-        firsts = records.dropna(subset="stagiaire_email").groupBy(*FEEDBACK_KEY).agg(F.min(F.struct(*FILE)).alias("file"))
+        firsts = (
+            records.dropna(subset="stagiaire_email").groupBy(*FEEDBACK_KEY).agg(F.min(F.struct(*FILE)).alias("file"))
+        )
         new_keys = firsts.join(stored, list(FEEDBACK_KEY), "left_anti").select("file.*")
         return new_keys.union(records.where(F.isnull("stagiaire_email")).select(*FILE))
 
@@ -83,15 +93,17 @@ class CsvRuns:
         return (
             self.file_log()
             .join(inserted, list(FILE), "left")
-            .select(*FILE, "loaded", "nb_read", "nb_skipped", count_or_zero("nb_inserted"), nb_updated.alias("nb_updated"))
+            .select(
+                *FILE, "loaded", "nb_read", "nb_skipped", count_or_zero("nb_inserted"), nb_updated.alias("nb_updated")
+            )
         )
 
 
 def load_feedbacks(warehouse: Warehouse, files: DataFrame, clock: Clock, token: str | None = None) -> StepRecord:
     """Apply all clean runs, publishing the table, the rejects and the logs as one step."""
     stored, sessions = warehouse.read_all(FEEDBACKS, SESSIONS)
-    with staged(feedback_entries(files)) as [entries], warehouse.step(STEP, token) as step:
-        runs = CsvRuns.judge(files, entries, sessions)
+    with warehouse.step(STEP, token) as step:
+        runs = CsvRuns.judge(files, stage(feedback_entries(files)), sessions)
         _write_load(step, runs, lambda: apply_records(stored, stamped(runs.accepted(), clock)))
     return warehouse.last_step
 
@@ -107,8 +119,8 @@ def load_new_runs(warehouse: Warehouse, files: DataFrame, clock: Clock) -> StepR
         if files.isEmpty():
             return warehouse.last_step
     invocation = int(warehouse.last_step.tokens.get(LEDGER, 0)) + 1
-    with staged(feedback_entries(files)) as [entries], warehouse.step(LEDGER, str(invocation)) as step:
-        runs = CsvRuns.judge(files, entries, sessions)
+    with warehouse.step(LEDGER, str(invocation)) as step:
+        runs = CsvRuns.judge(files, stage(feedback_entries(files)), sessions)
         side_by_side(
             warehouse.spark,
             lambda: _write_load(step, runs, lambda: apply_records(stored, stamped(runs.accepted(), clock))),
@@ -124,8 +136,8 @@ def load_with_retention(warehouse: Warehouse, files: DataFrame, clock: Clock, to
     An old export then matches its pseudonymised rows instead of restoring what was removed.
     """
     stored, sessions = treat(warehouse.read(FEEDBACKS), clock.today), warehouse.read(SESSIONS)
-    with staged(treat(feedback_entries(files), clock.today)) as [entries], warehouse.step(STEP, token) as step:
-        runs = CsvRuns.judge(files, entries, sessions)
+    with warehouse.step(STEP, token) as step:
+        runs = CsvRuns.judge(files, stage(treat(feedback_entries(files), clock.today)), sessions)
         records = stamped(without_known_anonymous(runs.accepted(), stored), clock)
         _write_load(step, runs, lambda: apply_records(stored, records))
     return warehouse.last_step
@@ -133,6 +145,7 @@ def load_with_retention(warehouse: Warehouse, files: DataFrame, clock: Clock, to
 
 def rejects(entries: DataFrame) -> DataFrame:
     """Where each skipped record is and which rules it breaks. It holds no value, since logs are data too."""
+    # Exploding keeps Spark from copying all the checks into a filter and so running them twice.
     return entries.select(*RECORD_ORDER, F.explode(F.array("errors")).alias("errors")).dropna(subset="errors")
 
 
@@ -166,7 +179,8 @@ def merge_feedbacks(stored: DataFrame, records: DataFrame) -> DataFrame:
     anonymous_id = F.when(F.isnull("stagiaire_email"), F.col("id")).otherwise(0)
     records = records.withColumns({"anonymous_id": anonymous_id, "source_csv": F.col("file_name")})
     changes = last_per_key(records, keys, ["id"], UPDATED_COLUMNS, id=F.min("id"), created_at=F.min("loaded_at"))
-    return upsert(stored.withColumn("anonymous_id", anonymous_id), changes, keys, UPDATED_COLUMNS).drop("anonymous_id")
+    merged = upsert_by_key(stored.withColumn("anonymous_id", anonymous_id), changes, keys, UPDATED_COLUMNS)
+    return merged.drop("anonymous_id")
 
 
 def without_known_anonymous(records: DataFrame, stored: DataFrame) -> DataFrame:

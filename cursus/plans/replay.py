@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cursus.clock import timestamp
-from cursus.functions.domain import is_address, pseudonym
+from cursus.functions.domain import author, is_address
 from cursus.model import CLIENTS, CONTRACTS, FEEDBACK_KEY, FEEDBACKS, FEEDS, SESSIONS, STORED_TABLES, TRAINEES
 from cursus.operators.groups import union_all
 from cursus.operators.upsert import last_per_key
@@ -28,7 +28,7 @@ from cursus.plans.runs import accepted_records
 from cursus.privacy.retention import EMAIL_DAYS, older_than, treat
 from cursus.sources import feeds
 from cursus.sources.landing import read_landed
-from cursus.sources.scratch import side_by_side, stage, stage_all, staged
+from cursus.sources.scratch import side_by_side, stage, stage_all
 from cursus.sources.warehouse import Step, StepRecord, Warehouse
 
 RUN_LOG = "replayed_runs"
@@ -40,28 +40,31 @@ def replay(warehouse: Warehouse, landing_dir: str, as_of: date) -> StepRecord:
     """Publish the five tables as of the end of `as_of`, and the day and outcome of every run, as one step."""
     clients, sessions, trainees, feedbacks, contracts = warehouse.read_all(*STORED_TABLES)
     responses, pages, exports, arrays = (read_landed(warehouse.spark, landing_dir, feed) for feed in FEEDS)
-    api_days, csv_days, contract_days = stage_all(
-        _run_days(as_of, responses, pages), _run_days(as_of, exports), _run_days(as_of, arrays)
-    )
-    first_day = union_all(api_days, csv_days, contract_days).agg(F.min(F.to_date("loaded_at"))).first()[0] or as_of
-    with (
-        staged(
+    with warehouse.step("replay") as step:
+        days = stage_all(_run_days(as_of, responses, pages), _run_days(as_of, exports), _run_days(as_of, arrays))
+        api_days, csv_days, contract_days = days
+        first_day = union_all(*days).agg(F.min(F.to_date("loaded_at"))).first()[0] or as_of
+        session_entries, trainee_entries, feedback_entries, contract_entries = stage_all(
             feeds.session_entries(responses.join(api_days, "run_id")).drop("faults"),
             feeds.trainee_entries(pages.join(api_days, "run_id")).drop("faults"),
             feeds.feedback_entries(exports.join(csv_days, "run_id")),
             feeds.contract_entries(arrays.join(contract_days, "run_id")).drop("faults"),
-        ) as (session_entries, trainee_entries, feedback_entries, contract_entries),
-        warehouse.step("replay") as step,
-    ):
+        )
         api_runs = _judge_api_runs(session_entries, trainee_entries, api_days, sessions)
         listed = api_runs.accepted_sessions()
-        known_sessions, known_clients = stage_all(_known_since(sessions, listed, "id"), _known_since(clients, listed, "client_id"))
+        known_sessions, known_clients = stage_all(
+            _known_since(sessions, listed, "id"), _known_since(clients, listed, "client_id")
+        )
         csv_runs, contract_outcomes = side_by_side(
             warehouse.spark,
             lambda: CsvRuns.judge(csv_days, feedback_entries, known_sessions, _orphans_on_their_day),
             lambda: stage(judge_contract_runs(contract_entries, known_clients, known_sessions, _orphans_on_their_day)),
         )
-        logs = {"api": (api_runs.outcomes, api_days), "csv": (csv_runs.outcomes, csv_days), "contracts": (contract_outcomes, contract_days)}
+        logs = {
+            "api": (api_runs.outcomes, api_days),
+            "csv": (csv_runs.outcomes, csv_days),
+            "contracts": (contract_outcomes, contract_days),
+        }
         tables = {
             CLIENTS: api_load.merge_clients(clients, listed),
             SESSIONS: api_load.merge_sessions(sessions, listed),
@@ -85,7 +88,9 @@ def _run_days(as_of: date, *files: DataFrame) -> DataFrame:
 
 
 def _log_lines(loader: str, outcomes: DataFrame, days: DataFrame) -> DataFrame:
-    return outcomes.join(days, "run_id").select(F.lit(loader).alias("loader"), "run_id", F.to_date("loaded_at").alias("day"), "outcome")
+    return outcomes.join(days, "run_id").select(
+        F.lit(loader).alias("loader"), "run_id", F.to_date("loaded_at").alias("day"), "outcome"
+    )
 
 
 def _judge_api_runs(sessions: DataFrame, trainees: DataFrame, days: DataFrame, stored: DataFrame) -> ApiRuns:
@@ -97,7 +102,9 @@ def _judge_api_runs(sessions: DataFrame, trainees: DataFrame, days: DataFrame, s
     records = sessions.where("valid")
     first_claims = records.groupBy("code", "loaded_at").agg(F.min_by("id", F.struct(*SESSION_ORDER)).alias("first_id"))
     day_before = days.withColumn("loaded_at", F.col("loaded_at") - timedelta(days=1))
-    claims, borrowed = stage_all(first_claims, api_load.sessions_outside_run(trainees, sessions).join(day_before, "run_id"))
+    claims, borrowed = stage_all(
+        first_claims, api_load.sessions_outside_run(trainees, sessions).join(day_before, "run_id")
+    )
     runs = ApiRuns.judge(sessions, trainees, stored)
     while True:
         listed = runs.accepted_sessions()
@@ -112,7 +119,9 @@ def _judge_api_runs(sessions: DataFrame, trainees: DataFrame, days: DataFrame, s
 
 def _code_owners(claims: DataFrame, stored: DataFrame, listed: DataFrame) -> DataFrame:
     """Per code and day of use: the session that had the code that morning, or else its first claimant."""
-    evenings = last_per_key(listed, ["id", "loaded_at"], SESSION_ORDER, ["code"]).withColumnRenamed("loaded_at", "since")
+    evenings = last_per_key(
+        listed, ["id", "loaded_at"], SESSION_ORDER, ["code"]
+    ).withColumnRenamed("loaded_at", "since")
     tenures = union_all(stored.select("id", "code", timestamp(_BEFORE_ALL_RUNS).alias("since")), evenings).withColumn(
         "until", F.lead("since").over(Window.partitionBy("id").orderBy("since"))
     )
@@ -126,7 +135,9 @@ def _code_owners(claims: DataFrame, stored: DataFrame, listed: DataFrame) -> Dat
 
 def _known_since(stored: DataFrame, listed: DataFrame, column: str) -> DataFrame:
     """Each parent `id` with the day from which it is stored."""
-    sightings = stored.select("id", timestamp(_BEFORE_ALL_RUNS).alias("since")).union(listed.select(column, "loaded_at"))
+    sightings = stored.select("id", timestamp(_BEFORE_ALL_RUNS).alias("since")).union(
+        listed.select(column, "loaded_at")
+    )
     return sightings.groupBy("id").agg(F.min("since").alias("since"))
 
 
@@ -156,13 +167,14 @@ def _first_refusal(stored: DataFrame, records: DataFrame, first_day: date, as_of
     """
     email = F.col("stagiaire_email")
     sightings = union_all(
-        stored.select(*FEEDBACK_KEY, F.lit(first_day).alias("day")), records.select(*FEEDBACK_KEY, F.to_date("loaded_at").alias("day"))
+        stored.select(*FEEDBACK_KEY, F.lit(first_day).alias("day")),
+        records.select(*FEEDBACK_KEY, F.to_date("loaded_at").alias("day")),
     )
     hidden_on = F.col("hidden_on")
     sent_again_on = F.array_min(F.filter("clear_days", lambda day: day > hidden_on))
     return (
         sightings.where(email.isNotNull() & older_than(EMAIL_DAYS, as_of))
-        .groupBy("session_id", "date_saisie", F.when(is_address(email), pseudonym(email)).otherwise(email))
+        .groupBy("session_id", "date_saisie", author())
         .agg(
             F.collect_set(F.when(is_address(email), F.col("day"))).alias("clear_days"),
             F.min(F.when(~is_address(email), F.col("day"))).alias("pseudonym_day"),

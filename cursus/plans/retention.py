@@ -28,7 +28,7 @@ def enforce_retention(warehouse: Warehouse, clock: Clock, token: str | None = No
     """
     feedbacks, today = warehouse.read(FEEDBACKS), clock.today
     with warehouse.step(STEP, token) as step:
-        step.write(COLLISIONS, retention.collisions(feedbacks, today), collisions=F.count("*"))
+        step.write(COLLISIONS, retention.collisions(feedbacks, today).drop("author"), collisions=F.count("*"))
         if step.figures["collisions"]:
             step.outcome = REFUSED
         else:
@@ -36,6 +36,24 @@ def enforce_retention(warehouse: Warehouse, clock: Clock, token: str | None = No
     return warehouse.last_step
 
 
+def repair_and_enforce_retention(warehouse: Warehouse, clock: Clock) -> StepRecord:
+    """The way out of a refusal: merge the colliding rows and apply retention, in one step."""
+    today = clock.today
+    with warehouse.step("repair_retention") as step:
+        feedbacks = retention.without_collisions(warehouse.read(FEEDBACKS), today)
+        _write_scrubbed(
+            step, feedbacks, retention.comment_due(today), retention.email_due(today), rows_kept=F.count("*")
+        )
+    return warehouse.last_step
+
+
+def purge_old_comments(warehouse: Warehouse, clock: Clock) -> StepRecord:
+    """The comment rule alone. It touches no key, so it is never refused."""
+    with warehouse.step("purge_comments") as step:
+        _write_scrubbed(step, warehouse.read(FEEDBACKS), retention.comment_due(clock.today), F.lit(False))
+    return warehouse.last_step
+
+
 def enforce_retention_by_session_end(warehouse: Warehouse, clock: Clock) -> DataFrame:
     """Treat the feedback of long-ended sessions, whenever it was entered. Returns all rows with `due`."""
     feedbacks = retention.with_session_overdue(*warehouse.read_all(FEEDBACKS, SESSIONS), clock.today)

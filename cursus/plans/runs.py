@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cursus.clock import Clock, timestamp
 from cursus.model import Table
 from cursus.operators.constraints import first_broken_rule
-from cursus.operators.upsert import last_per_key, upsert
+from cursus.operators.upsert import last_per_key, upsert_by_id
 
 LOADED = "loaded"
 
@@ -49,4 +49,4 @@ def merge_by_id(table: Table, stored: DataFrame, records: DataFrame, order: Sequ
     """The table after its stamped records: the last one per id wins, and stored rows keep `created_at`."""
     columns = business_columns(table)
     changes = last_per_key(records, ["id"], ["loaded_at", *order], columns, created_at=F.min("loaded_at"))
-    return upsert(stored, changes, ["id"], columns)
+    return upsert_by_id(stored, changes, columns)

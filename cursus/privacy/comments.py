@@ -27,7 +27,7 @@ def with_identifying_reason(feedbacks: DataFrame, trainees: DataFrame) -> DataFr
     comments = feedbacks.dropna(subset="commentaire")
     words = comments.select("id", "session_id", F.explode(distinct_lower_words("commentaire")).alias("word"))
     managers = comments.select("session_id", F.lit(MANAGER).alias("word")).distinct()
-    telling = union_all(names, managers)
+    telling = stage(union_all(names, managers))
     mentions = _within_vocabulary(words, telling).join(telling, ["session_id", "word"], "left_semi")
     reason = F.when(F.bool_or(F.col("word") == MANAGER), MANAGER).otherwise(FIRST_NAME)
     return feedbacks.join(stage(mentions.groupBy("id").agg(reason.alias("reason"))), "id", "left")

@@ -13,13 +13,18 @@ from cursus.plans.api_load import TRAINEE_ORDER, mask_inactive_emails
 from cursus.sources.chunks import explode_records
 from cursus.sources.feeds import TRAINEE_FIELDS, session_entries, used_trainee_entries
 from cursus.sources.json_records import parse_bodies
+from cursus.sources.scratch import stage_all
 
 ALLOWED_FIELDS = [field.name for field in TRAINEE_FIELDS]
 
 
 def minimised_trainee_records(pages: DataFrame, responses: DataFrame, today: date) -> DataFrame:
     """The valid records of used pages: lineage and allowed fields only, and no email of an inactive session."""
-    masked = mask_inactive_emails(used_trainee_entries(pages).where("valid"), session_entries(responses), today)
+    sessions, trainees = stage_all(
+        session_entries(responses).select("run_id", "valid", "id", "date_fin"),
+        used_trainee_entries(pages).drop("faults"),
+    )
+    masked = mask_inactive_emails(trainees.where("valid"), sessions, today)
     return masked.select(*TRAINEE_ORDER, *ALLOWED_FIELDS)
 
 

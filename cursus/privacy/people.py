@@ -24,7 +24,11 @@ def address_index(trainees: DataFrame, feedbacks: DataFrame) -> DataFrame:
         holdings(trainees.where(is_address("email")), strip("email"), "nb_trainee_rows"),
         holdings(feedbacks.where(is_address("stagiaire_email")), strip("stagiaire_email"), "nb_clear_feedbacks"),
     ).withColumn("address", F.lower("spelling"))
-    aliases = clear.select("spelling").distinct().select(F.lower("spelling").alias("address"), pseudonym("spelling").alias("stagiaire_email"))
+    aliases = (
+        clear.select("spelling")
+        .distinct()
+        .select(F.lower("spelling").alias("address"), pseudonym("spelling").alias("stagiaire_email"))
+    )
     linked = (
         feedbacks.where(may_be_pseudonym("stagiaire_email"))
         .groupBy("stagiaire_email", "session_id")
@@ -50,10 +54,16 @@ def identity_groups(trainees: DataFrame, sessions: DataFrame) -> DataFrame:
     people = trainees.join(employers, "session_id", "left").select(
         "id", "client_id", *(fold(column).alias(column) for column in ("prenom", "nom", "email"))
     )
-    by_email = F.struct(F.when(is_address("email"), F.col("email")).alias("clue"), F.lit(None).cast("bigint").alias("employer"))
-    by_employer = F.struct(F.when(F.isnotnull("client_id"), F.col("nom")).alias("clue"), F.col("client_id").alias("employer"))
+    by_email = F.struct(
+        F.when(is_address("email"), F.col("email")).alias("clue"), F.lit(None).cast("bigint").alias("employer")
+    )
+    by_employer = F.struct(
+        F.when(F.isnotnull("client_id"), F.col("nom")).alias("clue"), F.col("client_id").alias("employer")
+    )
     clues = people.select("id", "prenom", F.inline(F.array(by_email, by_employer))).dropna(subset=["prenom", "clue"])
-    linked = with_group_aggregates(clues, ["prenom", "clue", "employer"], spread_by=["id"], first_id=(F.min, F.col("id")))
+    linked = with_group_aggregates(
+        clues, ["prenom", "clue", "employer"], spread_by=["id"], first_id=(F.min, F.col("id"))
+    )
     persons = connected_components(linked.selectExpr("id AS a", "first_id AS b"))
     return trainees.join(persons.withColumnRenamed("node", "id"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("person_id"), F.coalesce("size", F.lit(1)).alias("nb_enrolments")

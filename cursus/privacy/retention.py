@@ -7,9 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cursus.functions.domain import count_or_zero, is_address, may_be_pseudonym, pseudonym
+from cursus.functions.domain import author, count_or_zero, is_address, may_be_pseudonym, pseudonym
 from cursus.model import FEEDBACK_KEY
 from cursus.operators.groups import union_all
+from cursus.sources.scratch import stage
 
 # Retention limits in days. A row that is exactly this old is still within the limit.
 COMMENT_DAYS = 30
@@ -46,14 +47,43 @@ def treat(feedbacks: DataFrame, today: date) -> DataFrame:
     return scrub(feedbacks, comment_due(today), email_due(today))
 
 
-def collisions(feedbacks: DataFrame, today: date) -> DataFrame:
-    """The due rows whose pseudonym another row of the same session and day already holds.
+def collisions(feedbacks: DataFrame, today: date, **extras: Column) -> DataFrame:
+    """The keys at which a due email would get a pseudonym that a row of that session and day already holds.
 
-    They arise when an old export is loaded again after its rows were pseudonymised.
+    They arise when an old export is loaded again after its rows were pseudonymised. A key has its `nb_due`
+    clear rows, the lowest id of each kind of row, and any extra aggregates over all its rows.
     """
-    due = feedbacks.where(email_due(today)).withColumn("stagiaire_email", pseudonym("stagiaire_email"))
-    treated = feedbacks.where(older_than(EMAIL_DAYS, today) & may_be_pseudonym("stagiaire_email"))
-    return due.join(treated, list(FEEDBACK_KEY), "left_semi").select("id", "session_id", "date_saisie")
+    clear = is_address("stagiaire_email")
+    return (
+        feedbacks.where(older_than(EMAIL_DAYS, today) & (clear | may_be_pseudonym("stagiaire_email")))
+        .groupBy("session_id", "date_saisie", author().alias("author"))
+        .agg(
+            F.count_if(clear).alias("nb_due"),
+            F.min(F.when(clear, F.col("id"))).alias("clear_id"),
+            F.min(F.when(~clear, F.col("id"))).alias("pseudonymised_id"),
+            *(extra.alias(name) for name, extra in extras.items()),
+        )
+        .dropna(subset=["clear_id", "pseudonymised_id"])
+    )
+
+
+def without_collisions(feedbacks: DataFrame, today: date) -> DataFrame:
+    """Fold each colliding clear row into the pseudonymised row that its record should have updated.
+
+    That row keeps its id and load time, and takes the rating, comment and file of the key's newest row.
+    """
+    values = ("note_globale", "commentaire", "source_csv")
+    key = ["session_id", "date_saisie", "author"]
+    newest = collisions(feedbacks, today, newest_id=F.max("id")).selectExpr("newest_id AS id", "author")
+    repairs = stage(feedbacks.join(stage(newest), "id").select(*key, F.struct(*values).alias("newest")))
+    signed, collides = feedbacks.dropna(subset="stagiaire_email"), F.isnotnull("newest")
+    repaired = (
+        signed.withColumn("author", author())
+        .join(repairs, key, "left")
+        .where(~(collides & is_address("stagiaire_email")))
+        .withColumns({name: F.when(collides, F.col("newest")[name]).otherwise(F.col(name)) for name in values})
+    )
+    return union_all(feedbacks.where(F.isnull("stagiaire_email")), repaired.select(*feedbacks.columns))
 
 
 def due_by_month(feedbacks: DataFrame, today: date) -> DataFrame:
@@ -65,7 +95,7 @@ def due_by_month(feedbacks: DataFrame, today: date) -> DataFrame:
         F.count_if(email_due(today)).alias("nb_emails_due"),
         F.count_if(comment_due(today) | email_due(today)).alias("nb_rows_due"),
     )
-    colliding = collisions(feedbacks, today).groupBy(month).agg(F.count("*").alias("nb_collisions"))
+    colliding = collisions(feedbacks, today).groupBy(month).agg(F.sum("nb_due").alias("nb_collisions"))
     return due.join(colliding, "month", "left").withColumn("nb_collisions", count_or_zero("nb_collisions"))
 
 

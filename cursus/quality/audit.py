@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cursus.functions.domain import count_or_zero, is_address, is_rated
-from cursus.model import ACTIVE, CONTRACTS, FEEDBACK_KEY, FEEDBACKS, SESSIONS, SETTLED, TRAINEES, Table
+from cursus.model import ACTIVE, CONTRACTS, FEEDBACK_KEY, FEEDBACKS, SESSIONS, SETTLED, STORED_TABLES, TRAINEES, Table
 from cursus.operators.constraints import broken_rules, duplicates, orphans
 from cursus.operators.groups import union_all, with_group_aggregates
+from cursus.sources.warehouse import Warehouse
 
 Tables = Mapping[Table, DataFrame]
 
@@ -30,7 +31,7 @@ class Check:
         return cls(table, (name,), failing.select(F.lit(name).alias("check_name"), "id"))
 
     @classmethod
-    def of_rules(cls, table: Table, rows: DataFrame, rules: Mapping) -> Check:
+    def of_rules(cls, table: Table, rows: DataFrame, rules: Mapping[str, Column]) -> Check:
         named = {f"{table.label}.{subject}": broken for subject, broken in rules.items()}
         return cls(table, tuple(named), broken_rules(rows, named, "check_name").select("check_name", "id"))
 
@@ -46,7 +47,9 @@ def required_checks(tables: Tables) -> list[Check]:
 def length_checks(tables: Tables) -> list[Check]:
     """Texts fit their columns. Numbers are held to their limits by their types."""
     return [
-        Check.of_rules(table, rows, {f"{f.name}.length": F.length(f.name) > f.max_length for f in table.fields if f.max_length})
+        Check.of_rules(
+            table, rows, {f"{f.name}.length": F.length(f.name) > f.max_length for f in table.fields if f.max_length}
+        )
         for table, rows in tables.items()
     ]
 
@@ -82,13 +85,21 @@ def business_checks(tables: Tables) -> list[Check]:
     return [natural_key, *(Check.of_rules(table, tables[table], rule) for table, rule in rules.items())]
 
 
-def all_failures(checks: list[Check]) -> DataFrame:
-    """The `check_name` and `id` of every failing row."""
-    return union_all(*(check.failures for check in checks))
+def run_checks(warehouse: Warehouse, name: str, *kinds: Callable[[Tables], list[Check]]) -> DataFrame:
+    """Publish `<name>_failures`, and return one row per check, passed or not.
+
+    A row has the checked table's size, the number of failing rows and their lowest id.
+    """
+    tables = {table: warehouse.read(table) for table in STORED_TABLES}
+    with warehouse.step(name) as step:
+        checks = [check for kind in kinds for check in kind(tables)]
+        failures = step.write(
+            f"{name}_failures", union_all(*(check.failures for check in checks)), failures=F.count("*")
+        )
+    return _summary(checks, tables, failures)
 
 
-def summarise(checks: list[Check], tables: Tables, failures: DataFrame) -> DataFrame:
-    """One row per check, passed or not: the table's size, the failing rows and their lowest id."""
+def _summary(checks: list[Check], tables: Tables, failures: DataFrame) -> DataFrame:
     names = {table: [name for check in checks if check.table == table for name in check.names] for table in tables}
     sizes = (
         rows.agg(F.count("*").alias("nb_rows")).select(F.explode(F.lit(names[table])).alias("check_name"), "nb_rows")
@@ -102,7 +113,7 @@ def summarise(checks: list[Check], tables: Tables, failures: DataFrame) -> DataF
 def profile(table: Table, rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, exact distinct values and the longest text, from one scan of the table."""
 
-    def figures(name: str, data_type: str):
+    def figures(name: str, data_type: str) -> Column:
         longest = F.max(F.length(name)) if data_type == "string" else F.lit(None).cast("int")
         return F.struct(
             F.lit(table.name).alias("table_name"),

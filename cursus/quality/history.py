@@ -18,7 +18,9 @@ def session_changes(records: DataFrame, stored: DataFrame) -> DataFrame:
 
     def change(field: str) -> Column:
         old, new = F.col("previous")[field], F.col(field)
-        return F.struct(F.lit(field).alias("field"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value"))
+        return F.struct(
+            F.lit(field).alias("field"), old.cast("string").alias("old_value"), new.cast("string").alias("new_value")
+        )
 
     fields = business_columns(SESSIONS)
     # The stored state has a null run, which sorts before every record.

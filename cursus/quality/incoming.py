@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cursus.functions.domain import amount_or_zero, count_or_zero
-from cursus.operators.constraints import orphans
+from cursus.functions.domain import amount_or_zero, count_or_zero, siret
+from cursus.model import CLIENTS
+from cursus.operators.constraints import first_broken_rule, orphans
 from cursus.operators.groups import union_all
 from cursus.operators.upsert import last_per_key
 from cursus.plans.api_load import ApiRuns, sessions_outside_run
@@ -60,9 +61,27 @@ def missing_parents(
     )
 
 
+def new_client_numbers(sessions: DataFrame, stored_clients: DataFrame) -> DataFrame:
+    """The clients that session entries would create, each with its derived company number.
+
+    `fault` is `too_long` or `taken` where a database would refuse that number, and otherwise null.
+    """
+    mentioned = sessions.groupBy("client_id").agg(F.min(F.when(F.col("valid"), F.col("run_id"))).alias("first_run_id"))
+    new_clients = orphans(stage(mentioned).dropna(), "client_id", stored_clients).withColumn(
+        "siret", siret("client_id")
+    )
+    holders = stored_clients.groupBy("siret").agg(F.min("id").alias("holder_id"))
+    rules = {"too_long": F.length("siret") > CLIENTS.max_length("siret"), "taken": F.isnotnull("holder_id")}
+    return new_clients.join(holders, "siret", "left").select(
+        "client_id", "first_run_id", "siret", first_broken_rule(rules).alias("fault"), "holder_id"
+    )
+
+
 def status_moves(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The net effect of accepted contract records, per pair of old and new status. Null is a new contract."""
-    after = last_per_key(records, ["id"], CONTRACT_ORDER, ["statut", "montant_ht"]).toDF("id", "new_statut", "new_amount")
+    after = last_per_key(records, ["id"], CONTRACT_ORDER, ["statut", "montant_ht"]).toDF(
+        "id", "new_statut", "new_amount"
+    )
     before = stored.selectExpr("id", "statut AS old_statut", "montant_ht AS old_amount")
     return (
         after.join(before, "id", "left")
@@ -79,7 +98,9 @@ def status_moves(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 def roster_differences(runs: ApiRuns, stored_trainees: DataFrame) -> DataFrame:
     """Per listed session, its latest clean listing against its stored roster. Loads never delete leavers."""
-    latest = stage(runs.accepted_sessions().groupBy(F.col("id").alias("session_id")).agg(F.max("run_id").alias("run_id")))
+    latest = stage(
+        runs.accepted_sessions().groupBy(F.col("id").alias("session_id")).agg(F.max("run_id").alias("run_id"))
+    )
     seats = last_per_key(runs.accepted_trainees(), ["run_id", "id"], ["page_no", "position"], ["session_id"])
     sightings = union_all(
         seats.join(latest, ["session_id", "run_id"], "left_semi").selectExpr("session_id", "id", "true AS listed"),

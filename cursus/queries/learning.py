@@ -15,7 +15,9 @@ from cursus.learning.common import DEFAULT_CUTOFF
 from cursus.sources.warehouse import Warehouse
 
 
-def predict_low_rating(spark: SparkSession, data_dir: str, *, output: str | None = None, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def predict_low_rating(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Score recent comments for how likely they come with a rating of 1 or 2."""
     return comments.learn_low_ratings(Warehouse.for_job(spark, data_dir, output), cutoff)
 
@@ -31,23 +33,34 @@ def comment_themes(spark: SparkSession, data_dir: str, *, output: str | None = N
 
 
 def predict_session_headcount(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, cutoff: date = DEFAULT_CUTOFF, clock: Clock = SNAPSHOT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    clock: Clock = SNAPSHOT,
 ) -> DataFrame:
     """Predict the number of trainees of each session that starts from the cutoff on."""
     return headcount.learn_headcounts(Warehouse.for_job(spark, data_dir, output), cutoff, clock.today)
 
 
-def estimate_contract_amount(spark: SparkSession, data_dir: str, *, output: str | None = None, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def estimate_contract_amount(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Set the usual price beside each recent contract's amount, so that typing errors stand out."""
     return amounts.learn_amounts(Warehouse.for_job(spark, data_dir, output), cutoff)
 
 
-def recommend_courses(spark: SparkSession, data_dir: str, *, output: str | None = None, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def recommend_courses(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Five courses for each client that it has not booked and that similar clients book."""
     return recommendations.learn_recommendations(Warehouse.for_job(spark, data_dir, output), cutoff)
 
 
-def forecast_monthly_enrolments(spark: SparkSession, data_dir: str, *, output: str | None = None, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def forecast_monthly_enrolments(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Forecast each course's enrolments for the six months from the cutoff."""
     return forecast.learn_enrolments(Warehouse.for_job(spark, data_dir, output), cutoff)
 

@@ -32,35 +32,45 @@ from cursus.sources.landing import read_api_files, read_landed
 from cursus.sources.warehouse import Warehouse
 
 
-def ingest_sessions(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def ingest_sessions(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Load the clean API runs into clients, sessions and trainees as one unit; return the sessions."""
     warehouse = Warehouse.for_job(spark, data_dir, output)
     load_api(warehouse, *read_api_files(spark, data_dir), clock)
     return warehouse.read(SESSIONS)
 
 
-def ingest_clients(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def ingest_clients(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Load only the clients that the clean API runs mention; return the clients."""
     warehouse = Warehouse.for_job(spark, data_dir, output)
     load_api(warehouse, *read_api_files(spark, data_dir), clock, tables=[CLIENTS])
     return warehouse.read(CLIENTS)
 
 
-def ingest_stagiaires(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def ingest_stagiaires(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Load only the trainees of the clean API runs, without emails of inactive sessions; return the trainees."""
     warehouse = Warehouse.for_job(spark, data_dir, output)
     load_api(warehouse, *read_api_files(spark, data_dir), clock, tables=[TRAINEES])
     return warehouse.read(TRAINEES)
 
 
-def ingest_feedbacks(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def ingest_feedbacks(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Load the clean CSV runs, skipping and reporting bad records; return the feedbacks."""
     warehouse = Warehouse.for_job(spark, data_dir, output)
     feedback_load.load_feedbacks(warehouse, read_landed(spark, data_dir, FEEDBACK_FILES), clock)
     return warehouse.read(FEEDBACKS)
 
 
-def ingest_feedbacks_with_retention(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def ingest_feedbacks_with_retention(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Load the clean CSV runs without undoing retention or repeating anonymous feedback.
 
     Returns the feedbacks; `stored_id` is null for the rows that this load added.
@@ -71,6 +81,15 @@ def ingest_feedbacks_with_retention(spark: SparkSession, data_dir: str, *, outpu
     return warehouse.read(FEEDBACKS).select(stored_id.alias("stored_id"), *business_columns(FEEDBACKS))
 
 
+def load_new_feedback_runs(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
+    """Load the CSV runs that the ledger in `output` lacks; return the ledger."""
+    warehouse = Warehouse.for_job(spark, data_dir, output)
+    feedback_load.load_new_runs(warehouse, read_landed(spark, data_dir, FEEDBACK_FILES), clock)
+    return warehouse.read(feedback_load.LEDGER)
+
+
 def resume_feedback_load(
     spark: SparkSession,
     data_dir: str,
@@ -93,14 +112,18 @@ def resume_feedback_load(
     return restarted.read(feedback_load.LEDGER)
 
 
-def load_contrats(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def load_contrats(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Load the clean contract files; return the contracts."""
     warehouse = Warehouse.for_job(spark, data_dir, output)
     load_contracts(warehouse, read_landed(spark, data_dir, CONTRACT_FILES), clock)
     return warehouse.read(CONTRACTS)
 
 
-def active_contracts_after_load(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def active_contracts_after_load(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Load clients, sessions and contracts; compare active contracts per client name before and after."""
     warehouse = Warehouse.for_job(spark, data_dir, output)
     before = active_by_client_name(*warehouse.read_all(CONTRACTS, CLIENTS))
@@ -117,7 +140,12 @@ def first_load(spark: SparkSession, data_dir: str, *, output: str | None = None,
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT, refresh_id: str = "refresh"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    clock: Clock = SNAPSHOT,
+    refresh_id: str = "refresh",
 ) -> DataFrame:
     """Run the three loads and retention over the stored tables; return what each session then holds.
 
@@ -128,7 +156,9 @@ def full_refresh(
     return holdings(*warehouse.read_all(*STORED_TABLES))
 
 
-def replay_run_history(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def replay_run_history(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Rebuild the tables as of the clock's day from daily loads and nightly retention.
 
     Returns what each session holds at the end of that day.
@@ -141,7 +171,9 @@ def replay_run_history(spark: SparkSession, data_dir: str, *, output: str | None
 def copy_stored_tables(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Copy the five tables and profile the copy. `data_dir` and `output` may each be a JDBC URL."""
     source = Database(spark, data_dir) if data_dir.startswith(JDBC_SCHEME) else Warehouse(spark, data_dir)
-    target = Database(spark, output) if output and output.startswith(JDBC_SCHEME) else Warehouse.for_job(spark, None, output)
+    target = (
+        Database(spark, output) if output and output.startswith(JDBC_SCHEME) else Warehouse.for_job(spark, None, output)
+    )
     copying.copy_tables(source, target)
     return union_all(*(profile(table, target.read(table)) for table in STORED_TABLES))
 

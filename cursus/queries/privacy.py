@@ -12,58 +12,91 @@ from cursus.privacy import minimisation, people
 from cursus.privacy.retention import due_by_month, reload_conflicts
 from cursus.sources.feeds import feedback_entries
 from cursus.sources.landing import read_api_files, read_landed
-from cursus.sources.scratch import stage, staged
-from cursus.sources.warehouse import Warehouse, read_tables
+from cursus.sources.scratch import stage
+from cursus.sources.warehouse import Warehouse, read_tables, single_step
 
 
-def apply_retention(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def apply_retention(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Purge comments after 30 days and pseudonymise emails after 180, all or nothing; return the feedbacks."""
     warehouse = Warehouse.for_job(spark, data_dir, output)
     retention.enforce_retention(warehouse, clock)
     return warehouse.read(FEEDBACKS)
 
 
+def purge_comments(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
+    """Purge comments after 30 days and leave emails alone, which no collision can stop; return the feedbacks."""
+    warehouse = Warehouse.for_job(spark, data_dir, output)
+    retention.purge_old_comments(warehouse, clock)
+    return warehouse.read(FEEDBACKS)
+
+
+def repair_retention(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
+    """Merge the reloaded rows that make retention refuse, then apply it; return the feedbacks."""
+    warehouse = Warehouse.for_job(spark, data_dir, output)
+    retention.repair_and_enforce_retention(warehouse, clock)
+    return warehouse.read(FEEDBACKS)
+
+
 def retention_counts(spark: SparkSession, data_dir: str, *, clock: Clock = SNAPSHOT) -> DataFrame:
     """Per month of entry, what retention would remove and whether a key collision would stop it."""
     return due_by_month(*read_tables(spark, data_dir, FEEDBACKS), clock.today)
 
 
-def retention_by_session_end(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def retention_by_session_end(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Purge and pseudonymise feedback 180 days after its session ends; say which rows were due."""
     treated = retention.enforce_retention_by_session_end(Warehouse.for_job(spark, data_dir, output), clock)
     return treated.select("id", "session_id", "stagiaire_email", "commentaire", "due")
 
 
-def purge_identifying_comments(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def purge_identifying_comments(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """After 30 days, purge only the comments that mention a manager or a fellow trainee's first name."""
     treated = retention.purge_identifying(Warehouse.for_job(spark, data_dir, output), clock)
     return treated.select("id", "reason", "commentaire")
 
 
-def expire_after_five_years(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def expire_after_five_years(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Delete sessions that ended over five years ago, with all their rows; return the deletion log."""
     return retention.expire_sessions(Warehouse.for_job(spark, data_dir, output), clock)
 
 
-def mask_stale_emails(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def mask_stale_emails(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Erase stored trainee emails whose session is no longer active; say which were erased."""
     treated = retention.erase_stale_emails(Warehouse.for_job(spark, data_dir, output), clock)
     return treated.select("id", "session_id", "email", "erased")
 
 
-def reload_retention_conflicts(spark: SparkSession, data_dir: str, *, clock: Clock = SNAPSHOT) -> DataFrame:
-    """The treated feedbacks whose email or comment the waiting exports would expose again."""
+def reload_retention_conflicts(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
+    """Write which treated feedbacks would get their email or comment back from the waiting exports."""
     files = read_landed(spark, data_dir, FEEDBACK_FILES)
     sessions, stored = read_tables(spark, data_dir, SESSIONS, FEEDBACKS)
-    with staged(feedback_entries(files)) as [entries]:
-        return stage(reload_conflicts(CsvRuns.judge(files, entries, sessions).accepted(), stored, clock.today))
+    with single_step(spark, data_dir, output, "find_reload_conflicts") as step:
+        records = CsvRuns.judge(files, stage(feedback_entries(files)), sessions).accepted()
+        return step.write("reload_conflicts", reload_conflicts(records, stored, clock.today))
 
 
-def stage_trainee_records(spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT) -> DataFrame:
+def stage_trainee_records(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Write the valid trainee records with their lineage and only what may be kept of them."""
     responses, pages = read_api_files(spark, data_dir)
-    records = minimisation.minimised_trainee_records(pages, responses, clock.today)
-    return Warehouse.for_job(spark, data_dir, output).save("trainee_records", records)
+    with single_step(spark, data_dir, output, "stage_trainee_records") as step:
+        return step.write("trainee_records", minimisation.minimised_trainee_records(pages, responses, clock.today))
 
 
 def forbidden_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:

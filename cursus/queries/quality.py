@@ -14,7 +14,6 @@ from cursus.model import (
     FEEDBACKS,
     SESSION_RESPONSES,
     SESSIONS,
-    STORED_TABLES,
     TRAINEE_PAGES,
     TRAINEES,
 )
@@ -27,8 +26,8 @@ from cursus.quality import audit, cursors, history, incoming
 from cursus.sources import feeds
 from cursus.sources.json_records import list_faults
 from cursus.sources.landing import read_api_files, read_landed
-from cursus.sources.scratch import stage, staged
-from cursus.sources.warehouse import Warehouse, read_tables
+from cursus.sources.scratch import stage
+from cursus.sources.warehouse import Warehouse, read_tables, single_step
 
 
 def scan_feedback_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,28 +36,54 @@ def scan_feedback_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*feedback_load.RECORD_ORDER, "nb_fields", *feeds.FEEDBACK_COLUMNS)
 
 
+def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item of every session response, typed, with its position and whether it is valid."""
+    return _records(feeds.session_entries(read_landed(spark, data_dir, SESSION_RESPONSES)))
+
+
+def scan_paged_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item of each run's trainee pages up to the final one, as ids only, with whether it is valid."""
+    entries = feeds.used_trainee_entries(read_landed(spark, data_dir, TRAINEE_PAGES))
+    return _records(entries).drop("final", *feeds.PERSONAL_TRAINEE_FIELDS)
+
+
+def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every element of every contract file, typed, with its position and whether it is valid."""
+    return _records(feeds.contract_entries(read_landed(spark, data_dir, CONTRACT_FILES)))
+
+
+def validate_feedbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CSV record typed and stripped, as a load sees it, with the rules it breaks if any."""
+    records = feeds.feedback_entries(read_landed(spark, data_dir, FEEDBACK_FILES)).dropna(subset="record_no")
+    return records.select(*feedback_load.RECORD_ORDER, *feeds.FEEDBACK_COLUMNS, "errors")
+
+
 def validate_sessions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write every fault in the session responses, by record and field, without values."""
-    faults = list_faults(feeds.session_entries(read_landed(spark, data_dir, SESSION_RESPONSES)), SESSION_RESPONSES.key)
-    return Warehouse.for_job(spark, data_dir, output).save("session_faults", faults)
+    with single_step(spark, data_dir, output, "validate_sessions") as step:
+        entries = feeds.session_entries(read_landed(spark, data_dir, SESSION_RESPONSES))
+        return step.write("session_faults", list_faults(entries, SESSION_RESPONSES.key))
 
 
 def validate_stagiaires(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write every fault in the used trainee pages, by record and field, without values."""
-    faults = list_faults(feeds.used_trainee_entries(read_landed(spark, data_dir, TRAINEE_PAGES)), TRAINEE_PAGES.key)
-    return Warehouse.for_job(spark, data_dir, output).save("trainee_faults", faults)
+    with single_step(spark, data_dir, output, "validate_trainees") as step:
+        entries = feeds.used_trainee_entries(read_landed(spark, data_dir, TRAINEE_PAGES))
+        return step.write("trainee_faults", list_faults(entries, TRAINEE_PAGES.key))
 
 
 def validate_contrats(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write every fault in the contract files, by record and field, without values."""
-    faults = list_faults(feeds.contract_entries(read_landed(spark, data_dir, CONTRACT_FILES)), CONTRACT_FILES.key)
-    return Warehouse.for_job(spark, data_dir, output).save("contract_faults", faults)
+    with single_step(spark, data_dir, output, "validate_contracts") as step:
+        entries = feeds.contract_entries(read_landed(spark, data_dir, CONTRACT_FILES))
+        return step.write("contract_faults", list_faults(entries, CONTRACT_FILES.key))
 
 
 def feedback_rejects(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write every CSV record that a load would skip, with the rules it breaks and without values."""
-    rejects = feedback_load.rejects(feeds.feedback_entries(read_landed(spark, data_dir, FEEDBACK_FILES)))
-    return Warehouse.for_job(spark, data_dir, output).save(feedback_load.REJECTS, rejects)
+    with single_step(spark, data_dir, output, "validate_feedbacks") as step:
+        entries = feeds.feedback_entries(read_landed(spark, data_dir, FEEDBACK_FILES))
+        return step.write(feedback_load.REJECTS, feedback_load.rejects(entries))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +101,15 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_session_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming session records that use another session's code."""
     entries = feeds.session_entries(read_landed(spark, data_dir, SESSION_RESPONSES))
-    return code_clashes(stage(entries.select("run_id", "position", "valid", "id", "code")), *read_tables(spark, data_dir, SESSIONS))
+    return code_clashes(
+        stage(entries.select("run_id", "position", "valid", "id", "code")), *read_tables(spark, data_dir, SESSIONS)
+    )
+
+
+def check_client_sirets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company number that each new client would get, and whether it is too long or already taken."""
+    entries = feeds.session_entries(read_landed(spark, data_dir, SESSION_RESPONSES))
+    return incoming.new_client_numbers(entries, *read_tables(spark, data_dir, CLIENTS))
 
 
 def follow_cursor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +122,13 @@ def api_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _api_runs(spark, data_dir).log()
 
 
-def feedback_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each CSV export's records read, skipped, and to be inserted or updated."""
+def feedback_file_counts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Write each CSV export's records read, skipped, and to be inserted or updated."""
     files = read_landed(spark, data_dir, FEEDBACK_FILES)
     sessions, stored = read_tables(spark, data_dir, SESSIONS, FEEDBACKS)
-    with staged(feeds.feedback_entries(files).drop("commentaire")) as [entries]:
-        return stage(feedback_load.CsvRuns.judge(files, entries, sessions).file_effects(stored))
+    with single_step(spark, data_dir, output, "count_feedback_files") as step:
+        runs = feedback_load.CsvRuns.judge(files, stage(feeds.feedback_entries(files).drop("commentaire")), sessions)
+        return step.write("feedback_file_counts", runs.file_effects(stored))
 
 
 def contract_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,22 +146,38 @@ def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_change_log(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write, field by field, what each record of the clean API runs changes in its session."""
-    changes = history.session_changes(_api_runs(spark, data_dir).accepted_sessions(), *read_tables(spark, data_dir, SESSIONS))
-    return Warehouse.for_job(spark, data_dir, output).save("session_changes", changes)
+    with single_step(spark, data_dir, output, "log_session_changes") as step:
+        records = _api_runs(spark, data_dir).accepted_sessions()
+        return step.write("session_changes", history.session_changes(records, *read_tables(spark, data_dir, SESSIONS)))
 
 
 def client_name_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write every name that a client has had, with the runs between which it held."""
-    names = history.client_names(_api_runs(spark, data_dir).accepted_sessions(), *read_tables(spark, data_dir, CLIENTS))
-    return Warehouse.for_job(spark, data_dir, output).save("client_names", names)
+    with single_step(spark, data_dir, output, "log_client_names") as step:
+        records = _api_runs(spark, data_dir).accepted_sessions()
+        return step.write("client_names", history.client_names(records, *read_tables(spark, data_dir, CLIENTS)))
 
 
 def audit_stored_tables(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Check foreign keys and business rules. Writes the id of every failing row and returns a line per check."""
-    tables = dict(zip(STORED_TABLES, read_tables(spark, data_dir, *STORED_TABLES)))
-    checks = audit.parent_checks(tables) + audit.business_checks(tables)
-    failures = Warehouse.for_job(spark, data_dir, output).save("audit_failures", audit.all_failures(checks))
-    return audit.summarise(checks, tables, failures)
+    return audit.run_checks(
+        Warehouse.for_job(spark, data_dir, output), "audit", audit.parent_checks, audit.business_checks
+    )
+
+
+def check_not_null(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Check that the required columns of the stored tables hold no null, one line per column."""
+    return audit.run_checks(Warehouse.for_job(spark, data_dir, output), "not_null", audit.required_checks)
+
+
+def check_unique(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Check the primary and unique keys of the stored tables, one line per key."""
+    return audit.run_checks(Warehouse.for_job(spark, data_dir, output), "unique", audit.unique_checks)
+
+
+def check_type_limits(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Check that stored texts fit their declared lengths, as a database will insist, one line per column."""
+    return audit.run_checks(Warehouse.for_job(spark, data_dir, output), "length", audit.length_checks)
 
 
 def drop_reloaded_anonymous_feedbacks(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -147,4 +197,8 @@ def similar_client_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _api_runs(spark: SparkSession, data_dir: str) -> ApiRuns:
-    return ApiRuns.preview(*read_api_files(spark, data_dir), *read_tables(spark, data_dir, SESSIONS))
+    return ApiRuns.from_files(*read_api_files(spark, data_dir), *read_tables(spark, data_dir, SESSIONS))
+
+
+def _records(entries: DataFrame) -> DataFrame:
+    return entries.where("position > 0").drop("received_at", "readable", "faults")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cursus.clock import SNAPSHOT, Clock
 from cursus.model import CLIENTS, CONTRACTS, FEEDBACKS, HIGHEST_RATING, LOWEST_RATING, SESSIONS, STORED_TABLES, TRAINEES
 from cursus.reports import catalogue, clients, contracts, feedback, sessions, sketches
-from cursus.sources.warehouse import Warehouse, read_tables
+from cursus.sources.warehouse import Warehouse, read_tables, single_step
 
 # Calls that exercise the assistant's two tools, mistaken ones included.
 TRIAL_NAMES = (*catalogue.REPORTS, "Top_Formations", "../contrats_actifs")
@@ -21,17 +21,23 @@ def report(spark: SparkSession, data_dir: str, *, name: str, clock: Clock = SNAP
     return catalogue.named_report(Warehouse(spark, data_dir), name, clock)
 
 
-def run_named_query(spark: SparkSession, data_dir: str, *, names: Sequence[str] = TRIAL_NAMES, clock: Clock = SNAPSHOT) -> DataFrame:
+def run_named_query(
+    spark: SparkSession, data_dir: str, *, names: Sequence[str] = TRIAL_NAMES, clock: Clock = SNAPSHOT
+) -> DataFrame:
     """Ask for reports by name, and describe each answer: its size and columns, or the names available."""
     return catalogue.describe_calls(Warehouse(spark, data_dir), names, clock)
 
 
-def feedback_lines(spark: SparkSession, data_dir: str, *, note_min: int = LOWEST_RATING, note_max: int = HIGHEST_RATING) -> DataFrame:
+def feedback_lines(
+    spark: SparkSession, data_dir: str, *, note_min: int = LOWEST_RATING, note_max: int = HIGHEST_RATING
+) -> DataFrame:
     """The 50 worst and latest feedbacks in a rating range, each with its line of text."""
     return feedbacks_by_rating(spark, data_dir, ranges=[(note_min, note_max)])
 
 
-def feedbacks_by_rating(spark: SparkSession, data_dir: str, *, ranges: Sequence[tuple[int, int]] = TRIAL_RANGES) -> DataFrame:
+def feedbacks_by_rating(
+    spark: SparkSession, data_dir: str, *, ranges: Sequence[tuple[int, int]] = TRIAL_RANGES
+) -> DataFrame:
     """The 50 worst and latest feedbacks in each of several rating ranges."""
     return feedback.worst_in_ranges(*read_tables(spark, data_dir, FEEDBACKS), ranges)
 
@@ -134,7 +140,8 @@ def contract_reconciliation(spark: SparkSession, data_dir: str, *, clock: Clock
 def approx_distinct_respondents(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write combinable sketches of feedback authors; return the estimates per course and year, and overall."""
     per_course_and_year = sketches.author_sketches(*read_tables(spark, data_dir, FEEDBACKS, SESSIONS))
-    return sketches.distinct_authors(Warehouse.for_job(spark, data_dir, output).save("author_sketches", per_course_and_year))
+    with single_step(spark, data_dir, output, "sketch_authors") as step:
+        return sketches.distinct_authors(step.write("author_sketches", per_course_and_year))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,8 @@ def describe_calls(warehouse: Warehouse, names: Sequence[str], clock: Clock) ->
             rows = named_report(warehouse, name, clock)
             answer = rows.agg(F.count("*").alias("nb_rows"), F.lit(",".join(rows.columns)).alias("column_names"))
         except UnknownReport as unknown:
-            answer = warehouse.spark.range(1, numPartitions=1).select(F.lit(",".join(unknown.available)).alias("available"))
+            answer = warehouse.spark.range(1, numPartitions=1).select(
+                F.lit(",".join(unknown.available)).alias("available")
+            )
         answers.append(answer.withColumn("query_name", F.lit(name)))
     return union_all(*answers)

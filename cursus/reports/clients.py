@@ -7,7 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cursus.functions.domain import amount_or_zero, contract_is_active, count_or_zero, is_rated, session_is_active, share
+from cursus.functions.domain import (
+    amount_or_zero,
+    contract_is_active,
+    count_or_zero,
+    is_rated,
+    session_is_active,
+    share,
+)
 from cursus.model import ACTIVE, AMOUNT_TOTAL, SETTLED
 from cursus.operators.components import connected_components
 from cursus.operators.groups import with_group_aggregates
@@ -18,7 +25,12 @@ from cursus.sources.scratch import stage
 
 
 def overview(
-    clients: DataFrame, sessions: DataFrame, trainees: DataFrame, feedbacks: DataFrame, contracts: DataFrame, today: date
+    clients: DataFrame,
+    sessions: DataFrame,
+    trainees: DataFrame,
+    feedbacks: DataFrame,
+    contracts: DataFrame,
+    today: date,
 ) -> DataFrame:
     """The training that each client hosts, its satisfaction, and the contracts that it pays."""
     lines = with_headcount(sessions, trainees)
@@ -30,7 +42,8 @@ def overview(
         "trainee_hours": F.sum(F.col("nb_stagiaires") * F.col("duree_heures")),
     }
     hosted = lines.groupBy("client_id").agg(
-        *(count.alias(name) for name, count in counts.items()), *(F.sum(name).alias(name) for name in ("ratings", "points"))
+        *(count.alias(name) for name, count in counts.items()),
+        *(F.sum(name).alias(name) for name in ("ratings", "points")),
     )
     paid = contracts.groupBy("client_id").agg(
         F.sum(F.when(contract_is_active(), F.col("montant_ht"))).alias("montant_actif_ht"),
@@ -54,11 +67,15 @@ def overview(
 def revenue_ranking(contracts: DataFrame, clients: DataFrame) -> DataFrame:
     """All paying clients ranked by active and settled amounts, with the revenue down to each. Ties share."""
     totals = stage(
-        contracts.where(F.col("statut").isin(ACTIVE, SETTLED)).groupBy("client_id").agg(F.sum("montant_ht").alias("montant_total_ht"))
+        contracts.where(F.col("statut").isin(ACTIVE, SETTLED)).groupBy("client_id").agg(
+            F.sum("montant_ht").alias("montant_total_ht")
+        )
     )
     total = F.col("montant_total_ht")
     ties = totals.groupBy(total).agg(F.count("*").alias("nb_tied"), F.sum(total).alias("tied_ht"))
-    ranks = with_running_totals(ties.withColumn("order", -total), [], ["order"], nb_so_far="nb_tied", cumulative_ht="tied_ht")
+    ranks = with_running_totals(
+        ties.withColumn("order", -total), [], ["order"], nb_so_far="nb_tied", cumulative_ht="tied_ht"
+    )
     grand_total = totals.agg(F.sum(total).cast("double")).scalar()
     return with_client_name(totals.join(ranks, "montant_total_ht"), clients, "left", "raison_sociale").select(
         "client_id",
@@ -73,7 +90,9 @@ def revenue_ranking(contracts: DataFrame, clients: DataFrame) -> DataFrame:
 def billing_groups(clients: DataFrame, sessions: DataFrame, contracts: DataFrame) -> DataFrame:
     """Groups of clients that pay for each other's sessions, directly or not, and each group's active amount."""
     hosts = sessions.selectExpr("id AS session_id", "client_id AS b")
-    links = contracts.selectExpr("client_id AS a", "session_id").join(hosts, "session_id").select("a", "b").where("a != b")
+    links = (
+        contracts.selectExpr("client_id AS a", "session_id").join(hosts, "session_id").select("a", "b").where("a != b")
+    )
     for end in "ab":
         links = links.join(clients.select(F.col("id").alias(end)), end, "left_semi")
     members = (

@@ -7,7 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cursus.functions.domain import amount_or_zero, contract_is_active, count_or_zero, session_is_active, year_and_quarter
+from cursus.functions.domain import (
+    amount_or_zero,
+    contract_is_active,
+    count_or_zero,
+    session_is_active,
+    year_and_quarter,
+)
 from cursus.operators.constraints import broken_rules
 from cursus.operators.groups import union_all
 from cursus.reports.sessions import with_client_name

@@ -50,11 +50,20 @@ def worst_in_ranges(feedbacks: DataFrame, ranges: Sequence[tuple[int, int]], k:
     """For each `(note_min, note_max)`: the worst and latest rows in that range, numbered, with a text `line`."""
     order = [F.asc("note_globale"), F.desc("date_saisie"), F.asc("id")]
     pages = (
-        rated_between(feedbacks, low, high).orderBy(*order).limit(k).withColumns({"note_min": F.lit(low), "note_max": F.lit(high)})
+        rated_between(feedbacks, low, high).orderBy(*order).limit(k).withColumns(
+            {"note_min": F.lit(low), "note_max": F.lit(high)}
+        )
         for low, high in dict.fromkeys(ranges)
     )
     return top_per_group(union_all(*pages), ["note_min", "note_max"], order, k).select(
-        "note_min", "note_max", "row_no", "session_id", "note_globale", "commentaire", "source_csv", feedback_line().alias("line")
+        "note_min",
+        "note_max",
+        "row_no",
+        "session_id",
+        "note_globale",
+        "commentaire",
+        "source_csv",
+        feedback_line().alias("line"),
     )
 
 
@@ -77,7 +86,9 @@ def complaints_about_latest_sessions(
     return (
         feedbacks.where(is_low_rating())
         .join(latest.selectExpr("id AS session_id", "client_id", "row_no AS session_rank"), "session_id")
-        .selectExpr("id AS feedback_id", "client_id", "session_id", "session_rank", "note_globale", "date_saisie", "commentaire")
+        .selectExpr(
+            "id AS feedback_id", "client_id", "session_id", "session_rank", "note_globale", "date_saisie", "commentaire"
+        )
     )
 
 
@@ -91,7 +102,11 @@ def rating_trend(feedbacks: DataFrame, sessions: DataFrame) -> DataFrame:
     per_session = (
         feedbacks.where(is_rated())
         .groupBy("session_id", *year_and_quarter("date_saisie"))
-        .agg(F.count("*").alias("ratings"), F.sum("note_globale").alias("points"), F.count_if(is_low_rating()).alias("low"))
+        .agg(
+            F.count("*").alias("ratings"),
+            F.sum("note_globale").alias("points"),
+            F.count_if(is_low_rating()).alias("low"),
+        )
     )
     quarter_before = Window.partitionBy("course").orderBy(F.col("year") * 4 + F.col("quarter")).rangeBetween(-1, -1)
     return (
@@ -160,6 +175,9 @@ def load_lag(feedbacks: DataFrame) -> DataFrame:
             quantile(50).alias("median_lag"),
             quantile(95).alias("p95_lag"),
             F.max(lag).alias("max_lag"),
-            *(F.sum(F.when(lag > days, count).otherwise(0)).alias(f"nb_over_{days}") for days in (COMMENT_DAYS, EMAIL_DAYS)),
+            *(
+                F.sum(F.when(lag > days, count).otherwise(0)).alias(f"nb_over_{days}")
+                for days in (COMMENT_DAYS, EMAIL_DAYS)
+            ),
         )
     )

@@ -41,7 +41,9 @@ def with_headcount(sessions: DataFrame, trainees: DataFrame) -> DataFrame:
 
 def with_client_name(rows: DataFrame, clients: DataFrame, how: str, name: str = "client") -> DataFrame:
     """Add the name that goes with `client_id`. An inner join drops unknown clients; a left join keeps them."""
-    return rows.join(clients.select(F.col("id").alias("client_id"), F.col("raison_sociale").alias(name)), "client_id", how)
+    return rows.join(
+        clients.select(F.col("id").alias("client_id"), F.col("raison_sociale").alias(name)), "client_id", how
+    )
 
 
 def third_quarter(sessions: DataFrame) -> DataFrame:
@@ -150,7 +152,9 @@ def calendar(sessions: DataFrame, trainees: DataFrame) -> DataFrame:
 
 def double_bookings(trainees: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each booking of an address whose session shares a day with another session of that address."""
-    enrolments = trainees.where(is_address("email")).select(fold("email").alias("address"), F.col("session_id").alias("id"))
+    enrolments = trainees.where(is_address("email")).select(
+        fold("email").alias("address"), F.col("session_id").alias("id")
+    )
     bookings = enrolments.join(_spans(sessions), "id").select("address", "id", "start", "end").distinct()
     return overlapping(bookings, "address").withColumnRenamed("id", "session_id")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cursus.functions.domain import is_address, is_low_rating, pseudonym
+from cursus.functions.domain import author, is_low_rating
 from cursus.functions.text import words
 from cursus.reports.feedback import with_course
 
@@ -24,20 +24,20 @@ def author_sketches(feedbacks: DataFrame, sessions: DataFrame) -> DataFrame:
 
     Clear emails enter as their pseudonyms, so an author counts once on both sides of the retention limit.
     """
-    email = F.col("stagiaire_email")
     # The sketch ignores empty text, which is an author like any other.
-    author = F.concat(F.lit(":"), F.when(is_address(email), pseudonym(email)).otherwise(email))
+    authors = F.hll_sketch_agg(F.concat(F.lit(":"), author()), SKETCH_BITS)
     return (
-        with_course(feedbacks.where(email.isNotNull()), sessions)
+        with_course(feedbacks.dropna(subset="stagiaire_email"), sessions)
         .groupBy("course", F.year("date_saisie").alias("year"))
-        .agg(F.count("*").alias("nb_feedbacks"), F.hll_sketch_agg(author, SKETCH_BITS).alias("authors"))
+        .agg(F.count("*").alias("nb_feedbacks"), authors.alias("authors"))
     )
 
 
 def distinct_authors(sketches: DataFrame) -> DataFrame:
     """Combine sketches, from one build or several, per course and year, per course, and overall."""
     return sketches.rollup("course", "year").agg(
-        F.sum("nb_feedbacks").alias("nb_feedbacks"), F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("nb_authors")
+        F.sum("nb_feedbacks").alias("nb_feedbacks"),
+        F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("nb_authors"),
     )
 
 
@@ -56,5 +56,7 @@ def complaint_words(feedbacks: DataFrame, percent: float = FREQUENT_WORD_PERCENT
     """
     complaints = feedbacks.where(is_low_rating() & F.isnotnull("commentaire"))
     long_words = F.array_distinct(words(F.lower("commentaire"), SHORTEST_COMPLAINT_WORD))
-    counts = complaints.select(F.explode(long_words).alias("word")).groupBy("word").agg(F.count("*").alias("nb_comments"))
+    counts = (
+        complaints.select(F.explode(long_words).alias("word")).groupBy("word").agg(F.count("*").alias("nb_comments"))
+    )
     return counts.where(F.col("nb_comments") * 100 >= complaints.agg(F.count("*")).scalar() * percent)

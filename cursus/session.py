@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load generates more classes than the default cache of 100 holds, so each batch would compile again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,8 +17,8 @@ SEPARATOR = ";"
 QUOTE = '"'
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# The quantifiers are possessive, so matching needs no backtracking and no stack, whatever the length.
-_FIELD = rf'(?:"(?:[^"]++|"")*+")?+[^{SEPARATOR}\r\n]*+'
+# Groups are atomic and their repeats possessive, so matching needs no stack, whatever the length.
+_FIELD = rf'(?>(?:"[^"]*")*+[^{SEPARATOR}\r\n]*)'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:{SEPARATOR}{_FIELD})*+"
 
 

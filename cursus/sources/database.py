@@ -28,18 +28,33 @@ class Database:
     def read(self, table: Table) -> DataFrame:
         """A table with its declared types, read as one range of ids per connection."""
         reader = self.spark.read.format("jdbc").options(**self._options(), fetchsize=ROWS_PER_TRIP)
-        id_range = f"(SELECT MIN(id) AS lowest, MAX(id) AS highest FROM {table.label}) ids"
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        [key] = (
+            dialect.quoteIdentifier(name) for name in reader.load(dbtable=table.label).columns if name.lower() == "id"
+        )
+        id_range = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table.label}) ids"
         lowest, highest = reader.load(dbtable=id_range).first()
         if lowest is not None:
             reader = reader.options(partitionColumn="id", lowerBound=lowest, upperBound=highest)
         return table.conform(reader.load(dbtable=table.label))
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        """Fill a table that the database's owner has created. One that already holds rows is an error."""
+        """Fill an empty table. A missing one is created without keys; `create_table_sql` declares them.
+
+        JDBC commits task by task, so the rows are counted afterwards in case a retried task wrote twice.
+        """
+        rows = table.conform(rows)
+        self._append(table, rows.limit(0))
         if not self.read(table).isEmpty():
             raise ValueError(f"The target table {table.label} is not empty")
-        writer = table.conform(rows).write.format("jdbc").options(**self._options(), batchsize=ROWS_PER_TRIP)
-        writer.save(mode="append", dbtable=table.label)
+        self._append(table, rows)
+        if self.read(table).count() != rows.count():
+            raise RuntimeError(f"The copy of {table.label} has a wrong number of rows; empty it and copy again")
+
+    def _append(self, table: Table, rows: DataFrame) -> None:
+        rows.write.format("jdbc").options(**self._options(), batchsize=ROWS_PER_TRIP).save(
+            mode="append", dbtable=table.label
+        )
 
     def _options(self) -> dict:
         return {"url": self.url, "numPartitions": self.connections, "preferTimestampNTZ": True, **self.properties}

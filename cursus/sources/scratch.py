@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared folder.
 
 A staged table is computed once, survives the loss of any executor, and has a measured size, from which
-Spark decides whether a join may broadcast it.
+Spark decides whether a join may broadcast it. Tables staged inside a `job_scope` are removed when it ends.
+Others back a lazy result, so they stay, as Spark's own checkpoints do.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,8 @@ from cursus.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single machine may do without the setting."""
@@ -39,9 +43,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them from there, which cuts their lineage."""
-    return _write(rows.sparkSession, rows, new_folder(rows.sparkSession, "stage"))
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Stage into a new folder and remove it afterwards, so that no working copy outlives the job."""
+    own_folder = new_folder(spark, "job")
+    system, own_path = filesystem.locate(spark, own_folder)
+    system.mkdirs(own_path)
+    outer_scope = _job_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _job_folder.reset(outer_scope)
+        system.delete(own_path, True)
+
+
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows to the shared folder, which cuts their lineage, and read them in `spark` or their own session."""
+    spark, job_folder = spark or rows.sparkSession, _job_folder.get()
+    path = f"{job_folder}/{uuid.uuid4().hex}" if job_folder else new_folder(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stage_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -56,29 +77,8 @@ def stage_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, *(partial(stage, rows) for rows in frames))
 
 
-@contextmanager
-def staged(*frames: DataFrame, spark: SparkSession | None = None) -> Iterator[list[DataFrame]]:
-    """Stage frames for the length of a block, so that no working copy of loaded records outlives its job.
-
-    They are read back in `spark`, by default their own session.
-    """
-    spark = spark or frames[0].sparkSession
-    own_folder = new_folder(spark, "stage")
-    writes = (partial(_write, spark, rows, f"{own_folder}/{number}") for number, rows in enumerate(frames))
-    try:
-        yield side_by_side(spark, *writes)
-    finally:
-        system, path = filesystem.locate(spark, own_folder)
-        system.delete(path, True)
-
-
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions together, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
-
-
-def _write(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -12,7 +12,7 @@ import json
 import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
@@ -106,9 +106,13 @@ class Warehouse:
 
     @contextmanager
     def step(self, name: str, token: str | None = None) -> Iterator[Step]:
-        """Collect writes, and publish them together if the block ends without an error."""
+        """Collect writes, and publish them together if the block ends without an error.
+
+        Tables staged inside the block are removed when it ends.
+        """
         step = Step(self, name)
-        yield step
+        with scratch.job_scope(self.spark):
+            yield step
         record = StepRecord(
             number=step.number,
             name=name,
@@ -124,11 +128,6 @@ class Warehouse:
         level = logging.INFO if record.outcome == DONE else logging.WARNING
         log.log(level, "%s %s in %s: %s", name, record.outcome, self.root, record.figures)
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Publish one table as a step of its own and return the written rows."""
-        with self.step(name) as step:
-            return step.write(name, rows)
-
     def _record_path(self, number: int) -> str:
         return f"{self.root}/{_STEPS_FOLDER}/{number:08d}.json"
 
@@ -199,6 +198,11 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     return Warehouse(spark, folder).read_all(*tables)
 
 
+def single_step(spark: SparkSession, data_dir: str, output: str | None, name: str) -> AbstractContextManager[Step]:
+    """The only step of a job that reads `data_dir` and writes to `output`."""
+    return Warehouse.for_job(spark, data_dir, output).step(name)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(1).selectExpr(f"CAST(NULL AS struct<{schema}>) AS row").select("row.*").limit(0)

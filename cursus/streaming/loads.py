@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cursus.model import CLIENTS, CONTRACTS, FEEDBACK_KEY, FEEDBACKS, SESSIONS, TRAINEES
 from cursus.operators.constraints import first_broken_rule, orphans
 from cursus.operators.groups import union_all
-from cursus.operators.upsert import last_per_key, upsert
+from cursus.operators.upsert import last_per_key, upsert_by_id, upsert_by_key
 from cursus.plans.api_load import TRAINEE_ORDER
 from cursus.plans.contract_load import CONTRACT_ORDER, judge_contract_runs
 from cursus.plans.feedback_load import RECORD_ORDER, UPDATED_COLUMNS
@@ -27,13 +27,22 @@ from cursus.streaming.slices import SlicedTable, by_month, by_range
 
 FEEDBACK_QUARANTINE = "feedback_quarantine"
 CONTRACT_QUARANTINE = "contract_quarantine"
+VERSION = "version"
+
+_SEEN_SESSION = "session_id bigint, session_seen_at timestamp_ntz"
+_HELD_CONTRACT = (
+    "run_id bigint, position int, contract_id bigint, session_id bigint, "
+    "session_seen_at timestamp_ntz, released_at timestamp_ntz, received_at timestamp_ntz"
+)
 
 
 def follow_feedback_files(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> DataFrame:
     """Keep `live_feedbacks` current. No run is refused: what cannot be applied goes to a quarantine."""
     entries = feedback_entries(files)
     stored = warehouse.read(FEEDBACKS).withColumnRenamed("id", "stored_id").drop("created_at")
-    table = SlicedTable(warehouse, "live_feedbacks", by_month("date_saisie"), _unversioned(stored, entries, RECORD_ORDER))
+    table = SlicedTable(
+        warehouse, "live_feedbacks", by_month("date_saisie"), _unversioned(stored, entries, RECORD_ORDER)
+    )
     rules = {"failed_transfer": ~F.col("readable"), "long_email": F.col("long_email")}
     anonymous = F.isnull("stagiaire_email")
 
@@ -41,12 +50,17 @@ def follow_feedback_files(warehouse: Warehouse, files: DataFrame, interval: str
         sessions = warehouse.read(SESSIONS)
         fitting = batch.where("valid AND NOT long_email").withColumn("source_csv", F.col("file_name"))
         quarantined = union_all(
-            batch.select(*RECORD_ORDER, F.coalesce("errors", first_broken_rule(rules)).alias("rule")).dropna(subset="rule"),
+            batch.select(
+                *RECORD_ORDER, F.coalesce("errors", first_broken_rule(rules)).alias("rule")
+            ).dropna(subset="rule"),
             orphans(fitting, "session_id", sessions).select(*RECORD_ORDER, F.lit("unknown_session").alias("rule")),
         )
         records = fitting.join(sessions.selectExpr("id AS session_id"), "session_id", "left_semi")
         slices = table.around(records)
-        signed = _merge_versions(slices.rows.where(~anonymous), records.where(~anonymous), FEEDBACK_KEY, RECORD_ORDER, UPDATED_COLUMNS)
+        changes = _latest_versions(records.where(~anonymous), FEEDBACK_KEY, RECORD_ORDER, UPDATED_COLUMNS)
+        signed = upsert_by_key(
+            slices.rows.where(~anonymous), changes, FEEDBACK_KEY, [*UPDATED_COLUMNS, VERSION], VERSION
+        )
         side_by_side(
             warehouse.spark,
             lambda: slices.replace(step, union_all(signed, slices.rows.where(anonymous), records.where(anonymous))),
@@ -54,7 +68,7 @@ def follow_feedback_files(warehouse: Warehouse, files: DataFrame, interval: str
         )
 
     follow(entries, warehouse, table.name, apply, interval=interval)
-    return table.read().drop("version")
+    return table.read().drop(VERSION)
 
 
 def follow_contract_files(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> DataFrame:
@@ -68,10 +82,10 @@ def follow_contract_files(warehouse: Warehouse, files: DataFrame, interval: str
         refused = step.append(CONTRACT_QUARANTINE, outcomes.where(~is_loaded()), runs_refused=F.count("*"))
         records = accepted_records(batch, refused)
         slices = table.around(records)
-        slices.replace(step, _merge_versions(slices.rows, records, ["id"], CONTRACT_ORDER, business_columns(CONTRACTS)))
+        slices.replace(step, _merge_by_id(slices.rows, records, CONTRACT_ORDER, business_columns(CONTRACTS)))
 
     follow(entries, warehouse, table.name, apply, interval=interval)
-    return table.read().withColumn("last_run_id", F.col("version.run_id")).drop("version")
+    return table.read().withColumn("last_run_id", F.col(VERSION)["run_id"]).drop(VERSION)
 
 
 def follow_headcounts(warehouse: Warehouse, pages: DataFrame, interval: str | None = None) -> DataFrame:
@@ -84,14 +98,18 @@ def follow_headcounts(warehouse: Warehouse, pages: DataFrame, interval: str | No
     def apply(batch: DataFrame, step: Step) -> None:
         records = batch.where("valid")
         before = seats.around(records)
-        after = before.replace(step, _merge_versions(before.rows, records, ["id"], TRAINEE_ORDER, ["session_id"]))
+        after = before.replace(step, _merge_by_id(before.rows, records, TRAINEE_ORDER, ["session_id"]))
         moves = _add_counts(_headcounts(after), _headcounts(before.rows, sign=-1))
         slices = counts.around(moves)
         slices.replace(step, _add_counts(slices.rows, moves))
 
     follow(entries, warehouse, counts.name, apply, interval=interval)
     capacities = warehouse.read(SESSIONS).selectExpr("id AS session_id", "places_max")
-    return counts.read().join(capacities, "session_id", "left").withColumn("overbooked", F.expr("nb_stagiaires > places_max"))
+    return (
+        counts.read()
+        .join(capacities, "session_id", "left")
+        .withColumn("overbooked", F.expr("nb_stagiaires > places_max"))
+    )
 
 
 def follow_awaited_sessions(
@@ -103,36 +121,41 @@ def follow_awaited_sessions(
     earlier response arrives late, so both sides are kept as tables, sliced alike.
     """
     entries = union_all(
-        contract_entries(files).selectExpr("valid", "run_id", "position", "id AS contract_id", "session_id", "received_at"),
+        contract_entries(files).selectExpr(
+            "valid", "run_id", "position", "id AS contract_id", "session_id", "received_at"
+        ),
         session_entries(responses).selectExpr("valid", "id AS session_id", "received_at AS session_seen_at"),
     )
-    sighting = "session_id bigint, session_seen_at timestamp_ntz"
-    holding = f"run_id bigint, position int, contract_id bigint, {sighting}, released_at timestamp_ntz, received_at timestamp_ntz"
-    seen = SlicedTable(warehouse, "seen_sessions", by_range("session_id"), no_rows(warehouse.spark, sighting))
-    held = SlicedTable(warehouse, "held_contracts", by_range("session_id"), no_rows(warehouse.spark, holding))
+    seen = SlicedTable(warehouse, "seen_sessions", by_range("session_id"), no_rows(warehouse.spark, _SEEN_SESSION))
+    held = SlicedTable(warehouse, "held_contracts", by_range("session_id"), no_rows(warehouse.spark, _HELD_CONTRACT))
     released_at = F.when(F.isnotnull("session_seen_at"), F.greatest("session_seen_at", "received_at"))
 
     def apply(batch: DataFrame, step: Step) -> None:
         news = orphans(batch.where("valid"), "session_id", warehouse.read(SESSIONS))
         seen_slices, held_slices = seen.around(news), held.around(news)
         sightings = union_all(seen_slices.rows, news.dropna(subset="session_seen_at"))
-        first_seen = seen_slices.replace(step, sightings.groupBy("session_id").agg(F.min("session_seen_at").alias("session_seen_at")))
+        first_seen = seen_slices.replace(
+            step, sightings.groupBy("session_id").agg(F.min("session_seen_at").alias("session_seen_at"))
+        )
         contracts = union_all(held_slices.rows, news.dropna(subset="contract_id")).drop("session_seen_at")
-        held_slices.replace(step, contracts.join(first_seen, "session_id", "left").withColumn("released_at", released_at))
+        held_slices.replace(
+            step, contracts.join(first_seen, "session_id", "left").withColumn("released_at", released_at)
+        )
 
     follow(entries, warehouse, held.name, apply, interval=interval)
     return held.read().drop("received_at")
 
 
 def _unversioned(stored: DataFrame, entries: DataFrame, order: Sequence[str]) -> DataFrame:
-    return stored.withColumn("version", F.lit(None).cast(entries.select(*order).schema.toNullable()))
+    return stored.withColumn(VERSION, F.lit(None).cast(entries.select(*order).schema.toNullable()))
 
 
-def _merge_versions(
-    rows: DataFrame, records: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    changes = last_per_key(records, keys, order, values, version=F.max(F.struct(*order)))
-    return upsert(rows, changes, keys, [*values, "version"], version="version")
+def _latest_versions(records: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return last_per_key(records.withColumn(VERSION, F.struct(*order)), keys, order, [*values, VERSION])
+
+
+def _merge_by_id(rows: DataFrame, records: DataFrame, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return upsert_by_id(rows, _latest_versions(records, ["id"], order, values), [*values, VERSION], VERSION)
 
 
 def _headcounts(seats: DataFrame, sign: int = 1) -> DataFrame:

@@ -76,7 +76,11 @@ def follow_trailing_week(warehouse: Warehouse, feedbacks: DataFrame, interval: s
     daily = (
         feedbacks.where(is_rated() & F.isnotnull("created_at"))
         .groupBy(F.col("created_at").cast("date").alias("day"))
-        .agg(F.count("*").alias("ratings"), F.count_if(is_low_rating()).alias("low"), F.sum("note_globale").alias("points"))
+        .agg(
+            F.count("*").alias("ratings"),
+            F.count_if(is_low_rating()).alias("low"),
+            F.sum("note_globale").alias("points"),
+        )
     )
     return _follow_days(warehouse, "trailing_week_ratings", daily, interval, _trailing_weeks)
 
@@ -93,7 +97,9 @@ def follow_low_rating_alerts(warehouse: Warehouse, feedbacks: DataFrame, interva
     def in_alert(totals: DataFrame) -> DataFrame:
         sessions = warehouse.read(SESSIONS).selectExpr("id AS session_id", "code", "client_id")
         alerts = totals.where((F.col("nb_low") >= ALERT_LOW_RATINGS) & (F.col("nb_low") * 2 >= F.col("nb_feedbacks")))
-        return alerts.join(sessions, "session_id", "left").select("session_id", "week_start", "code", "client_id", "nb_feedbacks", "nb_low")
+        return alerts.join(sessions, "session_id", "left").select(
+            "session_id", "week_start", "code", "client_id", "nb_feedbacks", "nb_low"
+        )
 
     table = SlicedTable(warehouse, "low_rating_alerts", by_range("session_id"), in_alert(_empty_like(weeks)))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cursus.model import Table
 from cursus.sources import filesystem
-from cursus.sources.scratch import staged
+from cursus.sources.scratch import stage
 from cursus.sources.warehouse import Step, Warehouse
 
 
@@ -38,12 +38,13 @@ def follow(
     """Call `apply` on each batch until the stream has caught up, or every `interval` until it is stopped."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Even a replayed batch is consumed, which commits its state. It is read back in the job's own
-        # session, because a stateful stream turns adaptive execution off.
-        with staged(batch, spark=warehouse.spark) as [rows]:
-            if not warehouse.finished(name, str(batch_id)):
-                with warehouse.step(name, str(batch_id)) as step:
-                    apply(rows, step)
+        if warehouse.finished(name, str(batch_id)):
+            # A replayed batch must still be consumed, or its state is not committed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with warehouse.step(name, str(batch_id)) as step:
+            # A stateful stream turns adaptive execution off, so the batch moves to the job's own session.
+            apply(stage(batch, warehouse.spark), step)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(publish)

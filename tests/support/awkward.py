@@ -63,7 +63,9 @@ class _Maker(random.Random):
         return self.choice([1, 1, 2, self.randint(1, highest)])
 
     def client(self, id):
-        return rows.client(id, raison_sociale=self.choice(CLIENT_NAMES), created_at=self.load_time())
+        return rows.client(
+            id, siret=f"FR{id + 1:011d}", raison_sociale=self.choice(CLIENT_NAMES), created_at=self.load_time()
+        )
 
     def session(self, id):
         end = self.choice([self.day(), self.day(), TODAY - timedelta(1), date(2021, 3, 15), date(2021, 3, 16)])
@@ -125,17 +127,27 @@ class _Maker(random.Random):
         def item():
             id = self.choice([1, self.randint(35, 46)])
             code = f"NEW-{self.randint(35, 46) if self.sometimes(0.05) else id}-{self.randrange(2)}"
-            owner = dict(client_id=self.choice([1, 2, 20, 21, -7, 10**12]), client_raison_sociale=self.choice(CLIENT_NAMES[:3]))
+            owner = dict(
+                client_id=self.choice([1, 2, 20, 21, -7, 10**12]), client_raison_sociale=self.choice(CLIENT_NAMES[:3])
+            )
             start = self.choice(["0001-01-01", "2026-03-01T00:00:00", "2026-03-01"])
-            return rows.session_item(id, code="AB-2" if self.sometimes(0.01) else code, date_debut=start, date_fin=self.day(), **owner)
+            return rows.session_item(
+                id, code="AB-2" if self.sometimes(0.01) else code, date_debut=start, date_fin=self.day(), **owner
+            )
 
         return self.land(rows.response(run_id, *(self.spoil(item()) for _ in range(self.randrange(5)))))
 
     def pages(self, run_id):
         def item():
-            extras = {self.choice(["telephone_personnel", "Email", "a.b"]): self.choice([None, "0639980000", {"rue": 1}])}
+            extras = {
+                self.choice(["telephone_personnel", "Email", "a.b"]): self.choice([None, "0639980000", {"rue": 1}]),
+            }
             session_id = self.choice([1, 1, self.randint(33, 41)])
-            return self.spoil(rows.trainee(self.randint(140, 160), session_id=session_id, email=self.choice([*CLEAR_EMAILS, ""]), **extras))
+            return self.spoil(
+                rows.trainee(
+                    self.randint(140, 160), session_id=session_id, email=self.choice([*CLEAR_EMAILS, ""]), **extras
+                )
+            )
 
         last = self.randint(1, 4)
         for page_no in range(1, last + 1):

@@ -89,7 +89,7 @@ CONTRACT_RULES = dict(
 
 
 class JsonFile:
-    """A landed JSON file: its `items` (None if unreadable), valid `records` and `faults`."""
+    """A landed JSON file: its raw `items`, typed `entries`, valid `records` and `faults`."""
 
     def __init__(self, row, rules, envelope=True):
         self.row, self.run_id, self.page_no = row, row["run_id"], row.get("page_no")
@@ -103,7 +103,8 @@ class JsonFile:
         self.items = items if self.readable else []
         self.next_cursor = fields.get("next_cursor") if self.readable else None
         self.final = self.readable and self.next_cursor in (None, "")
-        self.records, self.faults = [], [] if self.readable else [dict(position=0, field="body", reason="unreadable")]
+        self.entries, self.records = [], []
+        self.faults = [] if self.readable else [dict(position=0, field="body", reason="unreadable")]
         for position, item in enumerate(self.items, 1):
             self._check(position, item if isinstance(item, dict) else {}, rules)
 
@@ -115,6 +116,7 @@ class JsonFile:
                 reason = "missing" if item.get(name) is None else "type" if value is None else "limit"
                 faults.append(dict(position=position, field=name, reason=reason))
         self.faults += faults
+        self.entries.append(record | {fault["field"]: None for fault in faults} | {"valid": not faults})
         self.records += [] if faults else [record]
 
 

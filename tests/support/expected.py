@@ -45,7 +45,10 @@ def ingest_feedbacks(data):
 def _with_stored_ids(data, records):
     stored = ids(data, "db_feedbacks")
     hand.apply_feedback(data, records)
-    return [omit(row, "id", "created_at") | {"stored_id": row["id"] if row["id"] in stored else None} for row in data["db_feedbacks"]]
+    return [
+        omit(row, "id", "created_at") | {"stored_id": row["id"] if row["id"] in stored else None}
+        for row in data["db_feedbacks"]
+    ]
 
 
 def ingest_feedbacks_with_retention(data):
@@ -68,7 +71,13 @@ def resume_feedback_load(data):
     for run_id in sorted({row["run_id"] for row in data["feedback_files"]}):
         invocation = 2 if run_id in late else invocation
         size += len(added[run_id])
-        yield dict(run_id=run_id, invocation=invocation, loaded=run_id not in refused, nb_written=len(written[run_id]), nb_rows_after=size)
+        yield dict(
+            run_id=run_id,
+            invocation=invocation,
+            loaded=run_id not in refused,
+            nb_written=len(written[run_id]),
+            nb_rows_after=size,
+        )
 
 
 def _holdings(data):
@@ -146,6 +155,44 @@ def scan_feedback_records(data):
     return [record for file in hand.exports(data) for record in file.raw]
 
 
+def validate_feedbacks(data):
+    for file in hand.exports(data):
+        errors = {reject["record_no"]: reject["errors"] for reject in file.rejects}
+        for raw in file.raw:
+            rating = hand.integer(raw["note_globale"])
+            yield pick(raw, "run_id", "file_name", "record_no") | dict(
+                session_id=hand.integer(raw["session_id"]),
+                stagiaire_email=(raw["stagiaire_email"] or "").strip() or None,
+                date_saisie=hand.day(raw["date_saisie"]),
+                note_globale=rating if rating is not None and -(2**31) <= rating < 2**31 else None,
+                commentaire=(raw["commentaire"] or "").strip() or None,
+                errors=errors.get(raw["record_no"]),
+            )
+
+
+def scan_json_envelope(data):
+    return [omit(entry, "page_no") for file in hand.responses(data) for entry in file.entries]
+
+
+def scan_json_array(data):
+    return [omit(entry, "page_no") for file in hand.contract_files(data) for entry in file.entries]
+
+
+def scan_paged_json(data):
+    return [omit(entry, "prenom", "nom", "email") for page in hand.used_pages(data) for entry in page.entries]
+
+
+def check_client_sirets(data):
+    stored, holders = ids(data, "db_clients"), {row["siret"]: row["id"] for row in data["db_clients"]}
+    for id, records in grouped((r for file in hand.responses(data) for r in file.records), "client_id").items():
+        siret = "FR" + str(id).zfill(11)
+        fault = "too_long" if len(siret) > 14 else "taken" if siret in holders else None
+        if id not in stored:
+            yield dict(
+                client_id=id, first_run_id=records[0]["run_id"], siret=siret, fault=fault, holder_id=holders.get(siret)
+            )
+
+
 def feedback_rejects(data):
     return [reject for file in hand.exports(data) for reject in file.rejects]
 
@@ -180,8 +227,12 @@ def check_foreign_keys(data):
         ("contrats", contracts, "client_id", clients, "client_id"),
     ]:
         offered = {record[source] for record in listed}
-        for (run_id, id), count in Counter((r["run_id"], r[column]) for r in records if r[column] not in stored).items():
-            yield dict(relation=f"{child}.{column}", run_id=run_id, missing_id=id, nb_records=count, pending=id in offered)
+        for (run_id, id), count in Counter(
+            (r["run_id"], r[column]) for r in records if r[column] not in stored
+        ).items():
+            yield dict(
+                relation=f"{child}.{column}", run_id=run_id, missing_id=id, nb_records=count, pending=id in offered
+            )
 
 
 def check_session_codes(data):
@@ -195,7 +246,9 @@ def check_session_codes(data):
 def api_run_counts(data):
     for run_id, run in hand.api_runs(data).items():
         sessions, trainees = (run.sessions, run.trainees()) if run.outcome == "loaded" else ([], [])
-        counts = dict(nb_clients=len(grouped(sessions, "client_id")), nb_sessions=len(sessions), nb_stagiaires=len(trainees))
+        counts = dict(
+            nb_clients=len(grouped(sessions, "client_id")), nb_sessions=len(sessions), nb_stagiaires=len(trainees)
+        )
         yield dict(run_id=run_id, outcome=run.outcome, **counts)
 
 
@@ -230,7 +283,9 @@ def client_name_history(data):
     for client_id, by_run in names.items():
         starts = [next(runs) for _, runs in groupby(by_run, by_run.get)]
         for version, (start, end) in enumerate(zip(starts, [*starts[1:], None]), 1):
-            yield dict(client_id=client_id, version=version, raison_sociale=by_run[start], from_run_id=start, to_run_id=end)
+            yield dict(
+                client_id=client_id, version=version, raison_sociale=by_run[start], from_run_id=start, to_run_id=end
+            )
 
 
 def contract_status_changes(data):
@@ -273,17 +328,24 @@ def reload_retention_conflicts(data):
         for row in stored[session_id, email, day] if email and record["commentaire"] else ():
             if row["commentaire"] is None and (TODAY - day).days > 30:
                 runs[row["id"], "comment"].append(record["run_id"])
-    return [dict(feedback_id=id, kind=kind, nb_records=len(seen), last_run_id=max(seen)) for (id, kind), seen in runs.items()]
+    return [
+        dict(feedback_id=id, kind=kind, nb_records=len(seen), last_run_id=max(seen))
+        for (id, kind), seen in runs.items()
+    ]
 
 
 def follow_cursor_chains(data):
     for run_id, pages in grouped(hand.pages(data), lambda page: page.run_id).items():
         asked_by = grouped(pages, lambda page: page.row["request_cursor"])
-        leads = {page: asked_by[page.next_cursor] for page in pages if isinstance(page.next_cursor, str) and page.next_cursor}
+        leads = {
+            page: asked_by[page.next_cursor] for page in pages if isinstance(page.next_cursor, str) and page.next_cursor
+        }
         hops, frontier, distance = {}, set(asked_by[None]), 0
         while frontier:
             hops |= dict.fromkeys(frontier, distance)
-            frontier, distance = {onward for page in frontier for onward in leads.get(page, ())} - set(hops), distance + 1
+            frontier, distance = {
+                onward for page in frontier for onward in leads.get(page, ())
+            } - set(hops), distance + 1
         for page in pages:
             yield dict(run_id=run_id, page_no=page.page_no, hops=hops.get(page), dangling=leads.get(page) == [])
 
@@ -307,22 +369,33 @@ def trainee_identity_groups(data):
             sharing[first, email].append(row["id"])
         if first and last and row["session_id"] in employers:
             sharing[first, last, employers[row["session_id"]]].append(row["id"])
-    persons = linked_sets(ids(data, "db_stagiaires"), (pair for group in sharing.values() for pair in combinations(group, 2)))
+    persons = linked_sets(
+        ids(data, "db_stagiaires"), (pair for group in sharing.values() for pair in combinations(group, 2))
+    )
     return [dict(id=id, person_id=min(person), nb_enrolments=len(person)) for id, person in persons.items()]
 
 
 def client_billing_groups(data):
-    clients, hosts, active = ids(data, "db_clients"), {row["id"]: row["client_id"] for row in data["db_sessions"]}, Counter()
+    clients, hosts, active = ids(data, "db_clients"), {
+        row["id"]: row["client_id"] for row in data["db_sessions"]
+    }, Counter()
     for row in data["db_contrats"]:
         active[row["client_id"]] += row["montant_ht"] if row["statut"] == "actif" else 0
     links = [(row["client_id"], hosts.get(row["session_id"])) for row in data["db_contrats"]]
     for id, group in linked_sets(clients, filter(clients.issuperset, links)).items():
-        yield dict(client_id=id, group_id=min(group), nb_clients=len(group), group_actif_ht=sum(active[member] for member in group))
+        yield dict(
+            client_id=id,
+            group_id=min(group),
+            nb_clients=len(group),
+            group_actif_ht=sum(active[member] for member in group),
+        )
 
 
 def stream_ingest_feedbacks(data):
     sessions = ids(data, "db_sessions")
-    return _with_stored_ids(data, [r for file in hand.exports(data) for r in file.records if hand.fits_table(r, sessions)])
+    return _with_stored_ids(
+        data, [r for file in hand.exports(data) for r in file.records if hand.fits_table(r, sessions)]
+    )
 
 
 def stream_load_contrats(data):
@@ -364,4 +437,6 @@ def stream_reject_rates(data):
     for day, files in grouped(hand.exports(data), lambda file: file.row["received_at"].date()).items():
         read, rejected = sum(len(file.raw) for file in files), sum(len(file.rejects) for file in files)
         counts = dict(nb_files=len(files), nb_failed_files=sum(file.row["body"] is None for file in files))
-        yield dict(day=day, nb_records=read, nb_rejected=rejected, reject_rate=rejected / read if read else None, **counts)
+        yield dict(
+            day=day, nb_records=read, nb_rejected=rejected, reject_rate=rejected / read if read else None, **counts
+        )

@@ -19,7 +19,9 @@ def session(id, **changes):
 
 
 def trainee(id, **changes):
-    return dict(id=id, session_id=1, prenom="Ana", nom="Roy", email=f"t{id}@example.test", created_at=LOADED_AT) | changes
+    return dict(
+        id=id, session_id=1, prenom="Ana", nom="Roy", email=f"t{id}@example.test", created_at=LOADED_AT
+    ) | changes
 
 
 def feedback(id, **changes):

@@ -58,7 +58,10 @@ def assert_same_rows(actual, expected: list[dict]) -> None:
 
     def tally(rows):
         return Counter(
-            tuple((name, f"{value + 0.0:.10g}" if isinstance(value, float) else value) for name, value in sorted(row.items()))
+            tuple(
+                (name, f"{value + 0.0:.10g}" if isinstance(value, float) else value)
+                for name, value in sorted(row.items())
+            )
             for row in rows
         )
 

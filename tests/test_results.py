@@ -1,5 +1,6 @@
 """Every entry point with an exact result, against SQL or plain Python, on sample and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -10,21 +11,34 @@ from tests.support import expected
 from tests.support.tables import assert_same_rows, read_tables, rows_of, run_sql, without_id_gaps
 
 ENTRY_POINTS = commands()
-WITH_SQL = sorted(file.name.removesuffix(".sql") for file in (files("cursus.queries") / "sql").iterdir())
-BY_HAND = [name for name in ENTRY_POINTS if hasattr(expected, name) and name != "ingest_feedbacks"]
+WITH_SQL = {file.name.removesuffix(".sql") for file in (files("cursus.queries") / "sql").iterdir()}
+EXACT = [name for name in ENTRY_POINTS if name in WITH_SQL or hasattr(expected, name)]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql(spark, data_dir, name):
-    assert_same_rows(ENTRY_POINTS[name](spark, data_dir), run_sql(data_dir, equivalent_sql(name)))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Starts all selected cases, a few at a time, since one small Spark job leaves most cores idle."""
 
+    def compute(name, data_dir):
+        return rows_of(ENTRY_POINTS[name](spark, data_dir))
 
-@pytest.mark.parametrize("name", BY_HAND)
-def test_matches_plain_python(spark, data_dir, name):
-    assert_same_rows(ENTRY_POINTS[name](spark, data_dir), list(getattr(expected, name)(read_tables(data_dir))))
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compute, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-def test_feedback_load_matches_plain_python_but_for_gaps_in_new_ids(spark, data_dir):
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", EXACT)
+def test_result(request, results, name, tables):
+    data_dir, found = request.getfixturevalue(tables), results.pop((name, tables)).result()
+    if name in WITH_SQL:
+        assert_same_rows(found, run_sql(data_dir, equivalent_sql(name)))
+        return
     data = read_tables(data_dir)
-    loaded = without_id_gaps(rows_of(ENTRY_POINTS["ingest_feedbacks"](spark, data_dir)), data["db_feedbacks"])
-    assert_same_rows(loaded, expected.ingest_feedbacks(data))
+    if name == "ingest_feedbacks":
+        found = without_id_gaps(found, data["db_feedbacks"])
+    assert_same_rows(found, list(getattr(expected, name)(data)))

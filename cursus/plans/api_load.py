@@ -15,7 +15,6 @@ from cursus.functions.domain import count_or_zero, session_is_active, siret
 from cursus.model import CLIENTS, SESSIONS, TRAINEES, Table
 from cursus.operators.constraints import orphans
 from cursus.operators.groups import union_all, with_group_aggregates
-from cursus.operators.upsert import last_per_key, upsert_by_id
 from cursus.plans.runs import accepted_records, is_loaded, merge_by_id, outcome, run_figures, stamped
 from cursus.sources.feeds import PERSONAL_TRAINEE_FIELDS, session_entries, trainee_entries
 from cursus.sources.json_records import is_invalid_record
@@ -61,6 +60,21 @@ class ApiRuns:
         loaded = self.outcomes.where(is_loaded()).select("run_id", "final_page")
         return self.trainees.where("valid").join(loaded, "run_id").where("page_no <= final_page")
 
+    def records_for(self, table: Table, today: date | Column) -> DataFrame:
+        """The accepted records in a table's own columns. Clients exist only as fields of session records."""
+        sessions = self.accepted_sessions()
+        if table == TRAINEES:
+            return mask_inactive_emails(self.accepted_trainees(), sessions, today)
+        if table == CLIENTS:
+            return sessions.withColumns(
+                {
+                    "id": F.col("client_id"),
+                    "siret": siret("client_id"),
+                    "raison_sociale": F.col("client_raison_sociale"),
+                }
+            )
+        return sessions
+
     def log(self) -> DataFrame:
         """Per run: its outcome, its distinct clients, and the session and trainee records it writes."""
         sessions = (
@@ -87,15 +101,11 @@ def load_api(
     )
     with warehouse.step(STEP, token) as step:
         runs = ApiRuns.from_files(responses, pages, warehouse.read(SESSIONS), keep_people=TRAINEES in tables)
-        session_records = stamped(runs.accepted_sessions(), clock)
-        merges = {
-            CLIENTS: lambda stored: merge_clients(stored, session_records),
-            SESSIONS: lambda stored: merge_sessions(stored, session_records),
-            TRAINEES: lambda stored: merge_trainees(stored, stamped(runs.accepted_trainees(), clock), session_records),
-        }
 
         def write(table: Table) -> None:
-            step.write(table, merges[table](warehouse.read(table)))
+            records = stamped(runs.records_for(table, clock.today), clock)
+            portion = warehouse.around(table, records)
+            step.replace(portion, merge_api_records(table, portion.rows, records))
 
         side_by_side(
             warehouse.spark,
@@ -105,23 +115,10 @@ def load_api(
     return warehouse.last_step
 
 
-def merge_clients(stored: DataFrame, session_records: DataFrame) -> DataFrame:
-    """Clients exist only as fields of session records. The last name wins; `siret` is set on insert only."""
-    mentions = session_records.withColumns({"id": F.col("client_id"), "raison_sociale": F.col("client_raison_sociale")})
-    order = ["loaded_at", *SESSION_ORDER]
-    changes = last_per_key(mentions, ["id"], order, ["raison_sociale"], created_at=F.min("loaded_at"))
-    return upsert_by_id(stored, changes.withColumn("siret", siret("id")), ["raison_sociale"])
-
-
-def merge_sessions(stored: DataFrame, session_records: DataFrame) -> DataFrame:
-    """The sessions table after the stamped records."""
-    return merge_by_id(SESSIONS, stored, session_records, SESSION_ORDER)
-
-
-def merge_trainees(stored: DataFrame, trainee_records: DataFrame, session_records: DataFrame) -> DataFrame:
-    """The trainees table after the stamped records. A masked email erases the stored one."""
-    masked = mask_inactive_emails(trainee_records, session_records, F.to_date("loaded_at"))
-    return merge_by_id(TRAINEES, stored, masked, TRAINEE_ORDER)
+def merge_api_records(table: Table, stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Clients, sessions or trainees after their stamped records. A masked email erases the stored one."""
+    order = TRAINEE_ORDER if table == TRAINEES else SESSION_ORDER
+    return merge_by_id(table, stored, records, order, insert_only=["siret"])
 
 
 def mask_inactive_emails(trainee_records: DataFrame, session_records: DataFrame, today: date | Column) -> DataFrame:

@@ -23,12 +23,14 @@ CONTRACT_ORDER = ("run_id", "position")
 
 def load_contracts(warehouse: Warehouse, files: DataFrame, clock: Clock, token: str | None = None) -> StepRecord:
     """Apply the clean files, publishing the table and the run log as one step. It creates no parent rows."""
-    clients, sessions, contracts = warehouse.read_all(CLIENTS, SESSIONS, CONTRACTS)
+    clients, sessions = warehouse.read_all(CLIENTS, SESSIONS)
     with warehouse.step(STEP, token) as step:
         entries = stage(contract_entries(files).drop("faults"))
         figures = run_figures(records_written="nb_records")
         outcomes = step.write(RUN_LOG, judge_contract_runs(entries, clients, sessions), **figures)
-        step.write(CONTRACTS, merge_contracts(contracts, stamped(accepted_records(entries, outcomes), clock)))
+        records = stamped(accepted_records(entries, outcomes), clock)
+        portion = warehouse.around(CONTRACTS, records)
+        step.replace(portion, merge_contracts(portion.rows, records))
     return warehouse.last_step
 
 

@@ -1,22 +1,25 @@
-"""Copying the stored tables between folders and databases, and laying them out for lookups."""
+"""Copying the stored tables between folders and databases, and laying them out for lookups and small changes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cursus.model import CLIENTS, CONTRACTS, FEEDBACKS, SESSIONS, STORED_TABLES, TRAINEES, Table
+from cursus.model import CLIENTS, CONTRACTS, FEEDBACKS, SESSIONS, STORED_TABLES, TRAINEES
+from cursus.operators.groups import union_all
 from cursus.sources.database import Database
+from cursus.sources.layout import Layout, by_month, by_range
 from cursus.sources.warehouse import Warehouse
 
-# Sort orders that stand in for database indexes: Parquet's minimum and maximum per row group and page
-# let a lookup skip the rest. Sessions serve two lookups, so clients are sorted within each start month.
-SORT_ORDERS = {
-    CLIENTS: ("raison_sociale",),
-    SESSIONS: ("trunc(date_debut, 'month')", "client_id", "date_debut"),
-    TRAINEES: ("session_id",),
-    FEEDBACKS: ("session_id", "date_saisie"),
-    CONTRACTS: ("statut", "date_signature"),
+# Orders end with `id`, which lets a hot key span several files. Sessions serve two lookups, so clients are
+# sorted within each start month. Folders per contract status would turn an empty status into null.
+# A slice follows from the key on which loads match, so an update never moves a row to another slice.
+LAYOUTS = {
+    CLIENTS: Layout(("raison_sociale", "id"), by_range("id")),
+    SESSIONS: Layout(("trunc(date_debut, 'month')", "client_id", "date_debut", "id"), by_range("id")),
+    TRAINEES: Layout(("session_id", "id"), by_range("id")),
+    FEEDBACKS: Layout(("session_id", "date_saisie", "id"), by_month("date_saisie")),
+    CONTRACTS: Layout(("statut", "date_signature", "id"), by_range("id")),
 }
 
 
@@ -31,16 +34,18 @@ def copy_tables(source: Warehouse | Database, target: Warehouse | Database) -> N
             step.write(table, source.read(table))
 
 
-def cluster_tables(warehouse: Warehouse) -> None:
-    """Rewrite the five tables in their lookup order."""
-    with warehouse.step("cluster_tables") as step:
-        step.write_all({table: clustered(table, warehouse.read(table)) for table in STORED_TABLES})
+def lay_out_tables(warehouse: Warehouse, sliced: bool) -> None:
+    """Rewrite the five tables in their lookup order, whole or in slices. Later jobs keep that layout."""
+    with warehouse.step("lay_out_tables") as step:
+        for table, layout in LAYOUTS.items():
+            step.create(table, layout if sliced else Layout(layout.order))
+        step.write_all({table: warehouse.read(table) for table in LAYOUTS})
 
 
-def clustered(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows in disjoint sorted ranges. Ending the order with `id` lets a hot key span several files.
-
-    Folders per status would be the obvious layout, but they turn an empty status into null.
-    """
-    order = [F.expr(key) for key in (*SORT_ORDERS[table], "id")]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def slice_sizes(warehouse: Warehouse) -> DataFrame:
+    """Per table and slice: the rows that a change to that slice rewrites."""
+    slices = (
+        warehouse.read(table).select(F.lit(table.name).alias("table_name"), F.expr(layout.slice_of).alias("slice"))
+        for table, layout in LAYOUTS.items()
+    )
+    return union_all(*slices).groupBy("table_name", "slice").agg(F.count("*").alias("nb_rows"))

@@ -10,7 +10,6 @@ voids its whole run. There are three ways to load, which differ in what happens
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,7 +23,7 @@ from cursus.operators.groups import union_all
 from cursus.operators.running import with_running_totals
 from cursus.operators.upsert import last_per_key, upsert_by_key
 from cursus.plans.runs import accepted_records, is_loaded, outcome, run_figures, stamped
-from cursus.privacy.retention import treat
+from cursus.privacy.retention import comment_due, email_due, treat
 from cursus.sources.feeds import feedback_entries
 from cursus.sources.scratch import side_by_side, stage
 from cursus.sources.warehouse import Step, StepRecord, Warehouse
@@ -52,17 +51,15 @@ class CsvRuns:
         cls, files: DataFrame, entries: DataFrame, sessions: DataFrame, find_orphans: OrphanFinder = orphans
     ) -> CsvRuns:
         """Decide every run in `files` from its staged entries. A run without exports loads nothing."""
+        homeless = find_orphans(entries.where("valid"), "session_id", sessions)
         findings = union_all(
             files.select("run_id"),
             entries.select("run_id", "valid", "long_email", (~F.col("readable")).alias("failed_transfer")),
-            find_orphans(entries.where("valid"), "session_id", sessions).select(
-                "run_id", F.lit(True).alias("unknown_session")
-            ),
+            homeless.select("run_id", F.lit(True).alias("unknown_session")),
         )
         refusals = {reason: F.bool_or(reason) for reason in ("failed_transfer", "unknown_session", "long_email")}
-        return cls(
-            entries, stage(findings.groupBy("run_id").agg(outcome(refusals), F.count_if("valid").alias("nb_valid")))
-        )
+        outcomes = findings.groupBy("run_id").agg(outcome(refusals), F.count_if("valid").alias("nb_valid"))
+        return cls(entries, stage(outcomes))
 
     def accepted(self) -> DataFrame:
         """The valid records of the loaded runs."""
@@ -101,10 +98,9 @@ class CsvRuns:
 
 def load_feedbacks(warehouse: Warehouse, files: DataFrame, clock: Clock, token: str | None = None) -> StepRecord:
     """Apply all clean runs, publishing the table, the rejects and the logs as one step."""
-    stored, sessions = warehouse.read_all(FEEDBACKS, SESSIONS)
     with warehouse.step(STEP, token) as step:
-        runs = CsvRuns.judge(files, stage(feedback_entries(files)), sessions)
-        _write_load(step, runs, lambda: apply_records(stored, stamped(runs.accepted(), clock)))
+        runs, records = _prepare(warehouse, files, feedback_entries(files), clock)
+        side_by_side(warehouse.spark, lambda: _upsert(step, records), lambda: _write_logs(step, runs))
     return warehouse.last_step
 
 
@@ -113,18 +109,18 @@ def load_new_runs(warehouse: Warehouse, files: DataFrame, clock: Clock) -> StepR
 
     Table and ledger are published in one step, so they agree wherever the job stops.
     """
-    stored, sessions = warehouse.read_all(FEEDBACKS, SESSIONS)
-    if warehouse.has(LEDGER):
+    if warehouse.exists(LEDGER):
         files = files.join(warehouse.read(LEDGER), "run_id", "left_anti")
         if files.isEmpty():
             return warehouse.last_step
     invocation = int(warehouse.last_step.tokens.get(LEDGER, 0)) + 1
     with warehouse.step(LEDGER, str(invocation)) as step:
-        runs = CsvRuns.judge(files, stage(feedback_entries(files)), sessions)
+        runs, records = _prepare(warehouse, files, feedback_entries(files), clock)
         side_by_side(
             warehouse.spark,
-            lambda: _write_load(step, runs, lambda: apply_records(stored, stamped(runs.accepted(), clock))),
-            lambda: step.append(LEDGER, _ledger_lines(runs, stored, invocation)),
+            lambda: _upsert(step, records),
+            lambda: _write_logs(step, runs),
+            lambda: step.append(LEDGER, _ledger_lines(runs, warehouse.read(FEEDBACKS), invocation)),
         )
     return warehouse.last_step
 
@@ -135,11 +131,17 @@ def load_with_retention(warehouse: Warehouse, files: DataFrame, clock: Clock, to
     Retention is applied to the table and to the records before anything is written, even to scratch space.
     An old export then matches its pseudonymised rows instead of restoring what was removed.
     """
-    stored, sessions = treat(warehouse.read(FEEDBACKS), clock.today), warehouse.read(SESSIONS)
+    today = clock.today
     with warehouse.step(STEP, token) as step:
-        runs = CsvRuns.judge(files, stage(treat(feedback_entries(files), clock.today)), sessions)
-        records = stamped(without_known_anonymous(runs.accepted(), stored), clock)
-        _write_load(step, runs, lambda: apply_records(stored, records))
+        runs, records = _prepare(warehouse, files, treat(feedback_entries(files), today), clock)
+        overdue = warehouse.read(FEEDBACKS).where(comment_due(today) | email_due(today))
+        portion = warehouse.around(FEEDBACKS, union_all(overdue, records))
+        stored = treat(portion.rows, today)
+        side_by_side(
+            warehouse.spark,
+            lambda: step.replace(portion, merge_feedbacks(stored, without_known_anonymous(records, stored))),
+            lambda: _write_logs(step, runs),
+        )
     return warehouse.last_step
 
 
@@ -154,22 +156,18 @@ def highest_id(stored: DataFrame) -> int:
     return stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
 
-def apply_records(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The feedbacks table after the stamped records."""
-    return merge_feedbacks(stored, with_ids(records, highest_id(stored)))
-
-
 def with_ids(records: DataFrame, after: int) -> DataFrame:
     """Give each stamped record the `id` that its row gets if it is new, rising in load order.
 
     Each file reserves a range, so only the list of files is put in order, and a retried task gives the
-    same ids. Records that update a row leave gaps.
+    same ids. Records that add no row leave gaps.
     """
     order = ["loaded_at", *FILE]
-    files = records.groupBy(*order).agg(F.max("record_no").alias("span"))
+    files = records.groupBy(*order).agg(F.coalesce(F.max("record_no"), F.lit(0)).alias("span"))
     offset = (F.col("reserved") - F.col("span") + after - 1).alias("offset")
     offsets = stage(with_running_totals(files, [], order, reserved="span").select(*FILE, offset))
-    return records.join(offsets, list(FILE)).withColumn("id", F.col("offset") + F.col("record_no")).drop("offset")
+    numbered = records.join(offsets, list(FILE))
+    return numbered.withColumn("id", F.col("offset") + F.col("record_no")).drop("offset")
 
 
 def merge_feedbacks(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -184,23 +182,36 @@ def merge_feedbacks(stored: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def without_known_anonymous(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Drop each anonymous record that says the same as a stored anonymous row or an earlier such record."""
+    """Drop each numbered anonymous record that repeats a stored anonymous row or an earlier such record."""
     is_anonymous = F.isnull("stagiaire_email")
     content = ["session_id", "date_saisie", "note_globale", "commentaire"]
-    # Stored rows have a null run, which sorts before every record.
+    # Stored rows are given no id, which sorts them before every record.
     sightings = union_all(records.where(is_anonymous), stored.where(is_anonymous).select(*content))
-    firsts = sightings.groupBy(*content).agg(F.min(F.struct(*RECORD_ORDER)).alias("first"))
-    return union_all(records.where(~is_anonymous), firsts.select(*content, "first.*").dropna(subset="run_id"))
+    firsts = sightings.groupBy(*content).agg(F.min(F.struct("id", "file_name", "loaded_at")).alias("first"))
+    return union_all(records.where(~is_anonymous), firsts.select(*content, "first.*").dropna(subset="id"))
 
 
-def _write_load(step: Step, runs: CsvRuns, build_table: Callable[[], DataFrame]) -> None:
-    side_by_side(
-        step.warehouse.spark,
-        lambda: step.write(FEEDBACKS, build_table()),
-        lambda: step.write(REJECTS, rejects(runs.entries), records_skipped=F.count("*")),
-        lambda: step.write(RUN_LOG, runs.outcomes, **run_figures(records_written="nb_valid")),
-        lambda: step.write(FILE_LOG, runs.file_log()),
+def _prepare(warehouse: Warehouse, files: DataFrame, entries: DataFrame, clock: Clock) -> tuple[CsvRuns, DataFrame]:
+    """The judged runs, and their accepted records stamped and numbered. Neither task waits for the other."""
+    stored, sessions = warehouse.read_all(FEEDBACKS, SESSIONS)
+    staged, last_id = side_by_side(warehouse.spark, lambda: stage(entries), lambda: highest_id(stored))
+    runs, numbered = side_by_side(
+        warehouse.spark,
+        lambda: CsvRuns.judge(files, staged, sessions),
+        lambda: with_ids(stamped(staged, clock), last_id),
     )
+    return runs, accepted_records(numbered, runs.outcomes)
+
+
+def _upsert(step: Step, records: DataFrame) -> None:
+    portion = step.warehouse.around(FEEDBACKS, records)
+    step.replace(portion, merge_feedbacks(portion.rows, records))
+
+
+def _write_logs(step: Step, runs: CsvRuns) -> None:
+    step.write(REJECTS, rejects(runs.entries), records_skipped=F.count("*"))
+    step.write(RUN_LOG, runs.outcomes, **run_figures(records_written="nb_valid"))
+    step.write(FILE_LOG, runs.file_log())
 
 
 def _ledger_lines(runs: CsvRuns, stored: DataFrame, invocation: int) -> DataFrame:

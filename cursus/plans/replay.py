@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cursus.clock import timestamp
 from cursus.functions.domain import author, is_address
-from cursus.model import CLIENTS, CONTRACTS, FEEDBACK_KEY, FEEDBACKS, FEEDS, SESSIONS, STORED_TABLES, TRAINEES
+from cursus.model import CLIENTS, CONTRACTS, FEEDBACK_KEY, FEEDBACKS, FEEDS, SESSIONS, TRAINEES, Table
 from cursus.operators.groups import union_all
 from cursus.operators.upsert import last_per_key
 from cursus.plans import api_load
@@ -32,54 +32,71 @@ from cursus.sources.scratch import side_by_side, stage, stage_all
 from cursus.sources.warehouse import Step, StepRecord, Warehouse
 
 RUN_LOG = "replayed_runs"
+LOADERS = ("api", "csv", "contracts")
 
 _BEFORE_ALL_RUNS = datetime(1900, 1, 1)
 
 
 def replay(warehouse: Warehouse, landing_dir: str, as_of: date) -> StepRecord:
     """Publish the five tables as of the end of `as_of`, and the day and outcome of every run, as one step."""
-    clients, sessions, trainees, feedbacks, contracts = warehouse.read_all(*STORED_TABLES)
     responses, pages, exports, arrays = (read_landed(warehouse.spark, landing_dir, feed) for feed in FEEDS)
     with warehouse.step("replay") as step:
         days = stage_all(_run_days(as_of, responses, pages), _run_days(as_of, exports), _run_days(as_of, arrays))
         api_days, csv_days, contract_days = days
         first_day = union_all(*days).agg(F.min(F.to_date("loaded_at"))).first()[0] or as_of
-        session_entries, trainee_entries, feedback_entries, contract_entries = stage_all(
+        sessions, trainees, feedbacks, contracts = stage_all(
             feeds.session_entries(responses.join(api_days, "run_id")).drop("faults"),
             feeds.trainee_entries(pages.join(api_days, "run_id")).drop("faults"),
             feeds.feedback_entries(exports.join(csv_days, "run_id")),
             feeds.contract_entries(arrays.join(contract_days, "run_id")).drop("faults"),
         )
-        api_runs = _judge_api_runs(session_entries, trainee_entries, api_days, sessions)
-        listed = api_runs.accepted_sessions()
-        known_sessions, known_clients = stage_all(
-            _known_since(sessions, listed, "id"), _known_since(clients, listed, "client_id")
+        api_runs = _judge_api_runs(sessions, trainees, api_days, warehouse.read(SESSIONS))
+        known_clients, known_sessions = stage_all(
+            _known_since(warehouse.read(CLIENTS), api_runs.accepted_sessions(), "client_id"),
+            _known_since(warehouse.read(SESSIONS), api_runs.accepted_sessions(), "id"),
         )
-        csv_runs, contract_outcomes = side_by_side(
+        outcomes = side_by_side(
             warehouse.spark,
-            lambda: CsvRuns.judge(csv_days, feedback_entries, known_sessions, _orphans_on_their_day),
-            lambda: stage(judge_contract_runs(contract_entries, known_clients, known_sessions, _orphans_on_their_day)),
-        )
-        logs = {
-            "api": (api_runs.outcomes, api_days),
-            "csv": (csv_runs.outcomes, csv_days),
-            "contracts": (contract_outcomes, contract_days),
-        }
-        tables = {
-            CLIENTS: api_load.merge_clients(clients, listed),
-            SESSIONS: api_load.merge_sessions(sessions, listed),
-            TRAINEES: api_load.merge_trainees(trainees, api_runs.accepted_trainees(), listed),
-            CONTRACTS: merge_contracts(contracts, accepted_records(contract_entries, contract_outcomes)),
-            RUN_LOG: union_all(*(_log_lines(loader, *log) for loader, log in logs.items())),
-        }
-        side_by_side(
-            warehouse.spark,
-            lambda: _write_feedbacks(step, feedbacks, csv_runs.accepted(), first_day, as_of),
-            lambda: step.write_all(tables),
+            lambda: _replay_api(step, api_runs),
+            lambda: _replay_feedbacks(step, feedbacks, csv_days, known_sessions, first_day, as_of),
+            lambda: _replay_contracts(step, contracts, known_clients, known_sessions),
         )
+        step.write(RUN_LOG, union_all(*map(_log_lines, LOADERS, outcomes, days)))
     return warehouse.last_step
 
 
+def _replay_api(step: Step, runs: ApiRuns) -> DataFrame:
+    def merged(table: Table) -> DataFrame:
+        records = runs.records_for(table, today=F.to_date("loaded_at"))
+        return api_load.merge_api_records(table, step.warehouse.read(table), records)
+
+    step.write_all({table: merged(table) for table in (CLIENTS, SESSIONS, TRAINEES)})
+    return runs.outcomes
+
+
+def _replay_contracts(step: Step, entries: DataFrame, clients: DataFrame, sessions: DataFrame) -> DataFrame:
+    outcomes = stage(judge_contract_runs(entries, clients, sessions, _orphans_on_their_day))
+    step.write(CONTRACTS, merge_contracts(step.warehouse.read(CONTRACTS), accepted_records(entries, outcomes)))
+    return outcomes
+
+
+def _replay_feedbacks(
+    step: Step, entries: DataFrame, days: DataFrame, sessions: DataFrame, first_day: date, as_of: date
+) -> DataFrame:
+    """Nightly retention equals one treatment as of its last successful night. Later records stay as sent."""
+    runs, table = CsvRuns.judge(days, entries, sessions, _orphans_on_their_day), step.warehouse.read(FEEDBACKS)
+    refused_from = _first_refusal(table, runs.accepted(), first_day, as_of)
+    last_night = refused_from - timedelta(days=1) if refused_from else as_of
+    records, in_time = with_ids(runs.accepted(), highest_id(table)), F.to_date("loaded_at") <= last_night
+    if last_night >= first_day:
+        table = merge_feedbacks(treat(table, last_night), treat(records.where(in_time), last_night))
+    if refused_from:
+        table = merge_feedbacks(table, records.where(~in_time))
+    step.write(FEEDBACKS, table)
+    step.figures.update(as_of=str(as_of), retention_refused_from=refused_from and str(refused_from))
+    return runs.outcomes
+
+
 def _run_days(as_of: date, *files: DataFrame) -> DataFrame:
     """The runs that had landed whole by `as_of`. `loaded_at` is the start of the day of their last file."""
     deliveries = union_all(*(rows.select("run_id", F.to_date("received_at").alias("day")) for rows in files))
@@ -146,20 +163,6 @@ def _orphans_on_their_day(rows: DataFrame, column: str, parents: DataFrame) -> D
     return rows.join(parents.withColumnRenamed("id", "parent_id"), in_time, "left_anti")
 
 
-def _write_feedbacks(step: Step, stored: DataFrame, records: DataFrame, first_day: date, as_of: date) -> None:
-    """Nightly retention equals one treatment as of its last successful night. Later records stay as sent."""
-    refused_from = _first_refusal(stored, records, first_day, as_of)
-    last_night = refused_from - timedelta(days=1) if refused_from else as_of
-    records = with_ids(records, highest_id(stored))
-    in_time = F.to_date("loaded_at") <= last_night
-    if last_night >= first_day:
-        stored = merge_feedbacks(treat(stored, last_night), treat(records.where(in_time), last_night))
-    if refused_from:
-        stored = merge_feedbacks(stored, records.where(~in_time))
-    step.write(FEEDBACKS, stored)
-    step.figures.update(as_of=str(as_of), retention_refused_from=refused_from and str(refused_from))
-
-
 def _first_refusal(stored: DataFrame, records: DataFrame, first_day: date, as_of: date) -> date | None:
     """The first night on which a due email meets its own pseudonym. Both rows stay, so all later nights fail.
 

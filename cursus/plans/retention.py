@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from cursus.model import CONTRACTS, FEEDBACKS, SESSIONS, TRAINEES
 from cursus.operators.groups import union_all
 from cursus.privacy import comments, retention
 from cursus.sources.scratch import stage
-from cursus.sources.warehouse import REFUSED, Step, StepRecord, Warehouse
+from cursus.sources.warehouse import REFUSED, Portion, Step, StepRecord, Warehouse
 
 STEP = "retention"
 COLLISIONS = "retention_collisions"
@@ -26,40 +28,41 @@ def enforce_retention(warehouse: Warehouse, clock: Clock, token: str | None = No
     If a pseudonym would break the natural key, the step is refused: it lists the rows at fault and leaves
     the table as it is, comments included.
     """
-    feedbacks, today = warehouse.read(FEEDBACKS), clock.today
+    purge, hide = retention.comment_due(clock.today), retention.email_due(clock.today)
+    due = warehouse.around(FEEDBACKS, warehouse.read(FEEDBACKS).where(purge | hide))
     with warehouse.step(STEP, token) as step:
-        step.write(COLLISIONS, retention.collisions(feedbacks, today).drop("author"), collisions=F.count("*"))
+        step.write(COLLISIONS, retention.collisions(due.rows, clock.today).drop("author"), collisions=F.count("*"))
         if step.figures["collisions"]:
             step.outcome = REFUSED
         else:
-            _write_scrubbed(step, feedbacks, retention.comment_due(today), retention.email_due(today))
+            _write_scrubbed(step, due, purge, hide)
     return warehouse.last_step
 
 
 def repair_and_enforce_retention(warehouse: Warehouse, clock: Clock) -> StepRecord:
     """The way out of a refusal: merge the colliding rows and apply retention, in one step."""
-    today = clock.today
+    purge, hide = retention.comment_due(clock.today), retention.email_due(clock.today)
+    due = warehouse.around(FEEDBACKS, warehouse.read(FEEDBACKS).where(purge | hide))
     with warehouse.step("repair_retention") as step:
-        feedbacks = retention.without_collisions(warehouse.read(FEEDBACKS), today)
-        _write_scrubbed(
-            step, feedbacks, retention.comment_due(today), retention.email_due(today), rows_kept=F.count("*")
-        )
+        _write_scrubbed(step, replace(due, rows=retention.without_collisions(due.rows, clock.today)), purge, hide)
     return warehouse.last_step
 
 
 def purge_old_comments(warehouse: Warehouse, clock: Clock) -> StepRecord:
     """The comment rule alone. It touches no key, so it is never refused."""
+    purge = retention.comment_due(clock.today)
+    due = warehouse.around(FEEDBACKS, warehouse.read(FEEDBACKS).where(purge))
     with warehouse.step("purge_comments") as step:
-        _write_scrubbed(step, warehouse.read(FEEDBACKS), retention.comment_due(clock.today), F.lit(False))
+        _write_scrubbed(step, due, purge, F.lit(False))
     return warehouse.last_step
 
 
 def enforce_retention_by_session_end(warehouse: Warehouse, clock: Clock) -> DataFrame:
     """Treat the feedback of long-ended sessions, whenever it was entered. Returns all rows with `due`."""
     feedbacks = retention.with_session_overdue(*warehouse.read_all(FEEDBACKS, SESSIONS), clock.today)
-    due = F.col("due")
+    purge, hide = F.col("due") & F.isnotnull("commentaire"), F.col("due") & is_address("stagiaire_email")
     with warehouse.step("retention_by_session_end") as step:
-        return _write_scrubbed(step, feedbacks, due & F.isnotnull("commentaire"), due & is_address("stagiaire_email"))
+        return _write_scrubbed(step, Portion(FEEDBACKS, feedbacks), purge, hide)
 
 
 def purge_identifying(warehouse: Warehouse, clock: Clock) -> DataFrame:
@@ -68,7 +71,7 @@ def purge_identifying(warehouse: Warehouse, clock: Clock) -> DataFrame:
     purge = F.isnotnull("reason") & retention.comment_due(clock.today)
     per_reason = {reason: F.count_if(F.col("reason") == reason) for reason in (comments.MANAGER, comments.FIRST_NAME)}
     with warehouse.step("purge_identifying_comments") as step:
-        treated = _write_scrubbed(step, feedbacks, purge, F.lit(False), **per_reason)
+        treated = _write_scrubbed(step, Portion(FEEDBACKS, feedbacks), purge, F.lit(False), **per_reason)
     return treated.where(F.isnotnull("commentaire") | F.col("purged"))
 
 
@@ -102,9 +105,9 @@ def expire_sessions(warehouse: Warehouse, clock: Clock) -> DataFrame:
         return step.write(DELETION_LOG, union_all(*deleted), rows_deleted=F.count("*"))
 
 
-def _write_scrubbed(step: Step, feedbacks: DataFrame, purge: Column, hide: Column, **figures: Column) -> DataFrame:
-    marked = feedbacks.withColumns({"purged": purge, "hidden": hide})
+def _write_scrubbed(step: Step, portion: Portion, purge: Column, hide: Column, **figures: Column) -> DataFrame:
+    marked = portion.rows.withColumns({"purged": purge, "hidden": hide})
     treated = retention.scrub(marked, F.col("purged"), F.col("hidden"))
     figures |= {"comments_purged": F.count_if("purged"), "emails_pseudonymised": F.count_if("hidden")}
-    step.write(FEEDBACKS, treated, **figures)
+    step.replace(portion, treated, **figures)
     return treated

@@ -45,8 +45,10 @@ def business_columns(table: Table) -> list[str]:
     return [column for column in table.columns if column not in ("id", "created_at")]
 
 
-def merge_by_id(table: Table, stored: DataFrame, records: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The table after its stamped records: the last one per id wins, and stored rows keep `created_at`."""
+def merge_by_id(
+    table: Table, stored: DataFrame, records: DataFrame, order: Sequence[str], insert_only: Sequence[str] = ()
+) -> DataFrame:
+    """The table after its stamped records. The last one per id wins, but for `created_at` and `insert_only`."""
     columns = business_columns(table)
     changes = last_per_key(records, ["id"], ["loaded_at", *order], columns, created_at=F.min("loaded_at"))
-    return upsert_by_id(stored, changes, columns)
+    return upsert_by_id(stored, changes, [column for column in columns if column not in insert_only])

@@ -188,6 +188,16 @@ def write_clustered_tables(
 ) -> DataFrame:
     """Lay the five tables out for lookups; return, from that copy, the active contracts signed in a period."""
     warehouse = Warehouse.for_job(spark, data_dir, output)
-    copying.cluster_tables(warehouse)
+    copying.lay_out_tables(warehouse, sliced=False)
     wanted = contract_is_active() & F.col("date_signature").between(signed_from, signed_to)
     return warehouse.read(CONTRACTS).where(wanted).drop("created_at")
+
+
+def slice_stored_tables(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Cut the five tables into slices, so that loads and retention rewrite only those they change.
+
+    Returns the number of rows in each slice.
+    """
+    warehouse = Warehouse.for_job(spark, data_dir, output)
+    copying.lay_out_tables(warehouse, sliced=True)
+    return copying.slice_sizes(warehouse)

@@ -35,7 +35,7 @@ def active_by_client_name(contracts: DataFrame, clients: DataFrame) -> DataFrame
         .groupBy("raison_sociale")
         .agg(*(F.sum(name).alias(name) for name in ("nb_contrats_actifs", "montant_total_ht")))
         .withColumn("montant_total_ht", amount_or_zero("montant_total_ht"))
-        .orderBy(F.desc("nb_contrats_actifs"))
+        .orderBy(F.desc("nb_contrats_actifs"), "raison_sociale")
     )
 
 

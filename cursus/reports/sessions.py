@@ -65,12 +65,15 @@ def fullest_by_quarter(sessions: DataFrame, trainees: DataFrame, k: int = TOP_SE
 
 
 def headcount_by_title(sessions: DataFrame, clients: DataFrame, trainees: DataFrame) -> DataFrame:
-    """Trainees per session title and client name, largest first. Groups go by text, so namesakes merge."""
+    """Trainees per session title and client name, largest first. Groups go by text, so namesakes merge.
+
+    Few counts are distinct, so the names are part of the order: they let the sort spread ties over tasks.
+    """
     return (
         with_client_name(with_headcount(sessions, trainees), clients, "inner")
         .groupBy("titre", "client")
         .agg(F.sum("nb_stagiaires").alias("nb_stagiaires"))
-        .orderBy(F.desc("nb_stagiaires"))
+        .orderBy(F.desc("nb_stagiaires"), "titre", "client")
     )
 
 

@@ -11,23 +11,34 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cursus.model import Table
 from cursus.sources import filesystem, scratch
+from cursus.sources.layout import SLICE, Layout
 
 log = logging.getLogger(__name__)
 
 DONE = "done"
 REFUSED = "refused"
 
-_STEPS_FOLDER = "_steps"
-_SLICE = "slice"
+MAX_LOG_PARTS = 100
+
+
+@dataclass(frozen=True)
+class Written:
+    """A table as a step left it. `parts` maps each slice, or else the step that wrote it, to a folder."""
+
+    schema: str = ""
+    parts: Mapping[str, str] = field(default_factory=dict)
+    layout: Layout = Layout()
 
 
 @dataclass(frozen=True)
@@ -39,21 +50,28 @@ class StepRecord:
     outcome: str = DONE
     figures: dict = field(default_factory=dict)
     base: str | None = None
-    schemas: dict[str, str] = field(default_factory=dict)
-    parts: dict[str, dict[str, str]] = field(default_factory=dict)
+    tables: dict[str, Written] = field(default_factory=dict)
     tokens: dict[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Portion:
+    """The `rows` of a table that a job is about to replace, and the parts that it leaves `untouched`."""
+
+    table: Table | str
+    rows: DataFrame
+    untouched: Mapping[str, str] = field(default_factory=dict)
+
+
 class Warehouse:
     """The tables under `root`. Those that no step has written come from `base`, if there is one."""
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
-        names = filesystem.list_names(spark, f"{self.root}/{_STEPS_FOLDER}")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.last_step = self._read_record(max(numbers)) if numbers else StepRecord()
-        base = self.last_step.base if numbers else base and filesystem.qualified(spark, base)
+        nb_steps = self._count_steps()
+        self.last_step = self._read_record(nb_steps) if nb_steps else StepRecord()
+        base = self.last_step.base if nb_steps else base and filesystem.qualified(spark, base)
         self.base = Warehouse(spark, base) if base and base != self.root else None
 
     @classmethod
@@ -63,33 +81,39 @@ class Warehouse:
 
     def has(self, table: Table | str) -> bool:
         """Whether a step of this warehouse has written the table."""
-        return _name(table) in self.last_step.parts
+        return _name(table) in self.last_step.tables
 
     def exists(self, table: Table | str) -> bool:
         """Whether the table can be read, from a step, the base or a plain file."""
         return all(filesystem.exists(self.spark, path) for path in self.paths(table))
 
+    def describe(self, table: Table | str) -> Written:
+        """Where the table's current rows are, and how they are laid out."""
+        if self.has(table):
+            return self.last_step.tables[_name(table)]
+        return self.base.describe(table) if self.base else Written(parts={"": f"{self.root}/{_name(table)}.parquet"})
+
     def paths(self, table: Table | str) -> list[str]:
         """The files and folders that hold the table's current rows."""
-        if self.has(table):
-            return list(self.last_step.parts[_name(table)].values())
-        return self.base.paths(table) if self.base else [f"{self.root}/{_name(table)}.parquet"]
+        return list(self.describe(table).parts.values())
 
     def read(self, table: Table | str) -> DataFrame:
         """A declared table with its declared types, or by name any table that a step wrote."""
-        if isinstance(table, Table):
-            return _scan(self.spark, table.schema, self.paths(table))
-        if not self.has(table):
-            raise LookupError(f"No step has written {table!r} in {self.root}")
-        return _scan(self.spark, self.last_step.schemas[table], self.paths(table))
+        return _scan(self.spark, self._schema(table), self.paths(table))
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
+        """Several tables, in the order asked for."""
         return [self.read(table) for table in tables]
 
-    def read_slices(self, name: str, slices: Collection[int]) -> DataFrame:
-        """Only the given slices of a table written by `Step.write_slices`."""
-        paths = [path for part, path in self.last_step.parts[name].items() if int(part) in slices]
-        return _scan(self.spark, self.last_step.schemas[name], paths)
+    def around(self, table: Table | str, changes: DataFrame) -> Portion:
+        """The slices in which `changes` fall, or the whole table if it is not sliced."""
+        written = self.describe(table)
+        if not written.layout.slice_of:
+            return Portion(table, self.read(table))
+        touched = changes.agg(F.collect_set(F.expr(written.layout.slice_of).cast("string"))).first()[0]
+        paths = [path for part, path in written.parts.items() if part in touched]
+        untouched = {part: path for part, path in written.parts.items() if part not in touched}
+        return Portion(table, _scan(self.spark, self._schema(table), paths), untouched)
 
     def history(self) -> list[StepRecord]:
         """All published steps, oldest first."""
@@ -97,8 +121,12 @@ class Warehouse:
 
     def superseded_paths(self) -> list[str]:
         """Earlier table versions. They still hold what retention removed, so operators must expire them."""
-        written = [{path for parts in step.parts.values() for path in parts.values()} for step in self.history()]
-        return sorted(set().union(*written) - written[-1]) if written else []
+
+        def paths_after(step: StepRecord) -> set[str]:
+            return {path for written in step.tables.values() for path in written.parts.values()}
+
+        earlier = set().union(*map(paths_after, self.history())) - paths_after(self.last_step)
+        return sorted(path for path in earlier if path.startswith(f"{self.root}/"))
 
     def finished(self, name: str, token: str) -> bool:
         """Whether the step was last published with this token. Restarts use it to skip finished work."""
@@ -119,8 +147,7 @@ class Warehouse:
             outcome=step.outcome,
             figures=step.figures,
             base=self.base and self.base.root,
-            schemas=step.schemas,
-            parts=step.parts,
+            tables=self.last_step.tables | step.tables,
             tokens=self.last_step.tokens | ({} if token is None else {name: token}),
         )
         filesystem.create_text(self.spark, self._record_path(step.number), json.dumps(asdict(record), indent=1))
@@ -128,69 +155,100 @@ class Warehouse:
         level = logging.INFO if record.outcome == DONE else logging.WARNING
         log.log(level, "%s %s in %s: %s", name, record.outcome, self.root, record.figures)
 
+    def _schema(self, table: Table | str) -> str:
+        schema = table.schema if isinstance(table, Table) else self.describe(table).schema
+        if not schema:
+            raise LookupError(f"No step has written a table {table!r} in {self.root}")
+        return schema
+
     def _record_path(self, number: int) -> str:
-        return f"{self.root}/{_STEPS_FOLDER}/{number:08d}.json"
+        return f"{self.root}/_steps/{number:08d}.json"
+
+    def _count_steps(self) -> int:
+        """Steps are numbered without gaps, so a few probes find the last one however long a stream has run."""
+
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._record_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def _read_record(self, number: int) -> StepRecord:
-        return StepRecord(**json.loads(filesystem.read_text(self.spark, self._record_path(number))))
+        record = json.loads(filesystem.read_text(self.spark, self._record_path(number)))
+        for name, written in record["tables"].items():
+            record["tables"][name] = Written(written["schema"], written["parts"], Layout(**written["layout"]))
+        return StepRecord(**record)
 
 
 class Step:
-    """The writes of one unpublished step. Each write returns the rows as read back from their files."""
+    """The writes of one unpublished step.
+
+    Each write returns its rows as read back from their files. Its `figures` are aggregates of those rows,
+    measured while they are written and kept in the step's record.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.warehouse = warehouse
         self.number = warehouse.last_step.number + 1
-        self.folder = f"{warehouse.root}/{self.number:08d}-{name}-{uuid.uuid4().hex[:8]}"
+        self.label = f"{self.number:08d}-{name}-{uuid.uuid4().hex[:8]}"
+        self.folder = f"{warehouse.root}/{self.label}"
         self.outcome = DONE
         self.figures: dict = {}
-        self.schemas = dict(warehouse.last_step.schemas)
-        self.parts = dict(warehouse.last_step.parts)
+        self.tables: dict[str, Written] = {}
 
-    def create(self, table: Table) -> None:
-        """Declare a table with no rows."""
-        self.schemas[table.name], self.parts[table.name] = table.schema, {}
+    def create(self, table: Table | str, layout: Layout = Layout()) -> None:
+        """Start a table afresh, empty and with this layout."""
+        self.tables[_name(table)] = Written(table.schema if isinstance(table, Table) else "", {}, layout)
 
     def reserve(self, name: str) -> str:
         """A path for something other than a table, such as a model, that is published with the step."""
-        self.parts[name] = {str(self.number): f"{self.folder}/{name}"}
+        self.tables[name] = Written(parts={self.label: f"{self.folder}/{name}"})
         return f"{self.folder}/{name}"
 
     def write(self, table: Table | str, rows: DataFrame, **figures: Column) -> DataFrame:
-        """Replace a table. `figures` are aggregates of `rows`, measured during the write and recorded."""
-        return self._write_part(table, rows, figures, kept_parts={})
-
-    def append(self, name: str, rows: DataFrame, **figures: Column) -> DataFrame:
-        """Add rows to a log without rewriting its earlier ones."""
-        return self._write_part(name, rows, figures, kept_parts=self.parts.get(name, {}))
+        """Replace a whole table."""
+        return self._write(table, rows, figures, kept={})
 
     def write_all(self, tables: Mapping[Table | str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side."""
         writes = (partial(self.write, table, rows) for table, rows in tables.items())
         return scratch.side_by_side(self.warehouse.spark, *writes)
 
-    def write_slices(self, name: str, rows: DataFrame, slice_of: Column, replaced: Collection[int]) -> DataFrame:
-        """Put `rows` in place of the `replaced` slices of a table; other slices keep their files."""
-        spark, path, prefix = self.warehouse.spark, f"{self.folder}/{name}.parquet", f"{_SLICE}="
-        rows.withColumn(_SLICE, slice_of).hint("rebalance", _SLICE).write.partitionBy(_SLICE).parquet(path)
-        folders = [folder for folder in filesystem.list_names(spark, path) if folder.startswith(prefix)]
-        written = {folder.removeprefix(prefix): f"{path}/{folder}" for folder in folders}
-        kept = {part: files for part, files in self.parts.get(name, {}).items() if int(part) not in replaced}
-        self.schemas[name], self.parts[name] = _schema(rows), kept | written
-        return _scan(spark, self.schemas[name], list(written.values()))
-
-    def _write_part(self, table: Table | str, rows: DataFrame, figures: dict, kept_parts: dict) -> DataFrame:
+    def replace(self, portion: Portion, rows: DataFrame, **figures: Column) -> DataFrame:
+        """Replace a portion of a table. The new rows must fall in the portion's slices."""
+        return self._write(portion.table, rows, figures, kept=portion.untouched)
+
+    def append(self, name: str, rows: DataFrame, **figures: Column) -> DataFrame:
+        """Add rows to a log. Its earlier parts are rewritten only when they have become too many."""
+        kept = self.warehouse.describe(name).parts if self.warehouse.exists(name) else {}
+        if len(kept) >= MAX_LOG_PARTS:
+            kept = {"earlier": f"{self.folder}/{name}-earlier.parquet"}
+            self.warehouse.read(name).write.parquet(kept["earlier"])
+        return self._write(name, rows, figures, kept)
+
+    def _write(self, table: Table | str, rows: DataFrame, figures: dict, kept: Mapping[str, str]) -> DataFrame:
         name, observation = _name(table), Observation()
-        path = f"{self.folder}/{name}.parquet"
+        path, before = f"{self.folder}/{name}.parquet", self.tables.get(name) or self.warehouse.describe(name)
+        rows = before.layout.distribute(rows)
         if figures:
             rows = rows.observe(observation, *(figure.alias(label) for label, figure in figures.items()))
         if isinstance(table, Table):
             rows = table.conform(rows)
-        rows.write.parquet(path)
+        before.layout.write(rows, path)
         if figures:
             self.figures.update(observation.get)
-        self.schemas[name], self.parts[name] = _schema(rows), kept_parts | {str(self.number): path}
-        return _scan(self.warehouse.spark, self.schemas[name], [path])
+        parts = self._slices_in(path) if before.layout.slice_of else {self.label: path}
+        if parts.keys() & kept.keys():
+            raise ValueError(f"Rows of {name} fall outside the slices that they replace")
+        schema = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
+        self.tables[name] = Written(schema, {**kept, **parts}, before.layout)
+        return _scan(self.warehouse.spark, schema, list(parts.values()))
+
+    def _slices_in(self, path: str) -> dict[str, str]:
+        folders, prefix = filesystem.list_names(self.warehouse.spark, path), f"{SLICE}="
+        return {folder.removeprefix(prefix): f"{path}/{folder}" for folder in folders if folder.startswith(prefix)}
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -212,9 +270,5 @@ def _scan(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
 
-def _schema(rows: DataFrame) -> str:
-    return ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
-
-
 def _name(table: Table | str) -> str:
     return table.name if isinstance(table, Table) else table

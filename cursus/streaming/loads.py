@@ -20,10 +20,11 @@ from cursus.plans.contract_load import CONTRACT_ORDER, judge_contract_runs
 from cursus.plans.feedback_load import RECORD_ORDER, UPDATED_COLUMNS
 from cursus.plans.runs import accepted_records, business_columns, is_loaded
 from cursus.sources.feeds import contract_entries, feedback_entries, session_entries, trainee_entries
-from cursus.sources.scratch import side_by_side
+from cursus.sources.layout import by_month, by_range
+from cursus.sources.scratch import side_by_side, stage
 from cursus.sources.warehouse import Step, Warehouse, no_rows
+from cursus.streaming.live_table import LiveTable
 from cursus.streaming.runner import follow
-from cursus.streaming.slices import SlicedTable, by_month, by_range
 
 FEEDBACK_QUARANTINE = "feedback_quarantine"
 CONTRACT_QUARANTINE = "contract_quarantine"
@@ -40,30 +41,18 @@ def follow_feedback_files(warehouse: Warehouse, files: DataFrame, interval: str
     """Keep `live_feedbacks` current. No run is refused: what cannot be applied goes to a quarantine."""
     entries = feedback_entries(files)
     stored = warehouse.read(FEEDBACKS).withColumnRenamed("id", "stored_id").drop("created_at")
-    table = SlicedTable(
-        warehouse, "live_feedbacks", by_month("date_saisie"), _unversioned(stored, entries, RECORD_ORDER)
-    )
-    rules = {"failed_transfer": ~F.col("readable"), "long_email": F.col("long_email")}
-    anonymous = F.isnull("stagiaire_email")
+    table = LiveTable(warehouse, "live_feedbacks", by_month("date_saisie"), _unversioned(stored, entries, RECORD_ORDER))
+
+    def upsert(records: DataFrame, step: Step) -> None:
+        portion = table.around(records)
+        table.replace(step, portion, _merge_feedbacks(portion.rows, records))
 
     def apply(batch: DataFrame, step: Step) -> None:
-        sessions = warehouse.read(SESSIONS)
-        fitting = batch.where("valid AND NOT long_email").withColumn("source_csv", F.col("file_name"))
-        quarantined = union_all(
-            batch.select(
-                *RECORD_ORDER, F.coalesce("errors", first_broken_rule(rules)).alias("rule")
-            ).dropna(subset="rule"),
-            orphans(fitting, "session_id", sessions).select(*RECORD_ORDER, F.lit("unknown_session").alias("rule")),
-        )
-        records = fitting.join(sessions.selectExpr("id AS session_id"), "session_id", "left_semi")
-        slices = table.around(records)
-        changes = _latest_versions(records.where(~anonymous), FEEDBACK_KEY, RECORD_ORDER, UPDATED_COLUMNS)
-        signed = upsert_by_key(
-            slices.rows.where(~anonymous), changes, FEEDBACK_KEY, [*UPDATED_COLUMNS, VERSION], VERSION
-        )
+        judged = _with_quarantine_rule(batch, warehouse.read(SESSIONS))
+        quarantined = judged.dropna(subset="rule").select(*RECORD_ORDER, "rule")
         side_by_side(
             warehouse.spark,
-            lambda: slices.replace(step, union_all(signed, slices.rows.where(anonymous), records.where(anonymous))),
+            lambda: upsert(judged.where("valid AND rule IS NULL"), step),
             lambda: step.append(FEEDBACK_QUARANTINE, quarantined, quarantined=F.count("*")),
         )
 
@@ -75,14 +64,14 @@ def follow_contract_files(warehouse: Warehouse, files: DataFrame, interval: str
     """Keep `live_contracts` current. A file that is not clean goes to a quarantine with its reason."""
     entries = contract_entries(files).drop("faults")
     stored = warehouse.read(CONTRACTS).drop("created_at")
-    table = SlicedTable(warehouse, "live_contracts", by_range("id"), _unversioned(stored, entries, CONTRACT_ORDER))
+    table = LiveTable(warehouse, "live_contracts", by_range("id"), _unversioned(stored, entries, CONTRACT_ORDER))
 
     def apply(batch: DataFrame, step: Step) -> None:
         outcomes = judge_contract_runs(batch, *warehouse.read_all(CLIENTS, SESSIONS))
         refused = step.append(CONTRACT_QUARANTINE, outcomes.where(~is_loaded()), runs_refused=F.count("*"))
         records = accepted_records(batch, refused)
-        slices = table.around(records)
-        slices.replace(step, _merge_by_id(slices.rows, records, CONTRACT_ORDER, business_columns(CONTRACTS)))
+        portion = table.around(records)
+        table.replace(step, portion, _merge_by_id(portion.rows, records, CONTRACT_ORDER, business_columns(CONTRACTS)))
 
     follow(entries, warehouse, table.name, apply, interval=interval)
     return table.read().withColumn("last_run_id", F.col(VERSION)["run_id"]).drop(VERSION)
@@ -92,24 +81,21 @@ def follow_headcounts(warehouse: Warehouse, pages: DataFrame, interval: str | No
     """Keep `live_headcounts` current. Of a trainee only the id and the session are kept, to follow moves."""
     entries = trainee_entries(pages).select(*TRAINEE_ORDER, "id", "session_id", "valid")
     stored = warehouse.read(TRAINEES).select("id", "session_id")
-    seats = SlicedTable(warehouse, "live_seats", by_range("id"), _unversioned(stored, entries, TRAINEE_ORDER))
-    counts = SlicedTable(warehouse, "live_headcounts", by_range("session_id"), _headcounts(stored))
+    seats = LiveTable(warehouse, "live_seats", by_range("id"), _unversioned(stored, entries, TRAINEE_ORDER))
+    counts = LiveTable(warehouse, "live_headcounts", by_range("session_id"), _headcounts(stored))
 
     def apply(batch: DataFrame, step: Step) -> None:
         records = batch.where("valid")
         before = seats.around(records)
-        after = before.replace(step, _merge_by_id(before.rows, records, TRAINEE_ORDER, ["session_id"]))
-        moves = _add_counts(_headcounts(after), _headcounts(before.rows, sign=-1))
-        slices = counts.around(moves)
-        slices.replace(step, _add_counts(slices.rows, moves))
+        after = seats.replace(step, before, _merge_by_id(before.rows, records, TRAINEE_ORDER, ["session_id"]))
+        moves = stage(_add_counts(_headcounts(after), _headcounts(before.rows, sign=-1)))
+        portion = counts.around(moves)
+        counts.replace(step, portion, _add_counts(portion.rows, moves))
 
     follow(entries, warehouse, counts.name, apply, interval=interval)
     capacities = warehouse.read(SESSIONS).selectExpr("id AS session_id", "places_max")
-    return (
-        counts.read()
-        .join(capacities, "session_id", "left")
-        .withColumn("overbooked", F.expr("nb_stagiaires > places_max"))
-    )
+    overbooked = F.col("nb_stagiaires") > F.col("places_max")
+    return counts.read().join(capacities, "session_id", "left").withColumn("overbooked", overbooked)
 
 
 def follow_awaited_sessions(
@@ -120,44 +106,59 @@ def follow_awaited_sessions(
     A stream-to-stream join could neither list the records that still wait nor correct a release when an
     earlier response arrives late, so both sides are kept as tables, sliced alike.
     """
+    contracts = contract_entries(files).withColumnRenamed("id", "contract_id")
     entries = union_all(
-        contract_entries(files).selectExpr(
-            "valid", "run_id", "position", "id AS contract_id", "session_id", "received_at"
-        ),
+        contracts.select("valid", "run_id", "position", "contract_id", "session_id", "received_at"),
         session_entries(responses).selectExpr("valid", "id AS session_id", "received_at AS session_seen_at"),
     )
-    seen = SlicedTable(warehouse, "seen_sessions", by_range("session_id"), no_rows(warehouse.spark, _SEEN_SESSION))
-    held = SlicedTable(warehouse, "held_contracts", by_range("session_id"), no_rows(warehouse.spark, _HELD_CONTRACT))
+    seen = LiveTable(warehouse, "seen_sessions", by_range("session_id"), no_rows(warehouse.spark, _SEEN_SESSION))
+    held = LiveTable(warehouse, "held_contracts", by_range("session_id"), no_rows(warehouse.spark, _HELD_CONTRACT))
+    earliest = F.min("session_seen_at").alias("session_seen_at")
     released_at = F.when(F.isnotnull("session_seen_at"), F.greatest("session_seen_at", "received_at"))
 
     def apply(batch: DataFrame, step: Step) -> None:
-        news = orphans(batch.where("valid"), "session_id", warehouse.read(SESSIONS))
-        seen_slices, held_slices = seen.around(news), held.around(news)
-        sightings = union_all(seen_slices.rows, news.dropna(subset="session_seen_at"))
-        first_seen = seen_slices.replace(
-            step, sightings.groupBy("session_id").agg(F.min("session_seen_at").alias("session_seen_at"))
-        )
-        contracts = union_all(held_slices.rows, news.dropna(subset="contract_id")).drop("session_seen_at")
-        held_slices.replace(
-            step, contracts.join(first_seen, "session_id", "left").withColumn("released_at", released_at)
-        )
+        news = stage(orphans(batch.where("valid"), "session_id", warehouse.read(SESSIONS)))
+        seen_before, held_before = seen.around(news), held.around(news)
+        sightings = union_all(seen_before.rows, news.dropna(subset="session_seen_at"))
+        first_seen = seen.replace(step, seen_before, sightings.groupBy("session_id").agg(earliest))
+        records = union_all(held_before.rows, news.dropna(subset="contract_id")).drop("session_seen_at")
+        matched = records.join(first_seen, "session_id", "left")
+        held.replace(step, held_before, matched.withColumn("released_at", released_at))
 
     follow(entries, warehouse, held.name, apply, interval=interval)
     return held.read().drop("received_at")
 
 
-def _unversioned(stored: DataFrame, entries: DataFrame, order: Sequence[str]) -> DataFrame:
-    return stored.withColumn(VERSION, F.lit(None).cast(entries.select(*order).schema.toNullable()))
+def _with_quarantine_rule(entries: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add `rule`: why a record or a whole export cannot be applied, or null."""
+    rules = {
+        "failed_transfer": ~F.col("readable"),
+        "long_email": F.col("long_email"),
+        "unknown_session": F.col("valid") & F.isnull("known"),
+    }
+    marked = entries.join(sessions.selectExpr("id AS session_id", "true AS known"), "session_id", "left")
+    return marked.withColumn("rule", F.coalesce("errors", first_broken_rule(rules)))
 
 
-def _latest_versions(records: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    return last_per_key(records.withColumn(VERSION, F.struct(*order)), keys, order, [*values, VERSION])
+def _merge_feedbacks(rows: DataFrame, records: DataFrame) -> DataFrame:
+    records, anonymous = records.withColumn("source_csv", F.col("file_name")), F.isnull("stagiaire_email")
+    changes = _latest_versions(records.where(~anonymous), FEEDBACK_KEY, RECORD_ORDER, UPDATED_COLUMNS)
+    signed = upsert_by_key(rows.where(~anonymous), changes, FEEDBACK_KEY, [*UPDATED_COLUMNS, VERSION], VERSION)
+    return union_all(signed, rows.where(anonymous), records.where(anonymous))
 
 
 def _merge_by_id(rows: DataFrame, records: DataFrame, order: Sequence[str], values: Sequence[str]) -> DataFrame:
     return upsert_by_id(rows, _latest_versions(records, ["id"], order, values), [*values, VERSION], VERSION)
 
 
+def _latest_versions(records: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return last_per_key(records.withColumn(VERSION, F.struct(*order)), keys, order, [*values, VERSION])
+
+
+def _unversioned(stored: DataFrame, entries: DataFrame, order: Sequence[str]) -> DataFrame:
+    return stored.withColumn(VERSION, F.lit(None).cast(entries.select(*order).schema.toNullable()))
+
+
 def _headcounts(seats: DataFrame, sign: int = 1) -> DataFrame:
     return seats.groupBy("session_id").agg((F.count("*") * sign).alias("nb_stagiaires"))
 

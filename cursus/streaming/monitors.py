@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from cursus.functions.domain import is_low_rating, is_rated, share
 from cursus.model import SESSIONS
 from cursus.operators.groups import union_all
 from cursus.sources.feeds import feedback_entries, page_summaries, with_final_page
+from cursus.sources.layout import by_range
 from cursus.sources.warehouse import Step, Warehouse, no_rows
+from cursus.streaming.live_table import LiveTable
 from cursus.streaming.runner import follow
-from cursus.streaming.slices import SlicedTable, by_range
 
 DAYS_IN_WEEK = 7
 ALERT_LOW_RATINGS = 3
@@ -28,12 +31,13 @@ def follow_run_completeness(warehouse: Warehouse, pages: DataFrame, interval: st
     """
     summaries = page_summaries(pages).drop("request_cursor", "next_cursor")
     by_run, nothing = by_range("run_id", _RUN_IDS_PER_RANGE), _empty_like(summaries)
-    arrived = SlicedTable(warehouse, "arrived_pages", by_run, nothing)
-    status = SlicedTable(warehouse, "run_status", by_run, run_status(nothing))
+    arrived = LiveTable(warehouse, "arrived_pages", by_run, nothing)
+    status = LiveTable(warehouse, "run_status", by_run, run_status(nothing))
 
     def apply(batch: DataFrame, step: Step) -> None:
-        slices = arrived.around(batch)
-        status.around(batch).replace(step, run_status(slices.replace(step, union_all(slices.rows, batch))))
+        earlier = arrived.around(batch)
+        all_pages = arrived.replace(step, earlier, union_all(earlier.rows, batch))
+        status.replace(step, status.around(batch), run_status(all_pages))
 
     follow(summaries, warehouse, status.name, apply, interval=interval)
     return status.read()
@@ -64,8 +68,8 @@ def follow_reject_rates(warehouse: Warehouse, files: DataFrame, interval: str |
         F.count("record_no").alias("nb_records"),
         F.count("errors").alias("nb_rejected"),
     )
-    rates = daily.withColumn("reject_rate", share("nb_rejected", "nb_records"))
-    return _follow_days(warehouse, "reject_rates", rates, interval)
+    rate = share("nb_rejected", "nb_records")
+    return _follow_days(warehouse, "reject_rates", daily, interval, lambda days: days.withColumn("reject_rate", rate))
 
 
 def follow_trailing_week(warehouse: Warehouse, feedbacks: DataFrame, interval: str | None = None) -> DataFrame:
@@ -101,12 +105,12 @@ def follow_low_rating_alerts(warehouse: Warehouse, feedbacks: DataFrame, interva
             "session_id", "week_start", "code", "client_id", "nb_feedbacks", "nb_low"
         )
 
-    table = SlicedTable(warehouse, "low_rating_alerts", by_range("session_id"), in_alert(_empty_like(weeks)))
+    table = LiveTable(warehouse, "low_rating_alerts", by_range("session_id"), in_alert(_empty_like(weeks)))
 
     def apply(changed: DataFrame, step: Step) -> None:
-        slices = table.around(changed)
-        unchanged = slices.rows.join(changed, ["session_id", "week_start"], "left_anti")
-        slices.replace(step, union_all(unchanged, in_alert(changed)))
+        portion = table.around(changed)
+        unchanged = portion.rows.join(changed, ["session_id", "week_start"], "left_anti")
+        table.replace(step, portion, union_all(unchanged, in_alert(changed)))
 
     follow(weeks, warehouse, table.name, apply, "update", interval)
     return table.read()
@@ -125,7 +129,7 @@ def _trailing_weeks(daily: DataFrame) -> DataFrame:
 
 
 def _follow_days(
-    warehouse: Warehouse, name: str, daily: DataFrame, interval: str | None, finish=lambda days: days
+    warehouse: Warehouse, name: str, daily: DataFrame, interval: str | None, finish: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Totals per day are bounded by the calendar, so each batch simply writes them all."""
     follow(daily, warehouse, name, lambda days, step: step.write(name, finish(days)), "complete", interval)

@@ -235,12 +235,40 @@ def test_constraint_checks_find_planted_faults(spark, tmp_path, check, failures)
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_clustering_keeps_every_row_and_lets_a_lookup_skip_files(spark, sample, out):
+def test_clustering_keeps_every_row_in_disjoint_sorted_files_even_after_a_load(spark, sample, out):
     loads.write_clustered_tables(spark, sample, output=out)
+    loads.load_contrats(spark, sample, output=out)
     warehouse, data = Warehouse(spark, out), read_tables(sample)
+    by_hand.load_contracts(data)
     for table in STORED_TABLES:
         assert_same_rows(warehouse.read(table), data[table.name])
     for table, key in [(FEEDBACKS, ["session_id"]), (CONTRACTS, ["statut", "date_signature"])]:
         files = [pq.read_table(urlparse(file).path, columns=key) for file in sorted(warehouse.read(table).inputFiles())]
         keys = [tuple(row.values()) for file in files for row in file.to_pylist()]
         assert len(files) > 4 and keys == sorted(keys)
+
+
+def test_a_refresh_of_sliced_tables_gives_the_same_tables(spark, awkward, out):
+    loads.slice_stored_tables(spark, awkward, output=out)
+    loads.full_refresh(spark, awkward, output=out)
+    warehouse, data = Warehouse(spark, out), read_tables(awkward)
+    stored_feedbacks = data["db_feedbacks"]
+    by_hand.refresh(data)
+    for table in STORED_TABLES:
+        found = rows_of(warehouse.read(table))
+        assert_same_rows(without_id_gaps(found, stored_feedbacks) if table == FEEDBACKS else found, data[table.name])
+
+
+def test_loads_and_retention_rewrite_only_the_months_they_change(spark, tmp_path, out):
+    settled = [by_hand.treated(rows.feedback(month, date_saisie=date(2024, month, 1))) for month in range(1, 13)]
+    due = rows.feedback(13, date_saisie=date(2026, 1, 1))
+    files = [rows.export(1, "1;;2026-03-10;4;")]
+    data_dir = write_tables(tmp_path, db_feedbacks=[*settled, due], feedback_files=files, **PARENTS)
+    loads.slice_stored_tables(spark, data_dir, output=out)
+    slices, nb_written = set(Warehouse(spark, out).paths(FEEDBACKS)), []
+    for job in (loads.ingest_feedbacks, privacy.apply_retention, privacy.apply_retention):
+        assert job(spark, data_dir, output=out).count() == 14
+        before, slices = slices, set(Warehouse(spark, out).paths(FEEDBACKS))
+        nb_written.append(len(slices - before))
+    assert nb_written == [1, 1, 0]
+    assert [step.figures.get("comments_purged") for step in Warehouse(spark, out).history()] == [None, None, 1, 0]

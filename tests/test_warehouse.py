@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cursus.model import CLIENTS, SESSIONS
 from cursus.sources import scratch
+from cursus.sources.layout import Layout
 from cursus.sources.warehouse import Warehouse
 from tests.support import rows
 from tests.support.tables import write_tables
@@ -61,6 +62,24 @@ def test_replaced_versions_are_listed_and_appended_parts_are_not(spark, warehous
     assert superseded.match("00000001-again-*/latest.parquet") and superseded.exists()
 
 
+def test_a_long_log_is_merged_into_few_parts(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("cursus.sources.warehouse.MAX_LOG_PARTS", 3)
+    for number in range(1, 8):
+        with warehouse.step("log") as step:
+            step.append("log", spark.range(number, number + 1))
+        assert Warehouse(spark, warehouse.root).last_step.number == number
+    assert len(warehouse.paths("log")) <= 3
+    assert sorted(row.id for row in warehouse.read("log").collect()) == list(range(1, 8))
+
+
+def test_rows_may_not_spill_into_an_untouched_slice(spark, warehouse):
+    with warehouse.step("slice") as step:
+        step.create("numbers", Layout(slice_of="id % 2"))
+        step.write("numbers", spark.range(4))
+    with pytest.raises(ValueError, match="outside the slices"), warehouse.step("spill") as step:
+        step.replace(warehouse.around("numbers", spark.range(1)), spark.range(2))
+
+
 def test_only_tables_staged_inside_a_step_are_removed_with_it(spark, warehouse):
     before = scratch.stage(spark.range(1))
     with warehouse.step("work"):

@@ -37,7 +37,7 @@ def learn_amounts(warehouse: Warehouse, cutoff: date) -> DataFrame:
         side_by_side(
             warehouse.spark,
             lambda: save_model(step, MODEL, model),
-            lambda: step.write(ESTIMATES, estimates, contracts_judged=F.count("*"), median_error=median_error),
+            lambda: step.write(ESTIMATES, estimates, contracts_evaluated=F.count("*"), median_error=median_error),
         )
     return warehouse.read(ESTIMATES)
 

@@ -40,7 +40,7 @@ def learn_low_ratings(warehouse: Warehouse, cutoff: date) -> DataFrame:
     with warehouse.step(LOW_RATING_SCORES) as step:
         model = step.write(LOW_RATING_MODEL, bayes.fit(earlier, mood_terms(), F.col("is_low")))
         held_out = bayes.score(model, rated.where(F.col("date_saisie") >= cutoff), mood_terms(), "is_low")
-        scores = step.write(LOW_RATING_SCORES, held_out, comments_judged=F.count("*"))
+        scores = step.write(LOW_RATING_SCORES, held_out, comments_evaluated=F.count("*"))
         step.figures["auc"] = bayes.area_under_curve(scores, F.col("is_low"))
     return scores
 

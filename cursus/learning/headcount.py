@@ -41,7 +41,7 @@ def learn_headcounts(warehouse: Warehouse, cutoff: date, today: date) -> DataFra
         )
         upcoming = predict(model, sessions.where(F.col("date_debut") >= cutoff))
         errors = upcoming.where(F.col("date_debut") <= today).agg(
-            F.count("*").alias("sessions_judged"),
+            F.count("*").alias("sessions_evaluated"),
             F.avg(F.abs(F.col("nb_stagiaires") - F.col("predicted"))).alias("mean_error"),
             F.avg(F.abs(F.col("nb_stagiaires") - median)).alias("baseline_mean_error"),
         )

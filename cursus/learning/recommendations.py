@@ -91,7 +91,7 @@ def _hits(later: DataFrame, bookings: DataFrame, recommended: DataFrame, popular
         .join(recommended.selectExpr(*key, "client_id AS hit"), key, "left")
         .join(popular.selectExpr(*key, "client_id AS baseline_hit"), key, "left")
         .agg(
-            F.count_distinct("client_id").alias("clients_judged"),
+            F.count_distinct("client_id").alias("clients_evaluated"),
             F.count_distinct("hit").alias("hits"),
             F.count_distinct("baseline_hit").alias("baseline_hits"),
         )

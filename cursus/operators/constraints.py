@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cursus.operators.groups import splittable_join
 from cursus.sources.scratch import stage
 
 OrphanFinder = Callable[[DataFrame, str, DataFrame], DataFrame]
@@ -14,7 +15,7 @@ OrphanFinder = Callable[[DataFrame, str, DataFrame], DataFrame]
 
 def orphans(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The rows whose `column` is not the `id` of any parent."""
-    return rows.join(parents.select(F.col("id").alias(column)), column, "left_anti")
+    return splittable_join(rows, parents.select(F.col("id").alias(column)), [column], "left_anti")
 
 
 def duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Per-group values on every row, without sending a large group to a single task."""
+"""Windows, limits and joins per group, without sending a large group to a single task."""
 
 from __future__ import annotations
 
@@ -52,6 +52,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("row_no", row_no).where(F.col("row_no") <= k)
 
 
+def splittable_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which adaptive execution may always split a hot key of `rows`. Null keys are equal.
+
+    Spark leaves a skewed join whole if the step before or after shares its partitioning, such as an
+    aggregate by the same key. Joining on a struct of the keys gives the join a partitioning of its own.
+    """
+    key = F.struct(*keys).alias("_key")
+    return rows.select("*", key).join(other.select("*", key).drop(*keys), "_key", how).drop("_key")
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     result, *others = frames

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cursus.operators.groups import top_per_group
+from cursus.operators.groups import splittable_join, top_per_group
 from cursus.sources.scratch import stage
 
 
@@ -52,7 +52,7 @@ def overlapping(intervals: DataFrame, key: str) -> DataFrame:
     span, shelf = [key, "start", "end"], [key, "role", "level", "index"]
     intervals = stage(intervals)
     spans = stage(_crowded_spans(intervals, key))
-    crowded = intervals.join(spans, span)
+    crowded = splittable_join(intervals, spans, span)
     filed = crowded.select(key, "id", _ranges(covered="covers", started_in="starts"))
     lookups = spans.select(*span, _ranges(covered="starts", started_in="covers"))
     partners = lookups.join(top_per_group(filed, shelf, ["id"], 2), shelf).select(*span, "id").distinct()

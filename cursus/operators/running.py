@@ -21,40 +21,37 @@ from cursus.sources.scratch import stage
 def with_running_totals(rows: DataFrame, groups: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
     """Add `name=column` sums over each row and all earlier rows of its group."""
     blocks = _in_blocks(rows, groups, order)
-    tails = _block_tails(blocks, groups, *(F.sum(column).alias(name) for name, column in totals.items()))
+    tails = _block_tails(blocks, *(F.sum(column).alias(name) for name, column in totals.items()))
     over_blocks = Window.partitionBy("_group").orderBy("_block")
     carry = F.struct(*(F.sum(name).over(over_blocks).alias(name) for name in totals))
-    so_far = Window.partitionBy("_block", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_block", "_group").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = (
         (F.sum(column).over(so_far) + F.coalesce(F.col("_carry")[name], F.lit(0))).alias(name)
         for name, column in totals.items()
     )
-    return _with_carry(blocks, groups, tails, carry).select(*rows.columns, *sums)
+    return _with_carry(blocks, tails, carry).select(*rows.columns, *sums)
 
 
 def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add `previous`: a struct of `values` from the preceding row of the group, null for its first row."""
     blocks = _in_blocks(rows, groups, order)
-    tails = _block_tails(blocks, groups, F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
-    in_block = F.lag(F.struct(*values)).over(Window.partitionBy("_block", *groups).orderBy(*order))
+    tails = _block_tails(blocks, F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
+    in_block = F.lag(F.struct(*values)).over(Window.partitionBy("_block", "_group").orderBy(*order))
     previous = F.coalesce(in_block, "_carry").alias("previous")
-    return _with_carry(blocks, groups, tails, F.col("_last")).select(*rows.columns, previous)
+    return _with_carry(blocks, tails, F.col("_last")).select(*rows.columns, previous)
 
 
 def _in_blocks(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Range bounds come from a sample, so the blocks are written once to keep every reader in agreement."""
-    return stage(rows.repartitionByRange(*groups, *order).withColumn("_block", F.spark_partition_id()))
+    labels = {"_block": F.spark_partition_id(), "_group": F.struct(*groups) if groups else F.lit(0)}
+    return stage(rows.repartitionByRange(*groups, *order).withColumns(labels))
 
 
-def _block_tails(blocks: DataFrame, groups: Sequence[str], *aggregates: Column) -> DataFrame:
+def _block_tails(blocks: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per block: the aggregates of its last group."""
-    summaries = blocks.groupBy("_block", *groups).agg(*aggregates)
-    if groups:
-        summaries = top_per_group(summaries, ["_block"], [F.desc(column) for column in groups], 1)
-    return summaries.withColumn("_group", F.struct(*groups))
+    return top_per_group(blocks.groupBy("_block", "_group").agg(*aggregates), ["_block"], [F.desc("_group")], 1)
 
 
-def _with_carry(blocks: DataFrame, groups: Sequence[str], tails: DataFrame, carry: Column) -> DataFrame:
+def _with_carry(blocks: DataFrame, tails: DataFrame, carry: Column) -> DataFrame:
     into_next_block = tails.select("_group", carry.alias("_carry"), (F.col("_block") + 1).alias("_block"))
-    keyed = blocks.withColumn("_group", F.struct(*groups))
-    return keyed.join(F.broadcast(into_next_block), ["_block", "_group"], "left")
+    return blocks.join(F.broadcast(into_next_block), ["_block", "_group"], "left")

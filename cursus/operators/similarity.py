@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cursus.operators.groups import union_all
+from cursus.operators.groups import splittable_join, union_all
 from cursus.sources.scratch import stage
 
 IDS_PER_TILE = 500
@@ -23,7 +23,8 @@ def pairs_within_one_edit(items: DataFrame, ids_per_tile: int = IDS_PER_TILE) ->
     """
     texts = stage(items.groupBy("text").agg(F.min("id").alias("text_id"), F.count("*").alias("nb_ids")))
     tile = F.pmod(F.xxhash64("id"), F.ceil(F.col("nb_ids") / ids_per_tile)).alias("tile")
-    tiles = items.join(texts, "text").groupBy("text_id", "text", tile).agg(F.collect_list("id").alias("ids"))
+    members = splittable_join(items, texts, ["text"])
+    tiles = members.groupBy("text_id", "text", tile).agg(F.collect_list("id").alias("ids"))
     tiles_a, tiles_b = (tiles.toDF(side, f"text_{side}", f"tile_{side}", f"ids_{side}") for side in "ab")
     shared_texts = texts.where("nb_ids > 1").selectExpr("text_id AS a", "text_id AS b")
     nb_tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cursus.operators.groups import splittable_join
 from cursus.sources.scratch import stage
 
 
@@ -49,13 +50,23 @@ def upsert_by_key(
 ) -> DataFrame:
     """`upsert_by_id` for a key that stored rows may share, in which case all are updated. Nulls never match.
 
-    A full outer join would hold all rows of a key in memory. With the changes staged, a left join and an anti
-    join let Spark split a hot key, or broadcast a small batch and leave the stored rows unshuffled.
+    A full outer join would hold all rows of a key in memory. With the changes staged, one-sided joins
+    let Spark split a hot key, or broadcast a small batch and leave the stored rows unshuffled.
     """
     changes, keys, applies = stage(changes), list(keys), _applies(version)
     joined = stored.join(changes.select(*keys, F.struct(*updates).alias("_change")), keys, "left")
     kept = joined.withColumns({column: _changed(column, applies) for column in updates})
-    return kept.unionByName(changes.join(stored, keys, "left_anti"), allowMissingColumns=True).select(*stored.columns)
+    return kept.unionByName(new_keys(changes, stored, keys), allowMissingColumns=True).select(*stored.columns)
+
+
+def new_keys(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The staged changes that match no stored row.
+
+    The stored table is first cut down to the keys that change. An anti join straight to it could neither be
+    broadcast nor split.
+    """
+    matched = splittable_join(stored.select(*keys).dropna(), changes, keys, "left_semi").distinct()
+    return changes.join(matched, list(keys), "left_anti")
 
 
 def _applies(version: str | None) -> Column:

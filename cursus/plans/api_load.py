@@ -14,7 +14,7 @@ from cursus.clock import Clock
 from cursus.functions.domain import count_or_zero, session_is_active, siret
 from cursus.model import CLIENTS, SESSIONS, TRAINEES, Table
 from cursus.operators.constraints import orphans
-from cursus.operators.groups import union_all, with_group_aggregates
+from cursus.operators.groups import splittable_join, union_all, with_group_aggregates
 from cursus.plans.runs import accepted_records, is_loaded, merge_by_id, outcome, run_figures, stamped
 from cursus.sources.feeds import PERSONAL_TRAINEE_FIELDS, session_entries, trainee_entries
 from cursus.sources.json_records import is_invalid_record
@@ -37,7 +37,7 @@ class ApiRuns:
     outcomes: DataFrame
 
     @classmethod
-    def judge(cls, sessions: DataFrame, trainees: DataFrame, stored_sessions: DataFrame) -> ApiRuns:
+    def assess(cls, sessions: DataFrame, trainees: DataFrame, stored_sessions: DataFrame) -> ApiRuns:
         """Decide every run from staged entries. Superseded records are checked like the others."""
         homeless = orphans(sessions_outside_run(trainees, sessions), "session_id", stored_sessions)
         clashes = code_clashes(sessions, stored_sessions)
@@ -47,9 +47,9 @@ class ApiRuns:
     def from_files(
         cls, responses: DataFrame, pages: DataFrame, stored_sessions: DataFrame, keep_people: bool = False
     ) -> ApiRuns:
-        """Parse, stage and judge landed files. Trainees' names and emails are always checked, but kept on request."""
+        """Parse, stage and assess landed files. Trainees' names and emails are always checked, but kept on request."""
         trainees = trainee_entries(pages).drop("faults", *(() if keep_people else PERSONAL_TRAINEE_FIELDS))
-        return cls.judge(*stage_all(session_entries(responses).drop("faults"), trainees), stored_sessions)
+        return cls.assess(*stage_all(session_entries(responses).drop("faults"), trainees), stored_sessions)
 
     def accepted_sessions(self) -> DataFrame:
         """The session records of the loaded runs."""
@@ -58,7 +58,7 @@ class ApiRuns:
     def accepted_trainees(self) -> DataFrame:
         """The trainee records of the loaded runs, up to each run's final page."""
         loaded = self.outcomes.where(is_loaded()).select("run_id", "final_page")
-        return self.trainees.where("valid").join(loaded, "run_id").where("page_no <= final_page")
+        return splittable_join(self.trainees.where("valid"), loaded, ["run_id"]).where("page_no <= final_page")
 
     def records_for(self, table: Table, today: date | Column) -> DataFrame:
         """The accepted records in a table's own columns. Clients exist only as fields of session records."""

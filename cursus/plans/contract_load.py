@@ -27,7 +27,7 @@ def load_contracts(warehouse: Warehouse, files: DataFrame, clock: Clock, token:
     with warehouse.step(STEP, token) as step:
         entries = stage(contract_entries(files).drop("faults"))
         figures = run_figures(records_written="nb_records")
-        outcomes = step.write(RUN_LOG, judge_contract_runs(entries, clients, sessions), **figures)
+        outcomes = step.write(RUN_LOG, assess_contract_runs(entries, clients, sessions), **figures)
         records = stamped(accepted_records(entries, outcomes), clock)
         portion = warehouse.around(CONTRACTS, records)
         step.replace(portion, merge_contracts(portion.rows, records))
@@ -39,7 +39,7 @@ def merge_contracts(stored: DataFrame, records: DataFrame) -> DataFrame:
     return merge_by_id(CONTRACTS, stored, records, CONTRACT_ORDER)
 
 
-def judge_contract_runs(
+def assess_contract_runs(
     entries: DataFrame, clients: DataFrame, sessions: DataFrame, find_orphans: OrphanFinder = orphans
 ) -> DataFrame:
     """Per run: its `outcome` and `nb_records`. A bad record voids its file even if a later one replaces it."""

@@ -21,7 +21,7 @@ from cursus.model import FEEDBACK_KEY, FEEDBACKS, SESSIONS
 from cursus.operators.constraints import OrphanFinder, orphans
 from cursus.operators.groups import union_all
 from cursus.operators.running import with_running_totals
-from cursus.operators.upsert import last_per_key, upsert_by_key
+from cursus.operators.upsert import last_per_key, new_keys, upsert_by_key
 from cursus.plans.runs import accepted_records, is_loaded, outcome, run_figures, stamped
 from cursus.privacy.retention import comment_due, email_due, treat
 from cursus.sources.feeds import feedback_entries
@@ -47,7 +47,7 @@ class CsvRuns:
     outcomes: DataFrame
 
     @classmethod
-    def judge(
+    def assess(
         cls, files: DataFrame, entries: DataFrame, sessions: DataFrame, find_orphans: OrphanFinder = orphans
     ) -> CsvRuns:
         """Decide every run in `files` from its staged entries. A run without exports loads nothing."""
@@ -76,12 +76,9 @@ class CsvRuns:
 
     def insertions(self, stored: DataFrame) -> DataFrame:
         """The run and file of each record that adds a row: the anonymous ones, and the first of a new key."""
-        records = self.accepted()
-        firsts = (
-            records.dropna(subset="stagiaire_email").groupBy(*FEEDBACK_KEY).agg(F.min(F.struct(*FILE)).alias("file"))
-        )
-        new_keys = firsts.join(stored, list(FEEDBACK_KEY), "left_anti").select("file.*")
-        return new_keys.union(records.where(F.isnull("stagiaire_email")).select(*FILE))
+        records, anonymous = self.accepted(), F.isnull("stagiaire_email")
+        firsts = stage(records.where(~anonymous).groupBy(*FEEDBACK_KEY).agg(F.min(F.struct(*FILE)).alias("file")))
+        return new_keys(firsts, stored, FEEDBACK_KEY).select("file.*").union(records.where(anonymous).select(*FILE))
 
     def file_effects(self, stored: DataFrame) -> DataFrame:
         """The file log, with the valid records of loaded files split into inserts and updates."""
@@ -192,12 +189,12 @@ def without_known_anonymous(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _prepare(warehouse: Warehouse, files: DataFrame, entries: DataFrame, clock: Clock) -> tuple[CsvRuns, DataFrame]:
-    """The judged runs, and their accepted records stamped and numbered. Neither task waits for the other."""
+    """The assessed runs, and their accepted records stamped and numbered. Neither task waits for the other."""
     stored, sessions = warehouse.read_all(FEEDBACKS, SESSIONS)
     staged, last_id = side_by_side(warehouse.spark, lambda: stage(entries), lambda: highest_id(stored))
     runs, numbered = side_by_side(
         warehouse.spark,
-        lambda: CsvRuns.judge(files, staged, sessions),
+        lambda: CsvRuns.assess(files, staged, sessions),
         lambda: with_ids(stamped(staged, clock), last_id),
     )
     return runs, accepted_records(numbered, runs.outcomes)

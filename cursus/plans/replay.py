@@ -4,7 +4,7 @@ The result is that of this routine, repeated every day from the first landing on
 last file landed that day, then the CSV runs, then the contract files, then apply retention. So a file is
 refused if its session had not come yet, and emails are masked by the date of their day.
 
-Running that routine would rewrite every table once per day. Instead the runs are judged together, on keys
+Running that routine would rewrite every table once per day. Instead the runs are assessed together, on keys
 and days alone, and each table is written once.
 """
 
@@ -22,7 +22,7 @@ from cursus.operators.groups import union_all
 from cursus.operators.upsert import last_per_key
 from cursus.plans import api_load
 from cursus.plans.api_load import SESSION_ORDER, ApiRuns
-from cursus.plans.contract_load import judge_contract_runs, merge_contracts
+from cursus.plans.contract_load import assess_contract_runs, merge_contracts
 from cursus.plans.feedback_load import CsvRuns, highest_id, merge_feedbacks, with_ids
 from cursus.plans.runs import accepted_records
 from cursus.privacy.retention import EMAIL_DAYS, older_than, treat
@@ -50,7 +50,7 @@ def replay(warehouse: Warehouse, landing_dir: str, as_of: date) -> StepRecord:
             feeds.feedback_entries(exports.join(csv_days, "run_id")),
             feeds.contract_entries(arrays.join(contract_days, "run_id")).drop("faults"),
         )
-        api_runs = _judge_api_runs(sessions, trainees, api_days, warehouse.read(SESSIONS))
+        api_runs = _assess_api_runs(sessions, trainees, api_days, warehouse.read(SESSIONS))
         known_clients, known_sessions = stage_all(
             _known_since(warehouse.read(CLIENTS), api_runs.accepted_sessions(), "client_id"),
             _known_since(warehouse.read(SESSIONS), api_runs.accepted_sessions(), "id"),
@@ -75,7 +75,7 @@ def _replay_api(step: Step, runs: ApiRuns) -> DataFrame:
 
 
 def _replay_contracts(step: Step, entries: DataFrame, clients: DataFrame, sessions: DataFrame) -> DataFrame:
-    outcomes = stage(judge_contract_runs(entries, clients, sessions, _orphans_on_their_day))
+    outcomes = stage(assess_contract_runs(entries, clients, sessions, _orphans_on_their_day))
     step.write(CONTRACTS, merge_contracts(step.warehouse.read(CONTRACTS), accepted_records(entries, outcomes)))
     return outcomes
 
@@ -84,7 +84,7 @@ def _replay_feedbacks(
     step: Step, entries: DataFrame, days: DataFrame, sessions: DataFrame, first_day: date, as_of: date
 ) -> DataFrame:
     """Nightly retention equals one treatment as of its last successful night. Later records stay as sent."""
-    runs, table = CsvRuns.judge(days, entries, sessions, _orphans_on_their_day), step.warehouse.read(FEEDBACKS)
+    runs, table = CsvRuns.assess(days, entries, sessions, _orphans_on_their_day), step.warehouse.read(FEEDBACKS)
     refused_from = _first_refusal(table, runs.accepted(), first_day, as_of)
     last_night = refused_from - timedelta(days=1) if refused_from else as_of
     records, in_time = with_ids(runs.accepted(), highest_id(table)), F.to_date("loaded_at") <= last_night
@@ -110,10 +110,10 @@ def _log_lines(loader: str, outcomes: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def _judge_api_runs(sessions: DataFrame, trainees: DataFrame, days: DataFrame, stored: DataFrame) -> ApiRuns:
-    """Judge every run against the sessions stored on the morning of its day.
+def _assess_api_runs(sessions: DataFrame, trainees: DataFrame, days: DataFrame, stored: DataFrame) -> ApiRuns:
+    """Assess every run against the sessions stored on the morning of its day.
 
-    Those depend on which earlier runs were loaded, so all runs are judged again until no outcome changes.
+    Those depend on which earlier runs were loaded, so all runs are assessed again until no outcome changes.
     Each pass settles at least one more day, and usually all of them.
     """
     records = sessions.where("valid")
@@ -122,7 +122,7 @@ def _judge_api_runs(sessions: DataFrame, trainees: DataFrame, days: DataFrame, s
     claims, borrowed = stage_all(
         first_claims, api_load.sessions_outside_run(trainees, sessions).join(day_before, "run_id")
     )
-    runs = ApiRuns.judge(sessions, trainees, stored)
+    runs = ApiRuns.assess(sessions, trainees, stored)
     while True:
         listed = runs.accepted_sessions()
         owners, known = stage_all(_code_owners(claims, stored, listed), _known_since(stored, listed, "id"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cursus.clock import Clock, timestamp
 from cursus.model import Table
 from cursus.operators.constraints import first_broken_rule
+from cursus.operators.groups import splittable_join
 from cursus.operators.upsert import last_per_key, upsert_by_id
 
 LOADED = "loaded"
@@ -26,7 +27,7 @@ def is_loaded() -> Column:
 
 def accepted_records(entries: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The valid records of the runs that were not refused."""
-    return entries.where("valid").join(outcomes.where(~is_loaded()), "run_id", "left_anti")
+    return splittable_join(entries.where("valid"), outcomes.where(~is_loaded()), ["run_id"], "left_anti")
 
 
 def run_figures(**totals: str) -> dict[str, Column]:

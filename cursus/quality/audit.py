@@ -133,8 +133,10 @@ def reloaded_anonymous(feedbacks: DataFrame) -> DataFrame:
 
     Equal rows of one load are all originals, since different people may say the same thing.
     """
-    content = ["session_id", "date_saisie", "note_globale", "commentaire", "source_csv"]
-    anonymous = feedbacks.where(F.isnull("stagiaire_email") & F.isnotnull("created_at"))
+    content = ["session_id", "date_saisie", "note_globale", "comment_digest", "source_csv"]
+    # A digest keeps long comments out of the shuffle and gives the group keys a bounded size.
+    digested = feedbacks.withColumn("comment_digest", F.unhex(F.sha2("commentaire", 256)))
+    anonymous = digested.where(F.isnull("stagiaire_email") & F.isnotnull("created_at"))
     marked = with_group_aggregates(anonymous, content, spread_by=["id"], original=(F.min, F.struct("created_at", "id")))
     copies = marked.where("created_at > original.created_at")
     return copies.selectExpr("id", "session_id", "created_at", "original.id AS original_id")

@@ -86,7 +86,7 @@ def reload_retention_conflicts(
     files = read_landed(spark, data_dir, FEEDBACK_FILES)
     sessions, stored = read_tables(spark, data_dir, SESSIONS, FEEDBACKS)
     with single_step(spark, data_dir, output, "find_reload_conflicts") as step:
-        records = CsvRuns.judge(files, stage(feedback_entries(files)), sessions).accepted()
+        records = CsvRuns.assess(files, stage(feedback_entries(files)), sessions).accepted()
         return step.write("reload_conflicts", reload_conflicts(records, stored, clock.today))
 
 

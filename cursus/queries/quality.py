@@ -20,7 +20,7 @@ from cursus.model import (
 from cursus.operators.similarity import pairs_within_one_edit
 from cursus.plans import feedback_load
 from cursus.plans.api_load import ApiRuns, code_clashes
-from cursus.plans.contract_load import judge_contract_runs
+from cursus.plans.contract_load import assess_contract_runs
 from cursus.plans.runs import accepted_records
 from cursus.quality import audit, cursors, history, incoming
 from cursus.sources import feeds
@@ -127,7 +127,7 @@ def feedback_file_counts(spark: SparkSession, data_dir: str, *, output: str | No
     files = read_landed(spark, data_dir, FEEDBACK_FILES)
     sessions, stored = read_tables(spark, data_dir, SESSIONS, FEEDBACKS)
     with single_step(spark, data_dir, output, "count_feedback_files") as step:
-        runs = feedback_load.CsvRuns.judge(files, stage(feeds.feedback_entries(files).drop("commentaire")), sessions)
+        runs = feedback_load.CsvRuns.assess(files, stage(feeds.feedback_entries(files).drop("commentaire")), sessions)
         return step.write("feedback_file_counts", runs.file_effects(stored))
 
 
@@ -135,7 +135,7 @@ def contract_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many contracts and how much money the contract load would move between statuses."""
     clients, sessions, stored = read_tables(spark, data_dir, CLIENTS, SESSIONS, CONTRACTS)
     entries = stage(feeds.contract_entries(read_landed(spark, data_dir, CONTRACT_FILES)).drop("faults"))
-    outcomes = stage(judge_contract_runs(entries, clients, sessions))
+    outcomes = stage(assess_contract_runs(entries, clients, sessions))
     return incoming.status_moves(accepted_records(entries, outcomes), stored)
 
 

@@ -66,11 +66,8 @@ def overview(
 
 def revenue_ranking(contracts: DataFrame, clients: DataFrame) -> DataFrame:
     """All paying clients ranked by active and settled amounts, with the revenue down to each. Ties share."""
-    totals = stage(
-        contracts.where(F.col("statut").isin(ACTIVE, SETTLED)).groupBy("client_id").agg(
-            F.sum("montant_ht").alias("montant_total_ht")
-        )
-    )
+    counted = contracts.where(F.col("statut").isin(ACTIVE, SETTLED))
+    totals = stage(counted.groupBy("client_id").agg(F.sum("montant_ht").alias("montant_total_ht")))
     total = F.col("montant_total_ht")
     ties = totals.groupBy(total).agg(F.count("*").alias("nb_tied"), F.sum(total).alias("tied_ht"))
     ranks = with_running_totals(
@@ -90,14 +87,13 @@ def revenue_ranking(contracts: DataFrame, clients: DataFrame) -> DataFrame:
 def billing_groups(clients: DataFrame, sessions: DataFrame, contracts: DataFrame) -> DataFrame:
     """Groups of clients that pay for each other's sessions, directly or not, and each group's active amount."""
     hosts = sessions.selectExpr("id AS session_id", "client_id AS b")
-    links = (
-        contracts.selectExpr("client_id AS a", "session_id").join(hosts, "session_id").select("a", "b").where("a != b")
-    )
+    payments = contracts.selectExpr("client_id AS a", "session_id").join(hosts, "session_id")
+    links = payments.select("a", "b").where("a != b").distinct()
     for end in "ab":
         links = links.join(clients.select(F.col("id").alias(end)), end, "left_semi")
     members = (
         clients.selectExpr("id AS client_id")
-        .join(connected_components(links.distinct()).withColumnRenamed("node", "client_id"), "client_id", "left")
+        .join(connected_components(links).withColumnRenamed("node", "client_id"), "client_id", "left")
         .join(active_per_client(contracts), "client_id", "left")
         .select("client_id", F.coalesce("component", "client_id").alias("group_id"), "montant_total_ht")
     )

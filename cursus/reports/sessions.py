@@ -158,7 +158,7 @@ def double_bookings(trainees: DataFrame, sessions: DataFrame) -> DataFrame:
     enrolments = trainees.where(is_address("email")).select(
         fold("email").alias("address"), F.col("session_id").alias("id")
     )
-    bookings = enrolments.join(_spans(sessions), "id").select("address", "id", "start", "end").distinct()
+    bookings = enrolments.distinct().join(_spans(sessions), "id").select("address", "id", "start", "end")
     return overlapping(bookings, "address").withColumnRenamed("id", "session_id")
 
 

@@ -27,7 +27,9 @@ def explode_records(files: DataFrame, key: Sequence[str]) -> DataFrame:
     position = F.col("chunk_no") * RECORDS_PER_CHUNK + F.col("index") + 1
     return (
         files.select(*file_columns, F.posexplode_outer(chunks).alias("chunk_no", "chunk"))
-        .dropDuplicates([*key, "chunk_no"])
+        # As one struct, so that Spark does not settle for an earlier partitioning by run or file.
+        .withColumn("chunk_id", F.struct(*key, "chunk_no"))
+        .dropDuplicates(["chunk_id"])
         .select(*file_columns, "chunk_no", F.posexplode_outer("chunk").alias("index", "record"))
         .select(*file_columns, F.coalesce(position, F.lit(0)).alias("position"), "record")
     )

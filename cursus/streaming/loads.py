@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from cursus.model import CLIENTS, CONTRACTS, FEEDBACK_KEY, FEEDBACKS, SESSIONS, TRAINEES
 from cursus.operators.constraints import first_broken_rule, orphans
-from cursus.operators.groups import union_all
+from cursus.operators.groups import splittable_join, union_all
 from cursus.operators.upsert import last_per_key, upsert_by_id, upsert_by_key
 from cursus.plans.api_load import TRAINEE_ORDER
-from cursus.plans.contract_load import CONTRACT_ORDER, judge_contract_runs
+from cursus.plans.contract_load import CONTRACT_ORDER, assess_contract_runs
 from cursus.plans.feedback_load import RECORD_ORDER, UPDATED_COLUMNS
 from cursus.plans.runs import accepted_records, business_columns, is_loaded
 from cursus.sources.feeds import contract_entries, feedback_entries, session_entries, trainee_entries
@@ -48,11 +48,11 @@ def follow_feedback_files(warehouse: Warehouse, files: DataFrame, interval: str
         table.replace(step, portion, _merge_feedbacks(portion.rows, records))
 
     def apply(batch: DataFrame, step: Step) -> None:
-        judged = _with_quarantine_rule(batch, warehouse.read(SESSIONS))
-        quarantined = judged.dropna(subset="rule").select(*RECORD_ORDER, "rule")
+        assessed = _with_quarantine_rule(batch, warehouse.read(SESSIONS))
+        quarantined = assessed.dropna(subset="rule").select(*RECORD_ORDER, "rule")
         side_by_side(
             warehouse.spark,
-            lambda: upsert(judged.where("valid AND rule IS NULL"), step),
+            lambda: upsert(assessed.where("valid AND rule IS NULL"), step),
             lambda: step.append(FEEDBACK_QUARANTINE, quarantined, quarantined=F.count("*")),
         )
 
@@ -67,7 +67,7 @@ def follow_contract_files(warehouse: Warehouse, files: DataFrame, interval: str
     table = LiveTable(warehouse, "live_contracts", by_range("id"), _unversioned(stored, entries, CONTRACT_ORDER))
 
     def apply(batch: DataFrame, step: Step) -> None:
-        outcomes = judge_contract_runs(batch, *warehouse.read_all(CLIENTS, SESSIONS))
+        outcomes = assess_contract_runs(batch, *warehouse.read_all(CLIENTS, SESSIONS))
         refused = step.append(CONTRACT_QUARANTINE, outcomes.where(~is_loaded()), runs_refused=F.count("*"))
         records = accepted_records(batch, refused)
         portion = table.around(records)
@@ -136,7 +136,7 @@ def _with_quarantine_rule(entries: DataFrame, sessions: DataFrame) -> DataFrame:
         "long_email": F.col("long_email"),
         "unknown_session": F.col("valid") & F.isnull("known"),
     }
-    marked = entries.join(sessions.selectExpr("id AS session_id", "true AS known"), "session_id", "left")
+    marked = splittable_join(entries, sessions.selectExpr("id AS session_id", "true AS known"), ["session_id"], "left")
     return marked.withColumn("rule", F.coalesce("errors", first_broken_rule(rules)))
 
 

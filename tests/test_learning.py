@@ -68,16 +68,16 @@ def test_comments_naming_strangers_are_flagged(run, sample):
 
 def test_headcounts_beat_the_median(run, large, sessions):
     predictions, warehouse = run(learning.predict_session_headcount, large)
-    judged = sessions[sessions.date_debut <= TODAY].merge(predictions, left_on="id", right_on="session_id")
-    error = (judged.headcount - judged.predicted).abs().mean()
-    baseline = (judged.headcount - sessions[sessions.date_debut < DEFAULT_CUTOFF].headcount.median()).abs().mean()
+    assessed = sessions[sessions.date_debut <= TODAY].merge(predictions, left_on="id", right_on="session_id")
+    error = (assessed.headcount - assessed.predicted).abs().mean()
+    baseline = (assessed.headcount - sessions[sessions.date_debut < DEFAULT_CUTOFF].headcount.median()).abs().mean()
     assert len(predictions) == (sessions.date_debut >= DEFAULT_CUTOFF).sum() and (predictions.predicted >= 0).all()
-    assert (judged.headcount == judged.nb_stagiaires).all() and error <= 0.8 * baseline
+    assert (assessed.headcount == assessed.nb_stagiaires).all() and error <= 0.8 * baseline
     assert warehouse.last_step.figures == pytest.approx(
-        dict(sessions_judged=len(judged), mean_error=error, baseline_mean_error=baseline)
+        dict(sessions_evaluated=len(assessed), mean_error=error, baseline_mean_error=baseline)
     )
     again = headcount.predict(load_model(warehouse, headcount.MODEL), warehouse.read(SESSIONS))
-    assert again.where(again.id == int(judged.id[0])).first().predicted == pytest.approx(judged.predicted[0])
+    assert again.where(again.id == int(assessed.id[0])).first().predicted == pytest.approx(assessed.predicted[0])
 
 
 def test_usual_prices_are_found_despite_typing_errors(run, sample):
@@ -98,12 +98,12 @@ def test_recommendations_are_new_to_the_client_and_beat_popularity(run, large, s
     history, later = sessions[sessions.date_debut < DEFAULT_CUTOFF], sessions[sessions.date_debut >= DEFAULT_CUTOFF]
     booked, wanted, offered = (table.groupby("client_id").course.agg(set) for table in (history, later, recommended))
     popular = history.groupby("course").client_id.nunique().sort_values(ascending=False, kind="stable").index
-    figures = dict(clients_judged=0, hits=0, baseline_hits=0)
+    figures = dict(clients_evaluated=0, hits=0, baseline_hits=0)
     for client, own in booked.items():
         unbooked, offer = [course for course in popular if course not in own], offered.get(client, set())
         novelties = wanted.get(client, set()) & set(unbooked)
         assert offer <= set(unbooked) and len(offer) == min(5, len(unbooked))
-        figures["clients_judged"] += bool(novelties)
+        figures["clients_evaluated"] += bool(novelties)
         figures["hits"] += bool(novelties & offer)
         figures["baseline_hits"] += bool(novelties & set(unbooked[:5]))
     assert figures["hits"] >= 1.5 * figures["baseline_hits"]

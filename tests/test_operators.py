@@ -66,6 +66,21 @@ def test_a_hot_group_is_shared_between_tasks(spark):
     assert max(task.rows for task in per_task) < 1500
 
 
+def test_a_hot_join_key_is_split_even_before_an_aggregate_by_that_key(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = spark.range(100_000, numPartitions=4).withColumn("key", F.least("id", F.lit(9)))
+    totals = groups.splittable_join(rows, spark.range(10).toDF("key"), ["key"]).groupBy("key").agg(F.max("id"))
+    assert dict(totals.collect()) == {key: key for key in range(9)} | {9: 99_999}
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_sequences_continue_across_blocks(spark, keys):
     chance = random.Random(3)

@@ -56,7 +56,7 @@ def test_a_very_long_quoted_comment_stays_whole(spark):
 def test_a_large_file_delivered_twice_is_read_once_in_order_by_several_tasks(spark):
     size = 20 * RECORDS_PER_CHUNK
     file = rows.export(1, *(f"{n};;2026-01-01;3;" for n in range(2, size + 2)))
-    entries = feeds.feedback_entries(landed(spark, FEEDBACK_FILES, file, file))
+    entries = feeds.feedback_entries(landed(spark, FEEDBACK_FILES, file, file).repartition("run_id"))
     found = entries.selectExpr("record_no", "session_id", "spark_partition_id() AS task").collect()
     assert sorted(row[:2] for row in found) == [(n, n) for n in range(2, size + 2)]
     assert len({row.task for row in found}) > 4

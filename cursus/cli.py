@@ -11,6 +11,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
+
 from cursus.clock import Clock
 from cursus.queries import learning, loads, privacy, quality, reports, streams
 from cursus.reports.catalogue import UnknownReport
@@ -79,7 +81,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     function, spark = commands()[given["command"]], build_session()
     try:
         result = function(spark, given["data_dir"], **{key: given[key] for key in _keywords(function) if key in given})
-    except (UnknownReport, FileNotFoundError) as mistake:
+    except (UnknownReport, FileNotFoundError, AnalysisException) as mistake:
+        if isinstance(mistake, AnalysisException) and mistake.getCondition() != "PATH_NOT_FOUND":
+            raise
         logging.error("%s", mistake)
         return EXIT_MISTAKEN_CALL
     if given["save"]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cursus.operators.groups import splittable_join, union_all
+from cursus.session import SHUFFLE_PARTITIONS
 from cursus.sources.scratch import stage
 
 IDS_PER_TILE = 500
@@ -27,7 +28,7 @@ def pairs_within_one_edit(items: DataFrame, ids_per_tile: int = IDS_PER_TILE) ->
     tiles = members.groupBy("text_id", "text", tile).agg(F.collect_list("id").alias("ids"))
     tiles_a, tiles_b = (tiles.toDF(side, f"text_{side}", f"tile_{side}", f"ids_{side}") for side in "ab")
     shared_texts = texts.where("nb_ids > 1").selectExpr("text_id AS a", "text_id AS b")
-    nb_tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nb_tasks = int(items.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return (
         union_all(shared_texts, _neighbours(texts))
         .join(tiles_a, "a")

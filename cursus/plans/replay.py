@@ -37,9 +37,12 @@ LOADERS = ("api", "csv", "contracts")
 _BEFORE_ALL_RUNS = datetime(1900, 1, 1)
 
 
-def replay(warehouse: Warehouse, landing_dir: str, as_of: date) -> StepRecord:
-    """Publish the five tables as of the end of `as_of`, and the day and outcome of every run, as one step."""
-    responses, pages, exports, arrays = (read_landed(warehouse.spark, landing_dir, feed) for feed in FEEDS)
+def replay(start: Warehouse, warehouse: Warehouse, as_of: date) -> StepRecord:
+    """Publish the five tables as of the end of `as_of`, and the day and outcome of every run, as one step.
+
+    Both the landed files and the tables that they apply to are those of `start`, whatever `warehouse` holds.
+    """
+    responses, pages, exports, arrays = (read_landed(start.spark, start.root, feed) for feed in FEEDS)
     with warehouse.step("replay") as step:
         days = stage_all(_run_days(as_of, responses, pages), _run_days(as_of, exports), _run_days(as_of, arrays))
         api_days, csv_days, contract_days = days
@@ -50,41 +53,43 @@ def replay(warehouse: Warehouse, landing_dir: str, as_of: date) -> StepRecord:
             feeds.feedback_entries(exports.join(csv_days, "run_id")),
             feeds.contract_entries(arrays.join(contract_days, "run_id")).drop("faults"),
         )
-        api_runs = _assess_api_runs(sessions, trainees, api_days, warehouse.read(SESSIONS))
+        api_runs = _assess_api_runs(sessions, trainees, api_days, start.read(SESSIONS))
         known_clients, known_sessions = stage_all(
-            _known_since(warehouse.read(CLIENTS), api_runs.accepted_sessions(), "client_id"),
-            _known_since(warehouse.read(SESSIONS), api_runs.accepted_sessions(), "id"),
+            _known_since(start.read(CLIENTS), api_runs.accepted_sessions(), "client_id"),
+            _known_since(start.read(SESSIONS), api_runs.accepted_sessions(), "id"),
         )
         outcomes = side_by_side(
             warehouse.spark,
-            lambda: _replay_api(step, api_runs),
-            lambda: _replay_feedbacks(step, feedbacks, csv_days, known_sessions, first_day, as_of),
-            lambda: _replay_contracts(step, contracts, known_clients, known_sessions),
+            lambda: _replay_api(start, step, api_runs),
+            lambda: _replay_feedbacks(start, step, feedbacks, csv_days, known_sessions, first_day, as_of),
+            lambda: _replay_contracts(start, step, contracts, known_clients, known_sessions),
         )
         step.write(RUN_LOG, union_all(*map(_log_lines, LOADERS, outcomes, days)))
     return warehouse.last_step
 
 
-def _replay_api(step: Step, runs: ApiRuns) -> DataFrame:
+def _replay_api(start: Warehouse, step: Step, runs: ApiRuns) -> DataFrame:
     def merged(table: Table) -> DataFrame:
         records = runs.records_for(table, today=F.to_date("loaded_at"))
-        return api_load.merge_api_records(table, step.warehouse.read(table), records)
+        return api_load.merge_api_records(table, start.read(table), records)
 
     step.write_all({table: merged(table) for table in (CLIENTS, SESSIONS, TRAINEES)})
     return runs.outcomes
 
 
-def _replay_contracts(step: Step, entries: DataFrame, clients: DataFrame, sessions: DataFrame) -> DataFrame:
+def _replay_contracts(
+    start: Warehouse, step: Step, entries: DataFrame, clients: DataFrame, sessions: DataFrame
+) -> DataFrame:
     outcomes = stage(assess_contract_runs(entries, clients, sessions, _orphans_on_their_day))
-    step.write(CONTRACTS, merge_contracts(step.warehouse.read(CONTRACTS), accepted_records(entries, outcomes)))
+    step.write(CONTRACTS, merge_contracts(start.read(CONTRACTS), accepted_records(entries, outcomes)))
     return outcomes
 
 
 def _replay_feedbacks(
-    step: Step, entries: DataFrame, days: DataFrame, sessions: DataFrame, first_day: date, as_of: date
+    start: Warehouse, step: Step, entries: DataFrame, days: DataFrame, sessions: DataFrame, first_day: date, as_of: date
 ) -> DataFrame:
     """Nightly retention equals one treatment as of its last successful night. Later records stay as sent."""
-    runs, table = CsvRuns.assess(days, entries, sessions, _orphans_on_their_day), step.warehouse.read(FEEDBACKS)
+    runs, table = CsvRuns.assess(days, entries, sessions, _orphans_on_their_day), start.read(FEEDBACKS)
     refused_from = _first_refusal(table, runs.accepted(), first_day, as_of)
     last_night = refused_from - timedelta(days=1) if refused_from else as_of
     records, in_time = with_ids(runs.accepted(), highest_id(table)), F.to_date("loaded_at") <= last_night

@@ -164,7 +164,7 @@ def replay_run_history(
     Returns what each session holds at the end of that day.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output)
-    replay.replay(warehouse, data_dir, clock.today)
+    replay.replay(Warehouse(spark, data_dir), warehouse, clock.today)
     return holdings(*warehouse.read_all(*STORED_TABLES))
 
 

@@ -7,11 +7,13 @@ is set, because these jobs must never drop a late file.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cursus.model import Table
+from cursus.session import SHUFFLE_PARTITIONS, on_one_machine
 from cursus.sources import filesystem
 from cursus.sources.scratch import stage
 from cursus.sources.warehouse import Step, Warehouse
@@ -48,8 +50,23 @@ def follow(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(publish)
-    query = writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+    with _state_partitions(stream.sparkSession):
+        query = writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start a stream with at most one state partition per core. Each is saved in every batch."""
+    configured, cores = int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if configured <= cores or not on_one_machine(spark):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)

@@ -36,6 +36,11 @@ def test_an_unknown_report_lists_the_known_ones(tmp_path, caplog):
     assert "top_formations" in caplog.text
 
 
+def test_a_missing_table_is_named(tmp_path, caplog):
+    assert cli.main(["top_formations", str(tmp_path)]) == cli.EXIT_MISTAKEN_CALL
+    assert "db_sessions.parquet" in caplog.text
+
+
 def test_a_refused_step_shows_in_the_exit_status(tmp_path):
     clear = rows.feedback(1, date_saisie=date(2020, 1, 1))
     data_dir = write_tables(tmp_path, db_feedbacks=[clear, by_hand.treated(clear) | {"id": 2}])

@@ -162,8 +162,7 @@ def test_a_stopped_refresh_resumes_without_repeating_a_step(spark, awkward, out,
     assert steps == [("load_api", DONE), ("load_feedbacks", DONE), ("load_contracts", DONE), ("retention", REFUSED)]
 
 
-@pytest.mark.parametrize(("as_of", "refused_from"), [(date(2026, 3, 4), None), (date(2026, 3, 16), "2026-03-06")])
-def test_replay_equals_loading_day_by_day(spark, tmp_path, out, as_of, refused_from):
+def test_replay_equals_loading_day_by_day_whatever_was_replayed_before(spark, tmp_path, out):
     def on(day: int) -> dict:
         return {"received_at": datetime(2026, 3, day, 9)}
 
@@ -183,14 +182,15 @@ def test_replay_equals_loading_day_by_day(spark, tmp_path, out, as_of, refused_f
         contract_files=[rows.contract_file(run, rows.contract(run, session_id=3), **on(run)) for run in (1, 2)],
         **PARENTS,
     )
-    loads.replay_run_history(spark, data_dir, output=out, clock=Clock.parse(str(as_of)))
-    warehouse, data = Warehouse(spark, out), read_tables(data_dir)
-    expected.replay_run_history(data, as_of)
-    assert (len(data["db_stagiaires"]), len(data["db_contrats"])) == (3, 1)
-    for table in STORED_TABLES:
-        found = rows_of(warehouse.read(table))
-        assert_same_rows(without_id_gaps(found, []) if table == FEEDBACKS else found, data[table.name])
-    assert warehouse.last_step.figures["retention_refused_from"] == refused_from
+    for as_of, refused_from in [(date(2026, 3, 16), "2026-03-06"), (date(2026, 3, 4), None)]:
+        loads.replay_run_history(spark, data_dir, output=out, clock=Clock.parse(str(as_of)))
+        warehouse, data = Warehouse(spark, out), read_tables(data_dir)
+        expected.replay_run_history(data, as_of)
+        assert (len(data["db_stagiaires"]), len(data["db_contrats"])) == (3, 1)
+        for table in STORED_TABLES:
+            found = rows_of(warehouse.read(table))
+            assert_same_rows(without_id_gaps(found, []) if table == FEEDBACKS else found, data[table.name])
+        assert warehouse.last_step.figures["retention_refused_from"] == refused_from
 
 
 @pytest.mark.parametrize(

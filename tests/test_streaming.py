@@ -83,3 +83,10 @@ def test_later_good_ratings_lift_an_alert(spark, tmp_path):
         deliver(tmp_path, "db_feedbacks", number, piece)
         nb_alerts.append(streams.stream_low_rating_alerts(spark, data_dir, output=out).count())
     assert nb_alerts == [1, 0]
+
+
+def test_one_machine_keeps_few_state_partitions_and_the_session_is_left_as_it_was(spark, awkward, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    streams.stream_trailing_week_ratings(spark, awkward, output=str(tmp_path))
+    assert len(list(tmp_path.glob("_streams/*/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"

@@ -12,7 +12,7 @@ from cursus.model import TRAINEE_PAGES
 from cursus.plans.api_load import TRAINEE_ORDER, mask_inactive_emails
 from cursus.sources.chunks import explode_records
 from cursus.sources.feeds import TRAINEE_FIELDS, session_entries, used_trainee_entries
-from cursus.sources.json_records import parse_bodies
+from cursus.sources.json_records import parse_envelopes
 from cursus.sources.scratch import stage_all
 
 ALLOWED_FIELDS = [field.name for field in TRAINEE_FIELDS]
@@ -39,7 +39,7 @@ def forbidden_fields(pages: DataFrame) -> DataFrame:
             F.map_filter(item, lambda name, _: ~name.isin(ALLOWED_FIELDS)), lambda _, value: ~json_is_null(value)
         ),
     )
-    items = parse_bodies(pages, records=("$.items", "array<map<string, variant>>"))
+    items = parse_envelopes(pages, "map<string, variant>")
     return (
         explode_records(items.withColumn("records", filled_extras), TRAINEE_PAGES.key)
         .select("run_id", F.explode("record").alias("field", "filled"))

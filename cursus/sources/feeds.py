@@ -25,7 +25,7 @@ from cursus.model import (
 )
 from cursus.operators.groups import with_group_aggregates
 from cursus.sources.csv_records import csv_entries
-from cursus.sources.json_records import JsonField, array_of, json_entries, parse_bodies
+from cursus.sources.json_records import JsonField, json_entries, parse_arrays, parse_envelopes, record_of
 from cursus.sources.scratch import stage
 
 EXPORT_SUFFIX = ".csv"
@@ -76,28 +76,26 @@ FEEDBACK_COLUMNS = ("session_id", "stagiaire_email", "date_saisie", "note_global
 
 def session_entries(responses: DataFrame) -> DataFrame:
     """The items of the saved session responses."""
-    files = parse_bodies(responses, records=("$.items", array_of(SESSION_FIELDS)))
+    files = parse_envelopes(responses, record_of(SESSION_FIELDS))
     return json_entries(files, SESSION_RESPONSES.key, SESSION_FIELDS)
 
 
 def contract_entries(files: DataFrame) -> DataFrame:
     """The elements of the contract arrays, with exact amounts in cents."""
-    arrays = parse_bodies(files, records=("$", array_of(CONTRACT_FIELDS)))
+    arrays = parse_arrays(files, record_of(CONTRACT_FIELDS))
     return json_entries(arrays, CONTRACT_FILES.key, CONTRACT_FIELDS)
 
 
 def trainee_entries(pages: DataFrame) -> DataFrame:
     """The items of all trainee pages, stale ones included. `final` marks a page that ends its listing."""
-    parsed = parse_bodies(
-        pages, records=("$.items", array_of(TRAINEE_FIELDS)), next_cursor=("$.next_cursor", "variant")
-    )
+    parsed = parse_envelopes(pages, record_of(TRAINEE_FIELDS), "next_cursor")
     files = parsed.select("*", _is_final_page()).drop("request_cursor", "next_cursor", "received_at")
     return json_entries(files, TRAINEE_PAGES.key, TRAINEE_FIELDS)
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:
     """One row per trainee page, with its paging fields and its number of items but none of their values."""
-    parsed = parse_bodies(pages, records=("$.items", array_of(())), next_cursor=("$.next_cursor", "variant"))
+    parsed = parse_envelopes(pages, record_of(()), "next_cursor")
     return parsed.select(
         *TRAINEE_PAGES.key,
         "received_at",

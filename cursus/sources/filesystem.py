@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder. `modified` counts milliseconds from 1970."""
+
+    path: str
+    is_folder: bool
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as that file system wants it."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -37,6 +53,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """Everything directly in a folder, including the empty files and hidden names that Spark's readers skip."""
+    system, target = locate(spark, folder)
+    return sorted(
+        Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
+        for status in system.listStatus(target)
+    )
+
+
+def arrow_uri(qualified_path: str) -> str:
+    """A qualified path as PyArrow names it, for the files that tasks open themselves."""
+    return quote(re.sub("^s3[an]:", "s3:", qualified_path), safe="/:@")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = locate(spark, path)
     stream = system.open(target)

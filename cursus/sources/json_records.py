@@ -14,6 +14,7 @@ from cursus.functions.parsing import json_is_null
 from cursus.sources.chunks import explode_records
 
 _END_MARK = "end of body"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 
 @dataclass(frozen=True)
@@ -25,24 +26,23 @@ class JsonField:
     fit: Callable[[Column], Column] = lambda value: value
 
 
-def parse_bodies(files: DataFrame, **paths: tuple[str, str]) -> DataFrame:
-    """Replace `body` by the values at some `(path, type)` pairs; all null unless it is one JSON value.
+def parse_arrays(files: DataFrame, record_type: str) -> DataFrame:
+    """Replace `body` by its `records`; null unless it is one JSON array. An element of another type is null."""
+    items = _whole_body("array<variant>", f'["{_END_MARK}"]', lambda last: F.get(last, 0))
+    return files.withColumn("records", _typed(items, record_type)).drop("body")
 
-    Spark's parser ignores whatever follows the first value. The body is therefore parsed as the first
-    element of an array, and must be followed at once by a mark.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("body", "$[1]", "string") == _END_MARK
-    values = {
-        name: F.when(is_whole, F.try_variant_get("body", path.replace("$", "$[0]", 1), data_type))
-        for name, (path, data_type) in paths.items()
-    }
-    return files.withColumn("body", wrapped).withColumns(values).drop("body")
+
+def parse_envelopes(files: DataFrame, record_type: str, *fields: str) -> DataFrame:
+    """Replace `body` by its `items`, as `records`, and by other `fields`; all null unless it is one JSON object."""
+    body_type = f"struct<items: array<variant>, {', '.join(f'{name}: variant' for name in ('mark', *fields))}>"
+    parsed = files.withColumn("body", _whole_body(body_type, f'{{"mark":"{_END_MARK}"}}', lambda last: last["mark"]))
+    others = (F.col("body")[name].alias(name) for name in fields)
+    return parsed.select("*", _typed(F.col("body.items"), record_type).alias("records"), *others).drop("body")
 
 
-def array_of(fields: Sequence[JsonField]) -> str:
+def record_of(fields: Sequence[JsonField]) -> str:
     """The type that keeps only the listed fields of each record, so that no other reaches a shuffle."""
-    return f"array<struct<{', '.join(f'{field.name}: variant' for field in fields)}>>"
+    return f"struct<{', '.join(f'{field.name}: variant' for field in fields)}>"
 
 
 def json_entries(files: DataFrame, key: Sequence[str], fields: Sequence[JsonField]) -> DataFrame:
@@ -86,3 +86,25 @@ def list_faults(entries: DataFrame, key: Sequence[str]) -> DataFrame:
 def is_invalid_record() -> Column:
     """True for a faulty record, but not for the row that stands for a file without records."""
     return (F.col("position") > 0) & ~F.col("valid")
+
+
+def _whole_body(body_type: str, mark: str, read_mark: Callable[[Column], Column]) -> Column:
+    """The body as `body_type`, or null.
+
+    Each record becomes a variant of its own, which keeps its numbers exact. Spark's limit on the size of a variant
+    therefore binds a record, not a file. Spark's parser ignores whatever follows the first value, so the body is
+    parsed as the first element of an array, and must be followed at once by a mark.
+    """
+
+    def checked(parsed: Column) -> Column:
+        is_whole = read_mark(F.get(parsed["values"], 1)).try_cast("string") == _END_MARK
+        return F.when(parsed["faulty"].isNull() & is_whole, F.get(parsed["values"], 0))
+
+    wrapped = F.concat(F.lit('{"values":['), "body", F.lit(f",{mark}]}}"))
+    parsed = F.from_json(wrapped, f"values array<{body_type}>, faulty string", _STRICT_JSON)
+    # As the argument of a lambda it is parsed once, however many of its parts are used.
+    return F.transform(F.array(parsed), checked)[0]
+
+
+def _typed(items: Column, record_type: str) -> Column:
+    return items.try_cast(f"array<{record_type}>")

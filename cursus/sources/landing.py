@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cursus.model import SESSION_RESPONSES, TRAINEE_PAGES, Table
 from cursus.sources import filesystem
+from cursus.sources.warehouse import Warehouse
 
 ONLY_RUN = 1
+# Spark's readers skip the files whose names start like this, and empty ones.
+HIDDEN_PREFIXES = ("_", ".")
 
 
 def read_landed(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
-    """A feed's files, from `<feed>.parquet` or else the folder `<feed>/`. Having neither is an error."""
+    """A feed's files, from `<feed>.parquet` or else the folder `<feed>/`. Having neither is an error.
+
+    A job's output folder offers the feed as that job wrote it, or else as the job's input has it.
+    """
     table, folder = f"{data_dir}/{feed.name}.parquet", f"{data_dir}/{feed.name}"
     if filesystem.exists(spark, table):
         return spark.read.schema(feed.schema).parquet(table)
     if filesystem.exists(spark, folder):
         return read_folder(spark, folder, feed)
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.has(feed):
+        return warehouse.read(feed)
+    if warehouse.base:
+        return read_landed(spark, warehouse.base.root, feed)
     raise FileNotFoundError(f"Neither {table} nor {folder} exists")
 
 
@@ -30,10 +43,10 @@ def read_folder(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
     """Landing rows from raw files laid out as `<run id>/<file>`, or lying flat as a single run.
 
     Feeds with one file per run may also use `<run id>.json`. A page's number is the last number in its
-    file name. A file that is not UTF-8 counts as a failed transfer; Spark does not list empty files.
+    file name. A file that is not UTF-8 counts as a failed transfer. Any other folder is an error.
     """
     root = filesystem.qualified(spark, folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    files = _read_files(spark, root, _list_files(spark, root, feed))
     relative_path = F.substr("path", F.lit(len(root) + 2))
     file_name = F.substring_index("path", "/", -1)
     run_pattern = r"\A([0-9]+)[/.]" if feed.key == ("run_id",) else r"\A([0-9]+)/"
@@ -53,5 +66,44 @@ def read_folder(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
     return rows
 
 
+def _list_files(spark: SparkSession, root: str, feed: Table) -> list[filesystem.Entry]:
+    """The files of a feed. Where a file's name is not kept, markers such as `_SUCCESS` must not pass for one."""
+    files = []
+    for entry in filesystem.list_entries(spark, root):
+        is_run = entry.is_folder and entry.name.isascii() and entry.name.isdigit() and int(entry.name) < 2**63
+        files += filesystem.list_entries(spark, entry.path) if is_run else [entry]
+    if stray := next((entry for entry in files if entry.is_folder), None):
+        raise ValueError(f"{stray.path} is not the folder of a run, which is named by its id and holds only files")
+    if "file_name" in feed.key:
+        return files
+    return [file for file in files if file.name.endswith(".json") or not file.name.startswith(HIDDEN_PREFIXES)]
+
+
+def _read_files(spark: SparkSession, root: str, files: list[filesystem.Entry]) -> DataFrame:
+    """`path`, `modificationTime` and `content`. Tasks open for themselves the files that Spark's reader skips."""
+
+    # Nested functions travel with the job, so executors do not need this package installed.
+    def read(uri: str) -> bytes:
+        system, path = FileSystem.from_uri(uri)
+        with system.open_input_file(path) as file:
+            return file.read()
+
+    def contents(uris: pa.Array) -> pa.Array:
+        return pa.array([read(uri) if uri else b"" for uri in uris.to_pylist()], pa.binary())
+
+    is_hidden = F.substring(F.substring_index("path", "/", -1), 1, 1).isin(*HIDDEN_PREFIXES)
+    visible = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    visible = visible.where((F.col("length") > 0) & ~is_hidden).drop("length")
+    skipped = [
+        dict(path=file.path, modified=file.modified, uri=filesystem.arrow_uri(file.path) if file.size else "")
+        for file in files
+        if not file.size or file.name.startswith(HIDDEN_PREFIXES)
+    ]
+    if not skipped:
+        return visible
+    others = spark.createDataFrame(pa.Table.from_pylist(skipped))
+    return visible.union(others.select("path", F.timestamp_millis("modified"), F.arrow_udf(contents, "binary")("uri")))
+
+
 def _number(text: Column, pattern: str) -> Column:
     return F.regexp_extract(text, pattern, 1).try_cast("bigint")

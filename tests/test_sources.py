@@ -1,5 +1,7 @@
 """Reading landed files and databases. Addresses, phone numbers and broken files are made up for the tests."""
 
+from decimal import Decimal
+
 import pytest
 
 from cursus.model import (
@@ -7,6 +9,7 @@ from cursus.model import (
     CONTRACT_FILES,
     FEEDBACK_FILES,
     FEEDBACKS,
+    FEEDS,
     SESSION_RESPONSES,
     STORED_TABLES,
     TRAINEE_PAGES,
@@ -72,12 +75,28 @@ def test_only_one_whole_json_object_with_items_is_readable(spark):
         '{"items": []}]',
         '{"items": []},1',
         "{'items': []}",
+        '{"items": [], "count": tru}',
+        '{"items": [], "count": NaN}',
+        '{"items": [{"id": 1,}]}',
+        '{"items": []}],"more":[1',
+        '{"items": ""}',
     ]
     files = [rows.response(n, body=body) for n, body in enumerate([' {"items": []}\n', *broken])]
     entries = feeds.session_entries(landed(spark, SESSION_RESPONSES, *files)).orderBy("run_id").collect()
     assert [(row.readable, row.position) for row in entries] == [(True, 0)] + [(False, 0)] * len(broken)
 
 
+def test_json_files_beyond_the_size_of_one_variant_are_read_whole(spark, tmp_path):
+    padding, amount = "x" * 70_000, Decimal("9999999999.99")
+    contracts = rows.to_json([rows.contract(id, montant_ht="?", note=padding) for id in range(2_000)])
+    put(tmp_path / "contract_files" / "1.json", contracts.replace('"?"', "9999999999.99499999999"))
+    found = quality.scan_json_array(spark, str(tmp_path)).select("id", "montant_ht", "valid").collect()
+    assert len(contracts) > 128 << 20 and sorted(found) == [(id, amount, True) for id in range(2_000)]
+    sessions = rows.response(1, *(rows.session_item(id, note=padding) for id in range(2_000)))["body"]
+    put(tmp_path / "session_responses" / "1.json", sessions)
+    assert [row.valid for row in quality.scan_json_envelope(spark, str(tmp_path)).collect()] == [True] * 2_000
+
+
 def test_limits_count_code_points(spark):
     items = [rows.session_item(1, code="🎓" * length) for length in (2, 3, 64, 65)]
     entries = feeds.session_entries(landed(spark, SESSION_RESPONSES, rows.response(1, *items)))
@@ -91,6 +110,30 @@ def test_a_folder_of_exports_reads_like_landing_rows(spark, awkward, tmp_path):
     assert_same_rows(quality.scan_feedback_records(spark, str(tmp_path)), expected.scan_feedback_records(data))
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_empty_files_and_hidden_names_are_read_like_any_other(spark, tmp_path, feed):
+    ending = "csv" if feed == FEEDBACK_FILES else "json"
+    bodies = {f"1/1.{ending}": "", f"2/_fix.{ending}": "é", f"3/.1.{ending}": "b", f"4/_a=1.{ending}": "c", "5/1": "d"}
+    for name, body in bodies.items():
+        put(tmp_path / "é 100%" / name, body)
+    found = read_folder(spark, str(tmp_path / "é 100%"), feed).collect()
+    assert sorted((row.run_id, row.body) for row in found) == list(enumerate(bodies.values(), 1))
+
+
+def test_an_empty_page_in_a_folder_voids_its_run(spark, tmp_path):
+    data_dir = write_tables(tmp_path, session_responses=[rows.response(1)], trainee_pages=None)
+    for name, body in {"page-1.json": "", "page-2.json": rows.page(1)["body"], "_SUCCESS": ""}.items():
+        put(tmp_path / "trainee_pages" / "1" / name, body)
+    assert quality.api_run_counts(spark, data_dir).first().outcome == "unreadable_page"
+
+
+@pytest.mark.parametrize("path", ["run-1/a.csv", "1/older/a.csv"])
+def test_a_folder_that_is_no_run_is_an_error(spark, tmp_path, path):
+    put(tmp_path / path, rows.HEADER)
+    with pytest.raises(ValueError, match="not the folder of a run"):
+        read_folder(spark, str(tmp_path), FEEDBACK_FILES)
+
+
 def test_a_folder_without_exports_gives_no_rows(spark, tmp_path):
     (tmp_path / "feedback_files").mkdir()
     assert quality.scan_feedback_records(spark, str(tmp_path)).isEmpty()

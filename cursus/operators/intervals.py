@@ -65,7 +65,7 @@ def _crowded_spans(intervals: DataFrame, key: str) -> DataFrame:
     """The spans that overlap something: all intervals begun by their end, less those over by their start.
 
     `low` and `high` count the intervals begun by the span's first and last day. They order spans as the
-    days do, but stay small for a key with few intervals.
+    days do, but stay small for a key with few intervals. A window holds two rows per day at most.
     """
     bounds = F.array(
         *(F.struct(F.col(day).alias("day"), F.lit(day == "end").alias("is_end")) for day in ("start", "end"))
@@ -73,19 +73,16 @@ def _crowded_spans(intervals: DataFrame, key: str) -> DataFrame:
     whole_key = Window.partitionBy(key)
     so_far = whole_key.orderBy("day", "is_end")
     begun, over = (F.sum(F.when(F.col("is_end") == end, F.col("count")).otherwise(0)) for end in (False, True))
-    return (
-        intervals.groupBy(key, "start", "end")
+    days = stage(
+        intervals.select(key, F.inline(bounds))
+        .groupBy(key, "day", "is_end")
         .count()
-        .select("*", F.inline(bounds))
         .withColumns({"begun": begun.over(so_far), "over": over.over(so_far), "total": begun.over(whole_key)})
-        .groupBy(key, "start", "end", "total")
-        .agg(
-            F.min("begun").alias("low"),
-            F.max("begun").alias("high"),
-            (F.max("begun") - F.min("over") - 1).alias("nb_overlaps"),
-        )
-        .where(F.col("nb_overlaps") > 0)
     )
+    starts = days.where("NOT is_end").selectExpr(key, "day AS start", "begun AS low", "over", "total")
+    ends = days.where("is_end").selectExpr(key, "day AS end", "begun AS high")
+    spans = intervals.select(key, "start", "end").distinct().join(starts, [key, "start"]).join(ends, [key, "end"])
+    return spans.withColumn("nb_overlaps", F.col("high") - F.col("over") - 1).where("nb_overlaps > 0").drop("over")
 
 
 def _ranges(covered: str, started_in: str) -> Column:

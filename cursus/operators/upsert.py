@@ -26,32 +26,21 @@ def last_per_key(
 def upsert_by_id(
     stored: DataFrame, changes: DataFrame, updates: Sequence[str], version: str | None = None
 ) -> DataFrame:
-    """Apply `changes`, at most one per `id`, to `stored`.
-
-    A change sets the `updates` columns of its stored row, even to null. Without such a row it is inserted
-    whole, so its other columns are insert-only values. If `version` names one of the `updates`, a change
-    that is not newer than the stored row is ignored.
-
-    Ids are unique on both sides, so the one join cannot be skewed, and it reuses the shuffle of `last_per_key`.
-    """
-    values = [column for column in stored.columns if column != "id"]
-    joined = stored.withColumn("_stored", F.lit(True)).join(
-        changes.select("id", F.struct(*values).alias("_change")), "id", "full"
-    )
-    applies, is_new = _applies(version), F.isnull("_stored")
-    merged = joined.withColumns(
-        {column: _changed(column, applies if column in updates else is_new) for column in values}
-    )
-    return merged.select(*stored.columns)
+    """`upsert_by_key` on the primary key."""
+    return upsert_by_key(stored, changes, ["id"], updates, version)
 
 
 def upsert_by_key(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], updates: Sequence[str], version: str | None = None
 ) -> DataFrame:
-    """`upsert_by_id` for a key that stored rows may share, in which case all are updated. Nulls never match.
+    """Apply `changes`, at most one per key, to `stored`. Null keys never match.
+
+    A change sets the `updates` columns of all stored rows with its key, even to null. Without such a row it is
+    inserted whole, so its other columns are insert-only values. If `version` names one of the `updates`, a change
+    that is not newer than the stored row is ignored.
 
-    A full outer join would hold all rows of a key in memory. With the changes staged, one-sided joins
-    let Spark split a hot key, or broadcast a small batch and leave the stored rows unshuffled.
+    A full outer join would always shuffle the stored table, and hold all rows of a key in memory. With the changes
+    staged, one-sided joins let Spark split a hot key, or broadcast a small batch and leave the stored rows in place.
     """
     changes, keys, applies = stage(changes), list(keys), _applies(version)
     joined = stored.join(changes.select(*keys, F.struct(*updates).alias("_change")), keys, "left")

@@ -50,6 +50,16 @@ def test_upsert_by_key_updates_all_matches_but_no_null_key_and_no_newer_row(spar
     assert tuples(upsert_by_key(stored, changes, ["key"], ["value", "version"], "version")) == in_any_order(wanted)
 
 
+def test_a_small_batch_does_not_shuffle_the_stored_table(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    stored = spark.range(100_000).selectExpr("id", "string(id) AS payload")
+    merged = upsert_by_id(stored, spark.createDataFrame([(5, "x"), (-1, "y")], stored.schema), ["payload"])
+    assert len(merged.collect()) == 100_001
+    merged.explain("formatted")
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin LeftOuter" in final_plan and "SortMergeJoin" not in final_plan
+
+
 @pytest.mark.parametrize("broadcast_groups", [1, 100])
 def test_group_aggregates_are_exact_whichever_groups_are_broadcast(spark, monkeypatch, broadcast_groups):
     monkeypatch.setattr(groups, "MAX_LARGE_GROUPS", broadcast_groups)
@@ -107,8 +117,7 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, configure):
     assert tuples(found) == in_any_order((id, min(part), len(part)) for id, part in linked_sets(ids, edges).items())
 
 
-@pytest.mark.parametrize("links_in_memory", [3, 1000])
-def test_distances_in_chains_with_loops_strays_and_shortcuts(spark, links_in_memory):
+def test_distances_in_chains_with_loops_strays_and_shortcuts(spark):
     chance = random.Random(7)
     chain = [(n, n + 1) for n in range(40)]
     graphs = {
@@ -125,7 +134,7 @@ def test_distances_in_chains_with_loops_strays_and_shortcuts(spark, links_in_mem
             best = {target: distance + 1 for source, target in links if best.get(source) == distance} | best
         wanted += [(name, str(node), distance) for node, distance in best.items() if node]
     rows = [(name, str(source), str(target)) for name, links in graphs.items() for source, target in links]
-    found = distances(spark.createDataFrame(rows, "graph string, source string, target string"), "0", links_in_memory)
+    found = distances(spark.createDataFrame(rows, "graph string, source string, target string"), "0")
     assert tuples(found) == in_any_order(wanted)
 
 

@@ -19,6 +19,7 @@ from cursus.reports.catalogue import UnknownReport
 from cursus.session import build_session
 from cursus.sources.database import JDBC_SCHEME
 from cursus.sources.warehouse import REFUSED, Warehouse
+from cursus.streaming.runner import NotAStream
 
 EXIT_MISTAKEN_CALL = 2
 EXIT_REFUSED = 3
@@ -34,6 +35,7 @@ _OPTIONS = {
     "output": dict(required=True, help="warehouse folder to write to; may be the data folder itself"),
     "clock": dict(type=Clock.parse, metavar="TIME", help="ISO date or time to use as now (default: the real time)"),
     "cutoff": dict(type=date.fromisoformat, required=True, help="learn from what happened before this day"),
+    "fewest_uses": dict(type=int, help="rarer words are not kept, as they could point at their author (default: 5)"),
     "files_per_batch": dict(type=int, help="most Parquet files in one batch"),
     "interval": dict(help="keep running, with a batch this often, such as '1 minute'"),
     "name": dict(required=True, help="name of the report"),
@@ -42,7 +44,8 @@ _OPTIONS = {
     "note_min": dict(type=int, help="lowest rating (default: 1)"),
     "pause_at": dict(type=datetime.fromisoformat, help="time of arrival at which the first invocation stops"),
     "ranges": dict(type=_rating_range, nargs="+", metavar="LOW-HIGH", help="rating ranges"),
-    "refresh_id": dict(required=True, help="names this refresh; give it again to resume"),
+    "refresh_id": dict(help="names this refresh (default: the day and a digest of the landed files)"),
+    "requests_dir": dict(help="folder that holds privacy_requests.parquet (default: the data folder)"),
     "seed": dict(type=int, help="draws another sample"),
     "signed_from": dict(type=date.fromisoformat, help="first day of signature"),
     "signed_to": dict(type=date.fromisoformat, help="last day of signature"),
@@ -81,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     function, spark = commands()[given["command"]], build_session()
     try:
         result = function(spark, given["data_dir"], **{key: given[key] for key in _keywords(function) if key in given})
-    except (UnknownReport, FileNotFoundError, AnalysisException) as mistake:
+    except (UnknownReport, NotAStream, FileNotFoundError, AnalysisException) as mistake:
         if isinstance(mistake, AnalysisException) and mistake.getCondition() != "PATH_NOT_FOUND":
             raise
         logging.error("%s", mistake)

@@ -158,3 +158,15 @@ FEEDBACK_FILES = Table(
 CONTRACT_FILES = Table("contract_files", (_RUN_ID, *_DELIVERY), key=("run_id",))
 
 FEEDS = (SESSION_RESPONSES, TRAINEE_PAGES, FEEDBACK_FILES, CONTRACT_FILES)
+
+# What people asked about their own data. `kind` is meant to be `erase` or `export`.
+PRIVACY_REQUESTS = Table(
+    "privacy_requests",
+    (
+        Field("request_id", "bigint"),
+        Field("address", "string", nullable=True),
+        Field("kind", "string"),
+        Field("received_at", "timestamp_ntz"),
+    ),
+    key=("request_id",),
+)

@@ -13,9 +13,18 @@ from pyspark.sql import functions as F
 from cursus.clock import Clock
 from cursus.functions.domain import count_or_zero, session_is_active, siret
 from cursus.model import CLIENTS, SESSIONS, TRAINEES, Table
-from cursus.operators.constraints import orphans
+from cursus.operators.constraints import first_broken_rule, orphans
 from cursus.operators.groups import splittable_join, union_all, with_group_aggregates
-from cursus.plans.runs import accepted_records, is_loaded, merge_by_id, outcome, run_figures, stamped
+from cursus.plans.runs import (
+    AlsoPublish,
+    accepted_records,
+    is_loaded,
+    merge_by_id,
+    nothing_more,
+    outcome,
+    run_figures,
+    stamped,
+)
 from cursus.sources.feeds import PERSONAL_TRAINEE_FIELDS, session_entries, trainee_entries
 from cursus.sources.json_records import is_invalid_record
 from cursus.sources.scratch import side_by_side, stage, stage_all
@@ -51,6 +60,14 @@ class ApiRuns:
         trainees = trainee_entries(pages).drop("faults", *(() if keep_people else PERSONAL_TRAINEE_FIELDS))
         return cls.assess(*stage_all(session_entries(responses).drop("faults"), trainees), stored_sessions)
 
+    def refusing_unfit_sirets(self, stored_clients: DataFrame) -> ApiRuns:
+        """Also refuse the runs that would give a new client a company number that is too long or taken."""
+        unfit = new_client_numbers(self.sessions, stored_clients).select("client_id", "fault").dropna()
+        faults = splittable_join(self.accepted_sessions(), unfit, ["client_id"]).groupBy("run_id")
+        reasons = faults.agg(F.concat(F.lit("siret_"), F.max("fault")).alias("reason"))
+        outcomes = self.outcomes.join(reasons, "run_id", "left").withColumn("outcome", F.coalesce("reason", "outcome"))
+        return ApiRuns(self.sessions, self.trainees, stage(outcomes.drop("reason")))
+
     def accepted_sessions(self) -> DataFrame:
         """The session records of the loaded runs."""
         return accepted_records(self.sessions, self.outcomes)
@@ -92,15 +109,21 @@ def load_api(
     responses: DataFrame,
     pages: DataFrame,
     clock: Clock,
-    token: str | None = None,
     tables: Sequence[Table] = (TRAINEES, SESSIONS, CLIENTS),
+    check_sirets: bool = True,
+    also_publish: AlsoPublish = nothing_more,
 ) -> StepRecord:
-    """Apply the clean runs, publishing `tables` and the run log as one step."""
+    """Apply the clean runs, publishing `tables` and the run log as one step.
+
+    With `check_sirets`, a run is also refused if the company number of one of its new clients would not fit.
+    """
     figures = run_figures(
         clients_written="nb_clients", sessions_written="nb_sessions", trainees_written="nb_stagiaires"
     )
-    with warehouse.step(STEP, token) as step:
+    with warehouse.step(STEP) as step:
         runs = ApiRuns.from_files(responses, pages, warehouse.read(SESSIONS), keep_people=TRAINEES in tables)
+        if check_sirets:
+            runs = runs.refusing_unfit_sirets(warehouse.read(CLIENTS))
 
         def write(table: Table) -> None:
             records = stamped(runs.records_for(table, clock.today), clock)
@@ -111,6 +134,7 @@ def load_api(
             warehouse.spark,
             *(partial(write, table) for table in tables),
             lambda: step.write(RUN_LOG, runs.log(), **figures),
+            lambda: also_publish(step, runs.outcomes),
         )
     return warehouse.last_step
 
@@ -129,6 +153,22 @@ def mask_inactive_emails(trainee_records: DataFrame, session_records: DataFrame,
     return flagged.withColumn("email", F.when(F.col("active"), F.col("email"))).drop("active")
 
 
+def new_client_numbers(sessions: DataFrame, stored_clients: DataFrame) -> DataFrame:
+    """The clients that session entries would create, each with its derived company number.
+
+    `fault` is `too_long` or `taken` where a database would refuse that number, and otherwise null.
+    """
+    mentioned = sessions.groupBy("client_id").agg(F.min(F.when(F.col("valid"), F.col("run_id"))).alias("first_run_id"))
+    new_clients = orphans(stage(mentioned).dropna(), "client_id", stored_clients).withColumn(
+        "siret", siret("client_id")
+    )
+    holders = stored_clients.groupBy("siret").agg(F.min("id").alias("holder_id"))
+    rules = {"too_long": F.length("siret") > CLIENTS.max_length("siret"), "taken": F.isnotnull("holder_id")}
+    return new_clients.join(holders, "siret", "left").select(
+        "client_id", "first_run_id", "siret", first_broken_rule(rules).alias("fault"), "holder_id"
+    )
+
+
 def code_clashes(sessions: DataFrame, stored_sessions: DataFrame) -> DataFrame:
     """The valid session records whose code belongs to another id.
 

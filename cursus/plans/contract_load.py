@@ -9,7 +9,7 @@ from cursus.clock import Clock
 from cursus.model import CLIENTS, CONTRACTS, SESSIONS
 from cursus.operators.constraints import OrphanFinder, orphans
 from cursus.operators.groups import union_all
-from cursus.plans.runs import accepted_records, merge_by_id, outcome, run_figures, stamped
+from cursus.plans.runs import AlsoPublish, accepted_records, merge_by_id, nothing_more, outcome, run_figures, stamped
 from cursus.sources.feeds import contract_entries
 from cursus.sources.json_records import is_invalid_record
 from cursus.sources.scratch import stage
@@ -21,16 +21,19 @@ RUN_LOG = "contract_runs"
 CONTRACT_ORDER = ("run_id", "position")
 
 
-def load_contracts(warehouse: Warehouse, files: DataFrame, clock: Clock, token: str | None = None) -> StepRecord:
+def load_contracts(
+    warehouse: Warehouse, files: DataFrame, clock: Clock, also_publish: AlsoPublish = nothing_more
+) -> StepRecord:
     """Apply the clean files, publishing the table and the run log as one step. It creates no parent rows."""
     clients, sessions = warehouse.read_all(CLIENTS, SESSIONS)
-    with warehouse.step(STEP, token) as step:
+    with warehouse.step(STEP) as step:
         entries = stage(contract_entries(files).drop("faults"))
         figures = run_figures(records_written="nb_records")
         outcomes = step.write(RUN_LOG, assess_contract_runs(entries, clients, sessions), **figures)
         records = stamped(accepted_records(entries, outcomes), clock)
         portion = warehouse.around(CONTRACTS, records)
         step.replace(portion, merge_contracts(portion.rows, records))
+        also_publish(step, outcomes)
     return warehouse.last_step
 
 

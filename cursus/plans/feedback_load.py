@@ -10,6 +10,7 @@ voids its whole run. There are three ways to load, which differ in what happens
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from cursus.operators.constraints import OrphanFinder, orphans
 from cursus.operators.groups import union_all
 from cursus.operators.running import with_running_totals
 from cursus.operators.upsert import last_per_key, new_keys, upsert_by_key
-from cursus.plans.runs import accepted_records, is_loaded, outcome, run_figures, stamped
+from cursus.plans.runs import AlsoPublish, accepted_records, is_loaded, nothing_more, outcome, run_figures, stamped
 from cursus.privacy.retention import comment_due, email_due, treat
 from cursus.sources.feeds import feedback_entries
 from cursus.sources.scratch import side_by_side, stage
@@ -37,13 +38,16 @@ LEDGER = "feedback_ledger"
 FILE = ("run_id", "file_name")
 RECORD_ORDER = (*FILE, "record_no")
 UPDATED_COLUMNS = ("note_globale", "commentaire", "source_csv")
+PERSONAL_COLUMNS = ("stagiaire_email", "commentaire")
+REFUSALS = ("failed_transfer", "unknown_session", "long_email")
 
 
 @dataclass(frozen=True)
 class CsvRuns:
-    """The entries of some CSV runs, and per run its `outcome` and number of valid records."""
+    """The entries of some CSV runs, their `summaries` per file, and per run its `outcome` and valid records."""
 
     entries: DataFrame
+    summaries: DataFrame
     outcomes: DataFrame
 
     @classmethod
@@ -51,15 +55,8 @@ class CsvRuns:
         cls, files: DataFrame, entries: DataFrame, sessions: DataFrame, find_orphans: OrphanFinder = orphans
     ) -> CsvRuns:
         """Decide every run in `files` from its staged entries. A run without exports loads nothing."""
-        homeless = find_orphans(entries.where("valid"), "session_id", sessions)
-        findings = union_all(
-            files.select("run_id"),
-            entries.select("run_id", "valid", "long_email", (~F.col("readable")).alias("failed_transfer")),
-            homeless.select("run_id", F.lit(True).alias("unknown_session")),
-        )
-        refusals = {reason: F.bool_or(reason) for reason in ("failed_transfer", "unknown_session", "long_email")}
-        outcomes = findings.groupBy("run_id").agg(outcome(refusals), F.count_if("valid").alias("nb_valid"))
-        return cls(entries, stage(outcomes))
+        summaries = stage(_summarise(entries, find_orphans(entries.where("valid"), "session_id", sessions)))
+        return cls(entries, summaries, stage(_run_outcomes(files, summaries)))
 
     def accepted(self) -> DataFrame:
         """The valid records of the loaded runs."""
@@ -67,11 +64,7 @@ class CsvRuns:
 
     def file_log(self) -> DataFrame:
         """Per export: whether it is `loaded`, and its records read, skipped and valid."""
-        counts = self.entries.groupBy(*FILE).agg(
-            F.count("record_no").alias("nb_read"),
-            F.count("errors").alias("nb_skipped"),
-            F.count_if("valid").alias("nb_valid"),
-        )
+        counts = self.summaries.select(*FILE, "nb_read", "nb_skipped", "nb_valid")
         return counts.join(self.outcomes.select("run_id", is_loaded().alias("loaded")), "run_id")
 
     def insertions(self, stored: DataFrame) -> DataFrame:
@@ -93,11 +86,14 @@ class CsvRuns:
         )
 
 
-def load_feedbacks(warehouse: Warehouse, files: DataFrame, clock: Clock, token: str | None = None) -> StepRecord:
+def load_feedbacks(
+    warehouse: Warehouse, files: DataFrame, clock: Clock, also_publish: AlsoPublish = nothing_more
+) -> StepRecord:
     """Apply all clean runs, publishing the table, the rejects and the logs as one step."""
-    with warehouse.step(STEP, token) as step:
+    with warehouse.step(STEP) as step:
         runs, records = _prepare(warehouse, files, feedback_entries(files), clock)
         side_by_side(warehouse.spark, lambda: _upsert(step, records), lambda: _write_logs(step, runs))
+        also_publish(step, runs.outcomes)
     return warehouse.last_step
 
 
@@ -122,14 +118,14 @@ def load_new_runs(warehouse: Warehouse, files: DataFrame, clock: Clock) -> StepR
     return warehouse.last_step
 
 
-def load_with_retention(warehouse: Warehouse, files: DataFrame, clock: Clock, token: str | None = None) -> StepRecord:
+def load_with_retention(warehouse: Warehouse, files: DataFrame, clock: Clock) -> StepRecord:
     """A load that is safe to repeat.
 
     Retention is applied to the table and to the records before anything is written, even to scratch space.
     An old export then matches its pseudonymised rows instead of restoring what was removed.
     """
     today = clock.today
-    with warehouse.step(STEP, token) as step:
+    with warehouse.step(STEP) as step:
         runs, records = _prepare(warehouse, files, treat(feedback_entries(files), today), clock)
         overdue = warehouse.read(FEEDBACKS).where(comment_due(today) | email_due(today))
         portion = warehouse.around(FEEDBACKS, union_all(overdue, records))
@@ -160,11 +156,8 @@ def with_ids(records: DataFrame, after: int) -> DataFrame:
     same ids. Records that add no row leave gaps.
     """
     order = ["loaded_at", *FILE]
-    files = records.groupBy(*order).agg(F.coalesce(F.max("record_no"), F.lit(0)).alias("span"))
-    offset = (F.col("reserved") - F.col("span") + after - 1).alias("offset")
-    offsets = stage(with_running_totals(files, [], order, reserved="span").select(*FILE, offset))
-    numbered = records.join(offsets, list(FILE))
-    return numbered.withColumn("id", F.col("offset") + F.col("record_no")).drop("offset")
+    files = records.groupBy(*order).agg((F.max("record_no") - 1).alias("nb_read"))
+    return _numbered(records, _id_offsets(files, order, after))
 
 
 def merge_feedbacks(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -191,13 +184,43 @@ def without_known_anonymous(records: DataFrame, stored: DataFrame) -> DataFrame:
 def _prepare(warehouse: Warehouse, files: DataFrame, entries: DataFrame, clock: Clock) -> tuple[CsvRuns, DataFrame]:
     """The assessed runs, and their accepted records stamped and numbered. Neither task waits for the other."""
     stored, sessions = warehouse.read_all(FEEDBACKS, SESSIONS)
+    # An invalid record has no sure date by which retention could treat it, and only its place is reported.
+    entries = entries.withColumns({name: F.when(F.col("valid"), F.col(name)) for name in PERSONAL_COLUMNS})
     staged, last_id = side_by_side(warehouse.spark, lambda: stage(entries), lambda: highest_id(stored))
-    runs, numbered = side_by_side(
-        warehouse.spark,
-        lambda: CsvRuns.assess(files, staged, sessions),
-        lambda: with_ids(stamped(staged, clock), last_id),
+    summaries = stage(_summarise(staged, orphans(staged.where("valid"), "session_id", sessions)))
+    outcomes, offsets = side_by_side(
+        warehouse.spark, lambda: stage(_run_outcomes(files, summaries)), lambda: _id_offsets(summaries, FILE, last_id)
+    )
+    return CsvRuns(staged, summaries, outcomes), accepted_records(_numbered(stamped(staged, clock), offsets), outcomes)
+
+
+def _summarise(entries: DataFrame, homeless: DataFrame) -> DataFrame:
+    """Per export: its counts, and whether it holds each reason to refuse its run."""
+    findings = union_all(
+        entries.select(*FILE, "record_no", "errors", "valid", "long_email", F.expr("NOT readable AS failed_transfer")),
+        homeless.select(*FILE, F.lit(True).alias("unknown_session")),
+    )
+    return findings.groupBy(*FILE).agg(
+        F.count("record_no").alias("nb_read"),
+        F.count("errors").alias("nb_skipped"),
+        F.count_if("valid").alias("nb_valid"),
+        *(F.bool_or(reason).alias(reason) for reason in REFUSALS),
     )
-    return runs, accepted_records(numbered, runs.outcomes)
+
+
+def _run_outcomes(files: DataFrame, summaries: DataFrame) -> DataFrame:
+    runs = union_all(files.select("run_id", F.lit(0).alias("nb_valid")), summaries).groupBy("run_id")
+    return runs.agg(outcome({reason: F.bool_or(reason) for reason in REFUSALS}), F.sum("nb_valid").alias("nb_valid"))
+
+
+def _id_offsets(files: DataFrame, order: Sequence[str], after: int) -> DataFrame:
+    offset = (F.col("reserved") - F.col("nb_read") + after - 1).alias("offset")
+    reserved = with_running_totals(files.select(*order, "nb_read"), [], order, reserved="nb_read")
+    return stage(reserved.select(*FILE, offset))
+
+
+def _numbered(records: DataFrame, offsets: DataFrame) -> DataFrame:
+    return records.join(offsets, list(FILE)).withColumn("id", F.col("offset") + F.col("record_no")).drop("offset")
 
 
 def _upsert(step: Step, records: DataFrame) -> None:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from cursus.clock import Clock
 from cursus.model import FEEDS, STORED_TABLES
+from cursus.operators.groups import splittable_join, union_all
 from cursus.plans import api_load, contract_load, feedback_load, retention
+from cursus.plans.runs import is_loaded
 from cursus.sources.landing import read_landed
-from cursus.sources.warehouse import Warehouse
-
-SET_UP = "set-up"
+from cursus.sources.warehouse import Step, Warehouse
 
 
 def create_tables(warehouse: Warehouse) -> None:
@@ -20,19 +25,33 @@ def create_tables(warehouse: Warehouse) -> None:
                 step.create(table)
 
 
-def refresh(warehouse: Warehouse, landing_dir: str, clock: Clock, refresh_id: str = "refresh") -> None:
+def refresh(warehouse: Warehouse, landing_dir: str, clock: Clock, refresh_id: str | None = None) -> None:
     """Load sessions, then feedback and contracts, which point at them, then apply retention.
 
-    Steps already published under `refresh_id` are skipped, so a restart adds no anonymous feedback twice.
-    Give each refresh of one warehouse its own id. A refused retention step leaves the loads in place.
+    Each load publishes what it took in a ledger. Later refreshes take only the rest: new runs, exports that came
+    late for their run, and refused runs, which may be clean by now. These take effect over whatever was loaded before.
+
+    Steps already published under `refresh_id` are skipped, so a restart ends as the first try would have. By default
+    the id stands for the landed files and the day. A refused retention step leaves the loads in place.
     """
-    responses, pages, exports, contract_files = (read_landed(warehouse.spark, landing_dir, feed) for feed in FEEDS)
-    if not warehouse.finished(api_load.STEP, refresh_id):
-        api_load.load_api(warehouse, responses, pages, clock, refresh_id)
-    if not warehouse.finished(feedback_load.STEP, refresh_id):
-        feedback_load.load_feedbacks(warehouse, exports, clock, refresh_id)
-    if not warehouse.finished(contract_load.STEP, refresh_id):
-        contract_load.load_contracts(warehouse, contract_files, clock, refresh_id)
+    responses, pages, exports, contracts = landed = [read_landed(warehouse.spark, landing_dir, feed) for feed in FEEDS]
+    refresh_id = refresh_id or f"{clock.today}:{_digest(landed)}"
+
+    def take_new(name: str, load: Callable, key: list[str], *feeds: DataFrame) -> None:
+        def note_taken(step: Step, outcomes: DataFrame) -> None:
+            step.append(ledger, feeds[0].select(*key).distinct().join(outcomes.where(is_loaded()), "run_id", "semi"))
+            step.tokens[name] = refresh_id
+
+        if warehouse.finished(name, refresh_id):
+            return
+        ledger = f"{name}_taken"
+        if warehouse.exists(ledger):
+            feeds = [splittable_join(files, warehouse.read(ledger), key, "left_anti") for files in feeds]
+        load(warehouse, *feeds, clock, also_publish=note_taken)
+
+    take_new(api_load.STEP, api_load.load_api, ["run_id"], responses, pages)
+    take_new(feedback_load.STEP, feedback_load.load_feedbacks, ["run_id", "file_name"], exports)
+    take_new(contract_load.STEP, contract_load.load_contracts, ["run_id"], contracts)
     if not warehouse.finished(retention.STEP, refresh_id):
         retention.enforce_retention(warehouse, clock, refresh_id)
 
@@ -40,4 +59,10 @@ def refresh(warehouse: Warehouse, landing_dir: str, clock: Clock, refresh_id: st
 def set_up(warehouse: Warehouse, landing_dir: str, clock: Clock) -> None:
     """Build a warehouse from landed files alone."""
     create_tables(warehouse)
-    refresh(warehouse, landing_dir, clock, SET_UP)
+    refresh(warehouse, landing_dir, clock)
+
+
+def _digest(landed: list[DataFrame]) -> str:
+    """Stands for which files have landed, in whatever order and however often."""
+    files = (rows.select(F.xxhash64(F.lit(feed.name), *feed.key).alias("file")) for feed, rows in zip(FEEDS, landed))
+    return union_all(*files).distinct().agg(F.hex(F.bit_xor("file"))).first()[0] or "none"

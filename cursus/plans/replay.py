@@ -24,7 +24,7 @@ from cursus.plans import api_load
 from cursus.plans.api_load import SESSION_ORDER, ApiRuns
 from cursus.plans.contract_load import assess_contract_runs, merge_contracts
 from cursus.plans.feedback_load import CsvRuns, highest_id, merge_feedbacks, with_ids
-from cursus.plans.runs import accepted_records
+from cursus.plans.runs import accepted_records, is_loaded, outcome
 from cursus.privacy.retention import EMAIL_DAYS, older_than, treat
 from cursus.sources import feeds
 from cursus.sources.landing import read_landed
@@ -53,7 +53,7 @@ def replay(start: Warehouse, warehouse: Warehouse, as_of: date) -> StepRecord:
             feeds.feedback_entries(exports.join(csv_days, "run_id")),
             feeds.contract_entries(arrays.join(contract_days, "run_id")).drop("faults"),
         )
-        api_runs = _assess_api_runs(sessions, trainees, api_days, start.read(SESSIONS))
+        api_runs = _assess_api_runs(sessions, trainees, api_days, *start.read_all(SESSIONS, CLIENTS))
         known_clients, known_sessions = stage_all(
             _known_since(start.read(CLIENTS), api_runs.accepted_sessions(), "client_id"),
             _known_since(start.read(SESSIONS), api_runs.accepted_sessions(), "id"),
@@ -115,11 +115,14 @@ def _log_lines(loader: str, outcomes: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def _assess_api_runs(sessions: DataFrame, trainees: DataFrame, days: DataFrame, stored: DataFrame) -> ApiRuns:
+def _assess_api_runs(
+    sessions: DataFrame, trainees: DataFrame, days: DataFrame, stored: DataFrame, clients: DataFrame
+) -> ApiRuns:
     """Assess every run against the sessions stored on the morning of its day.
 
-    Those depend on which earlier runs were loaded, so all runs are assessed again until no outcome changes.
-    Each pass settles at least one more day, and usually all of them.
+    What a run's own files decide is settled once. Only code clashes and unknown sessions depend on which earlier runs
+    were loaded, so only these are looked for again, until no outcome changes. Each pass settles at least one more
+    day, and usually all of them.
     """
     records = sessions.where("valid")
     first_claims = records.groupBy("code", "loaded_at").agg(F.min_by("id", F.struct(*SESSION_ORDER)).alias("first_id"))
@@ -127,13 +130,23 @@ def _assess_api_runs(sessions: DataFrame, trainees: DataFrame, days: DataFrame,
     claims, borrowed = stage_all(
         first_claims, api_load.sessions_outside_run(trainees, sessions).join(day_before, "run_id")
     )
-    runs = ApiRuns.assess(sessions, trainees, stored)
+    alone = ApiRuns(sessions, trainees, api_load.run_outcomes(sessions, trainees, records.limit(0), borrowed.limit(0)))
+    runs = alone = alone.refusing_unfit_sirets(clients)
+    uses = records.select("code", "id").union(stored.select("code", "id"))
+    ids_per_code = uses.groupBy("code").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    contested = stage(records.join(ids_per_code.where("low != high"), "code", "left_semi"))
+    claims = claims.join(contested, "code", "left_semi")
+    refusals = {"code_clash": F.col("clash"), "unknown_session": F.col("homeless_page") <= F.col("final_page")}
     while True:
         listed = runs.accepted_sessions()
         owners, known = stage_all(_code_owners(claims, stored, listed), _known_since(stored, listed, "id"))
-        clashes = records.join(owners, ["code", "loaded_at"]).where("id != owner_id")
-        homeless = _orphans_on_their_day(borrowed, "session_id", known)
-        outcomes = stage(api_load.run_outcomes(sessions, trainees, clashes, homeless))
+        findings = union_all(
+            contested.join(owners, ["code", "loaded_at"]).where("id != owner_id").selectExpr("run_id", "true AS clash"),
+            _orphans_on_their_day(borrowed, "session_id", known).select("run_id", "page_no"),
+        )
+        found = findings.groupBy("run_id").agg(F.max("clash").alias("clash"), F.min("page_no").alias("homeless_page"))
+        decided = F.when(is_loaded(), outcome(refusals)).otherwise(F.col("outcome")).alias("outcome")
+        outcomes = stage(alone.outcomes.join(found, "run_id", "left").select("run_id", decided, "final_page"))
         if outcomes.exceptAll(runs.outcomes).isEmpty():
             return runs
         runs = ApiRuns(sessions, trainees, outcomes)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cursus.clock import Clock
-from cursus.functions.domain import is_address, session_is_active
+from cursus.functions.domain import is_address
 from cursus.model import CONTRACTS, FEEDBACKS, SESSIONS, TRAINEES
 from cursus.operators.groups import union_all
 from cursus.privacy import comments, retention
@@ -18,6 +19,11 @@ from cursus.sources.warehouse import REFUSED, Portion, Step, StepRecord, Warehou
 STEP = "retention"
 COLLISIONS = "retention_collisions"
 DELETION_LOG = "deletion_log"
+REASONS = "comment_reasons"
+
+# Tokens that hold the day as of which each rule was last applied.
+COMMENTS_PURGED = "comments_purged_as_of"
+EMAILS_HIDDEN = "emails_pseudonymised_as_of"
 
 EXPIRY_YEARS = 5
 
@@ -36,6 +42,7 @@ def enforce_retention(warehouse: Warehouse, clock: Clock, token: str | None = No
             step.outcome = REFUSED
         else:
             _write_scrubbed(step, due, purge, hide)
+            _note_applied(step, clock, COMMENTS_PURGED, EMAILS_HIDDEN)
     return warehouse.last_step
 
 
@@ -45,6 +52,7 @@ def repair_and_enforce_retention(warehouse: Warehouse, clock: Clock) -> StepReco
     due = warehouse.around(FEEDBACKS, warehouse.read(FEEDBACKS).where(purge | hide))
     with warehouse.step("repair_retention") as step:
         _write_scrubbed(step, replace(due, rows=retention.without_collisions(due.rows, clock.today)), purge, hide)
+        _note_applied(step, clock, COMMENTS_PURGED, EMAILS_HIDDEN)
     return warehouse.last_step
 
 
@@ -54,9 +62,17 @@ def purge_old_comments(warehouse: Warehouse, clock: Clock) -> StepRecord:
     due = warehouse.around(FEEDBACKS, warehouse.read(FEEDBACKS).where(purge))
     with warehouse.step("purge_comments") as step:
         _write_scrubbed(step, due, purge, F.lit(False))
+        _note_applied(step, clock, COMMENTS_PURGED)
     return warehouse.last_step
 
 
+def as_last_treated(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Treat incoming records as the stored rows last were, so that they match those rows and restore nothing."""
+    rules = ((retention.comment_due, COMMENTS_PURGED), (retention.email_due, EMAILS_HIDDEN))
+    due = (rule(date.fromisoformat(day)) if (day := warehouse.token(name)) else F.lit(False) for rule, name in rules)
+    return retention.scrub(records, *due)
+
+
 def enforce_retention_by_session_end(warehouse: Warehouse, clock: Clock) -> DataFrame:
     """Treat the feedback of long-ended sessions, whenever it was entered. Returns all rows with `due`."""
     feedbacks = retention.with_session_overdue(*warehouse.read_all(FEEDBACKS, SESSIONS), clock.today)
@@ -67,21 +83,18 @@ def enforce_retention_by_session_end(warehouse: Warehouse, clock: Clock) -> Data
 
 def purge_identifying(warehouse: Warehouse, clock: Clock) -> DataFrame:
     """Purge only the old comments that point at a person. Returns the commented rows with their `reason`."""
-    feedbacks = comments.with_identifying_reason(*warehouse.read_all(FEEDBACKS, TRAINEES))
     purge = F.isnotnull("reason") & retention.comment_due(clock.today)
     per_reason = {reason: F.count_if(F.col("reason") == reason) for reason in (comments.MANAGER, comments.FIRST_NAME)}
     with warehouse.step("purge_identifying_comments") as step:
-        treated = _write_scrubbed(step, Portion(FEEDBACKS, feedbacks), purge, F.lit(False), **per_reason)
-    return treated.where(F.isnotnull("commentaire") | F.col("purged"))
+        feedbacks = comments.with_identifying_reason(*warehouse.read_all(FEEDBACKS, TRAINEES))
+        reasons = step.write(REASONS, feedbacks.dropna(subset="commentaire").select("id", "reason"), **per_reason)
+        _write_scrubbed(step, Portion(FEEDBACKS, feedbacks), purge, F.lit(False))
+    return reasons.join(warehouse.read(FEEDBACKS), "id")
 
 
 def erase_stale_emails(warehouse: Warehouse, clock: Clock) -> DataFrame:
     """Null the email of every trainee whose session is over or unknown. Returns all rows with `erased`."""
-    trainees, sessions = warehouse.read_all(TRAINEES, SESSIONS)
-    active = sessions.where(session_is_active(clock.today)).selectExpr("id AS session_id", "true AS active")
-    treated = trainees.join(active, "session_id", "left").withColumns(
-        {"erased": F.isnull("active") & F.isnotnull("email"), "email": F.when(F.col("active"), F.col("email"))}
-    )
+    treated = retention.without_stale_emails(*warehouse.read_all(TRAINEES, SESSIONS), clock.today)
     with warehouse.step("erase_stale_emails") as step:
         step.write(TRAINEES, treated, emails_erased=F.count_if("erased"))
     return treated
@@ -105,6 +118,10 @@ def expire_sessions(warehouse: Warehouse, clock: Clock) -> DataFrame:
         return step.write(DELETION_LOG, union_all(*deleted), rows_deleted=F.count("*"))
 
 
+def _note_applied(step: Step, clock: Clock, *rules: str) -> None:
+    step.tokens |= {rule: max(str(clock.today), step.warehouse.token(rule) or "") for rule in rules}
+
+
 def _write_scrubbed(step: Step, portion: Portion, purge: Column, hide: Column, **figures: Column) -> DataFrame:
     marked = portion.rows.withColumns({"purged": purge, "hidden": hide})
     treated = retention.scrub(marked, F.col("purged"), F.col("hidden"))

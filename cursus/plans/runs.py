@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,17 @@ from cursus.model import Table
 from cursus.operators.constraints import first_broken_rule
 from cursus.operators.groups import splittable_join
 from cursus.operators.upsert import last_per_key, upsert_by_id
+from cursus.sources.warehouse import Step
 
 LOADED = "loaded"
 
+# Called inside a load's step with the outcomes of its runs, to publish something together with the load.
+AlsoPublish = Callable[[Step, DataFrame], None]
+
+
+def nothing_more(step: Step, outcomes: DataFrame) -> None:
+    """The `AlsoPublish` of a load that runs on its own."""
+
 
 def outcome(refusals: Mapping[str, Column]) -> Column:
     """The first reason for refusal that applies, or `loaded`."""

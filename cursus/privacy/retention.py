@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cursus.functions.domain import author, count_or_zero, is_address, may_be_pseudonym, pseudonym
+from cursus.functions.domain import author, count_or_zero, is_address, may_be_pseudonym, pseudonym, session_is_active
 from cursus.model import FEEDBACK_KEY
 from cursus.operators.groups import union_all
 from cursus.sources.scratch import stage
@@ -52,10 +52,14 @@ def collisions(feedbacks: DataFrame, today: date, **extras: Column) -> DataFrame
 
     They arise when an old export is loaded again after its rows were pseudonymised. A key has its `nb_due`
     clear rows, the lowest id of each kind of row, and any extra aggregates over all its rows.
+
+    Only days with a due email are looked at, which in a nightly job is one. The calendar bounds that list.
     """
     clear = is_address("stagiaire_email")
+    due_days = feedbacks.where(email_due(today)).select("date_saisie").distinct()
     return (
         feedbacks.where(older_than(EMAIL_DAYS, today) & (clear | may_be_pseudonym("stagiaire_email")))
+        .join(F.broadcast(due_days), "date_saisie", "left_semi")
         .groupBy("session_id", "date_saisie", author().alias("author"))
         .agg(
             F.count_if(clear).alias("nb_due"),
@@ -105,6 +109,14 @@ def with_session_overdue(feedbacks: DataFrame, sessions: DataFrame, today: date)
     return feedbacks.join(ended, "session_id", "left").fillna({"due": False})
 
 
+def without_stale_emails(trainees: DataFrame, sessions: DataFrame, today: date) -> DataFrame:
+    """Null the email of every trainee whose session is over or unknown, and add whether one was `erased`."""
+    active = sessions.where(session_is_active(today)).selectExpr("id AS session_id", "true AS active")
+    return trainees.join(active, "session_id", "left").withColumns(
+        {"erased": F.isnull("active") & F.isnotnull("email"), "email": F.when(F.col("active"), F.col("email"))}
+    )
+
+
 def reload_conflicts(records: DataFrame, feedbacks: DataFrame, today: date) -> DataFrame:
     """Per stored feedback, the incoming records that would bring back its clear `email` or purged `comment`."""
     by_email = records.where(is_address("stagiaire_email")).withColumn("stagiaire_email", pseudonym("stagiaire_email"))

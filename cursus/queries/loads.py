@@ -35,16 +35,22 @@ from cursus.sources.warehouse import Warehouse
 def ingest_sessions(
     spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
 ) -> DataFrame:
-    """Load the clean API runs into clients, sessions and trainees as one unit; return the sessions."""
+    """Load the clean API runs into clients, sessions and trainees as one unit; return the sessions.
+
+    No session is held back for its client's company number. `ingest_stagiaires` is the same load with that check.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output)
-    load_api(warehouse, *read_api_files(spark, data_dir), clock)
+    load_api(warehouse, *read_api_files(spark, data_dir), clock, check_sirets=False)
     return warehouse.read(SESSIONS)
 
 
 def ingest_clients(
     spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
 ) -> DataFrame:
-    """Load only the clients that the clean API runs mention; return the clients."""
+    """Load only the clients that the clean API runs mention; return the clients.
+
+    A run is refused if a new client's company number would be too long or already taken.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output)
     load_api(warehouse, *read_api_files(spark, data_dir), clock, tables=[CLIENTS])
     return warehouse.read(CLIENTS)
@@ -53,9 +59,12 @@ def ingest_clients(
 def ingest_stagiaires(
     spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
 ) -> DataFrame:
-    """Load only the trainees of the clean API runs, without emails of inactive sessions; return the trainees."""
+    """Load the API runs that `ingest_clients` accepts into all three of their tables; return the trainees.
+
+    Trainees of inactive sessions have no email.
+    """
     warehouse = Warehouse.for_job(spark, data_dir, output)
-    load_api(warehouse, *read_api_files(spark, data_dir), clock, tables=[TRAINEES])
+    load_api(warehouse, *read_api_files(spark, data_dir), clock)
     return warehouse.read(TRAINEES)
 
 
@@ -145,11 +154,12 @@ def full_refresh(
     *,
     output: str | None = None,
     clock: Clock = SNAPSHOT,
-    refresh_id: str = "refresh",
+    refresh_id: str | None = None,
 ) -> DataFrame:
     """Run the three loads and retention over the stored tables; return what each session then holds.
 
-    Running it again with the same `output` and `refresh_id` resumes after the last finished step.
+    Schedule it with the same `output`: each call loads only what no earlier one has, and resumes a stopped one. A new
+    `refresh_id` makes it try refused runs again although neither the day nor the landed files have changed.
     """
     warehouse = Warehouse.for_job(spark, data_dir, output)
     refresh.refresh(warehouse, data_dir, clock, refresh_id)

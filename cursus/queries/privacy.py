@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cursus.clock import SNAPSHOT, Clock
-from cursus.model import FEEDBACK_FILES, FEEDBACKS, SESSIONS, TRAINEE_PAGES, TRAINEES
-from cursus.plans import retention
+from cursus.model import FEEDBACK_FILES, FEEDBACKS, PRIVACY_REQUESTS, SESSIONS, TRAINEE_PAGES, TRAINEES
+from cursus.plans import expiry, redaction, requests, retention
 from cursus.plans.feedback_load import CsvRuns
 from cursus.privacy import minimisation, people
 from cursus.privacy.retention import due_by_month, reload_conflicts
@@ -112,3 +112,30 @@ def personal_data_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def trainee_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrolments grouped into persons across changes of name, address and employer."""
     return people.identity_groups(*read_tables(spark, data_dir, TRAINEES, SESSIONS))
+
+
+def erase_data_subject(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, requests_dir: str | None = None
+) -> DataFrame:
+    """Serve privacy requests: erase or export all that is stored about each person; return the rows covered.
+
+    The requests are `privacy_requests.parquet` in `requests_dir`, by default the data folder.
+    """
+    [asked] = read_tables(spark, requests_dir or data_dir, PRIVACY_REQUESTS)
+    return requests.serve_requests(Warehouse.for_job(spark, data_dir, output), asked)
+
+
+def redact_landing_files(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, clock: Clock = SNAPSHOT
+) -> DataFrame:
+    """Write loadable copies of the trainee pages and exports, without forbidden or overdue values; count per copy."""
+    warehouse = Warehouse.for_job(spark, data_dir, output)
+    if not warehouse.base:
+        raise ValueError("The redacted copies need a folder of their own")
+    exports = read_landed(spark, data_dir, FEEDBACK_FILES)
+    return redaction.redact(warehouse, *read_api_files(spark, data_dir), exports, clock.today)
+
+
+def list_expired_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folders of a job's output that no current table needs, and that may still hold what retention removed."""
+    return spark.createDataFrame(expiry.expired_versions(Warehouse(spark, data_dir)), expiry.EXPIRED)

@@ -19,7 +19,7 @@ from cursus.model import (
 )
 from cursus.operators.similarity import pairs_within_one_edit
 from cursus.plans import feedback_load
-from cursus.plans.api_load import ApiRuns, code_clashes
+from cursus.plans.api_load import ApiRuns, code_clashes, new_client_numbers
 from cursus.plans.contract_load import assess_contract_runs
 from cursus.plans.runs import accepted_records
 from cursus.quality import audit, cursors, history, incoming
@@ -109,7 +109,7 @@ def check_session_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_client_sirets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company number that each new client would get, and whether it is too long or already taken."""
     entries = feeds.session_entries(read_landed(spark, data_dir, SESSION_RESPONSES))
-    return incoming.new_client_numbers(entries, *read_tables(spark, data_dir, CLIENTS))
+    return new_client_numbers(entries, *read_tables(spark, data_dir, CLIENTS))
 
 
 def follow_cursor_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,9 +112,11 @@ def daily_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.calendar(*read_tables(spark, data_dir, SESSIONS, TRAINEES))
 
 
-def trainee_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses enrolled in sessions whose dates overlap."""
-    return sessions.double_bookings(*read_tables(spark, data_dir, TRAINEES, SESSIONS))
+def trainee_double_bookings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Write the addresses enrolled in sessions whose dates overlap."""
+    with single_step(spark, data_dir, output, "find_double_bookings") as step:
+        bookings = sessions.double_bookings(*read_tables(spark, data_dir, TRAINEES, SESSIONS))
+        return step.write("double_bookings", bookings)
 
 
 def feedback_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 Called again with the same `output`, a job takes only what has arrived since. With an `interval` such as
 `"1 minute"` it keeps running. `files_per_batch` limits how many Parquet files one batch takes.
+New rows are stamped with `clock`, or with the time of their batch if the job keeps running.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cursus.clock import SNAPSHOT, Clock
 from cursus.model import CONTRACT_FILES, FEEDBACK_FILES, FEEDBACKS, SESSION_RESPONSES, TRAINEE_PAGES
 from cursus.sources.warehouse import Warehouse
 from cursus.streaming import loads, monitors
@@ -19,12 +21,13 @@ def stream_ingest_feedbacks(
     data_dir: str,
     *,
     output: str | None = None,
+    clock: Clock = SNAPSHOT,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Load feedback exports as they land, setting bad records aside; return the feedbacks."""
     files = read_stream(spark, data_dir, FEEDBACK_FILES, files_per_batch)
-    return loads.follow_feedback_files(Warehouse.for_job(spark, data_dir, output), files, interval)
+    return loads.follow_feedback_files(Warehouse.for_job(spark, data_dir, output), files, clock, interval)
 
 
 def stream_load_contrats(
@@ -32,12 +35,13 @@ def stream_load_contrats(
     data_dir: str,
     *,
     output: str | None = None,
+    clock: Clock = SNAPSHOT,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Load contract files that may arrive late or twice; return the contracts."""
     files = read_stream(spark, data_dir, CONTRACT_FILES, files_per_batch)
-    return loads.follow_contract_files(Warehouse.for_job(spark, data_dir, output), files, interval)
+    return loads.follow_contract_files(Warehouse.for_job(spark, data_dir, output), files, clock, interval)
 
 
 def stream_session_headcounts(

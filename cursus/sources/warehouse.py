@@ -64,7 +64,10 @@ class Portion:
 
 
 class Warehouse:
-    """The tables under `root`. Those that no step has written come from `base`, if there is one."""
+    """The tables under `root`. Those that no step has written come from `base`, if there is one.
+
+    `own_folders` are those of the steps begun through this object, published or not.
+    """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
@@ -73,6 +76,7 @@ class Warehouse:
         self.last_step = self._read_record(nb_steps) if nb_steps else StepRecord()
         base = self.last_step.base if nb_steps else base and filesystem.qualified(spark, base)
         self.base = Warehouse(spark, base) if base and base != self.root else None
+        self.own_folders: list[str] = []
 
     @classmethod
     def for_job(cls, spark: SparkSession, data_dir: str | None, output: str | None) -> Warehouse:
@@ -119,14 +123,9 @@ class Warehouse:
         """All published steps, oldest first."""
         return [self._read_record(number) for number in range(1, self.last_step.number + 1)]
 
-    def superseded_paths(self) -> list[str]:
-        """Earlier table versions. They still hold what retention removed, so operators must expire them."""
-
-        def paths_after(step: StepRecord) -> set[str]:
-            return {path for written in step.tables.values() for path in written.parts.values()}
-
-        earlier = set().union(*map(paths_after, self.history())) - paths_after(self.last_step)
-        return sorted(path for path in earlier if path.startswith(f"{self.root}/"))
+    def token(self, name: str) -> str | None:
+        """The value that a step last published under this name, here or in the base."""
+        return self.last_step.tokens.get(name) or (self.base and self.base.token(name))
 
     def finished(self, name: str, token: str) -> bool:
         """Whether the step was last published with this token. Restarts use it to skip finished work."""
@@ -139,6 +138,7 @@ class Warehouse:
         Tables staged inside the block are removed when it ends.
         """
         step = Step(self, name)
+        self.own_folders.append(step.folder)
         with scratch.job_scope(self.spark):
             yield step
         record = StepRecord(
@@ -148,7 +148,7 @@ class Warehouse:
             figures=step.figures,
             base=self.base and self.base.root,
             tables=self.last_step.tables | step.tables,
-            tokens=self.last_step.tokens | ({} if token is None else {name: token}),
+            tokens=self.last_step.tokens | step.tokens | ({} if token is None else {name: token}),
         )
         filesystem.create_text(self.spark, self._record_path(step.number), json.dumps(asdict(record), indent=1))
         self.last_step = record
@@ -197,6 +197,7 @@ class Step:
         self.outcome = DONE
         self.figures: dict = {}
         self.tables: dict[str, Written] = {}
+        self.tokens: dict[str, str] = {}
 
     def create(self, table: Table | str, layout: Layout = Layout()) -> None:
         """Start a table afresh, empty and with this layout."""

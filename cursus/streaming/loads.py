@@ -1,7 +1,8 @@
 """Continuous loads.
 
-Each loaded row remembers the record that last set it, as its `version`. A file that arrives late therefore
-never overrides a newer one, and the result does not depend on the order of arrival.
+They write to the stored tables, so reports and retention see streamed rows like any others. A side table remembers
+the record that last set each key, as its `version`. A file that arrives late therefore never overrides a newer one,
+and the result does not depend on the order of arrival.
 """
 
 from __future__ import annotations
@@ -11,14 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cursus.clock import Clock
 from cursus.model import CLIENTS, CONTRACTS, FEEDBACK_KEY, FEEDBACKS, SESSIONS, TRAINEES
 from cursus.operators.constraints import first_broken_rule, orphans
 from cursus.operators.groups import splittable_join, union_all
-from cursus.operators.upsert import last_per_key, upsert_by_id, upsert_by_key
+from cursus.operators.upsert import last_per_key, upsert_by_id
 from cursus.plans.api_load import TRAINEE_ORDER
-from cursus.plans.contract_load import CONTRACT_ORDER, assess_contract_runs
-from cursus.plans.feedback_load import RECORD_ORDER, UPDATED_COLUMNS
-from cursus.plans.runs import accepted_records, business_columns, is_loaded
+from cursus.plans.contract_load import CONTRACT_ORDER, assess_contract_runs, merge_contracts
+from cursus.plans.feedback_load import RECORD_ORDER, highest_id, merge_feedbacks, with_ids
+from cursus.plans.retention import as_last_treated
+from cursus.plans.runs import accepted_records, is_loaded, stamped
 from cursus.sources.feeds import contract_entries, feedback_entries, session_entries, trainee_entries
 from cursus.sources.layout import by_month, by_range
 from cursus.sources.scratch import side_by_side, stage
@@ -29,7 +32,10 @@ from cursus.streaming.runner import follow
 FEEDBACK_QUARANTINE = "feedback_quarantine"
 CONTRACT_QUARANTINE = "contract_quarantine"
 VERSION = "version"
+HIGHEST_ID_BEFORE = "highest_feedback_id_before_stream"
 
+_FEEDBACK_VERSION = "date_saisie date, digest string, version struct<run_id: bigint, file_name: string, record_no: int>"
+_CONTRACT_VERSION = "id bigint, version struct<run_id: bigint, position: int>"
 _SEEN_SESSION = "session_id bigint, session_seen_at timestamp_ntz"
 _HELD_CONTRACT = (
     "run_id bigint, position int, contract_id bigint, session_id bigint, "
@@ -37,44 +43,57 @@ _HELD_CONTRACT = (
 )
 
 
-def follow_feedback_files(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> DataFrame:
-    """Keep `live_feedbacks` current. No run is refused: what cannot be applied goes to a quarantine."""
-    entries = feedback_entries(files)
-    stored = warehouse.read(FEEDBACKS).withColumnRenamed("id", "stored_id").drop("created_at")
-    table = LiveTable(warehouse, "live_feedbacks", by_month("date_saisie"), _unversioned(stored, entries, RECORD_ORDER))
+def follow_feedback_files(
+    warehouse: Warehouse, files: DataFrame, clock: Clock, interval: str | None = None
+) -> DataFrame:
+    """Keep the feedbacks current. No run is refused: what cannot be applied goes to a quarantine.
+
+    Records are treated as retention last treated the table. Returns the table, in which the rows that were there
+    before the stream began have a `stored_id`.
+    """
+    none_yet = no_rows(warehouse.spark, _FEEDBACK_VERSION)
+    versions = LiveTable(warehouse, "feedback_versions", by_month("date_saisie"), none_yet)
+    highest_before = int(warehouse.last_step.tokens.get(HIGHEST_ID_BEFORE) or highest_id(warehouse.read(FEEDBACKS)))
+    anonymous, digest = F.isnull("stagiaire_email"), F.sha2(F.concat_ws(";", *FEEDBACK_KEY), 256)
 
     def upsert(records: DataFrame, step: Step) -> None:
-        portion = table.around(records)
-        table.replace(step, portion, _merge_feedbacks(portion.rows, records))
+        signed = _newer(records.where(~anonymous).withColumn("digest", digest), RECORD_ORDER, versions, step)
+        records = stamped(union_all(signed, records.where(anonymous)), Clock.wall() if interval else clock)
+        numbered = with_ids(as_last_treated(records, warehouse), highest_id(warehouse.read(FEEDBACKS)))
+        portion = warehouse.around(FEEDBACKS, records)
+        step.replace(portion, merge_feedbacks(portion.rows, numbered))
 
     def apply(batch: DataFrame, step: Step) -> None:
-        assessed = _with_quarantine_rule(batch, warehouse.read(SESSIONS))
+        assessed = stage(_with_quarantine_rule(batch, warehouse.read(SESSIONS)))
         quarantined = assessed.dropna(subset="rule").select(*RECORD_ORDER, "rule")
+        step.tokens[HIGHEST_ID_BEFORE] = str(highest_before)
         side_by_side(
             warehouse.spark,
             lambda: upsert(assessed.where("valid AND rule IS NULL"), step),
             lambda: step.append(FEEDBACK_QUARANTINE, quarantined, quarantined=F.count("*")),
         )
 
-    follow(entries, warehouse, table.name, apply, interval=interval)
-    return table.read().drop(VERSION)
+    follow(feedback_entries(files), warehouse, "stream_feedbacks", apply, interval=interval)
+    stored_id = F.when(F.col("id") <= highest_before, F.col("id")).alias("stored_id")
+    return warehouse.read(FEEDBACKS).select(stored_id, "*").drop("id", "created_at")
 
 
-def follow_contract_files(warehouse: Warehouse, files: DataFrame, interval: str | None = None) -> DataFrame:
-    """Keep `live_contracts` current. A file that is not clean goes to a quarantine with its reason."""
-    entries = contract_entries(files).drop("faults")
-    stored = warehouse.read(CONTRACTS).drop("created_at")
-    table = LiveTable(warehouse, "live_contracts", by_range("id"), _unversioned(stored, entries, CONTRACT_ORDER))
+def follow_contract_files(
+    warehouse: Warehouse, files: DataFrame, clock: Clock, interval: str | None = None
+) -> DataFrame:
+    """Keep the contracts current. A file that is not clean goes to a quarantine with its reason."""
+    versions = LiveTable(warehouse, "contract_versions", by_range("id"), no_rows(warehouse.spark, _CONTRACT_VERSION))
 
     def apply(batch: DataFrame, step: Step) -> None:
         outcomes = assess_contract_runs(batch, *warehouse.read_all(CLIENTS, SESSIONS))
         refused = step.append(CONTRACT_QUARANTINE, outcomes.where(~is_loaded()), runs_refused=F.count("*"))
-        records = accepted_records(batch, refused)
-        portion = table.around(records)
-        table.replace(step, portion, _merge_by_id(portion.rows, records, CONTRACT_ORDER, business_columns(CONTRACTS)))
+        records = _newer(accepted_records(batch, refused), CONTRACT_ORDER, versions, step)
+        portion = warehouse.around(CONTRACTS, records)
+        step.replace(portion, merge_contracts(portion.rows, stamped(records, Clock.wall() if interval else clock)))
 
-    follow(entries, warehouse, table.name, apply, interval=interval)
-    return table.read().withColumn("last_run_id", F.col(VERSION)["run_id"]).drop(VERSION)
+    follow(contract_entries(files).drop("faults"), warehouse, "stream_contracts", apply, interval=interval)
+    last_runs = versions.read().select("id", F.col(VERSION)["run_id"].alias("last_run_id"))
+    return warehouse.read(CONTRACTS).drop("created_at").join(last_runs, "id", "left")
 
 
 def follow_headcounts(warehouse: Warehouse, pages: DataFrame, interval: str | None = None) -> DataFrame:
@@ -140,11 +159,15 @@ def _with_quarantine_rule(entries: DataFrame, sessions: DataFrame) -> DataFrame:
     return marked.withColumn("rule", F.coalesce("errors", first_broken_rule(rules)))
 
 
-def _merge_feedbacks(rows: DataFrame, records: DataFrame) -> DataFrame:
-    records, anonymous = records.withColumn("source_csv", F.col("file_name")), F.isnull("stagiaire_email")
-    changes = _latest_versions(records.where(~anonymous), FEEDBACK_KEY, RECORD_ORDER, UPDATED_COLUMNS)
-    signed = upsert_by_key(rows.where(~anonymous), changes, FEEDBACK_KEY, [*UPDATED_COLUMNS, VERSION], VERSION)
-    return union_all(signed, rows.where(anonymous), records.where(anonymous))
+def _newer(records: DataFrame, order: Sequence[str], versions: LiveTable, step: Step) -> DataFrame:
+    """The last record of each key, unless a later one was applied before. `versions` takes note of them."""
+    keys = [column for column in versions.initial.columns if column != VERSION]
+    latest = _latest_versions(records, keys, order, [column for column in records.columns if column not in keys])
+    portion = versions.around(records)
+    compared = latest.join(portion.rows.withColumnRenamed(VERSION, "applied"), keys, "left")
+    newer = stage(compared.where(F.isnull("applied") | (F.col(VERSION) > F.col("applied"))).drop("applied"))
+    versions.replace(step, portion, union_all(portion.rows.join(newer, keys, "left_anti"), newer))
+    return newer
 
 
 def _merge_by_id(rows: DataFrame, records: DataFrame, order: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -19,12 +19,22 @@ from cursus.sources.scratch import stage
 from cursus.sources.warehouse import Step, Warehouse
 
 
+class NotAStream(ValueError):
+    """The table does not grow by added files, so it cannot be followed."""
+
+
 def read_stream(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """`<table>.parquet` as a stream. If it is a folder, Parquet files added to it arrive as new rows."""
-    path = f"{data_dir}/{table.name}.parquet"
+    """`<table>.parquet` as a stream. If it is a folder, Parquet files added to it arrive as new rows.
+
+    A table that jobs rewrite is refused: each new version would arrive as if all its rows were new.
+    """
+    written = Warehouse(spark, data_dir).describe(table)
+    if written.schema:
+        raise NotAStream(f"Jobs rewrite {table.name} in {data_dir}. Follow a folder to which files are only added")
+    [path] = written.parts.values()
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of one file.
-        path = f"{data_dir}/{{{table.name}.parquet}}"
+        path = "{}/{{{}}}".format(*path.rsplit("/", 1))
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(table.schema).options(**options).parquet(path)
 

@@ -56,6 +56,8 @@ def many_tasks(configure):
 
 @pytest.fixture(scope="session")
 def test_data() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

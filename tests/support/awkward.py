@@ -8,6 +8,7 @@ import io
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 from tests.support import rows
 from tests.support.by_hand import NOW, TODAY, pseudonym
@@ -21,6 +22,7 @@ COMMENTS = [
     'dit "dense"; puis\nrien', "c:\\cours\\", "👍 formation pénible",
 ]
 STATUSES = ["actif", "actif", "solde", "Actif", "actif ", ""]
+REQUEST_KINDS = ["erase", "export", "Erase"]
 AGES = [-2, 0, 3, 4, 30, 31, 175, 180, 181, 183, 185, 400]
 BROKEN_JSON = [None, "", "<html>", '{"items": [{"id": 1}', '{"items": null}', '{"items": []} {}', "[[]", "null"]
 ODD_VALUES = [None, "", "4.", "1e1", 4.5, True, [], {"a": 1}, "2025-02-30", "2025-1-5", "x" * 300, -1, 2**63, 2**31]
@@ -43,6 +45,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "db_stagiaires": [maker.trainee(id) for id in range(-5, 150)],
         "db_feedbacks": [maker.feedback(2**33 + 3 * id) for id in range(500)],
         "db_contrats": [maker.contract(id) for id in range(1, 20)],
+        "privacy_requests": [rows.request(id, *case) for id, case in enumerate(product(EMAILS, REQUEST_KINDS))],
     }
 
 

@@ -197,13 +197,21 @@ def clean_api_runs(data):
     return {run_id: run for run_id, run in api_runs(data).items() if run.outcome == "loaded"}
 
 
-def load_api(data, now=NOW):
+def siret(client_id):
+    return "FR" + str(client_id).zfill(11)
+
+
+def load_api(data, now=NOW, check_sirets=True):
     names = ("db_clients", "db_sessions", "db_stagiaires")
     clients, sessions, trainees = tables = [{row["id"]: dict(row) for row in data[name]} for name in names]
     for run in clean_api_runs(data).values():
+        taken = {row["siret"] for row in clients.values()}
+        new_sirets = {siret(record["client_id"]) for record in run.sessions if record["client_id"] not in clients}
+        if check_sirets and any(len(number) > 14 or number in taken for number in new_sirets):
+            continue
         for record in run.sessions:
             id = record["client_id"]
-            new_client = dict(id=id, siret="FR" + str(id).zfill(11), created_at=now)
+            new_client = dict(id=id, siret=siret(id), created_at=now)
             clients.setdefault(id, new_client)["raison_sociale"] = record["client_raison_sociale"]
             sessions.setdefault(record["id"], {"created_at": now}).update(pick(record, "id", *SESSION_COLUMNS))
         for record in run.trainees(now.date()):

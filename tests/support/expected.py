@@ -18,7 +18,7 @@ def grouped(rows, key):
 
 
 def ingest_sessions(data):
-    hand.load_api(data)
+    hand.load_api(data, check_sirets=False)
     return data["db_sessions"]
 
 
@@ -375,6 +375,45 @@ def trainee_identity_groups(data):
     return [dict(id=id, person_id=min(person), nb_enrolments=len(person)) for id, person in persons.items()]
 
 
+def erase_data_subject(data):
+    def address(email):
+        return email.strip().lower() if "@" in (email or "") else None
+
+    person_of = {row["id"]: row["person_id"] for row in trainee_identity_groups(data)}
+    enrolments, holders = grouped(data["db_stagiaires"], lambda row: person_of[row["id"]]), defaultdict(set)
+    for row in data["db_stagiaires"]:
+        holders[address(row["email"])].add(person_of[row["id"]])
+    signed = grouped(data["db_feedbacks"], lambda row: address(row["stagiaire_email"]) or row["stagiaire_email"])
+    emails = {row["email"] for row in data["db_stagiaires"]} | {row["stagiaire_email"] for row in data["db_feedbacks"]}
+    spellings = grouped(emails, address)
+    for request in data["privacy_requests"]:
+        own = address(request["address"])
+        if request["kind"] not in ("erase", "export") or not own or len(holders[own]) > 1:
+            continue
+        trainees = [row for person in holders[own] for row in enrolments[person]]
+        addresses = {own} | {one for row in trainees if (one := address(row["email"])) and len(holders[one]) == 1}
+        spelt = {request["address"], *addresses, *(email for one in addresses for email in spellings[one])}
+        pseudonyms = {hand.pseudonym(email.strip()) for email in spelt}
+        feedbacks = [row for author in addresses | pseudonyms for row in signed[author]]
+        for table, covered in dict(db_stagiaires=trainees, db_feedbacks=feedbacks).items():
+            yield from (pick(request, "request_id", "kind") | dict(table_name=table, id=row["id"]) for row in covered)
+
+
+def redact_landing_files(data):
+    def line(source, file, name, nb_dropped, emails, comments=()):
+        left = dict(nb_clear_emails=sum("@" in (email or "") for email in emails), nb_comments=sum(map(bool, comments)))
+        place = dict(source=source, run_id=file.run_id, file=name)
+        return place | dict(nb_kept=len(file.records), nb_dropped=nb_dropped) | left
+
+    active = {(r["run_id"], r["id"]) for file in hand.responses(data) for r in file.records if r["date_fin"] >= TODAY}
+    for page in hand.pages(data):
+        emails = [record["email"] for record in page.records if (page.run_id, record["session_id"]) in active]
+        yield line("trainee_pages", page, str(page.page_no), len(page.items) - len(page.records), emails)
+    for file in hand.exports(data):
+        values = ([hand.treated(r)[name] for r in file.records] for name in ("stagiaire_email", "commentaire"))
+        yield line("feedback_files", file, file.row["file_name"], len(file.rejects), *values)
+
+
 def client_billing_groups(data):
     clients, hosts, active = ids(data, "db_clients"), {
         row["id"]: row["client_id"] for row in data["db_sessions"]

@@ -55,5 +55,9 @@ def contract_file(run_id, *items, **changes):
     return dict(run_id=run_id, received_at=RECEIVED_AT, body=to_json(items)) | changes
 
 
+def request(request_id, address, kind="erase"):
+    return dict(request_id=request_id, address=address, kind=kind, received_at=RECEIVED_AT)
+
+
 def to_json(value) -> str:
     return json.dumps(value, default=str)

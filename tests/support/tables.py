@@ -7,9 +7,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cursus.model import FEEDS, STORED_TABLES
+from cursus.model import FEEDS, PRIVACY_REQUESTS, STORED_TABLES
 
-TABLES = {table.name: table for table in (*STORED_TABLES, *FEEDS)}
+TABLES = {table.name: table for table in (*STORED_TABLES, *FEEDS, PRIVACY_REQUESTS)}
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -20,6 +20,14 @@ ARROW_TYPES = {
     "decimal(12,2)": pa.decimal128(12, 2),
 }
 
+# The columns that each entry point promises, in order and with their types.
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("columns.txt").read_text().splitlines())
+
+
+def assert_promised_columns(name: str, frame) -> None:
+    found = ", ".join(f"{column} {data_type}" for column, data_type in frame.dtypes)
+    assert found == COLUMNS.get(name, found)
+
 
 def write_file(path: Path, name: str, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -28,7 +36,7 @@ def write_file(path: Path, name: str, rows: list[dict]) -> None:
 
 
 def write_tables(folder: Path, **tables: list[dict] | None) -> str:
-    """Write all nine tables. One that is not given is empty; one given as None is left out."""
+    """Write all tables. One that is not given is empty; one given as None is left out."""
     for name in TABLES:
         if tables.get(name, []) is not None:
             write_file(folder / f"{name}.parquet", name, tables.get(name, []))

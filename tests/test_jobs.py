@@ -141,6 +141,43 @@ def test_the_safe_load_never_writes_overdue_values_and_can_be_repeated(spark, tm
     assert "@" not in written_text(out) and "Trop long" not in written_text(out)
 
 
+def test_the_safe_load_stages_no_value_of_a_record_without_a_sure_date(spark, tmp_path, out, monkeypatch):
+    data_dir = write_tables(tmp_path, feedback_files=[rows.export(1, OLD_RECORD.replace("-01-", "-1-"))], **PARENTS)
+    staged, stage = [], feedback_load.stage
+    monkeypatch.setattr(feedback_load, "stage", lambda rows: staged.extend(rows.collect()) or stage(rows))
+    loads.ingest_feedbacks_with_retention(spark, data_dir, output=out)
+    assert "date_saisie" in str(staged) and "@" not in str(staged) and "Trop long" not in str(staged)
+
+
+def test_a_run_is_refused_for_a_new_client_s_company_number(spark, tmp_path, out):
+    items = [rows.session_item(run, client_id=client) for run, client in enumerate([7, 10**12, 8])]
+    data_dir = write_tables(
+        tmp_path,
+        db_clients=[rows.client(1, siret="FR00000000007")],
+        session_responses=[rows.response(run, item) for run, item in enumerate(items)],
+        trainee_pages=[rows.page(run, rows.trainee(run, session_id=run)) for run in range(3)],
+    )
+    assert values(loads.ingest_stagiaires(spark, data_dir, output=out), "id") == [(2,)]
+    warehouse = Warehouse(spark, out)
+    outcomes = ["siret_taken", "siret_too_long", "loaded"]
+    assert values(warehouse.read("api_runs"), "run_id", "outcome") == list(enumerate(outcomes))
+    assert [values(warehouse.read(table), "id") for table in STORED_TABLES[:2]] == [[(1,), (8,)], [(2,)]]
+
+
+def test_a_scheduled_refresh_takes_each_export_once_and_tries_refused_runs_again(spark, tmp_path, out):
+    first = [rows.export(1, "1;;2026-03-01;1;"), rows.export(2, "2;;2026-03-01;2;")]
+    data_dir = write_tables(tmp_path, feedback_files=first, **PARENTS)
+    loads.full_refresh(spark, data_dir, output=out)
+    later = [rows.export(1, "1;;2026-03-01;3;", file_name="late.csv"), rows.export(3, "1;;2026-03-01;4;")]
+    new_session = dict(session_responses=[rows.response(1, rows.session_item(2))], trainee_pages=[rows.page(1)])
+    write_tables(tmp_path, feedback_files=first + later, **new_session, **PARENTS)
+    for _ in range(2):
+        loads.full_refresh(spark, data_dir, output=out)
+    warehouse = Warehouse(spark, out)
+    assert values(warehouse.read(FEEDBACKS), "note_globale") == [(1,), (2,), (3,), (4,)]
+    assert warehouse.last_step.number == 8
+
+
 def test_the_ledger_load_ends_with_the_plain_load_s_table_and_then_rests(spark, awkward, out):
     loads.resume_feedback_load(spark, awkward, output=out)
     loads.load_new_feedback_runs(spark, awkward, output=out)

@@ -2,13 +2,22 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cursus.cli import commands
 from cursus.queries import equivalent_sql
 from tests.support import expected
-from tests.support.tables import assert_same_rows, read_tables, rows_of, run_sql, without_id_gaps
+from tests.support.tables import (
+    assert_promised_columns,
+    assert_same_rows,
+    read_tables,
+    rows_of,
+    run_sql,
+    without_id_gaps,
+)
 
 ENTRY_POINTS = commands()
 WITH_SQL = {file.name.removesuffix(".sql") for file in (files("cursus.queries") / "sql").iterdir()}
@@ -20,9 +29,11 @@ def results(request, spark):
     """Starts all selected cases, a few at a time, since one small Spark job leaves most cores idle."""
 
     def compute(name, data_dir):
-        return rows_of(ENTRY_POINTS[name](spark, data_dir))
+        result = ENTRY_POINTS[name](spark, data_dir)
+        assert_promised_columns(name, result)
+        return rows_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_result"]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(compute, case["name"], request.getfixturevalue(case["tables"]))
@@ -42,3 +53,14 @@ def test_result(request, results, name, tables):
     if name == "ingest_feedbacks":
         found = without_id_gaps(found, data["db_feedbacks"])
     assert_same_rows(found, list(getattr(expected, name)(data)))
+
+
+def test_no_address_name_or_comment_stays_in_a_staged_table(spark, sample):
+    """Looks at what all the entry points above have left in the shared folder."""
+    data = read_tables(sample)
+    personal = {row[name].strip().lower() for row in data["db_stagiaires"] for name in ("prenom", "nom")}
+    personal |= {row["commentaire"].lower() for row in data["db_feedbacks"] if row["commentaire"]}
+    for file in Path(spark.conf.get("spark.checkpoint.dir")).glob("stage-*/part-*.parquet"):
+        columns = [column for column in pq.read_table(file).columns if column.type == "string"]
+        texts = {text for column in columns for text in column.to_pylist()}
+        assert not [text for text in texts if text and len(text) > 3 and ("@" in text or text.lower() in personal)]

@@ -5,10 +5,13 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cursus.queries import equivalent_sql, streams
+from cursus.model import FEEDBACKS
+from cursus.plans.expiry import expired_versions
+from cursus.queries import equivalent_sql, loads, privacy, reports, streams
 from cursus.sources import filesystem
 from cursus.sources.warehouse import Warehouse
-from tests.support import expected, rows
+from cursus.streaming.runner import NotAStream
+from tests.support import by_hand, expected, rows
 from tests.support.tables import assert_same_rows, read_tables, run_sql, write_file, write_tables
 
 STREAMED_TABLES = {
@@ -62,12 +65,14 @@ def test_a_batch_rewrites_only_its_months_and_quarantines_what_it_cannot_apply(s
     late = rows.export(
         4, "1;a@example.test;2026-03-01;1;", "9;;2026-01-01;3;", "1;;hier;3;", f"1;{'a' * 256};2026-01-01;3;"
     )
+    loads.slice_stored_tables(spark, data_dir, output=out)
     for number, piece in enumerate([[newer], [late, newer, rows.export(6, body=None)]]):
         deliver(tmp_path, "feedback_files", number, piece)
         result = streams.stream_ingest_feedbacks(spark, data_dir, output=out)
     assert sorted(row.note_globale for row in result.collect()) == [3, 5]
     warehouse = Warehouse(spark, out)
-    assert (len(warehouse.paths("live_feedbacks")), len(warehouse.superseded_paths())) == (2, 1)
+    rewritten = [path for path, _ in expired_versions(warehouse) if "db_feedbacks.parquet/slice=" in path]
+    assert (len(warehouse.paths(FEEDBACKS)), len(rewritten)) == (2, 0)
     assert {(row.run_id, row.record_no, row.rule) for row in warehouse.read("feedback_quarantine").collect()} == {
         (4, 3, "unknown_session"),
         (4, 4, "date_saisie"),
@@ -76,6 +81,29 @@ def test_a_batch_rewrites_only_its_months_and_quarantines_what_it_cannot_apply(s
     }
 
 
+def test_streamed_rows_reach_the_reports_and_retention_and_stay_treated(spark, tmp_path):
+    # The address and the comments are made up for the test.
+    parents, out = dict(db_clients=[rows.client(1)], db_sessions=[rows.session(1)]), str(tmp_path / "out")
+    contracts = [rows.contract_file(1, rows.contract(1))]
+    data_dir = write_tables(tmp_path, feedback_files=None, contract_files=contracts, **parents)
+    streams.stream_load_contrats(spark, data_dir, output=out)
+    assert reports.contrats_actifs(spark, out).first().nb_contrats_actifs == 1
+    assert streams.stream_low_rating_alerts(spark, out).isEmpty()
+
+    deliver(tmp_path, "feedback_files", 0, [rows.export(1, "1;a@example.test;2025-01-10;2;Trop long")])
+    streams.stream_ingest_feedbacks(spark, data_dir, output=out)
+    assert reports.feedback_lines(spark, out).first().commentaire == "Trop long"
+    privacy.apply_retention(spark, out, output=out)
+    deliver(tmp_path, "feedback_files", 1, [rows.export(2, "1;a@example.test;2025-01-10;3;Bis", "1;;2025-01-10;4;Ter")])
+    found = streams.stream_ingest_feedbacks(spark, data_dir, output=out).orderBy("note_globale").collect()
+    assert [(row.stagiaire_email, row.note_globale, row.commentaire) for row in found] == [
+        (by_hand.pseudonym("a@example.test"), 3, None),
+        (None, 4, None),
+    ]
+    with pytest.raises(NotAStream, match="Jobs rewrite db_feedbacks"):
+        streams.stream_low_rating_alerts(spark, out)
+
+
 def test_later_good_ratings_lift_an_alert(spark, tmp_path):
     data_dir, out, nb_alerts = write_tables(tmp_path, db_feedbacks=None), str(tmp_path / "out"), []
     for number, ratings in enumerate([[1, 1, 2, 5, 5, 5], [4]]):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cursus.model import CLIENTS, SESSIONS
+from cursus.plans.expiry import expired_versions
 from cursus.sources import scratch
 from cursus.sources.layout import Layout
 from cursus.sources.warehouse import Warehouse
@@ -58,7 +59,7 @@ def test_replaced_versions_are_listed_and_appended_parts_are_not(spark, warehous
             step.write("latest", spark.range(3))
             step.append("log", spark.range(3))
     assert (warehouse.read("latest").count(), warehouse.read("log").count()) == (3, 6)
-    [superseded] = map(local, warehouse.superseded_paths())
+    [superseded] = (local(path) for path, _ in expired_versions(warehouse))
     assert superseded.match("00000001-again-*/latest.parquet") and superseded.exists()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cursus.functions.domain import course
-from cursus.learning.common import categories, require_rows, ridge_pipeline, save_model
+from cursus.learning.common import categories, require_rows, ridge_pipeline, robust_weight, save_model
 from cursus.model import CONTRACTS, SESSIONS
 from cursus.sources.scratch import side_by_side, stage
 from cursus.sources.warehouse import Warehouse
@@ -20,7 +20,6 @@ from cursus.sources.warehouse import Warehouse
 MODEL = "amount_model"
 ESTIMATES = "amount_estimates"
 
-# Log errors beyond this count in proportion to their size, not its square, as in Huber's loss.
 USUAL_LOG_ERROR = 0.3
 SMALLEST_AMOUNT, LARGEST_AMOUNT = 0.01, 1e10
 DAYS_PER_YEAR = 365.25
@@ -54,7 +53,7 @@ def fit(contracts: DataFrame) -> PipelineModel:
     pipeline = ridge_pipeline(["log_hours", "years"])
     rows = _features(contracts).withColumns({"label": F.log("montant_ht"), "weight": F.lit(1.0)})
     rough = pipeline.fit(rows)
-    weight = USUAL_LOG_ERROR / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(USUAL_LOG_ERROR))
+    weight = robust_weight(F.col("label") - F.col("prediction"), USUAL_LOG_ERROR)
     reweighted = rough.transform(rows).withColumn("weight", weight).drop("prediction")
     return PipelineModel([*rough.stages[:-1], pipeline.getStages()[-1].fit(reweighted)])
 

@@ -11,32 +11,33 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cursus.operators.groups import splittable_join
 from cursus.sources.scratch import stage
 
-# A rarer term says little, and the model would preserve it after its comment is purged.
 FEWEST_USES = 5
 SCORE_BINS = 1_000
 
-# Every text is given this term. Its weight is the prior, so a text without known terms still gets a score.
+# The row of the model that holds the prior. It is counted as a term of every text.
 _PRIOR = ""
 
 
-def fit(texts: DataFrame, terms: Column, label: Column) -> DataFrame:
+def fit(texts: DataFrame, terms: Column, label: Column, fewest_uses: int = FEWEST_USES) -> DataFrame:
     """The model: each `term` and its `weight`, the log odds that it adds. `terms` is an array of distinct terms.
 
     Each weight is shrunk towards zero by its standard error. Otherwise the chance leanings of many harmless
-    terms would add up, and a long text would get an extreme score for no reason.
+    terms would add up, and a long text would get an extreme score for no reason. A term in fewer than `fewest_uses`
+    texts is left out for privacy, since the model would preserve it after its comment is purged; 1 keeps all.
     """
     is_prior = F.col("term") == _PRIOR
     counts = stage(
-        texts.select(label.alias("label"), _term(terms))
+        texts.select(label.alias("label"), F.explode(F.array_append(terms, _PRIOR)).alias("term"))
         .groupBy("term")
         .agg(
             (F.count_if("label") + 1).alias("if_true"),
             (F.count_if(~F.col("label")) + 1).alias("if_false"),
             F.count("*").alias("uses"),
         )
-        .where(is_prior | (F.col("uses") >= FEWEST_USES))
+        .where(is_prior | (F.col("uses") >= fewest_uses))
     )
     all_true, all_false = counts.where(~is_prior).agg(F.sum("if_true"), F.sum("if_false")).first()
     imbalance = math.log(all_true / all_false) if all_true else 0.0
@@ -50,8 +51,17 @@ def fit(texts: DataFrame, terms: Column, label: Column) -> DataFrame:
 
 def score(model: DataFrame, texts: DataFrame, terms: Column, *keep: str) -> DataFrame:
     """Each text's `id`, its `keep` columns and its `score`, from 0 to 1. Unknown terms count for nothing."""
-    evidence = texts.select("id", *keep, _term(terms)).join(model, "term")
-    return evidence.groupBy("id", *keep).agg((1 / (1 + F.exp(-F.sum("weight")))).alias("score"))
+    return assess(model, texts, terms, *keep).drop("unknown_share")
+
+
+def assess(model: DataFrame, texts: DataFrame, terms: Column, *keep: str) -> DataFrame:
+    """`score`, with the `unknown_share` of each text's terms: those too rare for the model to know."""
+    prior = model.where(F.col("term") == _PRIOR).first()["weight"]
+    evidence = splittable_join(texts.select("id", *keep, F.explode_outer(terms).alias("term")), model, ["term"], "left")
+    return evidence.groupBy("id", *keep).agg(
+        (1 / (1 + F.exp(-prior - F.coalesce(F.sum("weight"), F.lit(0))))).alias("score"),
+        (1 - F.coalesce(F.try_divide(F.count("weight"), F.count("term")), F.lit(1))).alias("unknown_share"),
+    )
 
 
 def area_under_curve(scores: DataFrame, truth: Column) -> float | None:
@@ -62,7 +72,3 @@ def area_under_curve(scores: DataFrame, truth: Column) -> float | None:
         wins += true_rows * (nb_false + false_rows / 2)
         nb_true, nb_false = nb_true + true_rows, nb_false + false_rows
     return wins / (nb_true * nb_false) if nb_true and nb_false else None
-
-
-def _term(terms: Column) -> Column:
-    return F.explode(F.array_append(terms, _PRIOR)).alias("term")

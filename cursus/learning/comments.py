@@ -1,4 +1,4 @@
-"""Classifiers of free-text comments: is the author unhappy, and could the comment identify someone?"""
+"""Recognising an unhappy author from the comment alone."""
 
 from __future__ import annotations
 
@@ -11,81 +11,27 @@ from cursus.functions.domain import is_low_rating, is_rated
 from cursus.functions.text import words
 from cursus.learning import bayes
 from cursus.learning.common import require_rows
-from cursus.model import FEEDBACKS, TRAINEES
-from cursus.privacy.comments import with_identifying_reason
-from cursus.sources.scratch import stage
+from cursus.model import FEEDBACKS
 from cursus.sources.warehouse import Warehouse
 
 LOW_RATING_MODEL = "low_rating_model"
 LOW_RATING_SCORES = "low_rating_scores"
-IDENTIFYING_MODEL = "identifying_model"
-IDENTIFYING_SCORES = "identifying_scores"
 
-FLAG_SCORE = 0.5
-HELD_OUT_ONE_IN = 5
 
-CAPITALISED_WORD = r"\p{Lu}\p{M}*\p{Ll}[\p{Ll}\p{M}]*"
-# Looks ahead at two words and consumes only the first, so that the pairs overlap.
-WORD_PAIR = r"(?<!\S)(?=(\S+ \S+))\S+"
-# A French phone number, or anything shaped like an email.
-CONTACT_DETAILS = r"(?<![0-9])(?:\+33 ?|0)[1-9](?:[ .-]?[0-9]{2}){4}(?![0-9])|\w@\w"
-
-
-def learn_low_ratings(warehouse: Warehouse, cutoff: date) -> DataFrame:
+def learn_low_ratings(warehouse: Warehouse, cutoff: date, fewest_uses: int = bayes.FEWEST_USES) -> DataFrame:
     """Publish a model of the comments entered before `cutoff`, its scores for the others, and their quality."""
     rated = (
         warehouse.read(FEEDBACKS).where(is_rated() & F.isnotnull("commentaire")).withColumn("is_low", is_low_rating())
     )
     earlier = require_rows(rated.where(F.col("date_saisie") < cutoff), "earlier comments")
     with warehouse.step(LOW_RATING_SCORES) as step:
-        model = step.write(LOW_RATING_MODEL, bayes.fit(earlier, mood_terms(), F.col("is_low")))
+        model = step.write(LOW_RATING_MODEL, bayes.fit(earlier, mood_terms(), F.col("is_low"), fewest_uses))
         held_out = bayes.score(model, rated.where(F.col("date_saisie") >= cutoff), mood_terms(), "is_low")
         scores = step.write(LOW_RATING_SCORES, held_out, comments_evaluated=F.count("*"))
         step.figures["auc"] = bayes.area_under_curve(scores, F.col("is_low"))
     return scores
 
 
-def learn_identifying_comments(warehouse: Warehouse) -> DataFrame:
-    """Publish, for every comment, a `score` for pointing at a person and whether it is `flagged`. No text.
-
-    Nobody labels comments by hand, so rules do: a manager, a fellow trainee's first name or contact details.
-    The model sees the comments with their capitalised words masked. It must therefore learn how people are
-    spoken of, and also finds those that no rule names, such as a colleague from another session. Comments of
-    one session in five are held out, and the step records how well their scores agree with the rules.
-    """
-    by_rule, by_model, terms = F.isnotnull("rule"), F.col("score") >= FLAG_SCORE, F.col("terms")
-    with warehouse.step(IDENTIFYING_SCORES) as step:
-        comments = stage(_labelled_by_rules(*warehouse.read_all(FEEDBACKS, TRAINEES)))
-        examples = require_rows(comments.where("NOT held_out"), "comments")
-        model = step.write(IDENTIFYING_MODEL, bayes.fit(examples, terms, by_rule))
-        scores = step.write(
-            IDENTIFYING_SCORES,
-            bayes.score(model, comments, terms, "session_id", "rule", "held_out").withColumn(
-                "flagged", by_rule | by_model
-            ),
-            flagged=F.count_if("flagged"),
-            flagged_beyond_rules=F.count_if(by_model & ~by_rule),
-        )
-        step.figures["auc"] = bayes.area_under_curve(scores.where("held_out"), by_rule)
-    return scores
-
-
 def mood_terms() -> Column:
     """What the low-rating model reads of `commentaire`: its words."""
     return F.array_distinct(words(F.lower("commentaire")))
-
-
-def phrasing_terms() -> Column:
-    """What the identifying model reads of `commentaire`: word pairs, with one placeholder for any capitalised word."""
-    masked = F.array_join(words(F.lower(F.regexp_replace("commentaire", CAPITALISED_WORD, "xxx"))), " ")
-    return F.array_distinct(F.regexp_extract_all(masked, F.lit(WORD_PAIR), 1))
-
-
-def _labelled_by_rules(feedbacks: DataFrame, trainees: DataFrame) -> DataFrame:
-    return with_identifying_reason(feedbacks.dropna(subset="commentaire"), trainees).select(
-        "id",
-        "session_id",
-        phrasing_terms().alias("terms"),
-        F.coalesce("reason", F.when(F.col("commentaire").rlike(CONTACT_DETAILS), "contact")).alias("rule"),
-        (F.pmod(F.xxhash64("session_id"), HELD_OUT_ONE_IN) == 0).alias("held_out"),
-    )

@@ -16,8 +16,7 @@ from cursus.sources.warehouse import Step, Warehouse
 # Models learn from what happened before this day and are measured on what happened since.
 DEFAULT_CUTOFF = date(2025, 7, 1)
 
-# With fewer than 4,096 features Spark solves a regression exactly, in one pass over the data.
-MAX_CATEGORIES = 4_000
+EVERY_CATEGORY = 2**31 - 1
 RIDGE_PENALTY = 0.01
 
 
@@ -33,13 +32,21 @@ def categories(**values: Column) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items())).alias("categories")
 
 
+def robust_weight(error: Column, usual_error: float) -> Column:
+    """The weight by which errors beyond the usual count in proportion to their size, as in Huber's loss."""
+    return usual_error / F.greatest(F.abs(error), F.lit(usual_error))
+
+
 def ridge_pipeline(numbers: Sequence[str]) -> Pipeline:
-    """A weighted regression of `label` on `numbers` and one effect per category; unseen ones have none."""
+    """A weighted regression of `label` on `numbers` and one effect per category; unseen ones have none.
+
+    Spark solves it in one pass for up to 4,096 features, and iterates towards the same solution for more.
+    """
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=MAX_CATEGORIES),
+            CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=EVERY_CATEGORY),
             VectorAssembler(inputCols=["indicators", *numbers], outputCol="features"),
-            LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="weight"),
+            LinearRegression(solver="auto", regParam=RIDGE_PENALTY, weightCol="weight"),
         ]
     )
 

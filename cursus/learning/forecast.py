@@ -1,7 +1,8 @@
 """Enrolments per course in the coming months.
 
-One course has too few sessions a month to show a season or a trend, so both are learnt from all courses
-together. A forecast is next year's expected total, times the month's share, times the course's share.
+Most courses have too few sessions a month to show a season or a trend, so both are learnt from all courses
+together. A forecast is next year's expected total, times the month's share, times the course's share. A course
+whose last year was steadier than that pattern is forecast nearer its own level.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cursus.functions.domain import count_or_zero, course
@@ -25,8 +26,8 @@ MONTHS_IN_YEAR = 12
 # Each year further back counts this much less towards a course's share.
 YEARLY_DECAY = 0.8
 GROWTH_LIMITS = (0.5, 2.0)
-# A session this many times the usual size, such as an open online course, is not expected to recur whole.
-EXCEPTIONAL_SIZE = 20
+# A month this many times as large as any other of its course is not expected to recur.
+ONE_OFF_RATIO = 20
 
 
 def learn_enrolments(warehouse: Warehouse, cutoff: date) -> DataFrame:
@@ -53,21 +54,37 @@ def learn_enrolments(warehouse: Warehouse, cutoff: date) -> DataFrame:
 
 def forecast(history: DataFrame, first_month: date) -> DataFrame:
     """From sessions `(course, month, nb_stagiaires)` before `first_month`: a `forecast` per course and month."""
-    headcount = F.col("nb_stagiaires")
-    usual_size = history.where(headcount > 0).agg(F.percentile_approx(headcount, 0.5)).first()[0] or 0
-    usual = history.select(
-        "course",
-        (F.months_between(F.lit(first_month), "month").cast("int") - 1).alias("age"),
-        F.least(headcount, F.lit(usual_size * EXCEPTIONAL_SIZE)).alias("enrolments"),
-    )
-    totals_by_age = dict(usual.groupBy("age").agg(F.sum("enrolments")).collect())
-    weight = F.sum(F.col("enrolments") * YEARLY_DECAY ** F.floor(F.col("age") / MONTHS_IN_YEAR))
-    return (
-        usual.groupBy("course")
-        .agg(weight.alias("weight"))
-        .select("*", F.posexplode(F.lit(_enrolments_per_weight(totals_by_age))).alias("ahead", "rate"))
-        .select("course", F.add_months(F.lit(first_month), "ahead").alias("month"), F.expr("weight * rate AS forecast"))
+    age = (F.months_between(F.lit(first_month), "month").cast("int") - 1).alias("age")
+    months = stage(_without_one_offs(history.groupBy("course", age).agg(F.sum("nb_stagiaires").alias("enrolments"))))
+    totals_by_age = dict(months.groupBy("age").agg(F.sum("enrolments")).collect())
+    nb_recent = min(max(totals_by_age, default=0) + 1, MONTHS_IN_YEAR)
+    recent = F.when(F.col("age") < nb_recent, F.col("enrolments")).otherwise(0.0)
+    courses = months.groupBy("course").agg(
+        F.sum(F.col("enrolments") * YEARLY_DECAY ** F.floor(F.col("age") / MONTHS_IN_YEAR)).alias("weight"),
+        (F.sum(recent) / nb_recent).alias("level"),
+        _steadiness(recent, np.array([totals_by_age.get(age, 0) for age in range(nb_recent)], float)).alias("steady"),
     )
+    ahead = courses.select("*", F.posexplode(F.lit(_enrolments_per_weight(totals_by_age))).alias("ahead", "rate"))
+    blended = F.expr("steady * level + (1 - steady) * weight * rate AS forecast")
+    return ahead.select("course", F.add_months(F.lit(first_month), "ahead").alias("month"), blended)
+
+
+def _without_one_offs(months: DataFrame) -> DataFrame:
+    """Count a course's one-off month as its next largest. A course's only month is one once a year has passed."""
+    largest_first = Window.partitionBy("course").orderBy(F.desc("enrolments"), "age")
+    enrolments, runner_up = F.col("enrolments"), F.lead("enrolments", 1, 0).over(largest_first)
+    stands_out = (F.row_number().over(largest_first) == 1) & (enrolments > runner_up * ONE_OFF_RATIO)
+    is_one_off = stands_out & ((runner_up > 0) | (F.col("age") >= MONTHS_IN_YEAR))
+    return months.withColumn("enrolments", F.when(is_one_off, runner_up).otherwise(enrolments))
+
+
+def _steadiness(recent: Column, totals: np.ndarray) -> Column:
+    """From 0 to 1: the part of the common pattern's squared error on a course that a constant level avoids."""
+    pattern, total, squares = totals / max(totals.sum(), 1), F.sum(recent), F.sum(recent * recent)
+    agreement = F.sum(recent * F.get(F.lit(pattern.tolist()), "age"))
+    pattern_error = squares - 2 * total * agreement + total * total * float(pattern @ pattern)
+    level_error = F.greatest(squares - total * total / len(totals), F.lit(0.0))
+    return F.when(level_error < pattern_error, 1 - level_error / pattern_error).otherwise(0.0)
 
 
 def _enrolments_per_weight(totals_by_age: dict[int, int]) -> list[float]:

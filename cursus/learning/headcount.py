@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cursus.functions.domain import course
-from cursus.learning.common import categories, require_rows, ridge_pipeline, save_model
+from cursus.learning.common import categories, require_rows, ridge_pipeline, robust_weight, save_model
 from cursus.model import SESSIONS, TRAINEES
+from cursus.operators.groups import splittable_join
 from cursus.reports.sessions import with_headcount
 from cursus.sources.scratch import side_by_side, stage
 from cursus.sources.warehouse import Warehouse
@@ -22,8 +23,7 @@ from cursus.sources.warehouse import Warehouse
 MODEL = "headcount_model"
 PREDICTIONS = "headcount_predictions"
 
-# A fuller session has a wrong number of seats, and teaches no more than one that is this full.
-HIGHEST_FILL_RATE = 2.0
+USUAL_FILL_ERROR = 0.3
 
 
 def learn_headcounts(warehouse: Warehouse, cutoff: date, today: date) -> DataFrame:
@@ -55,11 +55,14 @@ def learn_headcounts(warehouse: Warehouse, cutoff: date, today: date) -> DataFra
 
 
 def fit(sessions: DataFrame) -> PipelineModel:
-    """Learn from sessions that carry their `nb_stagiaires`."""
-    fill_rate = F.least(F.col("nb_stagiaires") / F.col("seats"), F.lit(HIGHEST_FILL_RATE))
-    return ridge_pipeline(["log_hours"]).fit(
-        _features(sessions).withColumns({"label": fill_rate, "weight": F.lit(1.0)})
-    )
+    """Learn from sessions that carry their `nb_stagiaires`.
+
+    A session far from its own course's usual fill probably has a wrong number of seats, and gets little weight.
+    """
+    rows = _features(sessions).select("*", course(), (F.col("nb_stagiaires") / F.col("seats")).alias("label"))
+    usual = stage(rows.groupBy("course").agg(F.percentile_approx("label", 0.5).alias("usual")))
+    weight = robust_weight(F.col("label") - F.col("usual"), USUAL_FILL_ERROR)
+    return ridge_pipeline(["log_hours"]).fit(splittable_join(rows, usual, ["course"]).withColumn("weight", weight))
 
 
 def predict(model: PipelineModel, sessions: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Courses to offer each client next.
 
-A client belongs to the *cohort* of each of its few favourite courses, and is offered what those cohorts
-book most. Clients are never compared in pairs, so the work grows with the bookings, not their square.
+A client belongs to the *cohort* of every course that it has booked, the more closely the more often, and is offered
+what those cohorts book most. Clients are never compared in pairs, and the catalogue bounds the work for each.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from cursus.sources.warehouse import Warehouse
 RECOMMENDATIONS = "course_recommendations"
 
 NB_RECOMMENDED = 5
-NB_FAVOURITES = 4
 # Added to each cohort's size, so that a course does not look certain because a tiny cohort booked it.
 PRIOR_MEMBERS = 5
 # Every client is also in this cohort, which fills a short list and is the baseline. No course has a dash.
@@ -38,7 +37,7 @@ def learn_recommendations(warehouse: Warehouse, cutoff: date, k: int = NB_RECOMM
     bookings = stage(
         sessions.where(F.col("date_debut") < cutoff)
         .groupBy("client_id", "course")
-        .agg(F.count("*").alias("weight"), F.max("date_debut").alias("latest"))
+        .agg(F.count("*").alias("weight"))
     )
     offers = stage(cohort_offers(bookings, k))
     with warehouse.step(RECOMMENDATIONS) as step:
@@ -53,11 +52,10 @@ def cohort_offers(bookings: DataFrame, k: int) -> DataFrame:
 
     Each chart is read as far as the client's own courses plus `k`, so it yields `k` new ones if it has them.
     """
-    favourites = top_per_group(bookings, ["client_id"], [F.desc("weight"), F.desc("latest"), "course"], NB_FAVOURITES)
     depths = bookings.groupBy("client_id").agg((F.count("*") + k).alias("depth"))
     members = stage(
         union_all(
-            favourites.select("client_id", F.col("course").alias("cohort"), F.sqrt("weight").alias("affinity")),
+            bookings.select("client_id", F.col("course").alias("cohort"), F.sqrt("weight").alias("affinity")),
             depths.select("client_id", F.lit(EVERYONE).alias("cohort"), F.lit(EVERYONE_WEIGHT).alias("affinity")),
         ).join(depths, "client_id")
     )

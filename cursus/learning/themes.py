@@ -1,9 +1,11 @@
 """What feedback talks about, in a form that may outlive the comments: themes and their weight per course.
 
-A comment usually touches several subjects, so sentences are clustered rather than comments. Each sentence
-joins the cluster of its commonest meaningful word, after Beil, Ester and Xu, "Frequent term-based text
-clustering" (2002). On texts this short that gives readable themes where topic models do not, and it needs
-no iteration.
+A theme is a community of words that stand in the same sentences. Every word starts alone and joins the group that it
+is most tied to, until each group keeps mostly to itself, so the data decide how many themes there are. Words that
+meet all others about as often as chance would have it frame an opinion whatever its subject, and are set aside
+first. A comment usually touches several subjects, so each of its sentences gets its own theme.
+
+Wordings that have no word in common, directly or through other sentences, remain separate themes.
 """
 
 from __future__ import annotations
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 
 from cursus.functions.domain import is_low_rating
 from cursus.functions.text import words
+from cursus.learning.bayes import FEWEST_USES
 from cursus.model import FEEDBACKS, SESSIONS
-from cursus.operators.groups import top_per_group
+from cursus.operators.components import connected_components
+from cursus.operators.groups import splittable_join, top_per_group
 from cursus.reports.feedback import with_course
 from cursus.sources.scratch import stage
 from cursus.sources.warehouse import Warehouse
@@ -24,81 +28,133 @@ THEMES = "themes"
 COURSE_THEMES = "course_themes"
 OTHER = "(other)"
 
-NB_THEMES = 30
 KEYWORDS_PER_THEME = 6
-SHORTEST_WORD = 4
-# A rarer word could point back at its author.
-FEWEST_USES = 5
+SHORTEST_WORD = 3
+# Words meet if they are at most this many words apart.
+REACH = 10
+# From 0 to 1: a word whose company is this near to chance is filler.
+FILLER_FROM = 0.4
+# A group of words joins another that takes this share of its meetings.
+MERGE_SHARE = 0.15
 
 SENTENCE_END = r"[.!?…\n]+"
 
-# French words that frame an opinion or place it in time, whatever its subject.
-FILLER_WORDS = """
-    alors après assez aussi autre avant avis beaucoup bien chacun chaque chez comme déjà deux deuxième donc
-    encore ensemble fait faut fois franchement jamais jeudi jour lundi mardi mercredi module moins noter part
-    passé plus premier première recul reste rien sans semaine surtout temps toujours tous tout très trois trop
-    vendredi vraiment
+# The French grammatical words that Spark's list lacks: prepositions, conjunctions, quantifiers, adverbs and numbers.
+GRAMMATICAL_WORDS = """
+    après avant chez contre depuis derrière dès devant entre hors jusque malgré parmi pendant sans sauf selon sous vers
+    car comme donc lorsque parce puis puisque quand quoique
+    aucun aucune autre autres certains chacun chacune chaque plusieurs quelque quelques rien tous tout toute toutes
+    assez aussi autant beaucoup bien déjà encore jamais mal mieux moins parfois peu plus plutôt presque souvent tant
+    toujours très trop
+    deux trois quatre cinq six sept huit dix vingt trente cent
 """.split()
 
 
-def learn_themes(warehouse: Warehouse, k: int = NB_THEMES) -> DataFrame:
-    """Publish the `k` largest themes with their keywords, and one row per course and theme.
+def learn_themes(warehouse: Warehouse, fewest_uses: int = FEWEST_USES) -> DataFrame:
+    """Publish all themes with their keywords, and one row per course and theme.
 
-    A row has the course's sentences on the theme, their `weight` among all its sentences, and `low_share`,
-    the part of them that came with a low rating. Sentences on no theme are counted under `(other)`.
+    A row has the course's sentences on the theme, their `weight` among all its sentences, and `low_share`, the part
+    of them that came with a low rating. Only words written in lower case at least `fewest_uses` times count, which
+    keeps names out. Sentences without any such word are under `(other)`.
     """
     comments = with_course(warehouse.read(FEEDBACKS).dropna(subset="commentaire"), warehouse.read(SESSIONS))
     with warehouse.step(COURSE_THEMES) as step:
         sentences = stage(_sentences(comments))
-        terms = stage(_meaningful_terms(sentences))
-        clusters = stage(terms.groupBy("sentence").agg(F.max_by("word", F.struct("word_uses", "word")).alias("theme")))
-        themes = step.write(THEMES, _largest_themes(terms.join(clusters, "sentence"), k))
-        return step.write(COURSE_THEMES, _weights(sentences.join(clusters, "sentence", "left"), themes))
+        terms = stage(_terms(sentences))
+        vocabulary = stage(_vocabulary(terms, fewest_uses))
+        meetings = stage(_meetings(terms, vocabulary, sentences.agg(F.sum("uses")).first()[0] or 0))
+        subjects = stage(vocabulary.join(_filler(meetings, vocabulary), "word", "left_anti"))
+        grouped = _communities(subjects, meetings)
+        themes = step.write(THEMES, _described(terms, grouped), themes=F.count("*"))
+        assigned = sentences.join(_main_groups(terms, grouped), "sentence", "left")
+        return step.write(COURSE_THEMES, _weights(splittable_join(assigned, themes, ["group"], "left")))
 
 
 def _sentences(comments: DataFrame) -> DataFrame:
-    """Distinct sentences per course, reduced to their longer words as the author spelt them."""
+    """Distinct sentences per course, each as a hash and as its longer words in the author's spelling."""
     return (
         comments.withColumn("text", F.explode(F.split("commentaire", SENTENCE_END)))
         .where(F.trim("text") != "")
-        .groupBy("course", F.array_join(words("text", SHORTEST_WORD), " ").alias("sentence"))
+        .groupBy("course", words("text", SHORTEST_WORD).alias("spellings"))
         .agg(F.count("*").alias("uses"), F.count_if(is_low_rating()).alias("low_uses"))
+        .withColumn("sentence", F.xxhash64("spellings"))
     )
 
 
-def _meaningful_terms(sentences: DataFrame) -> DataFrame:
-    """One row per sentence and recurring word. Only words also written in lower case count, so names do not."""
-    distinct = sentences.groupBy("sentence").agg(F.sum("uses").alias("uses"))
-    terms = distinct.withColumn("spelling", F.explode(F.array_distinct(F.split("sentence", " ")))).withColumn(
-        "word", F.lower("spelling")
-    )
-    ignored = ["", *FILLER_WORDS, *StopWordsRemover.loadDefaultStopWords("french")]
+def _terms(sentences: DataFrame) -> DataFrame:
+    """One row per distinct sentence and word that is not merely grammatical."""
+    distinct = sentences.groupBy("sentence", "spellings").agg(F.sum("uses").alias("uses"))
+    terms = distinct.select("sentence", "uses", F.posexplode(F.array_distinct("spellings")).alias("place", "spelling"))
+    grammatical = [*GRAMMATICAL_WORDS, *StopWordsRemover.loadDefaultStopWords("french")]
+    return terms.withColumn("word", F.lower("spelling")).where(~F.col("word").isin(grammatical))
+
+
+def _vocabulary(terms: DataFrame, fewest_uses: int) -> DataFrame:
     lower_case_uses = F.sum(F.when(F.col("spelling") == F.col("word"), F.col("uses")))
-    vocabulary = (
-        terms.groupBy("word")
-        .agg(F.sum("uses").alias("word_uses"), lower_case_uses.alias("lower_case_uses"))
-        .where((F.col("lower_case_uses") >= FEWEST_USES) & ~F.col("word").isin(ignored))
-    )
-    return terms.join(stage(vocabulary), "word").select("sentence", "uses", "word", "word_uses")
+    counted = terms.groupBy("word").agg(F.sum("uses").alias("word_uses"), lower_case_uses.alias("lower_case_uses"))
+    return counted.where(F.col("lower_case_uses") >= fewest_uses).drop("lower_case_uses")
 
 
-def _largest_themes(terms: DataFrame, k: int) -> DataFrame:
-    counts = terms.groupBy("theme", "word").agg(F.sum("uses").alias("uses"))
-    keywords = F.array_join(F.sort_array(F.collect_list(F.struct("row_no", "word")))["word"], ", ")
+def _meetings(terms: DataFrame, vocabulary: DataFrame, nb_sentences: int) -> DataFrame:
+    """Per `word` and `other` word: how often they are `together`, and the `lift` of that over chance."""
+    known = splittable_join(terms, vocabulary, ["word"])
+    others = known.selectExpr("sentence", "place", "word AS other", "word_uses AS other_uses")
+    near = known.withColumn("place", F.explode(F.sequence(F.col("place") - REACH, F.col("place") + REACH)))
     return (
-        top_per_group(counts, ["theme"], [F.desc("uses"), "word"], KEYWORDS_PER_THEME)
-        .groupBy("theme")
-        .agg(keywords.alias("keywords"), F.max("uses").alias("nb_sentences"))
-        .orderBy(F.desc("nb_sentences"), "theme")
-        .limit(k)
+        near.join(others, ["sentence", "place"])
+        .where("word != other")
+        .groupBy("word", "other", "word_uses", "other_uses")
+        .agg(F.sum("uses").alias("together"))
+        .withColumn("lift", F.col("together") / F.col("word_uses") / F.col("other_uses") * nb_sentences)
     )
 
 
-def _weights(sentences: DataFrame, themes: DataFrame) -> DataFrame:
+def _filler(meetings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The words whose lift with the whole vocabulary is near 1. Common words, whose lift is surer, weigh more."""
+    all_weights = vocabulary.agg(F.sum(F.sqrt("word_uses"))).first()[0] or 0
+    nearness = F.sum(F.sqrt("other_uses") * F.least("lift", 1 / F.col("lift"))).alias("nearness")
+    return meetings.groupBy("word").agg(nearness).where(F.col("nearness") >= FILLER_FROM * all_weights)
+
+
+def _communities(subjects: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Add each word's `group`. In the first pass every word joins its closest one, whatever that one's share."""
+    grouped, least_share = subjects.withColumn("group", F.xxhash64("word")), 0.0
+    while True:
+        ends = splittable_join(meetings.where("lift > 1"), grouped.selectExpr("word", "group AS a"), ["word"])
+        ends = splittable_join(ends, grouped.selectExpr("word AS other", "group AS b"), ["other"])
+        ties = stage(ends.groupBy("a", "b").agg(F.sum("together").alias("tie")))
+        volumes = ties.groupBy("a").agg(F.sum("tie").alias("volume"))
+        strong = ties.join(volumes, "a").where((F.col("a") != F.col("b")) & (F.expr("tie / volume") >= least_share))
+        closest = F.max_by("b", F.struct(F.col("tie") / F.sqrt("other_volume"), "b")).alias("b")
+        merges = stage(strong.join(volumes.toDF("b", "other_volume"), "b").groupBy("a").agg(closest))
+        if merges.isEmpty():
+            return grouped
+        merged = connected_components(merges).selectExpr("node AS group", "component")
+        regrouped = grouped.join(merged, "group", "left").withColumn("group", F.coalesce("component", "group"))
+        grouped, least_share = stage(regrouped.drop("component")), MERGE_SHARE
+
+
+def _described(terms: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Each group's `theme` and `keywords`. The words that come first in sentences lead, being mostly their subjects."""
+    own_words = splittable_join(terms, grouped, ["word"]).groupBy("sentence", "uses", "group")
+    leads = own_words.agg(F.min_by("word", "place").alias("word")).groupBy("word").agg(F.sum("uses").alias("leads"))
+    order = [F.desc("leads"), F.desc("word_uses"), "word"]
+    chosen = top_per_group(grouped.join(leads, "word", "left"), ["group"], order, KEYWORDS_PER_THEME)
+    keywords = F.sort_array(F.collect_list(F.struct("row_no", "word")))["word"]
+    return chosen.groupBy("group").agg(keywords[0].alias("theme"), F.array_join(keywords, ", ").alias("keywords"))
+
+
+def _main_groups(terms: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Per sentence, the group that has most of its words, or of several such the one that it begins with."""
+    claim = F.struct(F.count("*"), -F.min("place")).alias("claim")
+    claims = splittable_join(terms, grouped, ["word"]).groupBy("sentence", "group").agg(claim)
+    return claims.groupBy("sentence").agg(F.max_by("group", "claim").alias("group"))
+
+
+def _weights(sentences: DataFrame) -> DataFrame:
     nb_sentences = F.col("nb_sentences")
     return (
-        sentences.join(themes.select("theme", "keywords"), "theme", "left")
-        .groupBy("course", F.when(F.isnull("keywords"), OTHER).otherwise(F.col("theme")).alias("theme"), "keywords")
+        sentences.groupBy("course", F.coalesce("theme", F.lit(OTHER)).alias("theme"), "keywords")
         .agg(F.sum("uses").alias("nb_sentences"), (F.sum("low_uses") / F.sum("uses")).alias("low_share"))
         .withColumn("weight", nb_sentences / F.sum(nb_sentences).over(Window.partitionBy("course")))
     )

@@ -1,6 +1,7 @@
 """Models. Each publishes its results to `output` and records its quality in the step's figures.
 
-Those with a `cutoff` learn from what happened before that day and are measured on the rest.
+Those with a `cutoff` learn from what happened before that day and are measured on the rest. Those that read
+comments keep no word with fewer than `fewest_uses` uses, since it could point back at its author.
 """
 
 from __future__ import annotations
@@ -10,26 +11,36 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cursus.clock import SNAPSHOT, Clock
-from cursus.learning import amounts, comments, forecast, headcount, recommendations, segments, themes
+from cursus.learning import amounts, comments, forecast, headcount, identifying, recommendations, segments, themes
+from cursus.learning.bayes import FEWEST_USES
 from cursus.learning.common import DEFAULT_CUTOFF
 from cursus.sources.warehouse import Warehouse
 
 
 def predict_low_rating(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    fewest_uses: int = FEWEST_USES,
 ) -> DataFrame:
     """Score recent comments for how likely they come with a rating of 1 or 2."""
-    return comments.learn_low_ratings(Warehouse.for_job(spark, data_dir, output), cutoff)
+    return comments.learn_low_ratings(Warehouse.for_job(spark, data_dir, output), cutoff, fewest_uses)
 
 
-def detect_identifying_comments(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def detect_identifying_comments(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, fewest_uses: int = FEWEST_USES
+) -> DataFrame:
     """Flag the comments that could identify someone, also where no listed word or first name occurs."""
-    return comments.learn_identifying_comments(Warehouse.for_job(spark, data_dir, output))
+    return identifying.learn_identifying_comments(Warehouse.for_job(spark, data_dir, output), fewest_uses)
 
 
-def comment_themes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def comment_themes(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, fewest_uses: int = FEWEST_USES
+) -> DataFrame:
     """Discover the themes of the comments, and their weight and mood per course."""
-    return themes.learn_themes(Warehouse.for_job(spark, data_dir, output))
+    return themes.learn_themes(Warehouse.for_job(spark, data_dir, output), fewest_uses)
 
 
 def predict_session_headcount(

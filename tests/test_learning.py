@@ -1,5 +1,6 @@
 """Models are measured on rows they have not seen, independently of the figures they record themselves."""
 
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -7,14 +8,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cursus.learning import amounts, bayes, comments, headcount
+from cursus.learning import amounts, bayes, comments, forecast, headcount, identifying
 from cursus.learning.common import DEFAULT_CUTOFF, load_model
-from cursus.model import CONTRACTS, SESSIONS
+from cursus.model import CONTRACTS, SESSIONS, TRAINEES
 from cursus.queries import learning
 from cursus.sources.warehouse import Warehouse
-from tests.support import rows
+from tests.support import labelled_comments, rows
 from tests.support.by_hand import TODAY
-from tests.support.tables import assert_same_rows, read_tables, rows_of, write_tables
+from tests.support.tables import assert_promised_columns, assert_same_rows, read_tables, rows_of, write_tables
 
 
 @pytest.fixture
@@ -36,6 +37,7 @@ def run(spark, tmp_path):
 
     def run_entry_point(entry_point, data_dir):
         result = entry_point(spark, data_dir, output=str(tmp_path / "out"))
+        assert_promised_columns(entry_point.__name__, result)
         return pd.DataFrame(rows_of(result)), Warehouse(spark, str(tmp_path / "out"))
 
     return run_entry_point
@@ -56,7 +58,7 @@ def test_low_ratings_are_recognised_and_any_comment_can_be_scored_later(spark, r
     assert 0 < found[0] == found[1] == found[2] < found[3] == found[4] < 1
 
 
-def test_comments_naming_strangers_are_flagged(run, sample):
+def test_comments_that_name_strangers_or_describe_someone_are_flagged(spark, run, sample):
     flags, warehouse = run(learning.detect_identifying_comments, sample)
     texts = pd.read_parquet(f"{sample}/db_feedbacks.parquet").set_index("id").commentaire.dropna()
     held_out, beyond_rules = flags[flags.held_out], flags[flags.flagged & flags.rule.isna()]
@@ -65,6 +67,14 @@ def test_comments_naming_strangers_are_flagged(run, sample):
     assert len(beyond_rules) == warehouse.last_step.figures["flagged_beyond_rules"] > 10
     assert texts[beyond_rules.id].str.contains("merci à|binôme avec|a dû partir", case=False).mean() >= 0.7
 
+    unseen = labelled_comments.IDENTIFYING + labelled_comments.HARMLESS
+    read = identifying.read_comments(spark.createDataFrame(enumerate(unseen), "id long, commentaire string"))
+    scores = identifying.score(warehouse.read(identifying.MODEL), read, warehouse.read(TRAINEES)).collect()
+    flagged = {unseen[row.id] for row in scores if row.score >= identifying.FLAG_SCORE}
+    rightly = flagged & set(labelled_comments.IDENTIFYING)
+    assert len(rightly) >= 0.85 * len(flagged) and len(rightly) >= 0.75 * len(labelled_comments.IDENTIFYING)
+    assert unseen[0] in flagged and labelled_comments.HARMLESS[0] not in flagged
+
 
 def test_headcounts_beat_the_median(run, large, sessions):
     predictions, warehouse = run(learning.predict_session_headcount, large)
@@ -93,6 +103,29 @@ def test_usual_prices_are_found_despite_typing_errors(run, sample):
     ).first().expected_ht == pytest.approx(estimates.expected_ht[0])
 
 
+def test_thousands_of_courses_are_all_priced(spark):
+    contracts = spark.range(10_000, numPartitions=2).selectExpr(
+        "concat(id % 5000, '-', id) AS code",
+        "100 * pow(3, id % 5) AS montant_ht",
+        "7 + id % 3 AS duree_heures",
+        "date_add(DATE'2025-01-01', int(id % 7)) AS date_signature",
+    )
+    estimates = amounts.estimate(amounts.fit(contracts), contracts)
+    assert estimates.where("abs(expected_ht / montant_ht - 1) > 0.1").isEmpty()
+
+
+def test_a_course_that_is_always_overbooked_is_learnt_but_one_wrong_session_is_not(spark):
+    sessions = spark.range(200).selectExpr(
+        "concat(id % 4, '-', id) AS code",
+        "CASE WHEN id % 4 = 0 THEN 50 WHEN id = 1 THEN 9000 ELSE 7 + id % 3 END AS nb_stagiaires",
+        "10 AS places_max",
+        "7 AS duree_heures",
+        "DATE'2025-01-01' AS date_debut",
+    )
+    predicted = dict(headcount.predict(headcount.fit(sessions), sessions).select("code", "predicted").collect())
+    assert [predicted["0-0"], predicted["1-5"]] == pytest.approx([50, 8], rel=0.1)
+
+
 def test_recommendations_are_new_to_the_client_and_beat_popularity(run, large, sessions):
     recommended, warehouse = run(learning.recommend_courses, large)
     history, later = sessions[sessions.date_debut < DEFAULT_CUTOFF], sessions[sessions.date_debut >= DEFAULT_CUTOFF]
@@ -125,6 +158,17 @@ def test_forecasts_beat_repeating_last_year(run, large, sessions):
     )
 
 
+def test_a_large_steady_course_keeps_its_level_and_a_one_off_is_not_repeated(spark):
+    months = [date(year, month, 1) for year in (2022, 2023, 2024) for month in range(1, 13)]
+    history = [(f"C{n}", month, 2 * month.month) for n in range(100) for month in months]
+    history += [("STEADY", month, 1000) for month in months] + [("C0", months[-9], 50_000)]
+    frame = spark.createDataFrame(history, "course string, month date, nb_stagiaires long")
+    found = pd.DataFrame(rows_of(forecast.forecast(frame, date(2025, 1, 1)))).sort_values("month")
+    by_course = found.groupby("course").forecast.agg(list)
+    assert by_course["STEADY"] == pytest.approx([1000] * 6)
+    assert by_course["C0"] == pytest.approx(by_course["C1"], rel=0.1)
+
+
 @pytest.mark.parametrize("nb_trainees", [0, 3])
 def test_one_month_of_history_is_enough_for_a_forecast(run, tmp_path, nb_trainees):
     only_session = rows.session(1, date_debut=date(2025, 6, 30))
@@ -175,6 +219,21 @@ def test_themes_follow_the_subjects_and_hold_no_names(run, tmp_path):
     assert "phyrine" not in themes.to_string()
 
 
+def test_each_planted_subject_is_one_theme_however_it_is_worded_and_framed(run, tmp_path):
+    # The words are made up for the test: eight for each of 40 subjects, and some that frame any of them.
+    chance = random.Random(1)
+    subjects = [["".join(chance.choices("bcdfgklmnp", k=7)) for _ in range(8)] for _ in range(40)]
+    frames = ["", "franchement", "somme faite", "honnêtement parlant"]
+    feedbacks = [
+        rows.feedback(id, session_id=id % 40, commentaire=" ".join([chance.choice(frames), *chance.sample(own, 3)]))
+        for id, own in enumerate(subjects * 100)
+    ]
+    courses = [rows.session(id, code=f"C{id}-1") for id in range(40)]
+    themes, _ = run(learning.comment_themes, write_tables(tmp_path, db_sessions=courses, db_feedbacks=feedbacks))
+    assert len(themes) == themes.theme.nunique() == 40 and (themes.weight == 1).all()
+    assert all(set(row.keywords.split(", ")) <= set(subjects[int(row.course[1:])]) for row in themes.itertuples())
+
+
 @pytest.mark.parametrize(
     ("entry_point", "truth"),
     [

@@ -6,7 +6,8 @@ every text, so sketches can be compared and merged (Broder, "On the resemblance
 exact for texts of fewer than k distinct shingles. Beyond that their standard error is about 1 / sqrt(k).
 
 A null text, like one without words, has the empty sketch. A text shorter than a shingle is one shingle.
-Sketches that meet must have been made with the same `k`.
+Sketches that meet must have been made with the same `k`, and comparing with a null sketch gives null. These are
+column expressions, so repeated rows get equal values and no other column matters.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ def merge_groups(parts: DataFrame, keys: Sequence[str], column: str = "sketch",
 
 def resemblance(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
     """The estimated share of the two texts' shingles that both have. Two empty texts resemble each other fully."""
-    return _compare(a, b, k, lambda in_a, in_b, shared: F.coalesce(F.try_divide(shared, in_a + in_b - shared), F.lit(1)))
+    share = _compare(a, b, k, lambda in_a, in_b, shared: F.try_divide(shared, in_a + in_b - shared))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(share)
 
 
 def containment(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:

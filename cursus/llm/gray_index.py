@@ -34,8 +34,8 @@ class GrayIndex:
     def __init__(self, in_all: np.ndarray, in_any: np.ndarray):
         self.levels: list[tuple[np.ndarray, np.ndarray, int]] = []
         while len(in_all) > 1 or not self.levels:
-            size = len(in_all)
-            patterns, set_bits = (np.pad(x, (0, -size % FAN_OUT), "edge").reshape(-1, FAN_OUT) for x in (in_all, in_any))
+            size, padding = len(in_all), (0, -len(in_all) % FAN_OUT)
+            patterns, set_bits = (np.pad(bits, padding, "edge").reshape(-1, FAN_OUT) for bits in (in_all, in_any))
             in_all, in_any = np.bitwise_and.reduce(patterns, axis=1), np.bitwise_or.reduce(set_bits, axis=1)
             open_above = (in_all ^ in_any)[:, None]
             self.levels.insert(0, (~(patterns ^ set_bits) & open_above, patterns, size))

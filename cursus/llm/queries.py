@@ -11,7 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cursus.llm import byte_bpe, language, mixing, personal_data, quality, secret_scan, simhash, spans, token_files
+from cursus.llm import (
+    byte_bpe,
+    fingerprints,
+    language,
+    mixing,
+    personal_data,
+    quality,
+    secret_scan,
+    simhash,
+    spans,
+    token_files,
+)
 from cursus.llm.corpus import held_out, read_documents, read_table, vocabulary_file
 from cursus.llm.embedding_dedup import link_near_duplicates
 from cursus.llm.expressions import hex_digits
@@ -23,6 +34,12 @@ END_OF_DOCUMENT = 2
 GOOD_FROM = 0.7
 
 
+def sketch_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's bottom-k sketch of 5-word shingles, and its estimated number of distinct shingles."""
+    sketches = read_documents(spark, data_dir).select("doc_id", fingerprints.sketch("text").alias("sketch"))
+    return sketches.withColumn("distinct_shingles", fingerprints.distinct_shingles(F.col("sketch")))
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each text holds credentials: counts and a digest of the three base kinds, and all spans."""
     return _span_report(secret_scan.find_secrets(read_documents(spark, data_dir)), secret_scan.BASE_RULES)
@@ -52,7 +69,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's number of neighbours at a cosine of 0.9 or more, its group, and whether it stands for that group."""
+    """Each vector's number of neighbours at a cosine of 0.9 or more, its group, and whether it is the one to keep."""
     return link_near_duplicates(read_table(spark, data_dir, "embeddings"))
 
 

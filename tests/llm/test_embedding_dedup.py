@@ -43,7 +43,8 @@ def by_brute_force(rows, min_cosine):
 
 def test_groups_equal_comparing_every_pair(spark, tmp_path):
     rows = embeddings()
-    assert_same_rows(queries.embedding_groups(spark, write_corpus(tmp_path, embeddings=rows)), by_brute_force(rows, 0.9))
+    found = queries.embedding_groups(spark, write_corpus(tmp_path, embeddings=rows))
+    assert_same_rows(found, by_brute_force(rows, 0.9))
 
 
 @pytest.mark.usefixtures("many_tasks")

@@ -36,7 +36,7 @@ def test_held_out_labels_and_sources_change_nothing(spark, corpus, documents, tm
 
 def test_texts_without_letters_are_undetermined_and_unknown_languages_are_rejected(spark, model):
     strange = ["Это предложение написано на другом языке. " * 5, "日本語のテキストです。" * 9, "qxj zzvk wqq jjx kvq xqz " * 20]
-    found = language.identify_languages(frame_of(spark, [None, "", "12 %", *strange]), model).orderBy("doc_id").collect()
+    found = sorted(language.identify_languages(frame_of(spark, [None, "", "12 %", *strange]), model).collect())
     assert [row[1:] for row in found[:3]] == [("und", 0, True)] * 3
     assert all(row.rejected and row.lang_pred in model.languages for row in found[3:])
 

@@ -57,8 +57,9 @@ def test_each_source_is_cut_at_its_exact_budget_in_hash_order(spark, skewed):
 def test_the_mixed_rows_hold_exactly_the_allotted_words(spark, skewed, monkeypatch):
     monkeypatch.setattr("cursus.llm.joins.MAX_BROADCAST_BYTES", 0)
     rows, folder = skewed
-    weights = spark.createDataFrame([("hot", 1.0), ("tiny", 9.0), (None, 1.0), ("a", None)], "source string, weight double")
-    mixed = rows_of(mixing.mix(spark.read.parquet(f"{folder}/documents.parquet"), mixing.Recipe(weights, 0.1, 4, seed=7)))
+    weights = spark.createDataFrame([("hot", 1), ("tiny", 9), (None, 1), ("a", None)], "source string, weight int")
+    recipe = mixing.Recipe(weights, share=0.1, max_epochs=4, seed=7)
+    mixed = rows_of(mixing.mix(spark.read.parquet(f"{folder}/documents.parquet"), recipe))
     texts, taken = {row["doc_id"]: row["text"] for row in rows}, Counter()
     for row in mixed:
         taken[row["source"]] += len(words(row["text"]))

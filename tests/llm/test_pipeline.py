@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from cursus.llm import byte_bpe, queries
+from cursus.llm.__main__ import main
 from cursus.llm.corpus import vocabulary_file
 from cursus.sources.scratch import stage
 from tests.llm.by_hand import sha256, words
@@ -14,6 +15,7 @@ from tests.llm.corpora import document, write_corpus
 from tests.support.tables import rows_of
 
 ENTRY_POINTS = [
+    queries.sketch_documents,
     queries.scan_secrets,
     queries.simhash_groups,
     queries.identify_languages,
@@ -30,8 +32,8 @@ ENTRY_POINTS = [
 def test_each_stage_s_decisions_take_effect(spark, documents, tmp_path):
     long_text = max((row["text"] for row in documents[:200]), key=len)
     # The address is made up for the test.
-    planted = {800: long_text, 801: f"{long_text} the", 802: f"{long_text[:300]} someone@example.test", 803: "Привет " * 40}
-    folder = write_corpus(tmp_path, documents=[*documents, *(document(*case) for case in planted.items())])
+    planted = [long_text, f"{long_text} the", f"{long_text[:300]} someone@example.test", "Привет " * 40]
+    folder = write_corpus(tmp_path, documents=[*documents, *(document(*case) for case in enumerate(planted, 800))])
     docs, after = spark.read.parquet(f"{folder}/documents.parquet"), []
     for _, function in corpus_pipeline.STAGES:
         schema, docs = docs.dtypes, stage(function(spark, docs, folder))
@@ -59,6 +61,12 @@ def test_a_run_writes_ids_and_leaves_no_working_tables(spark, documents, tmp_pat
     assert set(shared.rglob("*.parquet")) == before
 
 
+def test_the_command_line_saves_a_whole_result(spark, corpus, documents, tmp_path):
+    main(["pack_token_ids", corpus, "--output", str(tmp_path / "tokens"), "--save", str(tmp_path / "places")])
+    assert spark.read.parquet(str(tmp_path / "places")).count() == len(documents)
+    assert list(tmp_path.glob("tokens/shards/*.bin"))
+
+
 @pytest.mark.parametrize("entry_point", ENTRY_POINTS)
 def test_empty_tables_give_no_rows(spark, empty_corpus, entry_point):
     assert entry_point(spark, empty_corpus).collect() == []

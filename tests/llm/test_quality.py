@@ -42,7 +42,8 @@ def test_scores_are_the_posteriors_of_two_shrunk_gaussians(spark):
     densities = []
     for own in classes:
         blended = 0.75 * np.cov(own.T, bias=True) + 0.25 * pooled
-        covariance, offsets = (blended + np.diag(points.var(axis=0) + quality.MIN_VARIANCE)) / 2, points - own.mean(axis=0)
+        covariance = (blended + np.diag(points.var(axis=0) + quality.MIN_VARIANCE)) / 2
+        offsets = points - own.mean(axis=0)
         distances = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
         densities.append((len(own) + 1) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance)))
     found = sorted(rows.select("doc_id", model.score("statistics")).collect())

@@ -26,7 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rewrite identifiers and the terms that disclose them. Every row stays, and other texts, null too, are unchanged."""
+    """Rewrite identifiers and the terms that disclose them. Every row stays; other texts, null too, are unchanged."""
     return _recounted(personal_data.sanitise(docs))
 
 

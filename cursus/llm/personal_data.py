@@ -56,11 +56,13 @@ def _is_card_number(match: Column) -> Column:
 
 # The look-behinds and possessive repeats change no match. They keep long runs from costing quadratic time or stack.
 IDENTIFIERS = (
-    Rule("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", cue="@"),
-    Rule("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip_address, cue=r"\.[0-9]"),
+    Rule("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    Rule("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip_address),
     Rule("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card_number),
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(8, 15)),
 )
+# Each of them holds such a character, so one cheap search clears most texts.
+IDENTIFIER_CUE = "[0-9@]"
 
 
 def leading_letters(term: Column) -> Column:
@@ -124,9 +126,9 @@ def _with_spans(documents: DataFrame, policy: Policy) -> DataFrame:
         kinds = F.lit([*(rule.kind for rule in policy.protected), GENERALISED, REMOVED])
         return (F.array_position(kinds, a["kind"]) - F.array_position(kinds, b["kind"])).cast("int")
 
-    verdicts = as_lookup(_disclosing_terms(documents.select("text"), policy), F.size("disclosing") * 8)
+    exposed = as_lookup(_disclosing_terms(documents.select("text"), policy), F.size("disclosing") * 8)
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"))
-    rows = _with_entities(splittable_join(rows, verdicts, ["text_hash"], "left"), F.col("row.text"), policy)
+    rows = _with_entities(splittable_join(rows, exposed, ["text_hash"], "left"), F.col("row.text"), policy)
     terms = F.transform(spans.find(F.when(F.isnotnull("disclosing"), F.col("masked")), Rule("term", TERM)), judged)
     found = spans.by_start(F.concat("entities", F.filter(terms, lambda span: span["kind"].isNotNull())))
     return rows.select("row", F.array_sort(found, by_kind).alias("spans"))
@@ -138,10 +140,12 @@ def _with_entities(rows: DataFrame, text: Column, policy: Policy) -> DataFrame:
     def blanked(text: Column, found: str) -> Column:
         return spans.replace(text, F.col(found), lambda _, width: F.repeat(F.lit(" "), width))
 
+    cue = IDENTIFIER_CUE if set(policy.protected) <= set(IDENTIFIERS) else ""
+    plain = F.when(text.rlike(cue), F.concat(*(spans.find(text, rule) for rule in policy.protected)))
     remainder = F.when(F.size("plain") > 0, F.col("masked"))
     uncovered = (spans.find(remainder, replace(rule, kind=REMOVED)) for rule in policy.protected)
     return (
-        rows.withColumn("plain", F.concat(*(spans.find(text, rule) for rule in policy.protected)))
+        rows.withColumn("plain", plain.otherwise(spans.no_spans()))
         .withColumn("masked", blanked(text, "plain"))
         .withColumn("uncovered", F.concat(*uncovered))
         .withColumns({"masked": blanked(F.col("masked"), "uncovered"), "entities": F.concat("plain", "uncovered")})

@@ -96,7 +96,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's probability of being good, learnt from the labels that are not held out, and the verdict at 0.7."""
+    """Each text's probability of being good, learnt from the labels that are not held out, and the class at 0.7."""
     documents = read_documents(spark, data_dir)
     measured = stage(documents.select("doc_id", quality.text_statistics("text").alias("statistics")))
     model = quality.fit_quality(measured, read_table(spark, data_dir, "labels").where(~held_out()))

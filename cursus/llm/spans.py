@@ -23,14 +23,12 @@ UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 class Rule:
     """A kind of span: the leftmost non-overlapping matches of a Java `pattern` that never matches the empty text.
 
-    Matches whose text `accept` refuses are dropped, and nothing inside them is tried again. `cue` is a cheaper
-    pattern that every match contains; texts without it are not searched.
+    Matches whose text `accept` refuses are dropped, and nothing inside them is tried again.
     """
 
     kind: str
     pattern: str
     accept: Callable[[Column], Column] | None = None
-    cue: str | None = None
 
 
 def no_spans() -> Column:
@@ -55,8 +53,7 @@ def find(text: Column, rule: Rule) -> Column:
         accepted = F.filter(spans, lambda found: rule.accept(found["value"])) if rule.accept else spans
         return F.when(F.size(values) > 0, accepted).otherwise(no_spans())
 
-    matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
-    return let(F.when(text.rlike(rule.cue), matches) if rule.cue else matches, located)
+    return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
 
 
 def by_start(spans: Column) -> Column:

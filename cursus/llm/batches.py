@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+MEMO_BYTES = 64 << 20
+PIECES_PER_CALL = 500
 
 
 def each_text(texts: pa.Array) -> Iterator[str]:
@@ -34,27 +36,32 @@ def slices(batch: pa.RecordBatch, sizes: pa.Array, budget: int = SLICE_BYTES) ->
 
 
 def encode_by_piece(
-    batch: pa.RecordBatch,
+    batches: Iterable[pa.RecordBatch],
     split: Callable[[pa.Array], pa.ListArray],
     encode: Callable[[list[str]], pa.ListArray],
-    pieces_per_call: int = 2_000,
 ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
-    """Slices of the batch, each with the token ids of its `text`, where a text's ids are those of its pieces.
+    """Slices of the batches, each with the token ids of its `text`, where a text's ids are those of its pieces.
 
-    Words repeat, so `encode` is called once for each distinct piece of the batch: about one piece in ten.
+    Words repeat, so `encode` is called only for pieces that the task has not met. It remembers up to `MEMO_BYTES`
+    of them, and then keeps the half that it met first, among which are the common ones.
     """
-    parts = slices(batch, pc.binary_length(batch["text"]))
-    nb_pieces, pieces = [], []
-    for part in parts:
-        lists = split(part["text"].fill_null(""))
-        nb_pieces.append(lists.value_lengths().to_numpy())
-        pieces.append(lists.flatten().cast(pa.string()))
-    pieces = pa.chunked_array(pieces, pa.string()).dictionary_encode()
-    distinct = pieces.chunks[-1].dictionary if pieces.num_chunks else pa.array([], pa.string())
-    numbers = pa.chunked_array([chunk.indices for chunk in pieces.chunks], pa.int32())
-    calls = range(0, len(distinct) + 1, pieces_per_call)
-    ids_of_piece = pa.concat_arrays([encode(distinct[at : at + pieces_per_call].to_pylist()) for at in calls])
-    for part, counts in zip(parts, nb_pieces):
-        found, numbers = ids_of_piece.take(numbers[: counts.sum()].combine_chunks()), numbers[counts.sum() :]
-        text_ends = found.offsets.to_numpy()[np.cumsum(counts)]
-        yield part, as_lists(found.flatten(), np.diff(text_ends, prepend=0))
+    known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    for batch in batches:
+        parts = slices(batch, pc.binary_length(batch["text"]))
+        known, numbers, nb_pieces = _numbered_pieces(known, [split(part["text"].fill_null("")) for part in parts])
+        portions = (known[at : at + PIECES_PER_CALL] for at in range(len(known_ids), len(known), PIECES_PER_CALL))
+        known_ids = pa.concat_arrays([known_ids, *(encode(np.asarray(portion).tolist()) for portion in portions)])
+        for part, counts in zip(parts, nb_pieces):
+            found, numbers = known_ids.take(numbers[: counts.sum()].combine_chunks()), numbers[counts.sum() :]
+            text_ends = found.offsets.to_numpy()[np.cumsum(counts)]
+            yield part, as_lists(found.flatten(), np.diff(text_ends, prepend=0))
+        while known.nbytes + known_ids.nbytes > MEMO_BYTES:
+            known, known_ids = known[: len(known) // 2], known_ids[: len(known) // 2]
+
+
+def _numbered_pieces(known: pa.Array, parts: list[pa.ListArray]) -> tuple[pa.Array, pa.ChunkedArray, list[np.ndarray]]:
+    """The known pieces followed by the new ones, each piece's place among them, and each text's number of pieces."""
+    encoded = pa.chunked_array([known, *(part.flatten().cast(pa.string()) for part in parts)]).dictionary_encode()
+    numbers = pa.chunked_array([chunk.indices for chunk in encoded.chunks], pa.int32())[len(known) :]
+    distinct = encoded.chunks[-1].dictionary if encoded.num_chunks else known
+    return distinct, numbers, [part.value_lengths().to_numpy() for part in parts]

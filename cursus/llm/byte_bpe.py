@@ -105,10 +105,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, with_decoded: bool = Fa
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, ids in encode_by_piece(batch, vocabulary.split, vocabulary.encode_pieces):
-                columns = {"doc_id": part["doc_id"], "ids": ids}
-                yield pa.record_batch(columns | ({"decoded": vocabulary.decode(ids)} if with_decoded else {}))
+        for part, ids in encode_by_piece(batches, vocabulary.split, vocabulary.encode_pieces):
+            columns = {"doc_id": part["doc_id"], "ids": ids}
+            yield pa.record_batch(columns | ({"decoded": vocabulary.decode(ids)} if with_decoded else {}))
 
     schema = "doc_id bigint, ids array<int>" + (", decoded binary" if with_decoded else "")
     return documents.selectExpr("CAST(doc_id AS bigint)", "text").mapInArrow(encoded, schema)

@@ -14,10 +14,12 @@ reached through PyArrow, so the folder may be on a shared disk, HDFS, S3, GCS or
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from urllib.parse import quote
@@ -37,6 +39,7 @@ from cursus.operators.running import with_running_totals
 from cursus.sources import filesystem
 from cursus.sources.scratch import job_scope, stage
 
+DOCUMENTS_PER_SHARD = 50_000
 BLOCKS_PER_READER = 64
 
 _WRITTEN = "shard string, offset bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>"
@@ -47,7 +50,7 @@ _SPACING_PROBE = " Two  words,\tone line\r\nand it's 42 . "
 class TextEncoder:
     """A tokenizer of the `tokenizers` library, and the id that ends each document.
 
-    Set `by_word` for a tokenizer that drops white space and never looks across it. Each distinct word of a batch
+    Set `by_word` for a tokenizer that drops white space and never looks across it. Each distinct word of a shard
     is then encoded once, which gives the same ids several times faster.
     """
 
@@ -68,22 +71,22 @@ class TextEncoder:
 
     def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For about a megabyte of text at a time: the doc_ids, their numbers of ids, and those ids."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        for batch in batches:
-            for part, ids in self._encode(tokenizer, batch):
-                lengths = ids.value_lengths().to_numpy().astype(np.int64)
-                yield part["doc_id"], lengths + 1, np.insert(ids.flatten().to_numpy(), lengths.cumsum(), self.end_id)
+        for part, ids in self._encode(Tokenizer.from_str(self.definition), batches):
+            lengths = ids.value_lengths().to_numpy().astype(np.int64)
+            yield part["doc_id"], lengths + 1, np.insert(ids.flatten().to_numpy(), lengths.cumsum(), self.end_id)
 
-    def _encode(self, tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    def _encode(self, tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]):
         if self.by_word:
-            yield from encode_by_piece(batch, pc.ascii_split_whitespace, lambda words: _encode_words(tokenizer, words))
+            yield from encode_by_piece(batches, pc.ascii_split_whitespace, partial(_encode_words, tokenizer))
             return
-        for part in slices(batch, pc.binary_length(batch["text"])):
+        for part in (part for batch in batches for part in slices(batch, pc.binary_length(batch["text"]))):
             ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in each_text(part["text"])]
             yield part, pa.array(ids, pa.list_(pa.int32()))
 
 
-def write_token_files(documents: DataFrame, folder: str, encoder: TextEncoder) -> None:
+def write_token_files(
+    documents: DataFrame, folder: str, encoder: TextEncoder, documents_per_shard: int = DOCUMENTS_PER_SHARD
+) -> None:
     """Encode every whole text and write a new token folder, which must not exist yet.
 
     A null or empty text is the end id alone. Null ids come first, rows that share an id are all written, in the
@@ -107,7 +110,8 @@ def write_token_files(documents: DataFrame, folder: str, encoder: TextEncoder) -
                 offset += file.write(pack(ids, encoder.bits))
 
     rows = documents.selectExpr("CAST(doc_id AS bigint)", "text")
-    in_order = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    nb_shards = max(math.ceil(rows.count() / documents_per_shard), spark.sparkContext.defaultParallelism)
+    in_order = rows.repartitionByRange(nb_shards, "doc_id").sortWithinPartitions("doc_id", "text")
     with job_scope(spark):
         written = stage(in_order.mapInArrow(write_shard, _WRITTEN))
         blocks = with_running_totals(written, [], ["shard", "offset"], end="n_ids")

@@ -26,7 +26,7 @@ def test_the_files_hold_the_library_s_ids_in_the_order_of_the_documents(spark, c
     folder = tmp_path / "tokens é 100%"
     assert_same_rows(queries.pack_token_ids(spark, corpus, output=str(folder)), wanted)
     shards = sorted(folder.glob("shards/*.bin"))
-    assert len(shards) > 4
+    assert len(shards) == spark.sparkContext.defaultParallelism
     assert b"".join(shard.read_bytes() for shard in shards) == np.concatenate(ids).astype("<u2").tobytes()
 
 

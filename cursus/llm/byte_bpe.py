@@ -4,7 +4,8 @@ A pattern cuts a text into pre-tokens, and each is looked up in two tiers. A min
 that are one token of the vocabulary. The others start as a linked list of bytes, and a heap keeps merging the
 adjacent pair of lowest rank, leftmost first, so that even a huge pre-token takes only n log n steps.
 
-Nothing is shuffled, and only the vocabulary is sent to the tasks.
+Nothing is shuffled, and only the vocabulary is sent to the tasks. Letters and digits are those of the Unicode version
+that the `regex` package knows, so an encoder with older tables may cut differently beside newly assigned characters.
 """
 
 from __future__ import annotations

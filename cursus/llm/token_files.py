@@ -15,14 +15,12 @@ reached through PyArrow, so the folder may be on a shared disk, HDFS, S3, GCS or
 from __future__ import annotations
 
 import math
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -172,5 +170,4 @@ def _read_ids(shards: str, block: dict, first: int, count: int) -> np.ndarray:
 
 
 def _shards_uri(spark: SparkSession, folder: str) -> str:
-    """The folder of the shards as PyArrow names it."""
-    return quote(re.sub("^s3[an]:", "s3:", filesystem.qualified(spark, f"{folder}/shards")), safe="/:@")
+    return filesystem.arrow_uri(filesystem.qualified(spark, f"{folder}/shards"))

@@ -26,8 +26,10 @@ def last_per_key(
 def upsert_by_id(
     stored: DataFrame, changes: DataFrame, updates: Sequence[str], version: str | None = None
 ) -> DataFrame:
-    """`upsert_by_key` on the primary key."""
-    return upsert_by_key(stored, changes, ["id"], updates, version)
+    """`upsert_by_key` on the primary key, where no key is hot and no match is repeated."""
+    changes = stage(changes)
+    inserted = changes.join(stored.join(changes, "id", "left_semi"), "id", "left_anti")
+    return _merged(stored, changes, inserted, ["id"], updates, version)
 
 
 def upsert_by_key(
@@ -42,10 +44,8 @@ def upsert_by_key(
     A full outer join would always shuffle the stored table, and hold all rows of a key in memory. With the changes
     staged, one-sided joins let Spark split a hot key, or broadcast a small batch and leave the stored rows in place.
     """
-    changes, keys, applies = stage(changes), list(keys), _applies(version)
-    joined = stored.join(changes.select(*keys, F.struct(*updates).alias("_change")), keys, "left")
-    kept = joined.withColumns({column: _changed(column, applies) for column in updates})
-    return kept.unionByName(new_keys(changes, stored, keys), allowMissingColumns=True).select(*stored.columns)
+    changes = stage(changes)
+    return _merged(stored, changes, new_keys(changes, stored, keys), keys, updates, version)
 
 
 def new_keys(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,6 +58,20 @@ def new_keys(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return changes.join(matched, list(keys), "left_anti")
 
 
+def _merged(
+    stored: DataFrame,
+    changes: DataFrame,
+    inserted: DataFrame,
+    keys: Sequence[str],
+    updates: Sequence[str],
+    version: str | None,
+) -> DataFrame:
+    joined = stored.join(changes.select(*keys, F.struct(*updates).alias("_change")), list(keys), "left")
+    applies = _applies(version)
+    kept = joined.withColumns({column: _changed(column, applies) for column in updates})
+    return kept.unionByName(inserted, allowMissingColumns=True).select(*stored.columns)
+
+
 def _applies(version: str | None) -> Column:
     present = F.isnotnull("_change")
     return present & (F.isnull(version) | (F.col("_change")[version] > F.col(version))) if version else present

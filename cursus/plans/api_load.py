@@ -79,9 +79,9 @@ class ApiRuns:
 
     def records_for(self, table: Table, today: date | Column) -> DataFrame:
         """The accepted records in a table's own columns. Clients exist only as fields of session records."""
-        sessions = self.accepted_sessions()
         if table == TRAINEES:
-            return mask_inactive_emails(self.accepted_trainees(), sessions, today)
+            return mask_inactive_emails(self.accepted_trainees(), self.sessions, today)
+        sessions = self.accepted_sessions()
         if table == CLIENTS:
             return sessions.withColumns(
                 {
@@ -148,8 +148,8 @@ def merge_api_records(table: Table, stored: DataFrame, records: DataFrame) -> Da
 def mask_inactive_emails(trainee_records: DataFrame, session_records: DataFrame, today: date | Column) -> DataFrame:
     """Keep an email only if its own run lists the session as active; what is stored has no say."""
     listed = session_records.where(F.col("valid") & session_is_active(today))
-    active = stage(listed.selectExpr("run_id", "id AS session_id", "true AS active").distinct())
-    flagged = trainee_records.join(active, ["run_id", "session_id"], "left")
+    active = listed.selectExpr("run_id", "id AS session_id", "true AS active").distinct()
+    flagged = splittable_join(trainee_records, active, ["run_id", "session_id"], "left")
     return flagged.withColumn("email", F.when(F.col("active"), F.col("email"))).drop("active")
 
 

@@ -55,17 +55,16 @@ class CsvRuns:
         cls, files: DataFrame, entries: DataFrame, sessions: DataFrame, find_orphans: OrphanFinder = orphans
     ) -> CsvRuns:
         """Decide every run in `files` from its staged entries. A run without exports loads nothing."""
-        summaries = stage(_summarise(entries, find_orphans(entries.where("valid"), "session_id", sessions)))
-        return cls(entries, summaries, stage(_run_outcomes(files, summaries)))
+        summaries, homeless = stage(_summarise(entries)), find_orphans(entries.where("valid"), "session_id", sessions)
+        return cls(entries, summaries, stage(_run_outcomes(files, summaries, homeless)))
 
     def accepted(self) -> DataFrame:
         """The valid records of the loaded runs."""
         return accepted_records(self.entries, self.outcomes)
 
     def file_log(self) -> DataFrame:
-        """Per export: whether it is `loaded`, and its records read, skipped and valid."""
-        counts = self.summaries.select(*FILE, "nb_read", "nb_skipped", "nb_valid")
-        return counts.join(self.outcomes.select("run_id", is_loaded().alias("loaded")), "run_id")
+        """Per export: its summary, with the records read, skipped and valid, and whether it is `loaded`."""
+        return self.summaries.join(self.outcomes.select("run_id", is_loaded().alias("loaded")), "run_id")
 
     def insertions(self, stored: DataFrame) -> DataFrame:
         """The run and file of each record that adds a row: the anonymous ones, and the first of a new key."""
@@ -91,8 +90,8 @@ def load_feedbacks(
 ) -> StepRecord:
     """Apply all clean runs, publishing the table, the rejects and the logs as one step."""
     with warehouse.step(STEP) as step:
-        runs, records = _prepare(warehouse, files, feedback_entries(files), clock)
-        side_by_side(warehouse.spark, lambda: _upsert(step, records), lambda: _write_logs(step, runs))
+        runs, records = _prepare(step, files, feedback_entries(files), clock)
+        side_by_side(warehouse.spark, lambda: _upsert(step, records), lambda: _write_rejects(step, runs))
         also_publish(step, runs.outcomes)
     return warehouse.last_step
 
@@ -108,11 +107,11 @@ def load_new_runs(warehouse: Warehouse, files: DataFrame, clock: Clock) -> StepR
             return warehouse.last_step
     invocation = int(warehouse.last_step.tokens.get(LEDGER, 0)) + 1
     with warehouse.step(LEDGER, str(invocation)) as step:
-        runs, records = _prepare(warehouse, files, feedback_entries(files), clock)
+        runs, records = _prepare(step, files, feedback_entries(files), clock)
         side_by_side(
             warehouse.spark,
             lambda: _upsert(step, records),
-            lambda: _write_logs(step, runs),
+            lambda: _write_rejects(step, runs),
             lambda: step.append(LEDGER, _ledger_lines(runs, warehouse.read(FEEDBACKS), invocation)),
         )
     return warehouse.last_step
@@ -126,14 +125,14 @@ def load_with_retention(warehouse: Warehouse, files: DataFrame, clock: Clock) ->
     """
     today = clock.today
     with warehouse.step(STEP) as step:
-        runs, records = _prepare(warehouse, files, treat(feedback_entries(files), today), clock)
+        runs, records = _prepare(step, files, treat(feedback_entries(files), today), clock)
         overdue = warehouse.read(FEEDBACKS).where(comment_due(today) | email_due(today))
         portion = warehouse.around(FEEDBACKS, union_all(overdue, records))
         stored = treat(portion.rows, today)
         side_by_side(
             warehouse.spark,
             lambda: step.replace(portion, merge_feedbacks(stored, without_known_anonymous(records, stored))),
-            lambda: _write_logs(step, runs),
+            lambda: _write_rejects(step, runs),
         )
     return warehouse.last_step
 
@@ -157,7 +156,7 @@ def with_ids(records: DataFrame, after: int) -> DataFrame:
     """
     order = ["loaded_at", *FILE]
     files = records.groupBy(*order).agg((F.max("record_no") - 1).alias("nb_read"))
-    return _numbered(records, _id_offsets(files, order, after))
+    return _numbered(records, stage(_with_id_offset(files, order, after)))
 
 
 def merge_feedbacks(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -181,46 +180,52 @@ def without_known_anonymous(records: DataFrame, stored: DataFrame) -> DataFrame:
     return union_all(records.where(~is_anonymous), firsts.select(*content, "first.*").dropna(subset="id"))
 
 
-def _prepare(warehouse: Warehouse, files: DataFrame, entries: DataFrame, clock: Clock) -> tuple[CsvRuns, DataFrame]:
-    """The assessed runs, and their accepted records stamped and numbered. Neither task waits for the other."""
-    stored, sessions = warehouse.read_all(FEEDBACKS, SESSIONS)
+def _prepare(step: Step, files: DataFrame, entries: DataFrame, clock: Clock) -> tuple[CsvRuns, DataFrame]:
+    """The assessed runs, and their accepted records stamped and numbered.
+
+    The logs are written first and then worked from: that of the runs decides, and that of the files gives the ids.
+    """
+    spark, (stored, sessions) = step.warehouse.spark, step.warehouse.read_all(FEEDBACKS, SESSIONS)
     # An invalid record has no sure date by which retention could treat it, and only its place is reported.
     entries = entries.withColumns({name: F.when(F.col("valid"), F.col(name)) for name in PERSONAL_COLUMNS})
-    staged, last_id = side_by_side(warehouse.spark, lambda: stage(entries), lambda: highest_id(stored))
-    summaries = stage(_summarise(staged, orphans(staged.where("valid"), "session_id", sessions)))
-    outcomes, offsets = side_by_side(
-        warehouse.spark, lambda: stage(_run_outcomes(files, summaries)), lambda: _id_offsets(summaries, FILE, last_id)
+    staged, last_id = side_by_side(spark, lambda: stage(entries), lambda: highest_id(stored))
+    run_log = _run_outcomes(files, _summarise(staged), orphans(staged.where("valid"), "session_id", sessions))
+    summaries, outcomes = side_by_side(
+        spark,
+        lambda: _with_id_offset(_summarise(staged), FILE, last_id),
+        lambda: step.write(RUN_LOG, run_log, **run_figures(records_written="nb_valid")),
     )
-    return CsvRuns(staged, summaries, outcomes), accepted_records(_numbered(stamped(staged, clock), offsets), outcomes)
+    runs = CsvRuns(staged, summaries, outcomes)
+    return runs, accepted_records(_numbered(stamped(staged, clock), step.write(FILE_LOG, runs.file_log())), outcomes)
 
 
-def _summarise(entries: DataFrame, homeless: DataFrame) -> DataFrame:
-    """Per export: its counts, and whether it holds each reason to refuse its run."""
-    findings = union_all(
-        entries.select(*FILE, "record_no", "errors", "valid", "long_email", F.expr("NOT readable AS failed_transfer")),
-        homeless.select(*FILE, F.lit(True).alias("unknown_session")),
-    )
-    return findings.groupBy(*FILE).agg(
+def _summarise(entries: DataFrame) -> DataFrame:
+    """Per export: its counts, and the reasons to refuse its run that it shows by itself."""
+    return entries.groupBy(*FILE).agg(
         F.count("record_no").alias("nb_read"),
         F.count("errors").alias("nb_skipped"),
         F.count_if("valid").alias("nb_valid"),
-        *(F.bool_or(reason).alias(reason) for reason in REFUSALS),
+        F.bool_or(~F.col("readable")).alias("failed_transfer"),
+        F.bool_or("long_email").alias("long_email"),
     )
 
 
-def _run_outcomes(files: DataFrame, summaries: DataFrame) -> DataFrame:
-    runs = union_all(files.select("run_id", F.lit(0).alias("nb_valid")), summaries).groupBy("run_id")
+def _run_outcomes(files: DataFrame, summaries: DataFrame, homeless: DataFrame) -> DataFrame:
+    runs = union_all(
+        files.selectExpr("run_id", "0 AS nb_valid"), summaries, homeless.selectExpr("run_id", "true AS unknown_session")
+    ).groupBy("run_id")
     return runs.agg(outcome({reason: F.bool_or(reason) for reason in REFUSALS}), F.sum("nb_valid").alias("nb_valid"))
 
 
-def _id_offsets(files: DataFrame, order: Sequence[str], after: int) -> DataFrame:
-    offset = (F.col("reserved") - F.col("nb_read") + after - 1).alias("offset")
-    reserved = with_running_totals(files.select(*order, "nb_read"), [], order, reserved="nb_read")
-    return stage(reserved.select(*FILE, offset))
+def _with_id_offset(files: DataFrame, order: Sequence[str], after: int) -> DataFrame:
+    """Add what each file adds to a record's number to give its id."""
+    reserved = with_running_totals(files, [], order, reserved="nb_read")
+    return reserved.withColumn("id_offset", F.col("reserved") - F.col("nb_read") + after - 1).drop("reserved")
 
 
-def _numbered(records: DataFrame, offsets: DataFrame) -> DataFrame:
-    return records.join(offsets, list(FILE)).withColumn("id", F.col("offset") + F.col("record_no")).drop("offset")
+def _numbered(records: DataFrame, files: DataFrame) -> DataFrame:
+    with_offset = records.join(files.select(*FILE, "id_offset"), list(FILE))
+    return with_offset.withColumn("id", F.col("id_offset") + F.col("record_no")).drop("id_offset")
 
 
 def _upsert(step: Step, records: DataFrame) -> None:
@@ -228,10 +233,8 @@ def _upsert(step: Step, records: DataFrame) -> None:
     step.replace(portion, merge_feedbacks(portion.rows, records))
 
 
-def _write_logs(step: Step, runs: CsvRuns) -> None:
+def _write_rejects(step: Step, runs: CsvRuns) -> None:
     step.write(REJECTS, rejects(runs.entries), records_skipped=F.count("*"))
-    step.write(RUN_LOG, runs.outcomes, **run_figures(records_written="nb_valid"))
-    step.write(FILE_LOG, runs.file_log())
 
 
 def _ledger_lines(runs: CsvRuns, stored: DataFrame, invocation: int) -> DataFrame:

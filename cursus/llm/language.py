@@ -80,10 +80,8 @@ def fit_languages(
     Document frequencies are counted over all labelled texts. Centroids are fitted on the whole texts of at most
     `sample_per_language` documents of each language, chosen by a hash of doc_id, so a fit can be repeated.
     """
-    labelled = documents.select("lang", "text", F.xxhash64("doc_id").alias("draw")).dropna()
-    drawn = stage(top_per_group(labelled.drop("text"), ["lang"], ["draw"], sample_per_language).drop("row_no"))
-    if drawn.select("lang").distinct().count() * centroids_per_language > MAX_CENTROIDS:
-        raise ValueError(f"A model of more than {MAX_CENTROIDS} centroids is too large to send to every task")
+    labelled = documents.select("lang", "text", F.xxhash64("doc_id").alias("draw")).dropna(subset="lang")
+    drawn = _draw_sample(labelled, sample_per_language, MAX_CENTROIDS // centroids_per_language)
     idf = _inverse_document_frequencies(labelled)
 
     def cluster(sample: pa.Table) -> pa.Table:
@@ -137,6 +135,19 @@ def tf_idf(text: str, idf: np.ndarray) -> SparseVector:
     return features, weights / np.sqrt(weights @ weights)
 
 
+def _draw_sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
+    """Each language's `size` lowest draws.
+
+    Draws are uniform, so a language's count tells how low they are. Only about twice as many are then ranked.
+    """
+    counts = stage(labelled.groupBy("lang").count())
+    if counts.count() > max_languages:
+        raise ValueError(f"A model of more than {max_languages} languages is too large to send to every task")
+    is_low = F.col("draw") / 2.0**64 + 0.5 <= (2 * size + 50) / F.col("count")
+    low = labelled.join(F.broadcast(counts), "lang").where(is_low).select("lang", "draw").distinct()
+    return top_per_group(low, ["lang"], ["draw"], size).drop("row_no")
+
+
 def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
     """Each task counts its own texts. One extra feature, which every text with a letter has, counts the texts."""
 

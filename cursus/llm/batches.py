@@ -57,6 +57,8 @@ def encode_by_piece(
             yield part, as_lists(found.flatten(), np.diff(text_ends, prepend=0))
         while known.nbytes + known_ids.nbytes > MEMO_BYTES:
             known, known_ids = known[: len(known) // 2], known_ids[: len(known) // 2]
+        # The worker outlives this task, and Arrow would keep the batch's hash table for it.
+        pa.default_memory_pool().release_unused()
 
 
 def _numbered_pieces(known: pa.Array, parts: list[pa.ListArray]) -> tuple[pa.Array, pa.ChunkedArray, list[np.ndarray]]:

@@ -37,7 +37,7 @@ from cursus.operators.running import with_running_totals
 from cursus.sources import filesystem
 from cursus.sources.scratch import job_scope, stage
 
-DOCUMENTS_PER_SHARD = 50_000
+DOCUMENTS_PER_SHARD = 20_000
 BLOCKS_PER_READER = 64
 
 _WRITTEN = "shard string, offset bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>"

@@ -54,8 +54,9 @@ def drop_near_duplicates(
     Rows that tie on the id are told apart by a hash of their text.
     """
     grouped = _with_first_of_group(documents, shingle_words, max_distance, block_size)
-    firsts = grouped.where(F.col("document") == F.col("smallest")).select("document")
-    rows = documents.select(_identity().alias("document"), F.struct("*").alias("row"))
+    # As text the key has the very same type on both sides, so the join reuses the shuffle of the window.
+    firsts = grouped.where(F.col("document") == F.col("smallest")).select(F.col("document").cast("string"))
+    rows = documents.select(_identity().cast("string").alias("document"), F.struct("*").alias("row"))
     without_repeats = top_per_group(rows, ["document"], ["document"], 1)
     return without_repeats.join(firsts, "document", "left_semi").select("row.*")
 

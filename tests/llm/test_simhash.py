@@ -1,6 +1,7 @@
 """Fingerprints and groups against comparing every pair."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -49,6 +50,13 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark, corpus,
     assert all(row[name] == "extra" for row in kept for name in CLASHING)
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_dropping_shuffles_the_texts_once(spark, corpus, capsys):
+    simhash.drop_near_duplicates(spark.read.parquet(f"{corpus}/documents.parquet")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("row#" in columns or "text#" in columns for columns in shuffled) == 1
+
+
 @pytest.mark.parametrize("max_distance", [2, 5])
 def test_no_pair_is_lost_between_blocks(spark, configure, max_distance):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})

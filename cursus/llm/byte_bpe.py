@@ -4,8 +4,7 @@ A pattern cuts a text into pre-tokens, and each is looked up in two tiers. A min
 that are one token of the vocabulary. The others start as a linked list of bytes, and a heap keeps merging the
 adjacent pair of lowest rank, leftmost first, so that even a huge pre-token takes only n log n steps.
 
-Nothing is shuffled, and only the vocabulary is sent to the tasks. Letters and digits are those of the Unicode version
-that the `regex` package knows, so an encoder with older tables may cut differently beside newly assigned characters.
+Nothing is shuffled, and only the vocabulary is sent to the tasks.
 """
 
 from __future__ import annotations
@@ -19,11 +18,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
-from cursus.llm.batches import as_lists, each_text, encode_by_piece, slices
+from cursus.llm.batches import as_lists, encode_by_piece, slices
 from cursus.llm.perfect_hash import PerfectHash
+from cursus.llm.pre_tokens import Splitter
 
 # Contractions, then runs of letters, of digits or of other signs with their leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,7 +34,7 @@ class Vocabulary:
     """Tokens and their ranks, which are their ids. Every single byte must be a token."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.pattern = regex.compile(pattern)
+        self.split = Splitter(pattern)
         self.byte_ids = [ranks[bytes([byte])] for byte in range(256)]
         self.whole_tokens = PerfectHash(list(ranks))
         self.slots = sorted(ranks.items(), key=lambda entry: self.whole_tokens.slot(entry[0]))
@@ -54,10 +53,6 @@ class Vocabulary:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}, pattern)
 
-    def split(self, texts: pa.Array) -> pa.ListArray:
-        """The pre-tokens of each text."""
-        return pa.array([self.pattern.findall(text) for text in each_text(texts)], pa.list_(pa.string()))
-
     def encode_pieces(self, pieces: list[str]) -> pa.ListArray:
         """The ids of each pre-token."""
         ids, lengths = array("i"), []

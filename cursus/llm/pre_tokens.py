@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -40,7 +41,8 @@ class Splitter:
 @cache
 def newer_characters() -> str:
     """The letters and digits that `regex` knows and the `tokenizers` library does not, as ranges like `a-z`."""
-    known = "".join(regex.findall(LETTERS_AND_DIGITS, "".join(map(chr, range(sys.maxunicode + 1)))))
+    every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = "".join(regex.findall(LETTERS_AND_DIGITS, every_character))
     newer = set(map(ord, normalizers.Replace(Regex(LETTERS_AND_DIGITS), "").normalize_str(known)))
     firsts, lasts = (sorted(point for point in newer if point + step not in newer) for step in (-1, 1))
     return "".join(f"{first:c}-{last:c}" for first, last in zip(firsts, lasts))

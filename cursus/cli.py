@@ -68,7 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in commands().items():
         description = inspect.getdoc(function)
         command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="folder of stored tables and landed files")
+        command.add_argument("data_dir", help="folder of stored tables and landed files; for reports, also a JDBC URL")
         for keyword in _keywords(function):
             command.add_argument(f"--{keyword.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[keyword])
         command.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")

@@ -29,7 +29,7 @@ from cursus.reports.contracts import active_by_client_name, before_and_after
 from cursus.reports.sessions import holdings
 from cursus.sources.database import JDBC_SCHEME, Database
 from cursus.sources.landing import read_api_files, read_landed
-from cursus.sources.warehouse import Warehouse
+from cursus.sources.warehouse import Warehouse, open_tables
 
 
 def ingest_sessions(
@@ -180,7 +180,7 @@ def replay_run_history(
 
 def copy_stored_tables(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Copy the five tables and profile the copy. `data_dir` and `output` may each be a JDBC URL."""
-    source = Database(spark, data_dir) if data_dir.startswith(JDBC_SCHEME) else Warehouse(spark, data_dir)
+    source = open_tables(spark, data_dir)
     target = (
         Database(spark, output) if output and output.startswith(JDBC_SCHEME) else Warehouse.for_job(spark, None, output)
     )

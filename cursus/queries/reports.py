@@ -1,4 +1,4 @@
-"""Reports on the stored tables."""
+"""Reports on the stored tables. `data_dir` is their folder, or the JDBC URL of a database that holds them."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cursus.clock import SNAPSHOT, Clock
 from cursus.model import CLIENTS, CONTRACTS, FEEDBACKS, HIGHEST_RATING, LOWEST_RATING, SESSIONS, STORED_TABLES, TRAINEES
 from cursus.reports import catalogue, clients, contracts, feedback, sessions, sketches
-from cursus.sources.warehouse import Warehouse, read_tables, single_step
+from cursus.sources.warehouse import open_tables, read_tables, single_step
 
 # Calls that exercise the assistant's two tools, mistaken ones included.
 TRIAL_NAMES = (*catalogue.REPORTS, "Top_Formations", "../contrats_actifs")
@@ -18,14 +18,14 @@ TRIAL_RANGES = ((1, 5), (3, 4), (4, 2))
 
 def report(spark: SparkSession, data_dir: str, *, name: str, clock: Clock = SNAPSHOT) -> DataFrame:
     """The rows of one fixed report. An unknown name is an error that lists the known ones."""
-    return catalogue.named_report(Warehouse(spark, data_dir), name, clock)
+    return catalogue.named_report(open_tables(spark, data_dir), name, clock)
 
 
 def run_named_query(
     spark: SparkSession, data_dir: str, *, names: Sequence[str] = TRIAL_NAMES, clock: Clock = SNAPSHOT
 ) -> DataFrame:
     """Ask for reports by name, and describe each answer: its size and columns, or the names available."""
-    return catalogue.describe_calls(Warehouse(spark, data_dir), names, clock)
+    return catalogue.describe_calls(open_tables(spark, data_dir), names, clock)
 
 
 def feedback_lines(

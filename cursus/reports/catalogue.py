@@ -13,9 +13,10 @@ from cursus.operators.groups import union_all
 from cursus.reports.contracts import active_by_client_name
 from cursus.reports.feedback import newest
 from cursus.reports.sessions import fullest_third_quarter, headcount_by_title
+from cursus.sources.database import Database
 from cursus.sources.warehouse import Warehouse, no_rows
 
-REPORTS: dict[str, Callable[[Warehouse, Clock], DataFrame]] = {
+REPORTS: dict[str, Callable[[Warehouse | Database, Clock], DataFrame]] = {
     "contrats_actifs": lambda tables, _: active_by_client_name(*tables.read_all(CONTRACTS, CLIENTS)),
     "feedbacks_recents": lambda tables, clock: newest(tables.read(FEEDBACKS), clock.now),
     "stagiaires_par_session": lambda tables, _: headcount_by_title(*tables.read_all(SESSIONS, CLIENTS, TRAINEES)),
@@ -31,22 +32,22 @@ class UnknownReport(LookupError):
         super().__init__(f"Unknown report {name!r}. Available: {', '.join(self.available)}")
 
 
-def named_report(warehouse: Warehouse, name: str, clock: Clock) -> DataFrame:
+def named_report(tables: Warehouse | Database, name: str, clock: Clock) -> DataFrame:
     """A report's rows. The name is only ever a dictionary key, so it is safe to take from anyone."""
     if name not in REPORTS:
         raise UnknownReport(name)
-    return REPORTS[name](warehouse, clock)
+    return REPORTS[name](tables, clock)
 
 
-def describe_calls(warehouse: Warehouse, names: Sequence[str], clock: Clock) -> DataFrame:
+def describe_calls(tables: Warehouse | Database, names: Sequence[str], clock: Clock) -> DataFrame:
     """Per name asked for: the size and columns of its report, or else the names that are available."""
-    answers = [no_rows(warehouse.spark, "query_name string, nb_rows bigint, column_names string, available string")]
+    answers = [no_rows(tables.spark, "query_name string, nb_rows bigint, column_names string, available string")]
     for name in names:
         try:
-            rows = named_report(warehouse, name, clock)
+            rows = named_report(tables, name, clock)
             answer = rows.agg(F.count("*").alias("nb_rows"), F.lit(",".join(rows.columns)).alias("column_names"))
         except UnknownReport as unknown:
-            answer = warehouse.spark.range(1, numPartitions=1).select(
+            answer = tables.spark.range(1, numPartitions=1).select(
                 F.lit(",".join(unknown.available)).alias("available")
             )
         answers.append(answer.withColumn("query_name", F.lit(name)))

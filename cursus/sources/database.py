@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cursus.model import Table
 
 JDBC_SCHEME = "jdbc:"
+DERBY = "jdbc:derby:"
 ROWS_PER_TRIP = 10_000
+NO_PARTITION = -1
+
+# Databases that measure a VARCHAR in UTF-16 units, of which a code point may take two.
+UTF16_DATABASES = (DERBY, "jdbc:h2:", "jdbc:hsqldb:")
 
 
 @dataclass(frozen=True)
@@ -28,7 +34,7 @@ class Database:
     def read(self, table: Table) -> DataFrame:
         """A table with its declared types, read as one range of ids per connection."""
         reader = self.spark.read.format("jdbc").options(**self._options(), fetchsize=ROWS_PER_TRIP)
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        dialect = self._dialect()
         [key] = (
             dialect.quoteIdentifier(name) for name in reader.load(dbtable=table.label).columns if name.lower() == "id"
         )
@@ -38,34 +44,64 @@ class Database:
             reader = reader.options(partitionColumn="id", lowerBound=lowest, upperBound=highest)
         return table.conform(reader.load(dbtable=table.label))
 
+    def read_all(self, *tables: Table) -> list[DataFrame]:
+        """Several tables, in the order asked for."""
+        return [self.read(table) for table in tables]
+
     def write(self, table: Table, rows: DataFrame) -> None:
-        """Fill an empty table. A missing one is created without keys; `create_table_sql` declares them.
+        """Fill an empty table. A missing one is created with its keys and limits, so its parents must exist.
 
         JDBC commits task by task, so the rows are counted afterwards in case a retried task wrote twice.
         """
         rows = table.conform(rows)
-        self._append(table, rows.limit(0))
+        self._create_if_missing(table)
         if not self.read(table).isEmpty():
             raise ValueError(f"The target table {table.label} is not empty")
         self._append(table, rows)
         if self.read(table).count() != rows.count():
             raise RuntimeError(f"The copy of {table.label} has a wrong number of rows; empty it and copy again")
 
-    def _append(self, table: Table, rows: DataFrame) -> None:
-        rows.write.format("jdbc").options(**self._options(), batchsize=ROWS_PER_TRIP).save(
-            mode="append", dbtable=table.label
+    def _create_if_missing(self, table: Table) -> None:
+        """Spark's writer declares no keys, so the statement goes over a connection that Spark opens the same way."""
+        jvm, dialect = self.spark._jvm, self._dialect()
+        jdbc, types = jvm.org.apache.spark.sql.execution.datasources.jdbc, jvm.org.apache.spark.sql.types.DataTypes
+        options = jdbc.JdbcOptionsInWrite(self.url, table.label, jvm.PythonUtils.toScalaMap(dict(self.properties)))
+        text_type, time_type = (
+            jdbc.JdbcUtils.getJdbcType(kind, dialect).databaseTypeDefinition()
+            for kind in (types.StringType, types.TimestampNTZType)
         )
+        statement = create_table_sql(table, text_type, time_type, 2 if self.url.startswith(UTF16_DATABASES) else 1)
+        with closing(dialect.createConnectionFactory(options).apply(NO_PARTITION)) as connection:
+            if not jdbc.JdbcUtils.tableExists(connection, options):
+                connection.createStatement().executeUpdate(statement)
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _append(self, table: Table, rows: DataFrame) -> None:
+        """Derby takes none of Spark's nulls in a VARCHAR, so there such rows are inserted without that column."""
+        parts = [rows]
+        if self.url.startswith(DERBY):
+            for name in (column.name for column in table.fields if column.nullable and column.max_length):
+                without = [part.where(part[name].isNull()).drop(name) for part in parts]
+                parts = [part.dropna(subset=name) for part in parts] + without
+        for part in parts:
+            writer = part.write.format("jdbc").options(**self._options(), batchsize=ROWS_PER_TRIP)
+            writer.save(mode="append", dbtable=table.label)
 
     def _options(self) -> dict:
         return {"url": self.url, "numPartitions": self.connections, "preferTimestampNTZ": True, **self.properties}
 
 
-def create_table_sql(table: Table, text_type: str = "TEXT") -> str:
-    """The statement that creates a table with its keys and limits. `text_type` holds unlimited text."""
+def create_table_sql(table: Table, text_type: str = "TEXT", time_type: str = "TIMESTAMP", units: int = 1) -> str:
+    """The statement that creates a table with its keys and limits. `text_type` holds unlimited text.
+
+    Limits count code points. Each gets room for `units` of the database's own measure, so that every valid text fits.
+    """
     clauses = []
     for column in table.fields:
-        sql_type = {"string": text_type, "timestamp_ntz": "TIMESTAMP"}.get(column.type, column.type.upper())
-        clause = f"{column.name} {f'VARCHAR({column.max_length})' if column.max_length else sql_type}"
+        sql_type = {"string": text_type, "timestamp_ntz": time_type}.get(column.type, column.type.upper())
+        clause = f"{column.name} {f'VARCHAR({column.max_length * units})' if column.max_length else sql_type}"
         clause += "" if column.nullable else " NOT NULL"
         clause += f" REFERENCES {column.parent.label} (id)" if column.parent else ""
         clauses.append(clause)

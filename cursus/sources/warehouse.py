@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cursus.model import Table
 from cursus.sources import filesystem, scratch
+from cursus.sources.database import JDBC_SCHEME, Database
 from cursus.sources.layout import SLICE, Layout
 
 log = logging.getLogger(__name__)
@@ -252,14 +253,19 @@ class Step:
         return {folder.removeprefix(prefix): f"{path}/{folder}" for folder in folders if folder.startswith(prefix)}
 
 
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """The current rows of some declared tables, in the order asked for."""
-    return Warehouse(spark, folder).read_all(*tables)
+def open_tables(spark: SparkSession, location: str) -> Warehouse | Database:
+    """The tables in a folder, or in the database that a JDBC URL names."""
+    return Database(spark, location) if location.startswith(JDBC_SCHEME) else Warehouse(spark, location)
+
+
+def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
+    """The current rows of some declared tables in a folder or database, in the order asked for."""
+    return open_tables(spark, location).read_all(*tables)
 
 
 def single_step(spark: SparkSession, data_dir: str, output: str | None, name: str) -> AbstractContextManager[Step]:
-    """The only step of a job that reads `data_dir` and writes to `output`."""
-    return Warehouse.for_job(spark, data_dir, output).step(name)
+    """The only step of a job that reads `data_dir` and writes to `output`. A JDBC URL is never recorded there."""
+    return Warehouse.for_job(spark, None if data_dir.startswith(JDBC_SCHEME) else data_dir, output).step(name)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cursus.model import (
     STORED_TABLES,
     TRAINEE_PAGES,
 )
-from cursus.queries import loads, privacy, quality
+from cursus.queries import loads, privacy, quality, reports
 from cursus.sources import feeds
 from cursus.sources.chunks import RECORDS_PER_CHUNK
 from cursus.sources.database import Database, create_table_sql
@@ -200,3 +200,31 @@ def test_tables_survive_a_copy_to_a_database_and_back(spark, url, test_data, tmp
         assert_same_rows(back.read(table), data[table.name])
     with pytest.raises(ValueError, match="not empty"):
         Database(spark, url).write(CLIENTS, back.read(CLIENTS))
+
+
+@pytest.mark.parametrize(
+    ("tables", "refusal"),
+    [
+        (dict(db_clients=[rows.client(1), rows.client(1) | {"id": 2}]), "duplicate key"),
+        (dict(db_clients=[rows.client(1) | {"siret": "🎓" * 15}]), "truncation error"),
+        (dict(db_sessions=[rows.session(1)]), "violation of foreign key"),
+    ],
+)
+def test_tables_that_a_copy_creates_enforce_keys_and_limits(spark, url, tmp_path, tables, refusal):
+    with pytest.raises(Exception, match=refusal):
+        loads.copy_stored_tables(spark, write_tables(tmp_path, **tables), output=url)
+
+
+def test_reports_read_a_database_like_a_folder(spark, url, test_data):
+    source = str(test_data / "sf0.001")
+    loads.copy_stored_tables(spark, source, output=url)
+    for report in (
+        reports.top_formations,
+        reports.stagiaires_par_session,
+        reports.contrats_actifs,
+        reports.feedbacks_recents,
+        reports.feedbacks_by_rating,
+        reports.run_named_query,
+        reports.approx_distinct_respondents,
+    ):
+        assert_same_rows(report(spark, url), rows_of(report(spark, source)))

@@ -5,9 +5,9 @@ the two suffix norms. Vectors are dropped from a comparison as soon as no partne
 few that remain are settled by their exact cosine, so no link is lost or invented.
 
 Copies are reduced to one vector first. Tiles are runs of the first component, and those that lie too far apart in
-it never meet. A pair of tiles reports link counts and a spanning forest rather than its links, so a crowd of
-similar vectors makes no list of pairs. Vectors without any dominant direction leave little to skip: their tiles
-all meet, and the arithmetic grows with the square of their number.
+it never meet. A task holds one pair of tiles at a time, and reports link counts and a spanning forest rather than
+links, so a crowd of similar vectors makes no list of pairs. Vectors without any dominant direction leave little to
+skip: their tiles all meet, and the arithmetic grows with the square of their number.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cursus.llm.batches import as_matrix
@@ -31,11 +31,12 @@ from cursus.sources.scratch import stage
 from cursus.sources.warehouse import no_rows
 
 MIN_COSINE = 0.9
-TILE_VALUES = 1 << 19
+TILE_VALUES = 1 << 23
 STRIP_ROWS = 512
+LINKS_AT_ONCE = 1 << 18
+MAX_TASKS = 100_000
 VARIANCE_STEPS = (0.5, 0.75, 0.9)
 ROUNDING_MARGIN = 1e-9
-REACH_STEPS = 128
 
 LINKS = "node bigint, root bigint, n_links bigint"
 
@@ -49,26 +50,27 @@ def link_near_duplicates(
     component is the smallest vec_id that links lead to, and the row with that id is kept. Vectors that are null,
     empty or zero, or hold a null or non-finite value, link with nothing; nor do vectors of different lengths.
     Repeated rows link with each other, a row with a null id is never kept, and other columns are ignored.
-    A tile holds `tile_values` numbers.
+    A tile holds at most `tile_values` numbers, which bounds a task's memory and changes no result.
     """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.when(is_finite & F.exists(vector, lambda value: value != 0), vector)
     rows = embeddings.select("vec_id", usable.alias("vector"))
-    comparable = rows.dropna(subset="vector")
-    distinct = comparable.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    comparable = rows.dropna(subset="vector").withColumn("digest", F.unhex(F.sha2(F.to_json("vector"), 256)))
+    alike = comparable.groupBy("digest", "vector")
+    distinct = alike.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = stage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     widths = nodes.groupBy(F.size("vector")).count().where("count > 1").collect()
-    found = (_links(nodes.where(F.size("vector") == width), width, min_cosine, tile_values) for width, _ in widths)
+    found = (_links(nodes, width, size, min_cosine, tile_values) for width, size in widths)
     links = union_all(no_rows(embeddings.sparkSession, LINKS), *found)
     links = stage(links.groupBy("node", "root").agg(F.sum("n_links").alias("n_links")))
 
     groups = with_smallest_reachable(nodes.drop("vector"), links.selectExpr("node AS a", "root AS b"), "first_id")
     groups = groups.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
     n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    by_vector = groups.select("node", n_links, F.col("smallest").alias("component_id")).join(nodes, "node")
-    linked = splittable_join(comparable, by_vector, ["vector"]).select("vec_id", "n_links", "component_id")
+    by_digest = groups.select("digest", n_links, F.col("smallest").alias("component_id"))
+    linked = splittable_join(comparable, by_digest, ["digest"]).select("vec_id", "n_links", "component_id")
     alone = rows.where(F.isnull("vector")).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return union_all(linked, alone).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
@@ -90,83 +92,114 @@ class _Axes:
 
 
 class _Strip:
-    """Vectors of a tile from position `start` on, few enough for their products to stay in the processor's cache."""
+    """Vectors of a tile from position `start` on, few enough for their products to stay in the processor's cache.
+
+    A step holds some dimensions, the norm of those after them, and the norm that the step before had for both.
+    One matrix product then tightens the bound: it adds the first two and takes the third back. Single precision
+    is enough for that, given a `margin` that exceeds its rounding errors.
+    """
 
     def __init__(self, vectors: np.ndarray, start: int, axes: _Axes):
-        self.start = start
-        self.vectors = _rescaled(vectors)
-        self.norms = np.linalg.norm(self.vectors, axis=1)
-        rotated = self.vectors @ axes.rotation / self.norms[:, None]
-        self.steps = np.split(rotated, axes.stops, axis=1)[:-1]
-        self.suffix_norms = [np.linalg.norm(rotated[:, stop:], axis=1) for stop in axes.stops]
-
-    def links_to(self, other: _Strip, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the linked pairs, each pair once."""
-        mine, theirs, so_far = np.arange(len(self.norms)), np.arange(len(other.norms)), 0.0
-        for a, rest_a, b, rest_b in zip(self.steps, self.suffix_norms, other.steps, other.suffix_norms):
-            so_far += a[mine] @ b[theirs].T
-            in_reach = so_far + np.outer(rest_a[mine], rest_b[theirs]) >= min_cosine - ROUNDING_MARGIN
-            rows, columns = in_reach.any(axis=1), in_reach.any(axis=0)
-            mine, theirs, so_far = mine[rows], theirs[columns], so_far[rows][:, columns]
-            if not len(mine):
-                return mine, theirs
-        cosines = self.vectors[mine] @ other.vectors[theirs].T / np.outer(self.norms[mine], other.norms[theirs])
+        self.vectors, self.start = vectors, start
+        rotated = _unit_rows(vectors) @ axes.rotation
+        suffix_norms = [np.linalg.norm(rotated[:, stop:], axis=1) for stop in axes.stops]
+        steps = zip(np.split(rotated, axes.stops, axis=1), suffix_norms, [np.zeros(len(vectors)), *suffix_norms])
+        self.steps = [np.column_stack(step).astype(np.float32) for step in steps]
+        self.margin = 4 * (len(axes.rotation) + 4 * len(axes.stops)) * float(np.finfo(np.float32).eps)
+
+    def links_to(self, other: _Strip, min_cosine: float) -> np.ndarray:
+        """The positions of the linked pairs, each pair once, as two rows."""
+        mine, theirs, earlier = np.arange(len(self.vectors)), np.arange(len(other.vectors)), None
+        for a, b in zip(self.steps, other.steps):
+            a = a.take(mine, axis=0)
+            a[:, -1] *= -1
+            bound = a @ b.take(theirs, axis=0).T
+            if earlier is not None:
+                bound += earlier
+            rows = bound.max(axis=1) >= min_cosine - self.margin
+            if not rows.any():
+                return np.empty((2, 0), np.int64)
+            columns = bound[rows].max(axis=0) >= min_cosine - self.margin
+            mine, theirs, earlier = mine[rows], theirs[columns], bound[rows][:, columns]
+        a, b = _rescaled(self.vectors[mine]), _rescaled(other.vectors[theirs])
+        cosines = a @ b.T / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
         rows, columns = np.nonzero(cosines >= min_cosine)
-        left, right = mine[rows] + self.start, theirs[columns] + other.start
-        return left[left < right], right[left < right]
+        links = np.array([mine[rows] + self.start, theirs[columns] + other.start])
+        return links[:, links[0] < links[1]] if other is self else links
 
 
-def _links(nodes: DataFrame, width: int, min_cosine: float, tile_values: int) -> DataFrame:
+def _links(nodes: DataFrame, width: int, size: int, min_cosine: float, tile_values: int) -> DataFrame:
     """For each pair of tiles and each linked `node` in it: a `root` that it leads to, and its `n_links` there."""
+    nodes = nodes.where(F.size("vector") == width).select("node", "copies", "vector")
     axes = _Axes.of(nodes, width)
 
     def first_component(vectors: pa.Array) -> pa.Array:
         return pa.array(np.einsum("ij,j->i", _unit_rows(as_matrix(vectors, width)), axes.rotation[:, 0]))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in zip(*batch.columns):
-                yield _compare_tiles([tile.values for tile in pair if tile.is_valid], axes, min_cosine)
+    def compare(members: pa.Table) -> pa.Table:
+        return _compare_tiles(members, axes, min_cosine)
 
-    placed = nodes.withColumns({"lead": F.arrow_udf(first_component, "double")("vector"), "one": F.lit(1)})
+    # A vector travels once for each tile that it meets, so tiles are as few as still give every core a pair.
+    fewest_tiles = math.isqrt(2 * nodes.sparkSession.sparkContext.defaultParallelism)
+    tile_rows = min(math.ceil(size / fewest_tiles), max(tile_values // width, 1))
+    placed = nodes.select("node", F.arrow_udf(first_component, "double")("vector").alias("lead"), F.lit(1).alias("one"))
     ranked = with_running_totals(placed, [], ["lead", "node"], position="one")
-    tiled = stage(ranked.withColumn("tile", F.expr(f"(position - 1) DIV {max(tile_values // width, 1)}")))
-    return _tile_pairs(tiled, math.sqrt(2 - 2 * min_cosine + ROUNDING_MARGIN)).mapInArrow(compare, LINKS)
-
-
-def _tile_pairs(tiled: DataFrame, radius: float) -> DataFrame:
-    """Each tile alone, and beside every later tile that comes within `radius` of it in the first component."""
-
-    def step(lead: Column) -> Column:
-        return F.least(F.greatest(F.floor((lead + 1) * REACH_STEPS), F.lit(0)), F.lit(2 * REACH_STEPS)).cast("int")
-
-    last_tiles = np.zeros(2 * REACH_STEPS + 1, np.int64)
-    for at, tile in tiled.groupBy(step(F.col("lead"))).agg(F.max("tile")).collect():
-        last_tiles[at:] = np.maximum(last_tiles[at:], tile)
-    members = F.collect_list(F.struct("node", "copies", "vector")).alias("members")
-    tiles = tiled.groupBy("tile").agg(members, F.max("lead").alias("lead"))
-    partners = F.sequence("tile", F.lit(last_tiles.tolist())[step(F.col("lead") + radius)].cast("long"))
-    visitors = tiles.select(F.explode(partners).alias("host"), "tile", "members")
-    visitors = visitors.select("host", F.when(F.col("host") != F.col("tile"), F.col("members")).alias("visitor"))
-    return visitors.hint("merge").join(tiles.selectExpr("tile AS host", "members"), "host").drop("host")
-
-
-def _compare_tiles(tiles: list[pa.StructArray], axes: _Axes, min_cosine: float) -> pa.RecordBatch:
-    """The links between two tiles, or inside a single one."""
-    nodes, copies = (np.concatenate([tile.field(name).to_numpy() for tile in tiles]) for name in ("node", "copies"))
-    strips = []
-    for start, tile in zip((0, len(tiles[0])), tiles):
-        vectors, starts = as_matrix(tile.field("vector"), len(axes.rotation)), range(0, len(tile), STRIP_ROWS)
-        strips.append([_Strip(vectors[at : at + STRIP_ROWS], start + at, axes) for at in starts])
+    tiled = stage(ranked.selectExpr("node", "lead", f"(position - 1) DIV {tile_rows} AS tile"))
+    paired = _in_tile_pairs(nodes, tiled, math.sqrt(2 - 2 * min_cosine + ROUNDING_MARGIN))
+    return paired.groupBy("task", "pair").applyInArrow(compare, LINKS)
+
+
+def _in_tile_pairs(nodes: DataFrame, tiled: DataFrame, radius: float) -> DataFrame:
+    """Each node once for every `pair` of its tile with one within `radius` in the first component, itself included.
+
+    Only two numbers for each tile are collected.
+    """
+    _, lows, highs = map(np.array, zip(*sorted(tiled.groupBy("tile").agg(F.min("lead"), F.max("lead")).collect())))
+    last_partners = lows.searchsorted(highs + radius, "right") - 1
+    first_partners = last_partners.searchsorted(np.arange(len(lows)))
+    partners = F.sequence(*(F.lit(ends)[F.col("tile")] for ends in (first_partners, last_partners)))
+    earlier, later = F.least("tile", "partner"), F.greatest("tile", "partner")
+    nb_tasks = min(math.comb(len(lows) + 1, 2), MAX_TASKS)
+    return (
+        nodes.join(tiled.drop("lead"), "node")
+        .withColumn("partner", F.explode(partners))
+        .withColumn("pair", F.shiftright(later * (later + 1), 1) + earlier)
+        .select(*nodes.columns, "tile", "pair", (F.col("pair") % nb_tasks).cast("int").alias("task"))
+        .repartitionById(nb_tasks, "task")
+    )
+
+
+def _compare_tiles(members: pa.Table, axes: _Axes, min_cosine: float) -> pa.Table:
+    """The links between the members of two tiles, or inside a single one."""
+    members = members.sort_by("tile")
+    nodes, copies, tiles = (members[name].to_numpy() for name in ("node", "copies", "tile"))
+    vectors = as_matrix(members["vector"].combine_chunks(), len(axes.rotation))
+    border = int(tiles.searchsorted(tiles[0], "right"))
+    first, second = (
+        [_Strip(vectors[at : min(at + STRIP_ROWS, end)], at, axes) for at in range(start, end, STRIP_ROWS)]
+        for start, end in ((0, border), (border, len(nodes)))
+    )
+    meetings = product(first, second) if second else combinations_with_replacement(first, 2)
     n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for a, b in product(strips[0], strips[-1]):
-        if a.start <= b.start:
-            left, right = a.links_to(b, min_cosine)
-            np.add.at(n_links, left, copies[right])
-            np.add.at(n_links, right, copies[left])
-            _unite(roots, left, right)
+    for left, right in _gathered(a.links_to(b, min_cosine) for a, b in meetings):
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        _unite(roots, left, right)
     linked = n_links > 0
-    return pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]], "n_links": n_links[linked]})
+    return pa.table({"node": nodes[linked], "root": nodes[roots[linked]], "n_links": n_links[linked]})
+
+
+def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Links in batches of about `LINKS_AT_ONCE`, since each change to a forest sweeps all its nodes."""
+    held, nb_held = [], 0
+    for links in filter(np.size, parts):
+        held.append(links)
+        nb_held += links.shape[1]
+        if nb_held >= LINKS_AT_ONCE:
+            yield np.hstack(held)
+            held, nb_held = [], 0
+    if held:
+        yield np.hstack(held)
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

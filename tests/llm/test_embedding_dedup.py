@@ -52,3 +52,14 @@ def test_no_link_is_lost_between_tiles(spark, tmp_path):
     rows = [row for row in embeddings() if len(row["embedding"] or []) == WIDTH]
     frame = spark.read.parquet(f"{write_corpus(tmp_path, embeddings=rows)}/embeddings.parquet")
     assert_same_rows(link_near_duplicates(frame, 0.8, tile_values=50 * WIDTH), by_brute_force(rows, 0.8))
+
+
+def test_pairs_within_a_rounding_error_of_the_threshold_fall_on_the_right_side(spark, tmp_path):
+    """The pairs lie in a plane, where the bound is tight, and tiles at its two ends are too far apart to meet."""
+    chance = np.random.default_rng(2)
+    starts = chance.uniform(0, 2 * math.pi, 300)
+    angles = [*starts, *(starts + math.acos(0.9) + chance.normal(size=300) * 1e-7)]
+    vectors = [[math.cos(angle), math.sin(angle)] for angle in angles] + [[0.0, 1.0], [-0.0, 1.0]]
+    rows = [dict(vec_id=id, embedding=vector) for id, vector in enumerate(vectors)]
+    frame = spark.read.parquet(f"{write_corpus(tmp_path, embeddings=rows)}/embeddings.parquet")
+    assert_same_rows(link_near_duplicates(frame, tile_values=150), by_brute_force(rows, 0.9))

@@ -29,6 +29,20 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def sorted_contains(values: Column, value: Column) -> Column:
+    """Whether an ascending array without nulls holds the value, by bisection. A null array holds nothing."""
+
+    def search(wanted: Column) -> Column:
+        def advance(place: Column, level: Column) -> Column:
+            further = place + F.call_function("shiftleft", F.lit(1), level)
+            return F.when(F.get(values, further) <= wanted, further).otherwise(place)
+
+        levels = F.sequence(F.log2(F.size(values)).cast("int"), F.lit(0))
+        return F.get(values, F.aggregate(levels, F.lit(0), advance)) == wanted
+
+    return F.coalesce(let(value, search), F.lit(False))
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, or the empty text for null."""
     return F.coalesce(text, F.lit(""))

@@ -6,8 +6,8 @@ model for document redaction and sanitization", 2016), a term t discloses an ent
 
     PMI(c; t) = log(N n(c, t) / (n(c) n(t)))   reaches a share of   IC(c) = log(N / n(c)).
 
-Among all N documents, n(c) mention the entity, n(t) hold the term, and n(c, t) hold the term near a mention.
-Where a term stands near an entity that it discloses, each of its uses in that text is generalised, or removed if
+Among all N documents, n(c) mention the entity, n(t) hold the term, and n(c, t) do both, however far apart.
+In a text that mentions an entity, each use of a term that discloses it is generalised, or removed if
 the more general term discloses too. Texts without a protected entity are never changed.
 
 Entities and terms are shuffled and staged as 64-bit hashes only.
@@ -22,15 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cursus.llm import spans
-from cursus.llm.expressions import let
+from cursus.llm.expressions import let, sorted_contains
 from cursus.llm.joins import as_lookup
 from cursus.llm.spans import Rule
 from cursus.operators.groups import splittable_join
 from cursus.sources.scratch import stage
 
-TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
-TERM = f"[{TERM_CHARACTERS}]+"
-UNCUT_TERM = f"(?<=[^{TERM_CHARACTERS}])[{TERM_CHARACTERS}]++(?=[^{TERM_CHARACTERS}])"
+TERM = r"[\p{L}\p{M}\p{N}]+"
 
 GENERALISED = "generalised"
 REMOVED = "removed"
@@ -74,15 +72,14 @@ def leading_letters(term: Column) -> Column:
 class Policy:
     """What is protected, and how strictly.
 
-    A term discloses from `max_disclosure` of an entity's information on. It must lie within `context` code points
-    of a mention in `min_texts` different texts, since a word seen once seems to reveal whatever stands beside it.
+    A term discloses from `max_disclosure` of an entity's information on. It must occur with the entity
+    in `min_texts` different texts, since a word seen once seems to reveal whatever stands beside it.
     `generalise` maps a term to a broader one, for example through a taxonomy.
     """
 
     protected: Sequence[Rule] = IDENTIFIERS
     max_disclosure: float = 0.9
     min_texts: int = 3
-    context: int = 200
     generalise: Callable[[Column], Column] = leading_letters
 
 
@@ -115,7 +112,7 @@ def _with_spans(documents: DataFrame, policy: Policy) -> DataFrame:
     """Each document as `row`, beside all its `spans`."""
 
     def discloses(term: Column) -> Column:
-        return F.array_contains("disclosing", F.xxhash64(term))
+        return sorted_contains(F.col("disclosing"), F.xxhash64(term))
 
     def judged(span: Column) -> Column:
         term = F.lower(span["value"])
@@ -152,49 +149,61 @@ def _with_entities(rows: DataFrame, text: Column, policy: Policy) -> DataFrame:
     )
 
 
-def _term_hashes(text: Column, pattern: str, policy: Policy) -> Column:
+def _term_hashes(text: Column, policy: Policy) -> Column:
     """The distinct hashes of a text's terms, in lower case, and of their generalisations."""
 
     def with_broader(terms: Column) -> Column:
         broader = F.transform(terms, lambda term: F.xxhash64(policy.generalise(term)))
         return F.concat(F.transform(terms, lambda term: F.xxhash64(term)), broader)
 
-    return F.array_distinct(let(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)), with_broader))
+    return F.array_distinct(let(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)), with_broader))
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each distinct text with an entity: its `copies`, and its `mentions`, each an `entity` and nearby `terms`."""
+    """For each distinct text with an entity: its `copies`, and the hashes of all its `entities` and `terms`."""
+    entities = F.transform("entities", lambda span: F.xxhash64(F.translate(F.lower(span["value"]), " ()-", "")))
+    found = texts.where(F.size("plain") > 0).select(
+        F.xxhash64("text").alias("text_hash"),
+        F.array_distinct(entities).alias("entities"),
+        _term_hashes(F.col("masked"), policy).alias("terms"),
+    )
+    hashes = (F.first(name).alias(name) for name in ("entities", "terms"))
+    return found.groupBy("text_hash").agg(F.count("*").alias("copies"), *hashes)
 
-    def in_context(code_points: Column) -> Column:
-        def mention(span: Column) -> Column:
-            entity = F.xxhash64(F.translate(F.lower(span["value"]), " ()-", ""))
-            around = spans.between(code_points, span["start"], span["end"] + 2 * len(margin))
-            return F.struct(entity.alias("entity"), _term_hashes(around, UNCUT_TERM, policy).alias("terms"))
 
-        return F.transform("entities", mention)
+def _counted_entities(mentions: DataFrame) -> DataFrame:
+    """Each `text_hash` and its `copies`, beside each `entity` in it and the `n_entity` documents that mention that.
 
-    margin = " " * (policy.context + 1)
-    mentions = let(spans.fixed_width(F.concat(F.lit(margin), "masked", F.lit(margin))), in_context)
-    found = texts.where(F.size("plain") > 0).select(F.xxhash64("text").alias("text_hash"), mentions.alias("mentions"))
-    return found.groupBy("text_hash").agg(F.count("*").alias("copies"), F.first("mentions").alias("mentions"))
+    Entities found in just the same texts score alike with every term. They become one `entity`, a hash of those
+    texts, so that a directory of addresses does not pair each of them with each of its words.
+    """
+    entities = mentions.select("text_hash", "copies", F.explode("entities").alias("entity"))
+    counts = entities.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.bit_xor("text_hash").alias("texts"))
+    counted = splittable_join(entities, counts, ["entity"])
+    return counted.select("text_hash", "copies", F.col("texts").alias("entity"), "n_entity").distinct()
 
 
 def _disclosing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
-    """For each `text_hash` that has some: the hashes of the `disclosing` terms near its entities."""
+    """For each `text_hash` that has some: the sorted hashes of its terms that are `disclosing` one of its entities."""
     nb_documents = F.lit(float(texts.count()))
-    texts = _with_entities(texts, F.col("text"), policy)
-    mentions = stage(_mentions(texts, policy)).select("text_hash", "copies", F.inline("mentions"))
-    nearby = mentions.select("text_hash", "copies", "entity", F.explode("terms").alias("term")).distinct()
 
-    terms = texts.select(F.explode(_term_hashes(F.col("masked"), TERM, policy)).alias("term"))
+    def discloses(n_both: Column) -> Column:
+        information = F.log(nb_documents / F.col("n_entity"))
+        revealed = information + F.log(n_both / F.col("n_term"))
+        return (revealed > 0) & (revealed >= policy.max_disclosure * information)
+
+    texts = _with_entities(texts, F.col("text"), policy)
+    mentions = stage(_mentions(texts, policy))
+    terms = texts.select(F.explode(_term_hashes(F.col("masked"), policy)).alias("term"))
     term_counts = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    entity_counts = mentions.drop("terms").distinct().groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    pairs = nearby.groupBy("entity", "term").agg(F.sum("copies").alias("n_both"), F.count("*").alias("nb_texts"))
-    pairs = splittable_join(pairs.where(F.col("nb_texts") >= policy.min_texts), term_counts, ["term"])
-    pairs = splittable_join(pairs, entity_counts, ["entity"])
-
-    information = F.log(nb_documents / F.col("n_entity"))
-    revealed = information + F.log(F.col("n_both") / F.col("n_term"))
-    disclosing = pairs.where((revealed > 0) & (revealed >= policy.max_disclosure * information))
-    exposed = splittable_join(nearby, disclosing.select("entity", "term"), ["entity", "term"], "left_semi")
-    return exposed.groupBy("text_hash").agg(F.collect_set("term").alias("disclosing"))
+    held = splittable_join(mentions.select("text_hash", F.explode("terms").alias("term")), term_counts, ["term"])
+
+    # The score grows with `n_both`, which exceeds neither count. A pair that fails even then need not be counted.
+    may_disclose = discloses(F.least("n_entity", "n_term"))
+    together = stage(splittable_join(held, _counted_entities(mentions), ["text_hash"]).where(may_disclose))
+    pairs = together.groupBy("entity", "term", "n_entity", "n_term").agg(
+        F.sum("copies").alias("n_both"), F.count("*").alias("nb_texts")
+    )
+    disclosing = pairs.where((F.col("nb_texts") >= policy.min_texts) & discloses(F.col("n_both")))
+    exposed = splittable_join(together, disclosing.select("entity", "term"), ["entity", "term"], "left_semi")
+    return exposed.groupBy("text_hash").agg(F.sort_array(F.collect_set("term")).alias("disclosing"))

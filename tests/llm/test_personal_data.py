@@ -73,9 +73,9 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark, monkeypat
     far = " and so on" * 30
     cases = {f"note {n}: write to the market, call me and so on": None for n in range(200)}
     for n in range(3):
-        # Many words begin like Marchetti, none like Zyzzyx or "at". Faraway is never near the address.
+        # Many words begin like Marchetti, none like Zyzzyx, Faraway or "at".
         cases[f"note {n}: write to Marchetti at m@a.test{far} Faraway MARCHETTI"] = (
-            f"note {n}: write to Ma* [REMOVED] [EMAIL]{far} Faraway MA*"
+            f"note {n}: write to Ma* [REMOVED] [EMAIL]{far} [REMOVED] MA*"
         )
         cases[f"﻿🙂 call Zyzzyx {n}, +1 555 010 0100﻿"] = f"﻿🙂 call [REMOVED] {n}, [PHONE]﻿"
     cases |= {
@@ -86,3 +86,20 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark, monkeypat
     texts = [*cases, *["Once o@a.test"] * 5]
     found = personal_data.sanitise(frame_of(spark, texts)).orderBy("doc_id").collect()
     assert [row.text for row in found] == [cases[text] or text for text in texts]
+
+
+def assert_sanitised(spark, cases):
+    """Each text becomes what `cases` pairs it with, among 200 texts of everyday words that stay as they are."""
+    cases = [*cases, *[("write to the market, call me and so on",) * 2] * 200]
+    found = personal_data.sanitise(frame_of(spark, [text for text, _ in cases])).collect()
+    assert [row.text for row in sorted(found)] == [wanted for _, wanted in cases]
+
+
+def test_a_name_counts_and_is_hidden_however_far_it_is_from_the_address(spark):
+    bodies = [" and so on" * repeats for repeats in (0, 1, 2, 3, 30, 40, 50, 60, 70, 5_000)]
+    assert_sanitised(spark, [(f"Marchetti{body} m@a.test", f"Ma*{body} [EMAIL]") for body in bodies])
+
+
+def test_every_name_in_a_long_directory_is_hidden(spark):
+    directory = "".join(f"Marchetti{n} m{n}@a.test and " for n in range(3_000))
+    assert_sanitised(spark, [(directory + end, "Ma* [EMAIL] and " * 3_000 + end) for end in ("me", "so", "on")])

@@ -4,11 +4,18 @@ Patterns find the protected entities: email and IP addresses, card and phone num
 if a word beside it, such as a surname, points at it anyway. Following Sánchez and Batet ("C-sanitized: a privacy
 model for document redaction and sanitization", 2016), a term t discloses an entity c when
 
-    PMI(c; t) = log(N n(c, t) / (n(c) n(t)))   reaches a share of   IC(c) = log(N / n(c)).
+    PMI(c; t) = log(p(c | t) / p(c))   reaches a share of   IC(c) = -log p(c).
 
-Among all N documents, n(c) mention the entity, n(t) hold the term, and n(c, t) do both, however far apart.
-In a text that mentions an entity, each use of a term that discloses it is generalised, or removed if
-the more general term discloses too. Texts without a protected entity are never changed.
+Among all N documents, n(c) mention the entity, n(t) hold the term, and n(c, t) do both, however far apart. Then
+
+    p(c) = n(c) / N   and   p(c | t) = (n(c, t) + s p(c)) / (n(t) + s),
+
+as if the term were also seen in s documents that mention the entity only by chance. Thin evidence so lowers a score,
+but every pair has one, even if it is found in a single text.
+
+In a text that mentions an entity, each use of a term that discloses it is generalised, or removed if the more general
+term discloses too. Counts cannot tell a surname from another word as rare, so both are hidden. Texts without a
+protected entity are never changed.
 
 Entities and terms are shuffled and staged as 64-bit hashes only.
 """
@@ -72,14 +79,14 @@ def leading_letters(term: Column) -> Column:
 class Policy:
     """What is protected, and how strictly.
 
-    A term discloses from `max_disclosure` of an entity's information on. It must occur with the entity
-    in `min_texts` different texts, since a word seen once seems to reveal whatever stands beside it.
+    A term discloses from `max_disclosure` of an entity's information on. `smoothing` is the s of the estimate: half
+    a document weighs on a word seen once, and hardly on one seen often. With 0, the PMI is that of the plain counts.
     `generalise` maps a term to a broader one, for example through a taxonomy.
     """
 
     protected: Sequence[Rule] = IDENTIFIERS
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    smoothing: float = 0.5
     generalise: Callable[[Column], Column] = leading_letters
 
 
@@ -189,7 +196,8 @@ def _disclosing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
 
     def discloses(n_both: Column) -> Column:
         information = F.log(nb_documents / F.col("n_entity"))
-        revealed = information + F.log(n_both / F.col("n_term"))
+        by_chance = policy.smoothing * F.col("n_entity") / nb_documents
+        revealed = information + F.log((n_both + by_chance) / (F.col("n_term") + policy.smoothing))
         return (revealed > 0) & (revealed >= policy.max_disclosure * information)
 
     texts = _with_entities(texts, F.col("text"), policy)
@@ -201,9 +209,7 @@ def _disclosing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     # The score grows with `n_both`, which exceeds neither count. A pair that fails even then need not be counted.
     may_disclose = discloses(F.least("n_entity", "n_term"))
     together = stage(splittable_join(held, _counted_entities(mentions), ["text_hash"]).where(may_disclose))
-    pairs = together.groupBy("entity", "term", "n_entity", "n_term").agg(
-        F.sum("copies").alias("n_both"), F.count("*").alias("nb_texts")
-    )
-    disclosing = pairs.where((F.col("nb_texts") >= policy.min_texts) & discloses(F.col("n_both")))
+    pairs = together.groupBy("entity", "term", "n_entity", "n_term").agg(F.sum("copies").alias("n_both"))
+    disclosing = pairs.where(discloses(F.col("n_both")))
     exposed = splittable_join(together, disclosing.select("entity", "term"), ["entity", "term"], "left_semi")
     return exposed.groupBy("text_hash").agg(F.sort_array(F.collect_set("term")).alias("disclosing"))

@@ -3,7 +3,10 @@
 All names, addresses and numbers are made up for the tests.
 """
 
+import math
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -80,7 +83,7 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark, monkeypat
         cases[f"﻿🙂 call Zyzzyx {n}, +1 555 010 0100﻿"] = f"﻿🙂 call [REMOVED] {n}, [PHONE]﻿"
     cases |= {
         "Marchetti alone": None,
-        "Once o@a.test": "Once [EMAIL]",
+        "Once o@a.test": "On* [EMAIL]",
         f"192.0.2.123 {CARD} +192.0.2.100": "[IP] [REMOVED] [PHONE]",
     }
     texts = [*cases, *["Once o@a.test"] * 5]
@@ -103,3 +106,36 @@ def test_a_name_counts_and_is_hidden_however_far_it_is_from_the_address(spark):
 def test_every_name_in_a_long_directory_is_hidden(spark):
     directory = "".join(f"Marchetti{n} m{n}@a.test and " for n in range(3_000))
     assert_sanitised(spark, [(directory + end, "Ma* [EMAIL] and " * 3_000 + end) for end in ("me", "so", "on")])
+
+
+def test_a_name_beside_its_address_in_one_or_two_texts_is_hidden(spark):
+    once = [("write to Marchetti m@a.test", "write to Ma* [EMAIL]")]
+    twice = [("call Zyzzyx z@a.test", "call [REMOVED] [EMAIL]"), ("z@a.test to Zyzzyx", "[EMAIL] to [REMOVED]")]
+    copied = [("call Castellane c@a.test", "call Ca* [EMAIL]")] * 4
+    also_elsewhere = [("Tomorrow t@a.test", "Tomorrow [EMAIL]"), *[("call me tomorrow",) * 2] * 3]
+    assert_sanitised(spark, once + twice + copied + also_elsewhere)
+
+
+def test_hidden_terms_equal_those_of_scoring_every_pair(spark):
+    draw = random.Random(1)
+    people = [draw.sample(range(150), draw.randrange(4)) for _ in range(300)]
+    names = [[f"{n:02x}name" for n in group] + [f"word{draw.randrange(200)}"] for group in people]
+    addresses = [[f"p{n}@a.test" for n in group if draw.random() < 0.7] for group in people]
+    terms = [{*words, *(f"{word[:2]}*" for word in words)} for words in names]
+    alone = Counter(item for items in terms + addresses for item in items)
+    both = Counter((entity, term) for found, held in zip(addresses, terms) for entity in found for term in held)
+
+    def discloses(term, entity):
+        prior = alone[entity] / (len(people) + 200)
+        return math.log((both[entity, term] + prior / 2) / (alone[term] + 0.5) / prior) >= -0.9 * math.log(prior)
+
+    def shown(word, found):
+        if any(discloses(f"{word[:2]}*", entity) for entity in found):
+            return "[REMOVED]"
+        return f"{word[:2]}*" if any(discloses(word, entity) for entity in found) else word
+
+    cases = [
+        (" ".join(words + found), " ".join([shown(word, found) for word in words] + ["[EMAIL]"] * len(found)))
+        for words, found in zip(names, addresses)
+    ]
+    assert_sanitised(spark, cases)

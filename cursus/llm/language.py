@@ -78,9 +78,10 @@ def fit_languages(
     """Learn from `text` and `lang`. Rows where either is null, and texts without a letter, teach nothing.
 
     Document frequencies are counted over all labelled texts. Centroids are fitted on the whole texts of at most
-    `sample_per_language` documents of each language, chosen by a hash of doc_id, so a fit can be repeated.
+    `sample_per_language` documents of each language, chosen by a hash of doc_id and text, so a fit can be repeated.
+    A repeated row is drawn once, and texts that share an id or have none are drawn each for itself.
     """
-    labelled = documents.select("lang", "text", F.xxhash64("doc_id").alias("draw")).dropna(subset="lang")
+    labelled = documents.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw")).dropna()
     drawn = _draw_sample(labelled, sample_per_language, MAX_CENTROIDS // centroids_per_language)
     idf = _inverse_document_frequencies(labelled)
 
@@ -95,8 +96,8 @@ def fit_languages(
         return pa.table(columns)
 
     texts = labelled.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
-    one_text_per_id = texts.groupBy("lang", "draw").agg(F.max("text").alias("text"))
-    fitted = one_text_per_id.groupBy("lang").applyInArrow(cluster, "lang string, noise double, centroid array<float>")
+    one_text_per_draw = texts.groupBy("lang", "draw").agg(F.max("text").alias("text"))
+    fitted = one_text_per_draw.groupBy("lang").applyInArrow(cluster, "lang string, noise double, centroid array<float>")
     found = fitted.toArrow().sort_by("lang")
     centroids = np.ascontiguousarray(as_matrix(found["centroid"].combine_chunks(), NB_FEATURES).T)
     return LanguageModel(idf, centroids, found["lang"].to_pylist(), found["noise"].to_numpy())
@@ -138,13 +139,14 @@ def tf_idf(text: str, idf: np.ndarray) -> SparseVector:
 def _draw_sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
     """Each language's `size` lowest draws.
 
-    Draws are uniform, so a language's count tells how low they are. Only about twice as many are then ranked.
+    Distinct draws are uniform, so their number tells how low those are. Only about twice as many are then ranked.
     """
-    counts = stage(labelled.groupBy("lang").count())
+    draws = stage(labelled.select("lang", "draw").distinct())
+    counts = stage(draws.groupBy("lang").count())
     if counts.count() > max_languages:
         raise ValueError(f"A model of more than {max_languages} languages is too large to send to every task")
     is_low = F.col("draw") / 2.0**64 + 0.5 <= (2 * size + 50) / F.col("count")
-    low = labelled.join(F.broadcast(counts), "lang").where(is_low).select("lang", "draw").distinct()
+    low = draws.join(F.broadcast(counts), "lang").where(is_low).select("lang", "draw")
     return top_per_group(low, ["lang"], ["draw"], size).drop("row_no")
 
 

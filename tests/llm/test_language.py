@@ -53,3 +53,11 @@ def test_a_language_in_two_scripts_gets_a_centroid_for_each(spark):
 def test_without_labels_every_text_is_undetermined(spark):
     rows = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language.identify_languages(rows, language.fit_languages(rows)).collect() == [(1, "und", 0, True)]
+
+
+def test_null_ids_repeated_ids_and_null_texts_do_not_thin_the_sample(spark):
+    texts = {"sr": ["dobar dan", "добар дан"], "en": ["good day", "my friend"], "fr": ["bonjour", "mon ami"]}
+    rows = [(doc_id, text, lang) for doc_id, lang in [(None, "sr"), (7, "en")] for text in texts[lang]] * 5_000
+    rows += [(n, text, "fr") for n, text in enumerate(texts["fr"] + [None] * 20_000)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["en", "en", "fr", "fr", "sr", "sr"]

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from cursus.functions.domain import course
 from cursus.model import SESSIONS
-from cursus.operators.groups import top_per_group, union_all
-from cursus.operators.running import with_running_totals
+from cursus.operators.groups import splittable_join, top_per_group, union_all
 from cursus.sources.scratch import stage
 from cursus.sources.warehouse import Warehouse
 
@@ -39,7 +38,7 @@ def learn_recommendations(warehouse: Warehouse, cutoff: date, k: int = NB_RECOMM
         .groupBy("client_id", "course")
         .agg(F.count("*").alias("weight"))
     )
-    offers = stage(cohort_offers(bookings, k))
+    offers = stage(cohort_offers(bookings))
     with warehouse.step(RECOMMENDATIONS) as step:
         recommended = step.write(RECOMMENDATIONS, best_offers(offers, k))
         popular = best_offers(offers.where(F.col("cohort") == EVERYONE), k)
@@ -47,27 +46,20 @@ def learn_recommendations(warehouse: Warehouse, cutoff: date, k: int = NB_RECOMM
     return recommended
 
 
-def cohort_offers(bookings: DataFrame, k: int) -> DataFrame:
-    """Per client and cohort of its own: that cohort's most booked courses that the client lacks, scored.
-
-    Each chart is read as far as the client's own courses plus `k`, so it yields `k` new ones if it has them.
-    """
-    depths = bookings.groupBy("client_id").agg((F.count("*") + k).alias("depth"))
+def cohort_offers(bookings: DataFrame) -> DataFrame:
+    """Per client and cohort of its own: every course that the cohort has booked and the client lacks, scored."""
+    clients = bookings.select("client_id").distinct()
     members = stage(
         union_all(
             bookings.select("client_id", F.col("course").alias("cohort"), F.sqrt("weight").alias("affinity")),
-            depths.select("client_id", F.lit(EVERYONE).alias("cohort"), F.lit(EVERYONE_WEIGHT).alias("affinity")),
-        ).join(depths, "client_id")
+            clients.select("client_id", F.lit(EVERYONE).alias("cohort"), F.lit(EVERYONE_WEIGHT).alias("affinity")),
+        )
     )
     sizes = members.groupBy("cohort").agg((F.count("*") + PRIOR_MEMBERS).alias("size"))
     votes = members.join(bookings, "client_id").groupBy("cohort", "course").agg(F.count("*").alias("votes"))
-    shares = votes.join(sizes, "cohort").selectExpr(
-        "cohort", "course", "votes / size AS share", "-votes AS order", "1 AS one"
-    )
-    charts = stage(with_running_totals(shares, ["cohort"], ["order", "course"], place="one"))
+    charts = stage(votes.join(sizes, "cohort").selectExpr("cohort", "course", "votes / size AS share"))
     return (
-        members.withColumn("place", F.explode(F.sequence(F.lit(1).cast("bigint"), "depth")))
-        .join(charts, ["cohort", "place"])
+        splittable_join(members, charts, ["cohort"])
         .join(bookings, ["client_id", "course"], "left_anti")
         .selectExpr("client_id", "cohort", "course", "affinity * share AS score")
     )

@@ -143,6 +143,20 @@ def test_recommendations_are_new_to_the_client_and_beat_popularity(run, large, s
     assert warehouse.last_step.figures == figures
 
 
+def test_a_course_low_in_each_cohort_wins_on_its_sum(spark, tmp_path):
+    booked = [(1, "A"), (1, "B")]
+    for cohort, clients in {"A": range(2, 6), "B": range(6, 10)}.items():
+        booked += [(client, f"{cohort}{level}") for client in clients for level in ["", *range(8)]]
+        booked += [(client, "SHARED") for client in clients[:3]]
+    history = [
+        rows.session(n, client_id=client, code=f"{course}-{n}", date_debut=date(2024, 1, 8))
+        for n, (client, course) in enumerate(booked, 1)
+    ]
+    recommended = learning.recommend_courses(spark, write_tables(tmp_path, db_sessions=history))
+    offered = recommended.where("client_id = 1").orderBy("row_no").collect()
+    assert [row.course for row in offered] == ["SHARED", "A0", "A1", "A2", "A3"]
+
+
 def test_forecasts_beat_repeating_last_year(run, large, sessions):
     forecasts, warehouse = run(learning.forecast_monthly_enrolments, large)
     monthly = sessions.groupby(["course", sessions.date_debut.map(lambda day: day.replace(day=1))]).headcount.sum()

@@ -81,23 +81,28 @@ def _step_folders(warehouse: Warehouse) -> list[str]:
 
 
 def _expired_in(warehouse: Warehouse, step_folders: list[str]) -> list[tuple[str, str]]:
-    """Goes by the records as they are on disk now, whoever published last."""
-    steps = Warehouse(warehouse.spark, warehouse.root).history()
-    paths_after = [{path for table in step.tables.values() for path in table.parts.values()} for step in steps]
-    current, published = paths_after[-1] if steps else set(), set().union(*paths_after)
-
-    def holds_any(folder: str, paths: set[str]) -> bool:
-        return any(path.startswith(f"{folder}/") for path in paths)
-
-    def unneeded(folder: str) -> Iterator[str]:
-        if holds_any(folder, current):
-            for entry in filesystem.list_entries(warehouse.spark, folder):
-                yield from unneeded(f"{folder}/{entry.name}") if entry.is_folder else ()
-        elif folder not in current:
+    """Goes by the records as they are on disk now, whoever published last.
+
+    The last record alone decides what is needed. The others only tell a superseded folder from an unfinished one.
+    """
+    spark, now = warehouse.spark, Warehouse(warehouse.spark, warehouse.root)
+    current = [path for table in now.last_step.tables.values() for path in table.parts.values()]
+    parents = {path[: slash.start()] for path in current for slash in re.finditer("/", path)}
+
+    def versions(folder: str) -> Iterator[str]:
+        if folder in parents:
+            for entry in filesystem.list_entries(spark, folder):
+                yield from versions(f"{folder}/{entry.name}") if entry.is_folder else ()
+        else:
             yield folder
 
-    return [
-        (path, SUPERSEDED if holds_any(folder, published) else UNFINISHED)
-        for folder in step_folders
-        for path in unneeded(folder)
-    ]
+    listing = [(folder, path) for folder in step_folders for path in versions(folder)]
+    step_folder = F.substring_index("path", "/", now.root.count("/") + 2)
+    published = now.published_paths().select(step_folder.alias("folder"), F.lit(SUPERSEDED).alias("reason"))
+    expired = (
+        spark.createDataFrame(listing, "folder string, path string")
+        .join(spark.createDataFrame([(path,) for path in current], "path string"), "path", "left_anti")
+        .join(published.distinct(), "folder", "left")
+        .select("path", F.coalesce("reason", F.lit(UNFINISHED)))
+    )
+    return sorted(map(tuple, expired.collect()))

@@ -124,6 +124,15 @@ class Warehouse:
         """All published steps, oldest first."""
         return [self._read_record(number) for number in range(1, self.last_step.number + 1)]
 
+    def published_paths(self) -> DataFrame:
+        """Each `path` that a published step names, once for every such step. The records are read as a table."""
+        files = [self._record_path(number) for number in range(1, self.last_step.number + 1)]
+        if not files:
+            return no_rows(self.spark, "path string")
+        schema = "tables map<string, struct<parts: map<string, string>>>"
+        records = self.spark.read.json(files, schema, multiLine=True, mode="FAILFAST")
+        return records.select(F.inline(F.map_values("tables"))).select(F.explode(F.map_values("parts")).alias("path"))
+
     def token(self, name: str) -> str | None:
         """The value that a step last published under this name, here or in the base."""
         return self.last_step.tokens.get(name) or (self.base and self.base.token(name))

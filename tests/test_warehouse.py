@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cursus.model import CLIENTS, SESSIONS
 from cursus.plans.expiry import expired_versions
-from cursus.sources import scratch
+from cursus.sources import filesystem, scratch
 from cursus.sources.layout import Layout
 from cursus.sources.warehouse import Warehouse
 from tests.support import rows
@@ -63,6 +63,16 @@ def test_replaced_versions_are_listed_and_appended_parts_are_not(spark, warehous
     assert superseded.match("00000001-again-*/latest.parquet") and superseded.exists()
 
 
+def test_listing_expired_versions_leaves_earlier_records_to_spark(spark, warehouse, monkeypatch):
+    for _ in range(4):
+        with warehouse.step("again") as step:
+            step.write("latest", spark.range(1))
+    opened, read_text = [], filesystem.read_text
+    monkeypatch.setattr(filesystem, "read_text", lambda spark, path: opened.append(path) or read_text(spark, path))
+    assert expired_versions(warehouse) == [(folder, "superseded") for folder in warehouse.own_folders[:-1]]
+    assert [local(path).name for path in opened] == ["00000004.json"]
+
+
 def test_a_long_log_is_merged_into_few_parts(spark, warehouse, monkeypatch):
     monkeypatch.setattr("cursus.sources.warehouse.MAX_LOG_PARTS", 3)
     for number in range(1, 8):

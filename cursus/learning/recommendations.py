@@ -6,6 +6,7 @@ what those cohorts book most. Clients are never compared in pairs, and the catal
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ PRIOR_MEMBERS = 5
 # Every client is also in this cohort, which fills a short list and is the baseline. No course has a dash.
 EVERYONE = "-"
 EVERYONE_WEIGHT = 0.1
+# A task holds a sum for each of its clients and courses, so more offers mean more tasks rather than larger ones.
+OFFERS_PER_TASK = 1_000_000
 
 
 def learn_recommendations(warehouse: Warehouse, cutoff: date, k: int = NB_RECOMMENDED) -> DataFrame:
@@ -38,16 +41,22 @@ def learn_recommendations(warehouse: Warehouse, cutoff: date, k: int = NB_RECOMM
         .groupBy("client_id", "course")
         .agg(F.count("*").alias("weight"))
     )
-    offers = stage(cohort_offers(bookings))
+    offers = cohort_offers(bookings)
     with warehouse.step(RECOMMENDATIONS) as step:
         recommended = step.write(RECOMMENDATIONS, best_offers(offers, k))
-        popular = best_offers(offers.where(F.col("cohort") == EVERYONE), k)
+        popular = best_offers(offers.where((F.col("cohort") == EVERYONE) | F.col("booked")), k)
         step.figures.update(_hits(sessions.where(F.col("date_debut") >= cutoff), bookings, recommended, popular))
     return recommended
 
 
 def cohort_offers(bookings: DataFrame) -> DataFrame:
-    """Per client and cohort of its own: every course that the cohort has booked and the client lacks, scored."""
+    """Per client and cohort of its own: every course that the cohort has booked, scored.
+
+    The cohort's own course is marked as `booked`, which tells `best_offers` what the client already has.
+
+    There are far more offers than bookings, which Spark cannot see from the size of the files. Clients are therefore
+    dealt over as many tasks as the offers need, and all offers of a client are in one task.
+    """
     clients = bookings.select("client_id").distinct()
     members = stage(
         union_all(
@@ -55,19 +64,28 @@ def cohort_offers(bookings: DataFrame) -> DataFrame:
             clients.select("client_id", F.lit(EVERYONE).alias("cohort"), F.lit(EVERYONE_WEIGHT).alias("affinity")),
         )
     )
-    sizes = members.groupBy("cohort").agg((F.count("*") + PRIOR_MEMBERS).alias("size"))
+    sizes = members.groupBy("cohort").agg(F.count("*").alias("size"))
     votes = members.join(bookings, "client_id").groupBy("cohort", "course").agg(F.count("*").alias("votes"))
-    charts = stage(votes.join(sizes, "cohort").selectExpr("cohort", "course", "votes / size AS share"))
+    share = F.col("votes") / (F.col("size") + PRIOR_MEMBERS)
+    charts = stage(votes.join(sizes, "cohort").select("cohort", "course", "size", share.alias("share")))
+    nb_offers = charts.agg(F.sum("size")).first()[0] or 0
+    nb_tasks = max(math.ceil(nb_offers / OFFERS_PER_TASK), bookings.sparkSession.sparkContext.defaultParallelism)
+    booked = F.isnotnull("client_id") & F.col("cohort").eqNullSafe(F.col("course"))
     return (
-        splittable_join(members, charts, ["cohort"])
-        .join(bookings, ["client_id", "course"], "left_anti")
-        .selectExpr("client_id", "cohort", "course", "affinity * share AS score")
+        splittable_join(members.repartition(nb_tasks, "client_id"), charts, ["cohort"])
+        .select("client_id", "cohort", "course", F.expr("affinity * share AS score"), booked.alias("booked"))
+        # Spark leaves this shuffle out when it has broadcast the charts, since the offers are then in place.
+        .repartition(nb_tasks, "client_id")
     )
 
 
 def best_offers(offers: DataFrame, k: int) -> DataFrame:
-    """Each client's `k` best courses. Scores are added as decimals, so their order cannot change the sum."""
-    totals = offers.groupBy("client_id", "course").agg(F.sum(F.col("score").cast("decimal(28,18)")).alias("score"))
+    """Each client's `k` best unbooked courses. Scores are added as decimals, so their order cannot change the sum."""
+    totals = (
+        offers.groupBy("client_id", "course")
+        .agg(F.sum(F.col("score").cast("decimal(28,18)")).alias("score"), F.bool_or("booked").alias("booked"))
+        .where(~F.col("booked"))
+    )
     return top_per_group(totals, ["client_id"], [F.desc("score"), "course"], k).select("client_id", "row_no", "course")
 
 

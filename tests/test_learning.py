@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cursus.learning import amounts, bayes, comments, forecast, headcount, identifying
+from cursus.learning import amounts, bayes, comments, forecast, headcount, identifying, recommendations
 from cursus.learning.common import DEFAULT_CUTOFF, load_model
 from cursus.model import CONTRACTS, SESSIONS, TRAINEES
 from cursus.queries import learning
@@ -157,6 +157,17 @@ def test_a_course_low_in_each_cohort_wins_on_its_sum(spark, tmp_path):
     assert [row.course for row in offered] == ["SHARED", "A0", "A1", "A2", "A3"]
 
 
+@pytest.mark.parametrize("nb_clients", [300, 900])
+def test_more_clients_mean_more_tasks_of_offers_not_larger_ones(spark, monkeypatch, nb_clients):
+    monkeypatch.setattr(recommendations, "OFFERS_PER_TASK", 1_000, raising=False)
+    bookings = spark.range(0, 3 * nb_clients, 1, 1).selectExpr(
+        "id div 3 AS client_id", "string(id % 20) AS course", "1 AS weight"
+    )
+    offers = recommendations.cohort_offers(bookings).selectExpr("client_id", "spark_partition_id() AS task").toPandas()
+    assert offers.task.value_counts().max() <= 2_000
+    assert offers.groupby("client_id").task.nunique().tolist() == [1] * nb_clients
+
+
 def test_forecasts_beat_repeating_last_year(run, large, sessions):
     forecasts, warehouse = run(learning.forecast_monthly_enrolments, large)
     monthly = sessions.groupby(["course", sessions.date_debut.map(lambda day: day.replace(day=1))]).headcount.sum()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cursus.operators.groups import splittable_join
+from cursus.operators.sieve import sieve
 from cursus.sources.scratch import stage
 
 
@@ -41,21 +41,29 @@ def upsert_by_key(
     inserted whole, so its other columns are insert-only values. If `version` names one of the `updates`, a change
     that is not newer than the stored row is ignored.
 
-    A full outer join would always shuffle the stored table, and hold all rows of a key in memory. With the changes
-    staged, one-sided joins let Spark split a hot key, or broadcast a small batch and leave the stored rows in place.
+    Only the stored rows that may match a change are joined, so the others stay in place even when the batch is too
+    large to broadcast. A full outer join would hold all rows of a key in memory. With both sides staged, one-sided
+    joins let Spark split a hot key, or broadcast a small batch.
     """
     changes = stage(changes)
-    return _merged(stored, changes, new_keys(changes, stored, keys), keys, updates, version)
+    candidates, untouched = sieve(stored, changes, keys)
+    candidates = stage(candidates)
+    inserted = _unmatched(changes, candidates, keys)
+    return untouched.unionByName(_merged(candidates, changes, inserted, keys, updates, version))
 
 
 def new_keys(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The staged changes that match no stored row.
 
-    The stored table is first cut down to the keys that change. An anti join straight to it could neither be
-    broadcast nor split.
+    The stored table is first cut down to the keys that may change. An anti join straight to it would shuffle all
+    its keys, and could neither be broadcast nor split.
     """
-    matched = splittable_join(stored.select(*keys).dropna(), changes, keys, "left_semi").distinct()
-    return changes.join(matched, list(keys), "left_anti")
+    candidates, _ = sieve(stored.select(*keys), changes, keys)
+    return _unmatched(changes, candidates, keys)
+
+
+def _unmatched(changes: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return changes.join(candidates.select(*keys).dropna().distinct(), list(keys), "left_anti")
 
 
 def _merged(

@@ -1,6 +1,7 @@
 """The general operators against brute force, with their inputs spread over several tasks."""
 
 import random
+import re
 from datetime import date, timedelta
 from itertools import accumulate, combinations
 
@@ -9,13 +10,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cursus.operators import groups
+from cursus.operators import groups, sieve
 from cursus.operators.chains import distances
 from cursus.operators.components import connected_components
 from cursus.operators.intervals import overlapping
 from cursus.operators.running import with_previous, with_running_totals
 from cursus.operators.similarity import pairs_within_one_edit
-from cursus.operators.upsert import last_per_key, upsert_by_id, upsert_by_key
+from cursus.operators.upsert import last_per_key, new_keys, upsert_by_id, upsert_by_key
 from tests.support.expected import linked_sets
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -32,6 +33,13 @@ def in_any_order(rows) -> list[tuple]:
     return sorted(rows, key=repr)
 
 
+def rows_shuffled(frame, capsys) -> float:
+    """The rows in all shuffles of a frame that has been collected."""
+    frame.explain("formatted")
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    return sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)\)", final_plan)))
+
+
 @settings(max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(stored=st.dictionaries(IDS, VALUES), records=st.lists(st.tuples(IDS, VALUES), max_size=15))
 def test_upsert_equals_applying_records_one_by_one(spark, stored, records):
@@ -60,6 +68,25 @@ def test_a_small_batch_does_not_shuffle_the_stored_table(spark, configure, capsy
     assert "BroadcastHashJoin LeftOuter" in final_plan and "SortMergeJoin" not in final_plan
 
 
+def test_a_batch_too_large_to_broadcast_leaves_unmatched_stored_rows_in_place(spark, capsys):
+    stored = spark.range(20_000).selectExpr("id AS key", "'old' AS value")
+    changes = spark.range(-100, 100).selectExpr("id AS key", "'new' AS value")
+    merged, added = upsert_by_key(stored, changes, ["key"], ["value"]), new_keys(changes, stored, ["key"])
+    assert tuples(merged) == in_any_order((key, "new" if key < 100 else "old") for key in range(-100, 20_000))
+    assert tuples(added) == in_any_order((key, "new") for key in range(-100, 0))
+    assert 0 < rows_shuffled(merged, capsys) < 1_000 and 0 < rows_shuffled(added, capsys) < 1_000
+
+
+@pytest.mark.parametrize("nb_slots", [1, 1_000])
+def test_upsert_by_key_is_exact_with_a_full_sieve_and_keys_of_another_width(spark, monkeypatch, nb_slots):
+    monkeypatch.setattr(sieve, "NB_SLOTS", nb_slots)
+    old_keys, changed_keys = [None, None, 250, *range(300)], [None, *range(200, 500)]
+    stored = spark.createDataFrame([(key, "old") for key in old_keys], "key bigint, value string")
+    changes = spark.createDataFrame([(key, "new") for key in changed_keys], "key int, value string")
+    wanted = [(key, "old") for key in [None, None, *range(200)]] + [(key, "new") for key in [250, *changed_keys]]
+    assert tuples(upsert_by_key(stored, changes, ["key"], ["value"])) == in_any_order(wanted)
+
+
 @pytest.mark.parametrize("broadcast_groups", [1, 100])
 def test_group_aggregates_are_exact_whichever_groups_are_broadcast(spark, monkeypatch, broadcast_groups):
     monkeypatch.setattr(groups, "MAX_LARGE_GROUPS", broadcast_groups)

@@ -12,6 +12,7 @@ from cursus.learning import amounts, bayes, comments, forecast, headcount, ident
 from cursus.learning.common import DEFAULT_CUTOFF, load_model
 from cursus.model import CONTRACTS, SESSIONS, TRAINEES
 from cursus.queries import learning
+from cursus.sources.scratch import job_scope
 from cursus.sources.warehouse import Warehouse
 from tests.support import labelled_comments, rows
 from tests.support.by_hand import TODAY
@@ -69,7 +70,8 @@ def test_comments_that_name_strangers_or_describe_someone_are_flagged(spark, run
 
     unseen = labelled_comments.IDENTIFYING + labelled_comments.HARMLESS
     read = identifying.read_comments(spark.createDataFrame(enumerate(unseen), "id long, commentaire string"))
-    scores = identifying.score(warehouse.read(identifying.MODEL), read, warehouse.read(TRAINEES)).collect()
+    with job_scope(spark):
+        scores = identifying.score(warehouse.read(identifying.MODEL), read, warehouse.read(TRAINEES)).collect()
     flagged = {unseen[row.id] for row in scores if row.score >= identifying.FLAG_SCORE}
     rightly = flagged & set(labelled_comments.IDENTIFYING)
     assert len(rightly) >= 0.85 * len(flagged) and len(rightly) >= 0.75 * len(labelled_comments.IDENTIFYING)

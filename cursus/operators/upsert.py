@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cursus.operators.sieve import sieve
-from cursus.sources.scratch import stage
+from cursus.sources.scratch import fits_broadcast, stage
 
 
 def last_per_key(
@@ -26,8 +26,14 @@ def last_per_key(
 def upsert_by_id(
     stored: DataFrame, changes: DataFrame, updates: Sequence[str], version: str | None = None
 ) -> DataFrame:
-    """`upsert_by_key` on the primary key, where no key is hot and no match is repeated."""
+    """`upsert_by_key` on the primary key, where no key is hot and no match is repeated.
+
+    A batch that Spark can broadcast leaves the stored rows in place. A larger one shuffles them in any case, so the
+    join that updates them also finds the new ids, and each side is read once.
+    """
     changes = stage(changes)
+    if not fits_broadcast(_packed(changes, ["id"], updates)):
+        return _merged_in_one_join(stored, changes, updates, version)
     inserted = changes.join(stored.join(changes, "id", "left_semi"), "id", "left_anti")
     return _merged(stored, changes, inserted, ["id"], updates, version)
 
@@ -74,12 +80,27 @@ def _merged(
     updates: Sequence[str],
     version: str | None,
 ) -> DataFrame:
-    joined = stored.join(changes.select(*keys, F.struct(*updates).alias("_change")), list(keys), "left")
+    joined = stored.join(_packed(changes, keys, updates), list(keys), "left")
     applies = _applies(version)
     kept = joined.withColumns({column: _changed(column, applies) for column in updates})
     return kept.unionByName(inserted, allowMissingColumns=True).select(*stored.columns)
 
 
+def _merged_in_one_join(
+    stored: DataFrame, changes: DataFrame, updates: Sequence[str], version: str | None
+) -> DataFrame:
+    insert_only = [column for column in changes.drop("id", *updates).columns if column in stored.columns]
+    batch = _packed(changes, ["id"], [*updates, *insert_only])
+    joined = stored.withColumn("_stored", F.lit(True)).join(batch, "id", "full")
+    values = {column: _changed(column, _applies(version)) for column in updates}
+    values |= {column: _changed(column, F.isnull("_stored")) for column in insert_only}
+    return joined.withColumns(values).select(*stored.columns)
+
+
+def _packed(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return changes.select(*keys, F.struct(*columns).alias("_change"))
+
+
 def _applies(version: str | None) -> Column:
     present = F.isnotnull("_change")
     return present & (F.isnull(version) | (F.col("_change")[version] > F.col(version))) if version else present

@@ -189,10 +189,11 @@ def _prepare(step: Step, files: DataFrame, entries: DataFrame, clock: Clock) ->
     # An invalid record has no sure date by which retention could treat it, and only its place is reported.
     entries = entries.withColumns({name: F.when(F.col("valid"), F.col(name)) for name in PERSONAL_COLUMNS})
     staged, last_id = side_by_side(spark, lambda: stage(entries), lambda: highest_id(stored))
-    run_log = _run_outcomes(files, _summarise(staged), orphans(staged.where("valid"), "session_id", sessions))
+    per_file = stage(_summarise(staged))
+    run_log = _run_outcomes(files, per_file, orphans(staged.where("valid"), "session_id", sessions))
     summaries, outcomes = side_by_side(
         spark,
-        lambda: _with_id_offset(_summarise(staged), FILE, last_id),
+        lambda: _with_id_offset(per_file, FILE, last_id),
         lambda: step.write(RUN_LOG, run_log, **run_figures(records_written="nb_valid")),
     )
     runs = CsvRuns(staged, summaries, outcomes)

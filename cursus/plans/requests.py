@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cursus.functions.domain import count_or_zero, is_address, may_be_pseudonym, pseudonym
+from cursus.functions.domain import PSEUDONYM_LENGTH, count_or_zero, is_address, may_be_pseudonym, pseudonym
 from cursus.functions.text import fold, strip
 from cursus.model import FEEDBACKS, SESSIONS, TRAINEES
 from cursus.operators.constraints import first_broken_rule
@@ -34,14 +34,14 @@ def serve_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """
     trainees, feedbacks, sessions = warehouse.read_all(TRAINEES, FEEDBACKS, SESSIONS)
     with warehouse.step("serve_privacy_requests") as step:
-        persons = trainees.select("id", _address("email")).join(identity_groups(trainees, sessions), "id")
-        enrolments = stage(persons.drop("nb_enrolments"))
-        holders = stage(_holders(enrolments))
+        persons = identity_groups(trainees, sessions, counted=False)
+        enrolments = stage(trainees.select("id", _address("email"), _spelling("email")).join(persons, "id", "left"))
+        holders = stage(_holders(enrolments, feedbacks))
         assessed = stage(_assess(requests, holders))
         accepted = assessed.where(F.isnull("reason"))
         by_table = {
             TRAINEES: splittable_join(accepted.dropna(subset="person_id"), enrolments, ["person_id"]),
-            FEEDBACKS: _signed_feedbacks(accepted, holders, trainees, feedbacks),
+            FEEDBACKS: _signed_feedbacks(accepted, holders, feedbacks),
         }
         found = (
             rows.select("request_id", "kind", F.lit(table.name).alias("table_name"), "id")
@@ -65,11 +65,25 @@ def _address(email: str) -> Column:
     return F.when(is_address(email), F.sha2(fold(email), 256)).alias("digest")
 
 
-def _holders(enrolments: DataFrame) -> DataFrame:
-    """Per address among the trainees: whether it is `shared`, and if not, its `person_id`."""
-    first, last = F.min("person_id"), F.max("person_id")
-    addresses = enrolments.dropna(subset="digest").groupBy("digest")
-    return addresses.agg((first != last).alias("shared"), F.when(first == last, first).alias("person_id"))
+def _has_capitals(email: str) -> Column:
+    return is_address(email) & (F.col(email) != F.lower(email))
+
+
+def _spelling(email: str) -> Column:
+    """The pseudonym of an address written with capitals. That of its lower-case form is the start of its digest."""
+    return F.when(_has_capitals(email), pseudonym(strip(email))).alias("spelling")
+
+
+def _holders(enrolments: DataFrame, feedbacks: DataFrame) -> DataFrame:
+    """Per address: its stored `spellings` and, if trainees hold it, whether it is `shared` or else its `person_id`."""
+    first, last, author = F.min("person_id"), F.max("person_id"), "stagiaire_email"
+    respelled = feedbacks.where(_has_capitals(author)).select(_address(author), _spelling(author))
+    addresses = union_all(enrolments.dropna(subset="digest"), respelled).groupBy("digest")
+    return addresses.agg(
+        (first != last).alias("shared"),
+        F.when(first == last, first).alias("person_id"),
+        F.collect_set("spelling").alias("spellings"),
+    )
 
 
 def _assess(requests: DataFrame, holders: DataFrame) -> DataFrame:
@@ -84,18 +98,15 @@ def _assess(requests: DataFrame, holders: DataFrame) -> DataFrame:
     return splittable_join(asked, holders, ["digest"], "left").withColumn("reason", first_broken_rule(rules))
 
 
-def _signed_feedbacks(accepted: DataFrame, holders: DataFrame, trainees: DataFrame, feedbacks: DataFrame) -> DataFrame:
+def _signed_feedbacks(accepted: DataFrame, holders: DataFrame, feedbacks: DataFrame) -> DataFrame:
     """The feedback ids of each request. A *signature* is the digest of a clear address, or a pseudonym."""
     request = ["request_id", "kind"]
-    of_person = accepted.drop("digest").dropna(subset="person_id").join(holders, "person_id")
-    addresses = accepted.select(*request, "digest").union(of_person.select(*request, "digest")).distinct()
-    emails = trainees.select("email").union(feedbacks.select("stagiaire_email")).where(is_address("email")).distinct()
-    forms = F.array(_address("email"), pseudonym(strip("email")), pseudonym(fold("email")))
-    stored_forms = emails.select(_address("email"), F.explode(forms).alias("signature")).distinct()
-    signatures = union_all(
-        splittable_join(addresses, stored_forms, ["digest"]).drop("digest"),
-        accepted.select(*request, F.explode("pseudonyms").alias("signature")),
+    of_person = accepted.select(*request, "person_id").dropna(subset="person_id").join(holders, "person_id")
+    forms = F.concat(
+        F.array("digest", F.substring("digest", 1, PSEUDONYM_LENGTH)),
+        *(F.coalesce(column, F.array()) for column in ("spellings", "pseudonyms")),
     )
+    signatures = union_all(accepted, of_person).select(*request, F.explode(forms).alias("signature"))
     signed = feedbacks.where(is_address("stagiaire_email") | may_be_pseudonym("stagiaire_email"))
     signed = signed.select("id", F.coalesce(_address("stagiaire_email"), "stagiaire_email").alias("signature"))
     return splittable_join(signed, stage(signatures.distinct()), ["signature"])

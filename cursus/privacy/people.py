@@ -9,6 +9,7 @@ from cursus.functions.domain import count_or_zero, is_address, may_be_pseudonym,
 from cursus.functions.text import fold, strip
 from cursus.operators.components import connected_components
 from cursus.operators.groups import union_all, with_group_aggregates
+from cursus.sources.scratch import stage
 
 
 def address_index(trainees: DataFrame, feedbacks: DataFrame) -> DataFrame:
@@ -44,16 +45,17 @@ def address_index(trainees: DataFrame, feedbacks: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(trainees: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per enrolment: `person_id`, the lowest id of the same person, and that person's `nb_enrolments`.
+def identity_groups(trainees: DataFrame, sessions: DataFrame, counted: bool = True) -> DataFrame:
+    """Per enrolment: `person_id`, the lowest id of the same person, and if `counted` that person's `nb_enrolments`.
 
     Enrolments are linked by first name and email, or by full name and employer, through any number of
-    steps. Each is joined to the lowest id that shares such a clue, never to all the others.
+    steps. Each is joined to the lowest id that shares such a clue, never to all the others. Only those lowest
+    ids enter the search for components, linked where one enrolment leads to several of them.
     """
     employers = sessions.select(F.col("id").alias("session_id"), "client_id")
-    people = trainees.join(employers, "session_id", "left").select(
-        "id", "client_id", *(fold(column).alias(column) for column in ("prenom", "nom", "email"))
-    )
+    # Folded before the join, whose shuffle is shared by both passes over the clues.
+    folded = trainees.select("id", "session_id", *(fold(column).alias(column) for column in ("prenom", "nom", "email")))
+    people = folded.join(employers, "session_id", "left")
     by_email = F.struct(
         F.when(is_address("email"), F.col("email")).alias("clue"), F.lit(None).cast("bigint").alias("employer")
     )
@@ -61,10 +63,20 @@ def identity_groups(trainees: DataFrame, sessions: DataFrame) -> DataFrame:
         F.when(F.isnotnull("client_id"), F.col("nom")).alias("clue"), F.col("client_id").alias("employer")
     )
     clues = people.select("id", "prenom", F.inline(F.array(by_email, by_employer))).dropna(subset=["prenom", "clue"])
-    linked = with_group_aggregates(
-        clues, ["prenom", "clue", "employer"], spread_by=["id"], first_id=(F.min, F.col("id"))
-    )
-    persons = connected_components(linked.selectExpr("id AS a", "first_id AS b"))
-    return trainees.join(persons.withColumnRenamed("node", "id"), "id", "left").select(
-        "id", F.coalesce("component", "id").alias("person_id"), F.coalesce("size", F.lit(1)).alias("nb_enrolments")
-    )
+    of_clue = {"first_id": (F.min, F.col("id")), "nb_holders": (F.count, F.lit(1))}
+    linked = with_group_aggregates(clues, ["prenom", "clue", "employer"], spread_by=["id"], **of_clue)
+    persons = _persons(linked.where("nb_holders > 1 AND id IS NOT NULL"))
+    columns = [F.coalesce("person_id", "id").alias("person_id")]
+    if counted:
+        persons = with_group_aggregates(stage(persons), ["person_id"], spread_by=["id"], size=(F.count, F.lit(1)))
+        columns.append(F.coalesce("size", F.lit(1)).alias("nb_enrolments"))
+    return trainees.select("id").join(persons, "id", "left").select("id", *columns)
+
+
+def _persons(links: DataFrame) -> DataFrame:
+    """The `person_id` of each `id`, from the `first_id` of each clue that it shares."""
+    members = stage(links.groupBy("id").agg(F.collect_set("first_id").alias("first_ids")))
+    members = members.withColumn("node", F.array_min("first_ids"))
+    bridges = members.selectExpr("node AS a", "explode(first_ids) AS b").where("a != b").distinct()
+    found = members.join(connected_components(bridges), "node", "left")
+    return found.select("id", F.coalesce("component", "node").alias("person_id"))

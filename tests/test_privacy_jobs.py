@@ -11,6 +11,7 @@ from cursus.plans import copying, expiry, retention
 from cursus.queries import loads, privacy
 from cursus.sources.warehouse import Warehouse
 from tests.support import by_hand, expected, rows
+from tests.support.reads import rows_read
 from tests.support.tables import assert_same_rows, read_tables, rows_of, write_tables
 from tests.test_jobs import values, written_text
 
@@ -47,6 +48,34 @@ def test_requests_follow_a_person_across_addresses_but_not_into_a_shared_mailbox
     ]
 
 
+def test_requests_with_null_ids_repeated_ids_and_spellings_found_only_in_feedback(spark, tmp_path):
+    people = [(1, "Ana", "ana@x.test"), (2, "Bo", None), (3, "Cy", "cy@x.test"), (4, None, ""), (5, "Di", None)]
+    people += [(9, name, None) for name in ("Ana", "Bo", "Cy")] + [(None, "Ana", "ANA@x.test"), (None, "Di", None)]
+    trainees = [rows.trainee(id, prenom=name, email=email) for id, name, email in people]
+    hidden = map(by_hand.pseudonym, ["ANA@x.test", "cy@x.test", "Cy@x.test", "Éva@x.test", "CY@x.test"])
+    authors = [" Cy@x.test", *hidden, "Éva@x.test", None, ""]
+    data_dir = write_tables(
+        tmp_path,
+        privacy_requests=[rows.request(1, "ana@x.test"), rows.request(2, "éva@x.test")],
+        db_sessions=[rows.session(1)],
+        db_stagiaires=trainees,
+        db_feedbacks=[rows.feedback(id, stagiaire_email=author) for id, author in enumerate(authors)],
+    )
+    wanted = [(1, FEEDBACKS.name, id) for id in range(4)] + [(1, TRAINEES.name, id) for id in (1, 2, 3, *[9] * 9)]
+    wanted += [(2, FEEDBACKS.name, id) for id in (4, 6)]
+    assert values(privacy.erase_data_subject(spark, data_dir), "request_id", "table_name", "id") == wanted
+    groups = {None: (None, 1), 4: (4, 1), 5: (5, 1)}
+    wanted = [dict(zip(("id", "person_id", "nb_enrolments"), (id, *groups.get(id, (1, 4))))) for id, *_ in people]
+    assert_same_rows(privacy.trainee_identity_groups(spark, data_dir), wanted)
+
+
+def test_enrolments_that_repeat_a_clue_stay_out_of_the_search_for_persons(spark, tmp_path):
+    trainees = [rows.trainee(id, email="ana@x.test") for id in range(1_000)]
+    stored = dict(db_sessions=[rows.session(1)], db_stagiaires=trainees)
+    data_dir = write_tables(tmp_path, privacy_requests=[rows.request(1, "bo@x.test")], **stored)
+    assert rows_read(spark, tmp_path, lambda: privacy.erase_data_subject(spark, data_dir)) // 1_000 <= 10
+
+
 def test_redacted_files_hold_only_what_may_be_kept_and_load_as_before(spark, awkward, out):
     privacy.redact_landing_files(spark, awkward, output=out)
     before, warehouse = read_tables(awkward), Warehouse(spark, out)

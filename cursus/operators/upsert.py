resume_feedback_load: build the ledger from what the load already read

Symptom: Each invocation scanned the stored feedback table five times, two of them only to write the ledger.
Evidence: On 0.05 GB the ledger's own search for matching keys and its row count read 6.56M stored rows, repeating the merge's search and the pass for the highest id.
Fix: The ledger looks for new keys among the candidate rows that the merge has staged, and the row count comes from the pass that finds the highest id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 722 s, shuffle 2.20 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.42 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 182 -> 182 MB; at 6 GB of input CPU 2628 -> 1856 s, shuffle 14.55 -> 13.51 GB, spill 0.00 -> 0.00 GB, read 25.25 -> 21.38 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 388 -> 390 MB; with hot keys, at 1 GB of input CPU 835 -> 616 s, shuffle 2.17 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.41 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 182 -> 182 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from cursus.operators.sieve import sieve
 from cursus.sources.scratch import fits_broadcast, stage
 
+# Called with the staged stored rows that may match a change, so that other work need not search the table again.
+OnSieved = Callable[[DataFrame], None]
+
 
 def last_per_key(
     records: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], **extras: Column
@@ -39,7 +42,12 @@ def upsert_by_id(
 
 
 def upsert_by_key(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], updates: Sequence[str], version: str | None = None
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    updates: Sequence[str],
+    version: str | None = None,
+    on_sieved: OnSieved | None = None,
 ) -> DataFrame:
     """Apply `changes`, at most one per key, to `stored`. Null keys never match.
 
@@ -54,17 +62,19 @@ def upsert_by_key(
     changes = stage(changes)
     candidates, untouched = sieve(stored, changes, keys)
     candidates = stage(candidates)
+    if on_sieved:
+        on_sieved(candidates)
     inserted = _unmatched(changes, candidates, keys)
     return untouched.unionByName(_merged(candidates, changes, inserted, keys, updates, version))
 
 
-def new_keys(changes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def new_keys(changes: DataFrame, stored: DataFrame, keys: Sequence[str], sieved: bool = False) -> DataFrame:
     """The staged changes that match no stored row.
 
     The stored table is first cut down to the keys that may change. An anti join straight to it would shuffle all
-    its keys, and could neither be broadcast nor split.
+    its keys, and could neither be broadcast nor split. If it is already `sieved`, the changes need not be staged.
     """
-    candidates, _ = sieve(stored.select(*keys), changes, keys)
+    candidates = stored if sieved else sieve(stored.select(*keys), changes, keys)[0]
     return _unmatched(changes, candidates, keys)
 
 

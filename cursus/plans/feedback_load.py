@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cursus.clock import Clock
@@ -22,7 +22,7 @@ from cursus.model import FEEDBACK_KEY, FEEDBACKS, SESSIONS
 from cursus.operators.constraints import OrphanFinder, orphans
 from cursus.operators.groups import union_all
 from cursus.operators.running import with_running_totals
-from cursus.operators.upsert import last_per_key, new_keys, upsert_by_key
+from cursus.operators.upsert import OnSieved, last_per_key, new_keys, upsert_by_key
 from cursus.plans.runs import AlsoPublish, accepted_records, is_loaded, nothing_more, outcome, run_figures, stamped
 from cursus.privacy.retention import comment_due, email_due, treat
 from cursus.sources.feeds import feedback_entries
@@ -66,11 +66,12 @@ class CsvRuns:
         """Per export: its summary, with the records read, skipped and valid, and whether it is `loaded`."""
         return self.summaries.join(self.outcomes.select("run_id", is_loaded().alias("loaded")), "run_id")
 
-    def insertions(self, stored: DataFrame) -> DataFrame:
+    def insertions(self, stored: DataFrame, sieved: bool = False) -> DataFrame:
         """The run and file of each record that adds a row: the anonymous ones, and the first of a new key."""
         records, anonymous = self.accepted(), F.isnull("stagiaire_email")
-        firsts = stage(records.where(~anonymous).groupBy(*FEEDBACK_KEY).agg(F.min(F.struct(*FILE)).alias("file")))
-        return new_keys(firsts, stored, FEEDBACK_KEY).select("file.*").union(records.where(anonymous).select(*FILE))
+        firsts = records.where(~anonymous).groupBy(*FEEDBACK_KEY).agg(F.min(F.struct(*FILE)).alias("file"))
+        new = new_keys(firsts if sieved else stage(firsts), stored, FEEDBACK_KEY, sieved)
+        return new.select("file.*").union(records.where(anonymous).select(*FILE))
 
     def file_effects(self, stored: DataFrame) -> DataFrame:
         """The file log, with the valid records of loaded files split into inserts and updates."""
@@ -107,13 +108,13 @@ def load_new_runs(warehouse: Warehouse, files: DataFrame, clock: Clock) -> StepR
             return warehouse.last_step
     invocation = int(warehouse.last_step.tokens.get(LEDGER, 0)) + 1
     with warehouse.step(LEDGER, str(invocation)) as step:
-        runs, records = _prepare(step, files, feedback_entries(files), clock)
-        side_by_side(
-            warehouse.spark,
-            lambda: _upsert(step, records),
-            lambda: _write_rejects(step, runs),
-            lambda: step.append(LEDGER, _ledger_lines(runs, warehouse.read(FEEDBACKS), invocation)),
-        )
+        last_id, nb_stored = _highest_id_and_count(warehouse.read(FEEDBACKS))
+        runs, records = _prepare(step, files, feedback_entries(files), clock, last_id)
+
+        def write_ledger(candidates: DataFrame) -> None:
+            step.append(LEDGER, _ledger_lines(runs, candidates, nb_stored, invocation))
+
+        side_by_side(warehouse.spark, lambda: _upsert(step, records, write_ledger), lambda: _write_rejects(step, runs))
     return warehouse.last_step
 
 
@@ -159,15 +160,15 @@ def with_ids(records: DataFrame, after: int) -> DataFrame:
     return _numbered(records, stage(_with_id_offset(files, order, after)))
 
 
-def merge_feedbacks(stored: DataFrame, records: DataFrame) -> DataFrame:
+def merge_feedbacks(stored: DataFrame, records: DataFrame, on_sieved: OnSieved | None = None) -> DataFrame:
     """Upsert numbered records on the natural key. A new row takes the id and time of its first record."""
     keys = [*FEEDBACK_KEY, "anonymous_id"]
     # Keeps anonymous records apart, and spreads the stored anonymous rows of a busy day over the join.
     anonymous_id = F.when(F.isnull("stagiaire_email"), F.col("id")).otherwise(0)
     records = records.withColumns({"anonymous_id": anonymous_id, "source_csv": F.col("file_name")})
     changes = last_per_key(records, keys, ["id"], UPDATED_COLUMNS, id=F.min("id"), created_at=F.min("loaded_at"))
-    merged = upsert_by_key(stored.withColumn("anonymous_id", anonymous_id), changes, keys, UPDATED_COLUMNS)
-    return merged.drop("anonymous_id")
+    stored = stored.withColumn("anonymous_id", anonymous_id)
+    return upsert_by_key(stored, changes, keys, UPDATED_COLUMNS, on_sieved=on_sieved).drop("anonymous_id")
 
 
 def without_known_anonymous(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -180,20 +181,31 @@ def without_known_anonymous(records: DataFrame, stored: DataFrame) -> DataFrame:
     return union_all(records.where(~is_anonymous), firsts.select(*content, "first.*").dropna(subset="id"))
 
 
-def _prepare(step: Step, files: DataFrame, entries: DataFrame, clock: Clock) -> tuple[CsvRuns, DataFrame]:
-    """The assessed runs, and their accepted records stamped and numbered.
+def _highest_id_and_count(stored: DataFrame) -> tuple[int, int]:
+    """`highest_id`, with the number of rows taken from the same pass."""
+    totals, observation = stored.agg(F.max("id").alias("id"), F.count("*").alias("rows")), Observation()
+    # Observed after the aggregate, where a task that runs again cannot count its rows twice.
+    return highest_id(totals.observe(observation, F.max("rows").alias("rows"))), observation.get["rows"]
+
+
+def _prepare(
+    step: Step, files: DataFrame, entries: DataFrame, clock: Clock, last_id: int | None = None
+) -> tuple[CsvRuns, DataFrame]:
+    """The assessed runs, and their accepted records stamped and numbered above `last_id`, the highest stored id.
 
     The logs are written first and then worked from: that of the runs decides, and that of the files gives the ids.
     """
     spark, (stored, sessions) = step.warehouse.spark, step.warehouse.read_all(FEEDBACKS, SESSIONS)
     # An invalid record has no sure date by which retention could treat it, and only its place is reported.
     entries = entries.withColumns({name: F.when(F.col("valid"), F.col(name)) for name in PERSONAL_COLUMNS})
-    staged, last_id = side_by_side(spark, lambda: stage(entries), lambda: highest_id(stored))
+    staged, after = side_by_side(
+        spark, lambda: stage(entries), lambda: highest_id(stored) if last_id is None else last_id
+    )
     per_file = stage(_summarise(staged))
     run_log = _run_outcomes(files, per_file, orphans(staged.where("valid"), "session_id", sessions))
     summaries, outcomes = side_by_side(
         spark,
-        lambda: _with_id_offset(per_file, FILE, last_id),
+        lambda: _with_id_offset(per_file, FILE, after),
         lambda: step.write(RUN_LOG, run_log, **run_figures(records_written="nb_valid")),
     )
     runs = CsvRuns(staged, summaries, outcomes)
@@ -229,22 +241,22 @@ def _numbered(records: DataFrame, files: DataFrame) -> DataFrame:
     return with_offset.withColumn("id", F.col("id_offset") + F.col("record_no")).drop("id_offset")
 
 
-def _upsert(step: Step, records: DataFrame) -> None:
+def _upsert(step: Step, records: DataFrame, on_sieved: OnSieved | None = None) -> None:
     portion = step.warehouse.around(FEEDBACKS, records)
-    step.replace(portion, merge_feedbacks(portion.rows, records))
+    step.replace(portion, merge_feedbacks(portion.rows, records, on_sieved))
 
 
 def _write_rejects(step: Step, runs: CsvRuns) -> None:
     step.write(REJECTS, rejects(runs.entries), records_skipped=F.count("*"))
 
 
-def _ledger_lines(runs: CsvRuns, stored: DataFrame, invocation: int) -> DataFrame:
-    added = runs.insertions(stored).groupBy("run_id").agg(F.count("*").alias("nb_added"))
+def _ledger_lines(runs: CsvRuns, candidates: DataFrame, nb_stored: int, invocation: int) -> DataFrame:
+    added = runs.insertions(candidates, sieved=True).groupBy("run_id").agg(F.count("*").alias("nb_added"))
     per_run = runs.outcomes.join(added, "run_id", "left").withColumn("nb_added", count_or_zero("nb_added"))
     return with_running_totals(per_run, [], ["run_id"], added_so_far="nb_added").select(
         "run_id",
         F.lit(invocation).alias("invocation"),
         is_loaded().alias("loaded"),
         F.when(is_loaded(), F.col("nb_valid")).otherwise(0).alias("nb_written"),
-        (F.col("added_so_far") + stored.count()).alias("nb_rows_after"),
+        (F.col("added_so_far") + nb_stored).alias("nb_rows_after"),
     )

@@ -3,14 +3,18 @@
 All names, addresses and comments are made up for the tests.
 """
 
+from datetime import date, datetime
+
 import pytest
 
+from cursus.model import FEEDBACKS
 from cursus.operators.upsert import upsert_by_id
 from cursus.queries import loads
+from cursus.sources.warehouse import Warehouse
 from tests.support import rows
 from tests.support.reads import rows_read
 from tests.support.tables import write_tables
-from tests.test_jobs import PARENTS
+from tests.test_jobs import PARENTS, values
 from tests.test_operators import in_any_order, tuples
 
 
@@ -43,3 +47,24 @@ def test_the_csv_load_sums_up_its_files_once(spark, tmp_path):
     data_dir = write_tables(tmp_path, feedback_files=files, **PARENTS)
     # One pass each for the summaries, the unknown sessions, the rejects and the merge.
     assert rows_read(spark, tmp_path, lambda: loads.ingest_feedbacks(spark, data_dir)) // 1_000 == 4
+
+
+def test_the_ledger_costs_no_pass_over_the_stored_table(spark, tmp_path):
+    stored, files = list(map(rows.feedback, range(1_000))), [rows.export(1, "1;t1@example.test;2026-03-10;4;")]
+    data_dir = write_tables(tmp_path, db_feedbacks=stored, feedback_files=files, **PARENTS)
+    # One pass each for the highest id, the rows that may match and the rows that stay.
+    assert rows_read(spark, tmp_path, lambda: loads.load_new_feedback_runs(spark, data_dir)) // 1_000 == 3
+
+
+@pytest.mark.parametrize("table, nb_rows", [("plain", [6, 7]), ("sliced", [6, 7]), ("empty", [3, 4])])
+def test_the_ledger_counts_repeated_ids_null_keys_and_untouched_slices(spark, tmp_path, table, nb_rows):
+    stored = [rows.feedback(1), rows.feedback(1), rows.feedback(None, stagiaire_email=None)]
+    stored = [] if table == "empty" else [*stored, rows.feedback(2, date_saisie=date(2025, 1, 10))]
+    lines = [f"1;{email};2026-03-10;4;" for email in ("t1@example.test", "new@example.test", "")]
+    files = [rows.export(1, *lines), rows.export(2, *lines, received_at=datetime(2026, 3, 12))]
+    data_dir, out = write_tables(tmp_path, db_feedbacks=stored, feedback_files=files, **PARENTS), str(tmp_path / "out")
+    if table == "sliced":
+        loads.slice_stored_tables(spark, data_dir, output=out)
+    ledger = loads.resume_feedback_load(spark, data_dir, output=out)
+    assert values(ledger, "invocation", "nb_rows_after") == list(enumerate(nb_rows, 1))
+    assert Warehouse(spark, out).read(FEEDBACKS).count() == nb_rows[-1]
